@@ -201,7 +201,7 @@ def parse_iso_to_utc(c: ColumnLike) -> Column:
     wall = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
     return F.when(
         c.rlike(ISO_DATETIME_PATTERN),
-        F.timestampadd("MINUTE", -offset_minutes, wall),
+        F.timestamp_add("MINUTE", -offset_minutes, wall),
     )
 
 

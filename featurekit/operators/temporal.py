@@ -28,6 +28,20 @@ def _as_col(c: Column | str) -> Column:
     return F.expr(c) if isinstance(c, str) else c
 
 
+def _prefixed(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rename join columns of a derived table so a join back to its own
+    source is unambiguous."""
+    return df.withColumnsRenamed({c: f"_r_{c}" for c in cols})
+
+
+def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
+    cond = None
+    for c in cols:
+        e = left[c].eqNullSafe(right[f"_r_{c}"])
+        cond = e if cond is None else cond & e
+    return cond
+
+
 def time_bucket_agg(
     df: DataFrame,
     keys: Sequence[str],
@@ -100,16 +114,9 @@ def rolling_aggregate(
     null_framed = untimed.select(
         *keys, "_t", *[expr.over(whole).alias(name) for name, expr in finals.items()]
     )
-    per_time = framed.unionByName(null_framed)
-
-    cond = None
-    for k in [*keys, "_t"]:
-        c = rows[k].eqNullSafe(per_time[k])
-        cond = c if cond is None else cond & c
-    joined = rows.join(per_time, cond, "left")
-    return joined.select(
-        *[rows[c] for c in df.columns], *[per_time[n] for n in finals]
-    )
+    per_time = _prefixed(framed.unionByName(null_framed), [*keys, "_t"])
+    joined = rows.join(per_time, _null_safe_on(rows, per_time, [*keys, "_t"]), "left")
+    return joined.select(*df.columns, *finals)
 
 
 def rolling_sum(
@@ -182,25 +189,21 @@ def lag_previous(
     bucket_prev = last_per_bucket.select(
         *keys, "_bk", F.lag("_last").over(w_b).alias("_prev_bucket")
     )
-    cond = None
-    for k in [*keys, "_bk"]:
-        c = ordered[k].eqNullSafe(bucket_prev[k])
-        cond = c if cond is None else cond & c
-    with_prev = ordered.join(bucket_prev, cond, "left").select(
-        *[ordered[c] for c in [*group_cols, "_bk", "_first"]],
-        F.when(ordered["_is_first"], bucket_prev["_prev_bucket"])
-        .otherwise(ordered["_prev_in"]).alias("_prev_first"),
+    bucket_prev = _prefixed(bucket_prev, [*keys, "_bk"])
+    with_prev = ordered.join(
+        bucket_prev, _null_safe_on(ordered, bucket_prev, [*keys, "_bk"]), "left"
+    ).select(
+        *group_cols, "_bk", "_first",
+        F.when(F.col("_is_first"), F.col("_prev_bucket"))
+        .otherwise(F.col("_prev_in")).alias("_prev_first"),
     )
 
-    cond = None
-    for k in [*group_cols, "_bk"]:
-        c = rows[k].eqNullSafe(with_prev[k])
-        cond = c if cond is None else cond & c
-    joined = rows.join(with_prev, cond, "left")
+    with_prev = _prefixed(with_prev, [*group_cols, "_bk"])
+    joined = rows.join(with_prev, _null_safe_on(rows, with_prev, [*group_cols, "_bk"]), "left")
     return joined.select(
-        *[rows[c] for c in df.columns],
-        F.when(rows["_rid"] == with_prev["_first"], with_prev["_prev_first"])
-        .otherwise(rows[value]).alias(out),
+        *df.columns,
+        F.when(F.col("_rid") == F.col("_first"), F.col("_prev_first"))
+        .otherwise(F.col(value)).alias(out),
     )
 
 
