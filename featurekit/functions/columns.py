@@ -269,6 +269,13 @@ def fixed_width_bin(c: ColumnLike, width: int = 10) -> Column:
     return F.concat(lo.cast("string"), F.lit("-"), (lo + F.lit(width - 1)).cast("string"))
 
 
+def first_four_digit_year(c: ColumnLike) -> Column:
+    """The first run of four digits anywhere in the text, as a year; NULL
+    when there is none."""
+    four = F.regexp_extract(_col(c), r"([0-9]{4})", 1)
+    return F.when(four != F.lit(""), four.cast("int"))
+
+
 def first_year(c: ColumnLike) -> Column:
     """The year in free-form date text: the first run of four digits, else the
     integer before the first ``-``; NULL when there is neither."""

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekit.functions import columns as C
-from featurekit.operators.store import materialize_latest
 from featurekit.operators.temporal import (
     lag_previous,
     prior_history_join,
@@ -23,6 +22,7 @@ from featurekit.operators.temporal import (
     time_bucket_agg,
 )
 from featurekit.plans import loans as L
+from featurekit.plans.loads import latest_raw_lines
 from featurekit.session import ensure_utc
 from featurekit.sources.tables import ACCEPTED_RAW, FEATURE_REQUESTS, read_table
 
@@ -122,13 +122,6 @@ def state_month_approval_rate(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def latest_raw_lines(raw: DataFrame) -> DataFrame:
-    """The latest-loaded line of every non-junk loan id (all columns)."""
-    return materialize_latest(
-        raw.filter(L.is_valid_loan_line()), ["id"], "ingested_at"
-    )
-
-
 def grade_month_chargeoff_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Charge-off rate per grade and issue month over each loan's latest load."""
     ensure_utc(spark)

@@ -1,0 +1,152 @@
+"""Versioned tables on plain Parquet folders, for incremental jobs.
+
+Plain Parquet has no in-place merge, and a folder must not be overwritten
+while it is being read.  Two layouts are used instead:
+
+* **Run versions** (``<root>/run=<id>/``): each run writes the complete new
+  state to its own folder, plus a ``<root>/run=<id>.hwm`` note with the
+  run's high-water mark.  A run is complete when its folder holds Spark's
+  ``_SUCCESS`` marker, so a stopped job resumes after the last complete run,
+  and re-running a complete run is skipped.
+* **Batch log** (``<root>/<batch column>=<id>/``): each batch writes only its own
+  rows (reduced to one row per key), with dynamic partition overwrite, so
+  applying a batch twice rewrites identical data.  The current table is the
+  newest row per key over all batches (merge on read); no batch rewrites
+  the whole table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from featurekit.operators.store import materialize_latest
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(conf)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    _, p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 text note (overwriting a previous one)."""
+    _, p, fs = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    jvm, p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        reader.close()
+
+
+def child_values(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Values ``v`` of child folders named ``<prefix>=v`` under ``root``."""
+    _, p, fs = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    values = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "="):
+            values.append(name[len(prefix) + 1:])
+    return sorted(values)
+
+
+# --- run versions ---------------------------------------------------------------
+
+
+def run_path(root: str, run_id: str) -> str:
+    return f"{root.rstrip('/')}/run={run_id}"
+
+
+def completed_runs(spark: SparkSession, root: str) -> list[str]:
+    """Run ids whose snapshot folder was committed, in ascending order."""
+    return [
+        r for r in child_values(spark, root, "run")
+        if exists(spark, f"{run_path(root, r)}/_SUCCESS")
+    ]
+
+
+def write_run(
+    spark: SparkSession, df: DataFrame, root: str, run_id: str, high_water_mark: str
+) -> str:
+    """Commit one run's full state as a new version with its high-water mark."""
+    path = run_path(root, run_id)
+    df.write.mode("overwrite").parquet(path)
+    write_text(spark, f"{path}.hwm", high_water_mark)
+    return path
+
+
+def high_water_mark(spark: SparkSession, root: str, run_id: str) -> str | None:
+    return read_text(spark, f"{run_path(root, run_id)}.hwm")
+
+
+# --- batch log --------------------------------------------------------------------
+
+
+def applied_batches(spark: SparkSession, root: str, batch_col: str) -> list[str]:
+    """Batch ids already committed to the log under ``root``."""
+    return child_values(spark, root, batch_col)
+
+
+def append_batches(
+    df: DataFrame,
+    root: str,
+    batch_col: str,
+    keys: Sequence[str],
+    ts: str,
+    tie_break: Sequence[str] = (),
+    skip_applied: bool = True,
+) -> list[str]:
+    """Write every batch of ``df`` (by ``batch_col``) that is not yet in the
+    log, each reduced to its newest row per key.  Returns the batch ids
+    written.  Re-applying a batch rewrites the same rows."""
+    spark = df.sparkSession
+    done = applied_batches(spark, root, batch_col) if skip_applied else []
+    pending = df.filter(~F.col(batch_col).isin(done)) if done else df
+    reduced = materialize_latest(pending, [batch_col, *keys], ts, tie_break=tie_break)
+    written = [r[0] for r in reduced.select(batch_col).distinct().collect()]
+    (
+        reduced.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(batch_col)
+        .parquet(root)
+    )
+    return sorted(written)
+
+
+def read_batches(
+    spark: SparkSession,
+    root: str,
+    keys: Sequence[str],
+    ts: str,
+    columns: Sequence[str],
+    tie_break: Sequence[str] = (),
+) -> DataFrame:
+    """The current table: the newest row per key over all applied batches."""
+    rows = spark.read.parquet(root)
+    return materialize_latest(rows, keys, ts, tie_break=tie_break).select(*columns)
