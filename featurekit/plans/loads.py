@@ -301,15 +301,35 @@ def ingest_rejected(spark: SparkSession, root: str) -> DataFrame:
     """Rejected-application exports under ``root`` as the raw text table with
     normalized column names; junk lines dropped, years 2007 to 2011 kept."""
     raw = I.load_raw(spark, root, REJECTED_EXPORT_COLUMNS)
-    headers = {c: c for c in REJECTED_EXPORT_COLUMNS}
     no_blank = raw.filter(
-        ~I.is_header_line(EXPORT_HEADER_TEXT[REJECTED_RAW]) & ~I.is_header_line(headers)
+        ~I.is_header_line(EXPORT_HEADER_TEXT[REJECTED_RAW])
         & ~I.is_blank_line(REJECTED_EXPORT_COLUMNS)
     )
     return I.filter_year_range(no_blank, "application_date", FIRST_YEAR, LAST_YEAR)
 
 
-def write_raw_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Store a raw text table (overwrite by default; append on request)."""
-    return write_table(df, path, mode)
+def load_accepted_exports(
+    spark: SparkSession, root: str, target: str | None = None, mode: str = "overwrite"
+) -> DataFrame:
+    """Ingest accepted-loan CSV exports under ``root`` and store the raw table
+    at ``target`` (a fresh folder by default; overwrite unless ``append``)."""
+    path = target or new_run_dir(spark, "accepted_raw_loaded")
+    write_table(ingest_accepted(spark, root), path, mode)
+    return spark.read.parquet(path).select(*ACCEPTED_EXPORT_COLUMNS)
+
+
+def load_rejected_exports(
+    spark: SparkSession, root: str, target: str | None = None, mode: str = "overwrite"
+) -> DataFrame:
+    """Ingest rejected-application CSV exports under ``root`` and store the
+    raw table at ``target`` (a fresh folder by default)."""
+    path = target or new_run_dir(spark, "rejected_raw_loaded")
+    write_table(ingest_rejected(spark, root), path, mode)
+    return spark.read.parquet(path).select(*REJECTED_EXPORT_COLUMNS)
+
+
+def align_accepted_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted-loan export files with differing columns under ``root``,
+    aligned to the 45 export columns (copies and junk lines kept)."""
+    return I.load_aligned_parquet(spark, root, ACCEPTED_EXPORT_COLUMNS)
 

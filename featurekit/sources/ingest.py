@@ -275,3 +275,14 @@ def load_raw(
             F.regexp_replace(F.col(f"`{c}`"), REPLACEMENT_CHAR, "").alias(c) for c in columns
         ])
     return out
+
+
+def load_aligned_parquet(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFrame:
+    """Parquet exports under ``root`` whose files carry different column
+    sets and orders, aligned by normalized name to ``columns``.
+
+    Spark merges the file schemas by name (``mergeSchema``); columns a file
+    lacks are NULL, extra columns are dropped, and values are unchanged.
+    """
+    merged = spark.read.option("mergeSchema", True).option("recursiveFileLookup", True).parquet(root)
+    return conform_to_schema(normalize_columns(merged), columns)
