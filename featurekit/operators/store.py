@@ -46,14 +46,17 @@ def materialize_latest(
 ) -> DataFrame:
     """The newest row per key with ``start <= ts <= end`` (bounds inclusive,
     either optional).  The whole row wins, NULL values included; ties on
-    ``ts`` go to the largest ``tie_break`` values.  Rows with NULL ``ts``
-    never qualify.  ``drop`` names helper columns removed from the result."""
+    ``ts`` go to the largest ``tie_break`` values.  Rows still tied are
+    resolved by their remaining values (largest first, NULL lowest), so the
+    choice is deterministic.  Rows with NULL ``ts`` never qualify.  ``drop``
+    names helper columns removed from the result."""
     rows = df.filter(F.col(ts).isNotNull())
     if start is not None:
         rows = rows.filter(F.col(ts) >= F.lit(start))
     if end is not None:
         rows = rows.filter(F.col(ts) <= F.lit(end))
-    w = Window.partitionBy(*keys).orderBy(*_order_desc([ts, *tie_break]))
+    rest = [c for c in df.columns if c not in {*keys, ts, *tie_break}]
+    w = Window.partitionBy(*keys).orderBy(*_order_desc([ts, *tie_break, *rest]))
     latest = rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
     return latest.drop("_rank", *drop)
 
@@ -139,8 +142,9 @@ def point_in_time_join(
     whose availability time ``a`` satisfies ``spine_ts - ttl <= a <=
     spine_ts``, taking the largest ``a`` (then the largest ``tie_break``).
 
-    The chosen row is returned whole, NULL values included; no match gives
-    NULL.  Spine rows with a NULL key or time never match.  Adding feature
+    The chosen row is returned whole, NULL values included; rows still tied
+    are resolved by their feature values (largest first, NULL lowest).  No
+    match gives NULL.  Spine rows with a NULL key or time never match.  Adding feature
     rows later than every spine time changes nothing.
 
     ``hot_key_rows`` bounds the spine rows of one key and time bucket that
@@ -217,7 +221,7 @@ def point_in_time_join(
     )
     w = (
         Window.partitionBy(*keys, "_b", "_salt")
-        .orderBy("_t", "_kind", *[F.col(f"_tb{i}").asc_nulls_first() for i in range(n_tb)])
+        .orderBy("_t", "_kind", *[F.col(f"_tb{i}").asc_nulls_first() for i in range(n_tb)], "_f")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     matched = union.withColumn("_m", F.last("_f", ignorenulls=True).over(w)).filter(

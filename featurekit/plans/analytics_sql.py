@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from featurekit.plans.loads_sql import LATEST_RAW_LINES_SQL
 from featurekit.plans.loans_sql import (
     STAGED_ACCEPTED_LOANS_SQL,
     STAGED_REJECTED_APPLICATIONS_SQL,
@@ -34,10 +35,10 @@ WITH s AS (SELECT addr_state, loan_id, event_timestamp, loan_status
            FROM ({STAGED_ACCEPTED_LOANS_SQL}))
 SELECT a.addr_state, a.loan_id, a.event_timestamp, a.loan_status,
   CAST(coalesce(CASE WHEN a.event_timestamp IS NULL THEN
-    (SELECT count_if(b.loan_status = 'Charged Off') FROM s b
+    (SELECT count(*) FILTER (WHERE b.loan_status = 'Charged Off') FROM s b
      WHERE b.addr_state IS NOT DISTINCT FROM a.addr_state AND b.event_timestamp IS NULL)
   ELSE
-    (SELECT count_if(b.loan_status = 'Charged Off') FROM s b
+    (SELECT count(*) FILTER (WHERE b.loan_status = 'Charged Off') FROM s b
      WHERE b.addr_state IS NOT DISTINCT FROM a.addr_state
        AND b.event_timestamp >= a.event_timestamp - INTERVAL 365 DAY
        AND b.event_timestamp < a.event_timestamp)
@@ -78,18 +79,15 @@ FROM u WHERE state IS NOT NULL AND m IS NOT NULL GROUP BY 1, 2
 """
 
 _LATEST_STAGED = STAGED_ACCEPTED_LOANS_SQL.replace(
-    "FROM accepted_raw",
-    """FROM (SELECT * FROM accepted_raw
-          WHERE regexp_full_match(coalesce(trim(id), ''), '[0-9]+')
-          QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC) = 1)""",
+    "FROM accepted_raw", f"FROM {LATEST_RAW_LINES_SQL}"
 )
 
 GRADE_MONTH_CHARGEOFF_RATE_SQL = f"""
 SELECT grade, date_trunc('month', event_timestamp) AS event_timestamp,
        count(*) AS loans,
-       count_if(loan_status IN ('Charged Off', 'Default',
+       count(*) FILTER (WHERE loan_status IN ('Charged Off', 'Default',
                 'Does not meet the credit policy. Status:Charged Off')) AS charged_off,
-       count_if(loan_status IN ('Charged Off', 'Default',
+       count(*) FILTER (WHERE loan_status IN ('Charged Off', 'Default',
                 'Does not meet the credit policy. Status:Charged Off')) / count(*) AS chargeoff_rate
 FROM ({_LATEST_STAGED}) GROUP BY 1, 2
 """

@@ -77,12 +77,12 @@ def _infer(table: str, cols: list[str], header_cond: str) -> str:
         parts.append(f"""
 SELECT '{table}' AS table_name, {i + 1} AS position, '{c}' AS column_name,
   CASE
-    WHEN count_if({present}) = 0 THEN 'DOUBLE PRECISION'
-    WHEN count_if({present}) = count(*)
-         AND count_if({present} AND NOT regexp_full_match({t}, '[+-]?[0-9]+')) = 0 THEN 'BIGINT'
-    WHEN count_if({present} AND NOT regexp_full_match({t},
+    WHEN count(*) FILTER (WHERE {present}) = 0 THEN 'DOUBLE PRECISION'
+    WHEN count(*) FILTER (WHERE {present}) = count(*)
+         AND count(*) FILTER (WHERE {present} AND NOT regexp_full_match({t}, '[+-]?[0-9]+')) = 0 THEN 'BIGINT'
+    WHEN count(*) FILTER (WHERE {present} AND NOT regexp_full_match({t},
          '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')) = 0 THEN 'DOUBLE PRECISION'
-    WHEN count_if({present} AND lower({t}) NOT IN ('true', 'false')) = 0 THEN 'BOOLEAN'
+    WHEN count(*) FILTER (WHERE {present} AND lower({t}) NOT IN ('true', 'false')) = 0 THEN 'BOOLEAN'
     ELSE 'TEXT'
   END AS sql_type
 FROM {table} WHERE NOT ({header_cond})""")
@@ -102,11 +102,11 @@ def _audit(table: str, header: str, blank: str, date_col: str) -> str:
     return f"""
 SELECT '{table}' AS table_name, source_file,
   count(*) AS lines,
-  count_if({header}) AS header_lines,
-  count_if({blank}) AS blank_lines,
+  count(*) FILTER (WHERE {header}) AS header_lines,
+  count(*) FILTER (WHERE {blank}) AS blank_lines,
   count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table} d
                                     WHERE d.source_file = t.source_file)) AS extra_copies,
-  count_if(CAST(nullif(regexp_extract({date_col}, '([0-9]{{4}})', 1), '') AS INTEGER)
+  count(*) FILTER (WHERE CAST(nullif(regexp_extract({date_col}, '([0-9]{{4}})', 1), '') AS INTEGER)
            BETWEEN 2007 AND 2011) AS in_range_lines
 FROM {table} t GROUP BY source_file
 """
@@ -121,15 +121,33 @@ SELECT table_name, source_file, CAST(lines AS BIGINT) AS lines,
 FROM (SELECT * FROM a UNION ALL SELECT * FROM r)
 """
 
-_LATEST = """(SELECT * FROM accepted_raw
+# Ties on the load time are broken by the remaining columns, largest first.
+_RAW_TIES = ", ".join(f"{_q(c)} DESC NULLS LAST" for c in [*_ACCEPTED[1:], "source_file"])
+
+LATEST_RAW_LINES_SQL = f"""(SELECT * FROM accepted_raw
           WHERE regexp_full_match(coalesce(trim(id), ''), '[0-9]+')
-          QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC) = 1)"""
+          QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC,
+            {_RAW_TIES}) = 1)"""
 
-DEDUPE_RAW_ACCEPTED_SQL = f"SELECT * FROM {_LATEST}"
+DEDUPE_RAW_ACCEPTED_SQL = f"SELECT * FROM {LATEST_RAW_LINES_SQL}"
 
-UPSERT_STAGED_LOANS_SQL = STAGED_ACCEPTED_LOANS_SQL.replace(
-    "FROM accepted_raw", f", ingested_at FROM {_LATEST}"
-)
+_STAGED_COLUMNS = [
+    "loan_id", "customer_id", "loan_amount", "funded_amount", "funded_amount_investor",
+    "installment", "annual_income", "dti", "int_rate_pct", "revol_util_pct",
+    "fico_range_low", "fico_range_high", "delinq_2yrs", "inq_last_6mths", "open_acc",
+    "pub_rec", "revol_bal", "total_acc", "total_pymnt", "total_pymnt_inv",
+    "total_rec_prncp", "total_rec_int", "total_rec_late_fee", "recoveries",
+    "collection_recovery_fee", "issue_ts", "last_pymnt_ts", "next_pymnt_ts",
+    "earliest_cr_line_ts", "grade", "sub_grade", "term", "emp_title", "emp_length_raw",
+    "home_ownership", "verification_status", "purpose", "addr_state", "loan_status",
+    "application_type", "event_timestamp",
+]
+_STAGED_TIES = ", ".join(f"{c} DESC NULLS LAST" for c in _STAGED_COLUMNS[1:])
+
+UPSERT_STAGED_LOANS_SQL = f"""
+SELECT * FROM ({STAGED_ACCEPTED_LOANS_SQL.replace("FROM accepted_raw", ", ingested_at FROM accepted_raw")})
+QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY ingested_at DESC, {_STAGED_TIES}) = 1
+"""
 
 _NUMBERS = [
     "loan_amnt", "funded_amnt", "funded_amnt_inv", "installment", "annual_inc", "dti",

@@ -30,44 +30,44 @@ _BANDS = "'subprime','near-prime','prime-','prime','prime+','super'"
 
 # (table, check, column, severity, failure-count SQL expression)
 _RULES = [
-    ("accepted_loans", "not_null", "loan_id", "error", "count_if(loan_id IS NULL)"),
-    ("accepted_loans", "not_null", "customer_id", "warn", "count_if(customer_id IS NULL)"),
-    ("accepted_loans", "range", "int_rate_pct", "error", "count_if(int_rate_pct < 0 OR int_rate_pct > 100)"),
-    ("accepted_loans", "range", "revol_util_pct", "warn", "count_if(revol_util_pct < 0 OR revol_util_pct > 200)"),
-    ("accepted_loans", "range", "total_pymnt", "error", "count_if(total_pymnt < 0)"),
-    ("accepted_loans", "range", "total_pymnt_inv", "error", "count_if(total_pymnt_inv < 0)"),
-    ("accepted_loans", "range", "total_rec_prncp", "error", "count_if(total_rec_prncp < 0)"),
-    ("accepted_loans", "range", "total_rec_int", "error", "count_if(total_rec_int < 0)"),
-    ("accepted_loans", "range", "total_rec_late_fee", "warn", "count_if(total_rec_late_fee < 0)"),
-    ("accepted_loans", "range", "recoveries", "error", "count_if(recoveries < 0)"),
-    ("accepted_loans", "range", "collection_recovery_fee", "error", "count_if(collection_recovery_fee < 0)"),
+    ("accepted_loans", "not_null", "loan_id", "error", "count(*) FILTER (WHERE loan_id IS NULL)"),
+    ("accepted_loans", "not_null", "customer_id", "warn", "count(*) FILTER (WHERE customer_id IS NULL)"),
+    ("accepted_loans", "range", "int_rate_pct", "error", "count(*) FILTER (WHERE int_rate_pct < 0 OR int_rate_pct > 100)"),
+    ("accepted_loans", "range", "revol_util_pct", "warn", "count(*) FILTER (WHERE revol_util_pct < 0 OR revol_util_pct > 200)"),
+    ("accepted_loans", "range", "total_pymnt", "error", "count(*) FILTER (WHERE total_pymnt < 0)"),
+    ("accepted_loans", "range", "total_pymnt_inv", "error", "count(*) FILTER (WHERE total_pymnt_inv < 0)"),
+    ("accepted_loans", "range", "total_rec_prncp", "error", "count(*) FILTER (WHERE total_rec_prncp < 0)"),
+    ("accepted_loans", "range", "total_rec_int", "error", "count(*) FILTER (WHERE total_rec_int < 0)"),
+    ("accepted_loans", "range", "total_rec_late_fee", "warn", "count(*) FILTER (WHERE total_rec_late_fee < 0)"),
+    ("accepted_loans", "range", "recoveries", "error", "count(*) FILTER (WHERE recoveries < 0)"),
+    ("accepted_loans", "range", "collection_recovery_fee", "error", "count(*) FILTER (WHERE collection_recovery_fee < 0)"),
     ("accepted_loans", "accepted_values", "term", "error",
      "count(DISTINCT term) FILTER (WHERE term NOT IN ('36 months', '60 months'))"),
-    ("rejected_loans", "not_null", "application_date", "error", "count_if(application_date IS NULL)"),
-    ("rejected_loans", "not_null", "event_timestamp", "error", "count_if(event_timestamp IS NULL)"),
-    ("rejected_loans", "range", "dti_ratio_pct", "warn", "count_if(dti_ratio_pct < 0 OR dti_ratio_pct > 200)"),
-    ("rejected_loans", "range", "amount_requested", "error", "count_if(amount_requested < 0)"),
-    ("rejected_loans", "range", "risk_score", "error", "count_if(risk_score < 0)"),
+    ("rejected_loans", "not_null", "application_date", "error", "count(*) FILTER (WHERE application_date IS NULL)"),
+    ("rejected_loans", "not_null", "event_timestamp", "error", "count(*) FILTER (WHERE event_timestamp IS NULL)"),
+    ("rejected_loans", "range", "dti_ratio_pct", "warn", "count(*) FILTER (WHERE dti_ratio_pct < 0 OR dti_ratio_pct > 200)"),
+    ("rejected_loans", "range", "amount_requested", "error", "count(*) FILTER (WHERE amount_requested < 0)"),
+    ("rejected_loans", "range", "risk_score", "error", "count(*) FILTER (WHERE risk_score < 0)"),
     ("rejected_loans", "accepted_values", "state", "warn",
      f"count(DISTINCT state) FILTER (WHERE state NOT IN ({_STATES}))"),
-    ("base_customer_features", "not_null", "loan_id", "error", "count_if(loan_id IS NULL)"),
-    ("base_customer_features", "not_null", "event_timestamp", "error", "count_if(event_timestamp IS NULL)"),
-    ("base_customer_features", "range", "int_rate_pct", "error", "count_if(int_rate_pct < 0 OR int_rate_pct > 100)"),
-    ("base_customer_features", "range", "fico_avg", "error", "count_if(fico_avg < 300 OR fico_avg > 850)"),
-    ("base_customer_features", "range", "loan_amount", "error", "count_if(loan_amount < 0)"),
-    ("base_customer_features", "range", "revol_util_pct", "error", "count_if(revol_util_pct < 0)"),
+    ("base_customer_features", "not_null", "loan_id", "error", "count(*) FILTER (WHERE loan_id IS NULL)"),
+    ("base_customer_features", "not_null", "event_timestamp", "error", "count(*) FILTER (WHERE event_timestamp IS NULL)"),
+    ("base_customer_features", "range", "int_rate_pct", "error", "count(*) FILTER (WHERE int_rate_pct < 0 OR int_rate_pct > 100)"),
+    ("base_customer_features", "range", "fico_avg", "error", "count(*) FILTER (WHERE fico_avg < 300 OR fico_avg > 850)"),
+    ("base_customer_features", "range", "loan_amount", "error", "count(*) FILTER (WHERE loan_amount < 0)"),
+    ("base_customer_features", "range", "revol_util_pct", "error", "count(*) FILTER (WHERE revol_util_pct < 0)"),
     ("base_customer_features", "accepted_values", "fico_band", "error",
      f"count(DISTINCT fico_band) FILTER (WHERE fico_band NOT IN ({_BANDS}))"),
-    ("customer_rolling_12m", "not_null", "customer_id", "error", "count_if(customer_id IS NULL)"),
-    ("customer_rolling_12m", "not_null", "event_timestamp", "error", "count_if(event_timestamp IS NULL)"),
+    ("customer_rolling_12m", "not_null", "customer_id", "error", "count(*) FILTER (WHERE customer_id IS NULL)"),
+    ("customer_rolling_12m", "not_null", "event_timestamp", "error", "count(*) FILTER (WHERE event_timestamp IS NULL)"),
     ("customer_rolling_12m", "range", "prior_12m_avg_int_rate", "error",
-     "count_if(prior_12m_avg_int_rate < 0 OR prior_12m_avg_int_rate > 100)"),
-    ("customer_rolling_12m", "range", "prior_12m_loan_cnt", "error", "count_if(prior_12m_loan_cnt < 0)"),
-    ("customer_rolling_12m", "range", "prior_12m_loan_amt", "error", "count_if(prior_12m_loan_amt < 0)"),
-    ("customer_rolling_12m", "range", "prior_12m_avg_dti", "error", "count_if(prior_12m_avg_dti < 0)"),
-    ("geo_aggregates_monthly", "not_null", "state", "error", "count_if(state IS NULL)"),
-    ("geo_aggregates_monthly", "not_null", "event_timestamp", "error", "count_if(event_timestamp IS NULL)"),
-    ("geo_aggregates_monthly", "range", "state_rejects_in_month", "error", "count_if(state_rejects_in_month < 0)"),
+     "count(*) FILTER (WHERE prior_12m_avg_int_rate < 0 OR prior_12m_avg_int_rate > 100)"),
+    ("customer_rolling_12m", "range", "prior_12m_loan_cnt", "error", "count(*) FILTER (WHERE prior_12m_loan_cnt < 0)"),
+    ("customer_rolling_12m", "range", "prior_12m_loan_amt", "error", "count(*) FILTER (WHERE prior_12m_loan_amt < 0)"),
+    ("customer_rolling_12m", "range", "prior_12m_avg_dti", "error", "count(*) FILTER (WHERE prior_12m_avg_dti < 0)"),
+    ("geo_aggregates_monthly", "not_null", "state", "error", "count(*) FILTER (WHERE state IS NULL)"),
+    ("geo_aggregates_monthly", "not_null", "event_timestamp", "error", "count(*) FILTER (WHERE event_timestamp IS NULL)"),
+    ("geo_aggregates_monthly", "range", "state_rejects_in_month", "error", "count(*) FILTER (WHERE state_rejects_in_month < 0)"),
 ]
 
 _REPORT_ROWS = "\nUNION ALL\n".join(
@@ -107,7 +107,7 @@ WHERE f.event_timestamp > s.event_timestamp
 
 ROLLING_SPARSITY_SQL = f"""
 WITH c AS (
-  SELECT count_if(prior_12m_loan_cnt IS NULL AND prior_12m_loan_amt IS NULL
+  SELECT count(*) FILTER (WHERE prior_12m_loan_cnt IS NULL AND prior_12m_loan_amt IS NULL
                   AND prior_12m_avg_int_rate IS NULL) AS all_null_rows,
          count(*) AS total_rows
   FROM ({CUSTOMER_ROLLING_12M_SQL})

@@ -193,7 +193,8 @@ SELECT loan_id, event_timestamp, loan_amount, funded_amount, annual_income, dti,
 FROM ({_LOAN_FEATURES_WITH_LOAD})
 WHERE event_timestamp BETWEEN TIMESTAMP '2007-01-01 00:00:00' AND TIMESTAMP '2011-12-31 23:59:59'
 QUALIFY row_number() OVER (
-  PARTITION BY loan_id ORDER BY event_timestamp DESC, ingested_at DESC) = 1
+  PARTITION BY loan_id ORDER BY event_timestamp DESC, ingested_at DESC,
+  loan_amount DESC NULLS LAST, funded_amount DESC NULLS LAST, annual_income DESC NULLS LAST, dti DESC NULLS LAST, int_rate_pct DESC NULLS LAST, revol_util_pct DESC NULLS LAST, fico_avg DESC NULLS LAST, fico_band DESC NULLS LAST) = 1
 """
 
 STATE_SNAPSHOT_SQL = f"""
@@ -244,7 +245,8 @@ lm AS (
    AND f.event_timestamp <= r.requested_at
    AND f.event_timestamp >= r.requested_at - INTERVAL 365 DAY
   QUALIFY row_number() OVER (
-    PARTITION BY r.request_id ORDER BY f.event_timestamp DESC, f.ingested_at DESC) = 1
+    PARTITION BY r.request_id ORDER BY f.event_timestamp DESC, f.ingested_at DESC,
+    f.loan_amount DESC NULLS LAST, f.funded_amount DESC NULLS LAST, f.annual_income DESC NULLS LAST, f.dti DESC NULLS LAST, f.int_rate_pct DESC NULLS LAST, f.revol_util_pct DESC NULLS LAST, f.fico_avg DESC NULLS LAST, f.fico_band DESC NULLS LAST) = 1
 ),
 sm AS (
   SELECT r.request_id, f.state_rejects_in_month
