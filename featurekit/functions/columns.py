@@ -99,14 +99,23 @@ def is_month_year_text(c: ColumnLike) -> Column:
     return c.rlike(MONTH_YEAR_PATTERN) & parse_month_year(c).isNotNull()
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_midnight(d: ColumnLike) -> Column:
+    """Midnight UTC at the start of a date, computed from the day number so
+    it needs no time-zone lookup and is exact at any session zone."""
+    return F.timestamp_micros(F.unix_date(_col(d)).cast("bigint") * F.lit(MICROS_PER_DAY))
+
+
 def parse_month_year(c: ColumnLike) -> Column:
     """``Dec-2011`` (any case) to midnight UTC on the first of that month."""
     c = _col(c)
     mon = month_number(F.regexp_extract(c, MONTH_YEAR_PATTERN, 1))
     year = F.regexp_extract(c, MONTH_YEAR_PATTERN, 2).cast("int")
     return F.when(
-        c.rlike(MONTH_YEAR_PATTERN) & (year >= 1),
-        F.try_make_timestamp(year, mon, F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")),
+        c.rlike(MONTH_YEAR_PATTERN) & (year >= 1) & mon.isNotNull(),
+        utc_midnight(F.make_date(year, mon, F.lit(1))),
     )
 
 
@@ -131,11 +140,7 @@ def parse_mixed_date_ts(c: ColumnLike) -> Column:
     The whole text must match (a trailing newline does not), and the date
     must exist in the calendar; anything else gives NULL.
     """
-    year, month, day = _date_parts(_col(c))
-    return F.when(
-        year >= 1,
-        F.try_make_timestamp(year, month, day, F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")),
-    )
+    return utc_midnight(parse_mixed_date(c))
 
 
 def parse_mixed_date(c: ColumnLike) -> Column:
@@ -147,14 +152,6 @@ def parse_mixed_date(c: ColumnLike) -> Column:
     ).cast("date")
 
 
-def date_to_utc_midnight(d: ColumnLike) -> Column:
-    """Midnight UTC at the start of a calendar date."""
-    d = _col(d)
-    return F.make_timestamp(
-        F.year(d), F.month(d), F.dayofmonth(d), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")
-    )
-
-
 def truncate_time(c: ColumnLike, unit: str) -> Column:
     """Start of the calendar bucket (UTC session).  Unknown units are rejected
     here because Spark would silently return NULL for them."""

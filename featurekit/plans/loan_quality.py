@@ -85,14 +85,17 @@ LOAN_RULES = [
 
 
 def loan_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The five checked tables, built lazily from the raw tables."""
-    staged = L.staged_accepted_rows(spark, tables_dir)
+    """The five checked tables.  The staged tables are stored once (typed,
+    columnar) and the feature tables derived from the stored copies, so the
+    raw text is parsed once and each check reads only the columns it needs."""
+    staged = store_and_reload(spark, L.staged_accepted_rows(spark, tables_dir), "accepted_loans")
+    rejected = store_and_reload(spark, L.staged_rejected_rows(spark, tables_dir), "rejected_loans")
     return {
         "accepted_loans": staged,
-        "rejected_loans": L.staged_rejected_rows(spark, tables_dir),
+        "rejected_loans": rejected,
         "base_customer_features": L.loan_features(staged),
         "customer_rolling_12m": L.customer_rolling_12m(staged),
-        "geo_aggregates_monthly": L.state_monthly_rejects(L.staged_rejected_rows(spark, tables_dir)),
+        "geo_aggregates_monthly": L.state_monthly_rejects(rejected),
     }
 
 

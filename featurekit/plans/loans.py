@@ -331,14 +331,18 @@ def training_set(
     state_rows: DataFrame,
     state_delay_months: int = 0,
     hot_key_rows: int = 2_000_000,
+    id_col: str = "request_id",
 ) -> DataFrame:
     """Point-in-time training set over both views with a 365-day expiry.
 
+    Each view is joined as of ``requested_at`` on its own copy of the spine,
+    so the second join never re-runs the first one's plan; the two answers
+    meet on the spine's unique ``id_col``.
     ``state_delay_months`` makes a state-month count usable only that many
     calendar months after its stamp.
     """
     casts = {f: "float" for f in LOAN_VIEW_FEATURES if f != "fico_band"}
-    with_loans = point_in_time_join(
+    loans = point_in_time_join(
         spine, ["loan_id"], "requested_at",
         AsOfSide(
             rows=loan_rows, keys=["loan_id"], ts="event_timestamp",
@@ -351,14 +355,15 @@ def training_set(
     if state_delay_months:
         def delay(c: Column) -> Column:
             return F.add_months(c, state_delay_months).cast("timestamp")
-    return point_in_time_join(
-        with_loans, ["state"], "requested_at",
+    states = point_in_time_join(
+        spine.select(id_col, "state", "requested_at"), ["state"], "requested_at",
         AsOfSide(
             rows=state_rows, keys=["state"], ts="event_timestamp",
             features=["state_rejects_in_month"], ttl=FEATURE_TTL, available=delay,
         ),
         hot_key_rows=hot_key_rows,
     )
+    return loans.join(states.select(id_col, "state_rejects_in_month"), id_col, "inner")
 
 
 # --- jobs over the stored raw tables ---------------------------------------------

@@ -24,8 +24,11 @@ def build_session(
     """Create (or reuse) a session configured the way the jobs expect.
 
     AQE is on so that shuffle partition counts, join strategies and skewed
-    partitions are re-planned from runtime sizes.  The UI is off: batch jobs
-    need no web server.
+    partitions are re-planned from runtime sizes.  Generated methods are
+    capped at the JVM's JIT limit (8000 bytes of bytecode): wider stages,
+    such as the 41-column staging projection, run faster as compiled
+    per-expression code than as one huge method the JIT refuses to compile.
+    The UI is off: batch jobs need no web server.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -36,6 +39,7 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )

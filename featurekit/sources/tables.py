@@ -65,6 +65,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{base}/{name}"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A table stored as one Parquet row group (or one gzip file) is read by a
+    single task however many cores there are; such inputs are spread
+    round-robin first.  Large inputs already split into more partitions than
+    cores and are left alone, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Lazily read one stored table."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Lazily read one stored table, spread over the cores if it is too
+    coarse-grained to be read in parallel."""
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
