@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurekit.functions.columns import truncate_time
+from featurekit.session import shared_dir
 
 
 def _as_col(c: Column | str) -> Column:
@@ -170,8 +171,17 @@ def lag_previous(
        previous non-empty bucket, found on a table of one row per bucket;
     3. the first row of a group gets that lag, its copies get the group's
        own value.
+
+    The input, tagged with row ids, is checkpointed to the shared folder
+    first: every branch reads the same ids (also after an executor is lost)
+    and the input plan runs once.
     """
-    rows = df.withColumn("_rid", F.monotonically_increasing_id()).withColumn("_bk", bucket)
+    shared_dir(df.sparkSession)
+    rows = (
+        df.withColumn("_rid", F.monotonically_increasing_id())
+        .withColumn("_bk", bucket)
+        .checkpoint(eager=True)
+    )
     group_cols = [*keys, *order_names, value]
     groups = rows.groupBy(*group_cols, "_bk").agg(F.min("_rid").alias("_first"))
 
