@@ -3,8 +3,9 @@
 Export files share no guaranteed column order: headers are read per file,
 files are grouped by header, each group is read with its own column names
 and aligned to the target columns by normalized name, and the groups are
-unioned.  Only header lines are read on the driver (one line per file); the
-rows themselves are parsed by Spark's CSV reader in parallel.
+unioned.  Spark's file index lists the files; only header lines are read on
+the driver (one short read per file, concurrently); the rows themselves are
+parsed by Spark's CSV reader in parallel.
 
 Helpers here also recognise junk lines (repeated headers, blank lines),
 derive normalized column names and infer a column-type manifest.
@@ -17,6 +18,7 @@ import io
 import logging
 import re
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ from featurekit.functions.columns import DECIMAL_PATTERN, INTEGER_PATTERN, first
 log = logging.getLogger(__name__)
 
 CSV_SUFFIXES = (".csv", ".csv.gz")
+# Header lines are read concurrently, one small read per file.
+HEADER_READERS = 16
 REPLACEMENT_CHAR = "\ufffd"
 
 
@@ -178,18 +182,24 @@ def _hadoop(spark: SparkSession):
 
 
 def list_csv_files(spark: SparkSession, root: str) -> list[str]:
-    """Every file under ``root`` whose name ends in ``.csv`` or ``.csv.gz``
-    in any case, found recursively through the Hadoop file system."""
-    jvm, conf = _hadoop(spark)
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
+    """Every non-empty file under ``root`` whose name ends in ``.csv`` or
+    ``.csv.gz`` in any case, found recursively.
+
+    Spark's own file index does the listing (in parallel for large trees);
+    only the path and length columns are selected, so no file is read.
+    """
+    listed = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .load(root)
+        .select("path", "length")
+        .collect()
+    )
     found = []
-    it = fs.listFiles(path, True)
-    while it.hasNext():
-        status = it.next()
-        name = status.getPath().getName().lower()
-        if name.endswith(CSV_SUFFIXES) and not name.startswith(("_", ".")):
-            found.append(status.getPath().toString())
+    for row in listed:
+        name = row.path.rsplit("/", 1)[-1].lower()
+        if row.length > 0 and name.endswith(CSV_SUFFIXES) and not name.startswith(("_", ".")):
+            found.append(row.path)
     return sorted(found)
 
 
@@ -252,12 +262,13 @@ def load_raw(
     logged and skipped.  Bytes that are not valid UTF-8 (read as U+FFFD) are
     removed when ``strip_replacement_chars`` is set.
     """
+    files = list_csv_files(spark, root)
+    with ThreadPoolExecutor(max_workers=HEADER_READERS) as pool:
+        headers = list(pool.map(lambda f: read_header(spark, f), files))
     groups: dict[tuple[str, ...], list[str]] = {}
-    for f in list_csv_files(spark, root):
-        header = read_header(spark, f)
-        if not header:
-            continue
-        groups.setdefault(tuple(header), []).append(f)
+    for f, header in zip(files, headers):
+        if header:
+            groups.setdefault(tuple(header), []).append(f)
     parts = []
     for header, files in groups.items():
         raw_names = [f"_c{i}" for i in range(len(header))]
