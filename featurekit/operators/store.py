@@ -9,6 +9,8 @@
   the result never depends on how the input was cut into runs.
 * ``lookup_features`` answers a whole spine of entity rows against snapshots
   with left equi-joins; the spine's row count is preserved.
+  ``retrieve_features`` and ``retrieve_service`` do the same for
+  ``view:feature`` references and whole feature services.
 * ``point_in_time_join`` is an as-of join for training sets.  Spark has no
   as-of join, so it unions spine and feature rows and takes the last feature
   row at or before each spine time with a window.  The window is partitioned
@@ -20,13 +22,14 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurekit.operators.joins import checked_broadcast, hot_keys
+from featurekit.sources.feature_view import FeatureService, FeatureView
 
 ColumnFn = Callable[[Column], Column]
 
@@ -241,3 +244,62 @@ def point_in_time_join(
         *[F.lit(None).cast(feature_types[f]).alias(f) for f in side.features],
     )
     return answered.unionByName(unmatched)
+
+
+def retrieve_features(
+    spine: DataFrame,
+    refs: Sequence[str],
+    views: Mapping[str, tuple[FeatureView, DataFrame]],
+    prefixed: bool = False,
+    broadcast_rows: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Add features named by ``view:feature`` references to every spine row.
+
+    ``views`` maps a view name to its declaration and its snapshot (one row
+    per key).  Each view is joined once on its own keys, with its features at
+    their declared types; an unknown or NULL key gives NULL.  With
+    ``prefixed`` the output columns are named ``view__feature``; otherwise a
+    name used by two views is an error.
+    """
+    wanted: dict[str, list[str]] = {}
+    for ref in refs:
+        view_name, _, feature = ref.partition(":")
+        if view_name not in views:
+            raise KeyError(f"unknown feature view {view_name!r}")
+        if feature not in views[view_name][0].feature_names:
+            raise KeyError(f"view {view_name!r} has no feature {feature!r}")
+        wanted.setdefault(view_name, []).append(feature)
+    out_names = [
+        f"{v}__{f}" if prefixed else f for v, feats in wanted.items() for f in feats
+    ]
+    clashes = {n for n in out_names if out_names.count(n) > 1} | (set(out_names) & set(spine.columns))
+    if clashes:
+        raise ValueError(f"feature names clash: {sorted(clashes)}; use prefixed=True")
+    out = spine
+    for view_name, feats in wanted.items():
+        view, snapshot = views[view_name]
+        types = dict(view.fields)
+        renamed = snapshot.select(
+            *view.keys,
+            *[F.col(f).cast(types[f]).alias(f"{view_name}__{f}" if prefixed else f) for f in feats],
+        )
+        names = [f"{view_name}__{f}" if prefixed else f for f in feats]
+        out = lookup_features(
+            out, renamed, list(view.keys), names,
+            broadcast_rows=(broadcast_rows or {}).get(view_name),
+        )
+    return out
+
+
+def retrieve_service(
+    spine: DataFrame,
+    service: FeatureService,
+    snapshots: Mapping[str, DataFrame],
+    prefixed: bool = False,
+    broadcast_rows: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Every feature of every view in ``service`` for every spine row."""
+    views = {v.name: (v, snapshots[v.name]) for v in service.views}
+    return retrieve_features(
+        spine, service.feature_refs(), views, prefixed, broadcast_rows
+    )

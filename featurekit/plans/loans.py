@@ -18,6 +18,7 @@ tables in ``tables_dir``; the DataFrame-level functions compose freely.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,12 +26,14 @@ from pyspark.sql import functions as F
 from featurekit.functions import columns as C
 from featurekit.operators.store import (
     AsOfSide,
-    lookup_features,
     materialize_latest,
     point_in_time_join,
+    retrieve_features,
+    retrieve_service,
 )
 from featurekit.operators.temporal import time_bucket_agg
 from featurekit.session import ensure_utc
+from featurekit.sources.feature_view import LOAN_SERVICE, LOAN_VIEW, STATE_VIEW, read_feature_view
 from featurekit.sources.tables import (
     ACCEPTED_EXPORT_COLUMNS,
     ACCEPTED_RAW,
@@ -291,15 +294,16 @@ def lookup_online(
     state_key: str = "state",
     broadcast_rows: int | None = None,
 ) -> DataFrame:
-    """Bulk online lookup: loan features by ``loan_id`` and the state reject
-    count by ``state_key``, exact text match, spine row count preserved."""
-    casts = {f: "float" for f in loan_features_wanted if f != "fico_band"}
-    with_loans = lookup_features(spine, loans, ["loan_id"], loan_features_wanted, casts)
+    """Bulk online lookup: the wanted loan-view features by ``loan_id`` and
+    the state reject count by ``state_key``, exact text match, at the views'
+    declared types; the spine's row count is preserved."""
     states = states.withColumnRenamed("state", state_key) if state_key != "state" else states
-    return lookup_features(
-        with_loans, states, [state_key], ["state_rejects_in_month"],
-        broadcast_rows=broadcast_rows,
-    )
+    state_view = STATE_VIEW if state_key == "state" else replace(STATE_VIEW, keys=(state_key,))
+    refs = [f"{LOAN_VIEW.name}:{f}" for f in loan_features_wanted]
+    refs.append(f"{STATE_VIEW.name}:state_rejects_in_month")
+    views = {LOAN_VIEW.name: (LOAN_VIEW, loans), STATE_VIEW.name: (state_view, states)}
+    limits = None if broadcast_rows is None else {STATE_VIEW.name: broadcast_rows}
+    return retrieve_features(spine, refs, views, broadcast_rows=limits)
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -399,8 +403,6 @@ def build_customer_rolling_12m(spark: SparkSession, tables_dir: str) -> DataFram
 
 def read_loan_feature_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loan feature view at its declared retrieval types."""
-    from featurekit.sources.feature_view import LOAN_VIEW, read_feature_view
-
     return read_feature_view(LOAN_VIEW, loan_feature_rows(spark, tables_dir, carry=()))
 
 
@@ -424,9 +426,13 @@ def lookup_online_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def retrieve_feature_service(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All nine features of the loan and state views for every request."""
+    """All nine features of the loan service (loan and state views) for
+    every request."""
     loans, states = _snapshots(spark, tables_dir)
-    out = lookup_online(_requests(spark, tables_dir), loans, states, LOAN_VIEW_FEATURES)
+    out = retrieve_service(
+        _requests(spark, tables_dir).select("request_id", "loan_id", "state"),
+        LOAN_SERVICE, {LOAN_VIEW.name: loans, STATE_VIEW.name: states},
+    )
     return out.select(*SERVICE_COLUMNS)
 
 

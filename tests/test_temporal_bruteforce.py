@@ -189,3 +189,26 @@ def test_incremental_merge_equals_full_for_any_split(spark):
                 part = part.filter(F.col("load") < F.lit(hi))
             snapshot = merge_latest(snapshot, part, ["id"], "ts", ["load"])
         assert sorted(tuple(r) for r in snapshot.collect()) == expected
+
+
+def test_retrieve_features_by_reference(spark):
+    from featurekit.operators.store import retrieve_features, retrieve_service
+    from featurekit.sources.feature_view import FeatureService, FeatureView
+
+    a = FeatureView("a", ("k",), "ts", (("x", "float"), ("y", "string")))
+    b = FeatureView("b", ("s",), "ts", (("x", "bigint"),))
+    snap_a = spark.createDataFrame([("k1", BASE, 1.5, "p")], "k string, ts timestamp, x double, y string")
+    snap_b = spark.createDataFrame([("s1", BASE, 7)], "s string, ts timestamp, x bigint")
+    spine = spark.createDataFrame([(1, "k1", "s1"), (2, "k9", None), (3, None, "s1")],
+                                  "rid int, k string, s string")
+    views = {"a": (a, snap_a), "b": (b, snap_b)}
+    got = retrieve_features(spine, ["a:x", "b:x"], views, prefixed=True).orderBy("rid").collect()
+    assert [(r.rid, r.a__x, r.b__x) for r in got] == [(1, 1.5, 7), (2, None, None), (3, None, 7)]
+    with pytest.raises(ValueError):
+        retrieve_features(spine, ["a:x", "b:x"], views)
+    with pytest.raises(KeyError):
+        retrieve_features(spine, ["a:zzz"], views)
+    whole = retrieve_service(spine, FeatureService("svc", (a, b)), {"a": snap_a, "b": snap_b},
+                             prefixed=True)
+    assert whole.columns == ["rid", "k", "s", "a__x", "a__y", "b__x"]
+    assert whole.count() == 3
