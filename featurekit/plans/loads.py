@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from featurekit.functions import columns as C
-from featurekit.operators.store import materialize_latest, merge_latest
+from featurekit.operators.store import materialize_latest
 from featurekit.plans import loans as L
 from featurekit.session import ensure_utc, new_run_dir
 from featurekit.sources import ingest as I
@@ -149,6 +149,8 @@ def dedupe_raw_accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 UPSERT_COLUMNS = [*L.STAGED_ACCEPTED_COLUMNS, "ingested_at"]
 FIRST_BATCH_END = dt.datetime(2012, 1, 1)
+# Batches (or runs) written to a log before it is compacted into a new base.
+COMPACT_EVERY = 8
 
 
 def load_batch_id() -> F.Column:
@@ -163,17 +165,19 @@ def upsert_staged_loans(spark: SparkSession, tables_dir: str, store: str | None
     """Merge the raw loads, batch by batch in load order, into a staged loan
     table keyed by loan id; a newer load replaces an older version.
 
-    Batches are kept as a merge-on-read log under ``store`` (a fresh folder
-    by default): batches already in the log are skipped, re-applying one
-    rewrites identical rows, and the table read back is the newest staged
-    row per loan over all batches.
+    The table is a merge-on-read log under ``store`` (a fresh folder by
+    default, see ``featurekit.sources.versioned``): batches already applied
+    are skipped, re-applying one rewrites identical rows, and the log is
+    compacted into a new base version every ``COMPACT_EVERY`` batches.
     """
     ensure_utc(spark)
-    root = store or new_run_dir(spark, "staged_loans_log")
+    root = store or new_run_dir(spark, "staged_loans")
     raw = read_table(spark, tables_dir, ACCEPTED_RAW).withColumn("load_batch", load_batch_id())
     staged = L.stage_accepted(raw, carry=("ingested_at", "load_batch"))
     V.append_batches(staged, root, "load_batch", ["loan_id"], "ingested_at")
-    return V.read_batches(spark, root, ["loan_id"], "ingested_at", UPSERT_COLUMNS)
+    if V.batches_since_compaction(spark, root, "load_batch") >= COMPACT_EVERY:
+        V.compact(spark, root, "load_batch", ["loan_id"], "ingested_at", UPSERT_COLUMNS)
+    return V.read_version(spark, root, "load_batch", ["loan_id"], "ingested_at", UPSERT_COLUMNS)
 
 
 # --- quarantine -----------------------------------------------------------------------
@@ -223,39 +227,48 @@ def quarantine_unparseable_loans(spark: SparkSession, tables_dir: str) -> DataFr
 # --- incremental snapshot -------------------------------------------------------------
 
 
+SNAPSHOT_RUN_COLUMNS = [*L.LOAN_FEATURE_COLUMNS, "ingested_at"]
+
+
 def materialize_incremental_snapshot(
     spark: SparkSession, tables_dir: str, store: str | None = None
 ) -> DataFrame:
     """Fold feature rows into the loan snapshot one load year at a time.
 
     Each run takes the rows loaded in its calendar year whose event time is
-    inside the materialized range and merges them into the previous run's
-    snapshot (newest event time wins, then latest load; late rows behind
-    the previous high-water mark are still folded in).  Every run is stored
-    as a new version with its high-water mark under ``store``; completed
-    runs are skipped when the job is resumed.  Returns the last snapshot.
+    inside the materialized range, keeps the newest per loan, and commits
+    them as the run's batch in the snapshot's log under ``store`` with the
+    run's high-water mark (latest load time).  The snapshot after run ``k``
+    is the newest row per loan over runs up to ``k`` (newest event time,
+    then latest load), so rows that arrive behind the previous high-water
+    mark are still folded in and an older row never replaces a newer one.
+    Completed runs are skipped when the job is resumed, and every
+    ``COMPACT_EVERY`` runs the log is compacted into a new base version.
+    Returns the snapshot after the last run.
     """
-    rows = L.loan_feature_rows(spark, tables_dir).withColumn("_year", F.year("ingested_at"))
-    root = store or new_run_dir(spark, "loan_snapshot_versions")
-    years = sorted(r[0] for r in rows.select("_year").distinct().collect() if r[0] is not None)
-    done = set(V.completed_runs(spark, root))
-    previous = None
+    rows = L.loan_feature_rows(spark, tables_dir).filter(
+        F.col("event_timestamp").between(F.lit(L.SNAPSHOT_START), F.lit(L.SNAPSHOT_END))
+    ).withColumn("load_year", F.format_string("%04d", F.year("ingested_at")))
+    root = store or new_run_dir(spark, "loan_snapshot")
+    years = sorted(r[0] for r in rows.select("load_year").distinct().collect() if r[0])
+    done = set(V.applied_batches(spark, root, "load_year"))
     for year in years:
-        run_id = f"{year:04d}"
-        if run_id in done:
-            previous = spark.read.parquet(V.run_path(root, run_id))
+        if year in done:
             continue
-        delta = rows.filter(F.col("_year") == year).drop("_year")
-        merged = merge_latest(
-            previous, delta, ["loan_id"], "event_timestamp", ["ingested_at"],
-            L.SNAPSHOT_START, L.SNAPSHOT_END,
-        )
-        hwm = delta.agg(F.max("ingested_at")).first()[0]
-        V.write_run(spark, merged, root, run_id, "" if hwm is None else hwm.isoformat())
-        previous = spark.read.parquet(V.run_path(root, run_id))
-    if previous is None:
-        return L.loan_snapshot(rows.drop("_year")).select(*L.LOAN_FEATURE_COLUMNS)
-    return previous.select(*L.LOAN_FEATURE_COLUMNS)
+        run = rows.filter(F.col("load_year") == year)
+        V.append_batches(run, root, "load_year", ["loan_id"], "event_timestamp",
+                         ["ingested_at"], skip_applied=False)
+        mark = run.agg(F.max("ingested_at")).first()[0]
+        V.set_high_water_mark(spark, root, year, mark.isoformat() if mark else "")
+        if V.batches_since_compaction(spark, root, "load_year") >= COMPACT_EVERY:
+            V.compact(spark, root, "load_year", ["loan_id"], "event_timestamp",
+                      SNAPSHOT_RUN_COLUMNS, ["ingested_at"])
+    if not years:
+        return L.loan_snapshot(rows.drop("load_year"))
+    return V.read_version(
+        spark, root, "load_year", ["loan_id"], "event_timestamp", L.LOAN_FEATURE_COLUMNS,
+        ["ingested_at"],
+    )
 
 
 # --- CSV round trip ----------------------------------------------------------------------

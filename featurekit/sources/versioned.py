@@ -1,18 +1,23 @@
-"""Versioned tables on plain Parquet folders, for incremental jobs.
+"""Incrementally maintained tables on plain Parquet folders.
 
 Plain Parquet has no in-place merge, and a folder must not be overwritten
-while it is being read.  Two layouts are used instead:
-
-* **Run versions** (``<root>/run=<id>/``): each run writes the complete new
-  state to its own folder, plus a ``<root>/run=<id>.hwm`` note with the
-  run's high-water mark.  A run is complete when its folder holds Spark's
-  ``_SUCCESS`` marker, so a stopped job resumes after the last complete run,
-  and re-running a complete run is skipped.
-* **Batch log** (``<root>/<batch column>=<id>/``): each batch writes only its own
-  rows (reduced to one row per key), with dynamic partition overwrite, so
-  applying a batch twice rewrites identical data.  The current table is the
-  newest row per key over all batches (merge on read); no batch rewrites
-  the whole table.
+while it is being read.  Tables that are kept current run by run (batch
+upserts, incremental snapshots, streaming micro-batches) therefore use a
+merge-on-read log with compaction under one root folder:
+
+* ``<root>/log/<batch column>=<id>/`` -- each batch writes only its own rows,
+  reduced to the newest row per key, with dynamic partition overwrite.
+  Applying a batch twice rewrites identical rows; a stopped job resumes
+  with the batches not yet in the log.
+* ``<root>/base/upto=<id>/`` -- a compaction: the newest row per key over
+  every batch up to ``id``, written as a new version (old versions stay).
+* ``<root>/marks/<id>`` -- a note with the batch's high-water mark.
+
+The current table (or its version as of any batch id) is the newest row per
+key over the latest base at or before that id plus the later batches, so
+no batch rewrites the whole table and reads stay proportional to the table
+plus the batches since the last compaction.  Batch ids must sort in load
+order as text (zero-padded numbers, ``YYYYMM``...).
 """
 
 from __future__ import annotations
@@ -76,41 +81,33 @@ def child_values(spark: SparkSession, root: str, prefix: str) -> list[str]:
     return sorted(values)
 
 
-# --- run versions ---------------------------------------------------------------
+def _log(root: str) -> str:
+    return f"{root.rstrip('/')}/log"
 
 
-def run_path(root: str, run_id: str) -> str:
-    return f"{root.rstrip('/')}/run={run_id}"
+def _base(root: str, upto: str) -> str:
+    return f"{root.rstrip('/')}/base/upto={upto}"
 
 
-def completed_runs(spark: SparkSession, root: str) -> list[str]:
-    """Run ids whose snapshot folder was committed, in ascending order."""
-    return [
-        r for r in child_values(spark, root, "run")
-        if exists(spark, f"{run_path(root, r)}/_SUCCESS")
-    ]
-
-
-def write_run(
-    spark: SparkSession, df: DataFrame, root: str, run_id: str, high_water_mark: str
-) -> str:
-    """Commit one run's full state as a new version with its high-water mark."""
-    path = run_path(root, run_id)
-    df.write.mode("overwrite").parquet(path)
-    write_text(spark, f"{path}.hwm", high_water_mark)
-    return path
+def applied_batches(spark: SparkSession, root: str, batch_col: str) -> list[str]:
+    """Batch ids already committed to the log, in load order."""
+    return child_values(spark, _log(root), batch_col)
 
 
-def high_water_mark(spark: SparkSession, root: str, run_id: str) -> str | None:
-    return read_text(spark, f"{run_path(root, run_id)}.hwm")
+def compactions(spark: SparkSession, root: str) -> list[str]:
+    """Batch ids up to which a complete compaction exists."""
+    return [
+        u for u in child_values(spark, f"{root.rstrip('/')}/base", "upto")
+        if exists(spark, f"{_base(root, u)}/_SUCCESS")
+    ]
 
 
-# --- batch log --------------------------------------------------------------------
+def set_high_water_mark(spark: SparkSession, root: str, batch_id: str, mark: str) -> None:
+    write_text(spark, f"{root.rstrip('/')}/marks/{batch_id}", mark)
 
 
-def applied_batches(spark: SparkSession, root: str, batch_col: str) -> list[str]:
-    """Batch ids already committed to the log under ``root``."""
-    return child_values(spark, root, batch_col)
+def high_water_mark(spark: SparkSession, root: str, batch_id: str) -> str | None:
+    return read_text(spark, f"{root.rstrip('/')}/marks/{batch_id}")
 
 
 def append_batches(
@@ -121,32 +118,83 @@ def append_batches(
     ts: str,
     tie_break: Sequence[str] = (),
     skip_applied: bool = True,
-) -> list[str]:
-    """Write every batch of ``df`` (by ``batch_col``) that is not yet in the
-    log, each reduced to its newest row per key.  Returns the batch ids
-    written.  Re-applying a batch rewrites the same rows."""
+) -> None:
+    """Write every batch of ``df`` (by ``batch_col``) to the log, each
+    reduced to its newest row per key.  Batches already in the log are
+    skipped unless ``skip_applied`` is off, in which case they are rewritten
+    with identical rows."""
     spark = df.sparkSession
     done = applied_batches(spark, root, batch_col) if skip_applied else []
     pending = df.filter(~F.col(batch_col).isin(done)) if done else df
     reduced = materialize_latest(pending, [batch_col, *keys], ts, tie_break=tie_break)
-    written = [r[0] for r in reduced.select(batch_col).distinct().collect()]
     (
         reduced.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(batch_col)
-        .parquet(root)
+        .parquet(_log(root))
     )
-    return sorted(written)
 
 
-def read_batches(
+def read_version(
     spark: SparkSession,
     root: str,
+    batch_col: str,
     keys: Sequence[str],
     ts: str,
     columns: Sequence[str],
     tie_break: Sequence[str] = (),
+    upto: str | None = None,
 ) -> DataFrame:
-    """The current table: the newest row per key over all applied batches."""
-    rows = spark.read.parquet(root)
+    """The table as of batch ``upto`` (default: the latest): the newest row
+    per key over the latest compaction at or before it and the batches
+    after that compaction."""
+    batches = [b for b in applied_batches(spark, root, batch_col) if upto is None or b <= upto]
+    bases = [u for u in compactions(spark, root) if upto is None or u <= upto]
+    parts = []
+    since = None
+    if bases:
+        since = bases[-1]
+        parts.append(spark.read.parquet(_base(root, since)).select(*columns, *_extra(columns, ts, tie_break)))
+    newer = [b for b in batches if since is None or b > since]
+    if newer:
+        log = spark.read.parquet(_log(root)).filter(F.col(batch_col).isin(newer))
+        parts.append(log.select(*columns, *_extra(columns, ts, tie_break)))
+    if not parts:
+        raise ValueError(f"no batches under {root}")
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
     return materialize_latest(rows, keys, ts, tie_break=tie_break).select(*columns)
+
+
+def _extra(columns: Sequence[str], ts: str, tie_break: Sequence[str]) -> list[str]:
+    return [c for c in [ts, *tie_break] if c not in columns]
+
+
+def compact(
+    spark: SparkSession,
+    root: str,
+    batch_col: str,
+    keys: Sequence[str],
+    ts: str,
+    columns: Sequence[str],
+    tie_break: Sequence[str] = (),
+) -> str | None:
+    """Write the current table as a new base version covering every batch
+    in the log; returns its batch id (``None`` for an empty log)."""
+    batches = applied_batches(spark, root, batch_col)
+    if not batches:
+        return None
+    upto = batches[-1]
+    if upto in compactions(spark, root):
+        return upto
+    current = read_version(spark, root, batch_col, keys, ts,
+                           [*columns, *_extra(columns, ts, tie_break)], tie_break, upto)
+    current.write.mode("overwrite").parquet(_base(root, upto))
+    return upto
+
+
+def batches_since_compaction(spark: SparkSession, root: str, batch_col: str) -> int:
+    bases = compactions(spark, root)
+    batches = applied_batches(spark, root, batch_col)
+    return len([b for b in batches if not bases or b > bases[-1]])

@@ -16,7 +16,8 @@ Upserts write each micro-batch into its own partition of a merge-on-read
 log (``featurekit.sources.versioned``), keyed by the batch id Spark replays
 after a restart: a replayed batch overwrites identical rows, so lines are
 never lost or doubled, and delivery order does not matter because the
-newest load always wins on read.
+newest load always wins on read.  Every ``COMPACT_EVERY`` micro-batches
+the log is compacted into a new base version.
 """
 
 from __future__ import annotations
@@ -29,11 +30,17 @@ from featurekit.plans import loans as L
 from featurekit.sources import versioned as V
 
 EPOCH = "micro_batch"
+# Micro-batches written to a table's log before it is compacted.
+COMPACT_EVERY = 16
+STAGED_COLUMNS = [*L.STAGED_ACCEPTED_COLUMNS, "ingested_at"]
 
 
-def _log_batch(batch: DataFrame, epoch_id: int, root: str, keys, ts, tie_break=()) -> None:
+def _log_batch(batch: DataFrame, epoch_id: int, root: str, keys, ts, tie_break=(),
+               columns=()) -> None:
     rows = batch.withColumn(EPOCH, F.lit(f"{epoch_id:012d}"))
     V.append_batches(rows, root, EPOCH, keys, ts, tie_break, skip_applied=False)
+    if columns and V.batches_since_compaction(batch.sparkSession, root, EPOCH) >= COMPACT_EVERY:
+        V.compact(batch.sparkSession, root, EPOCH, keys, ts, columns, tie_break)
 
 
 def _start(stream: DataFrame, checkpoint: str, fn, available_now: bool) -> StreamingQuery:
@@ -53,17 +60,15 @@ def stream_staged_loans(
     staged = L.stage_accepted(raw_lines, carry=("ingested_at",))
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        _log_batch(batch, epoch_id, table_root, ["loan_id"], "ingested_at")
+        _log_batch(batch, epoch_id, table_root, ["loan_id"], "ingested_at",
+                   columns=STAGED_COLUMNS)
 
     return _start(staged, checkpoint, upsert, available_now)
 
 
 def read_staged_loans(spark: SparkSession, table_root: str) -> DataFrame:
     """Current staged row of every loan: its latest-ingested line."""
-    return V.read_batches(
-        spark, table_root, ["loan_id"], "ingested_at",
-        [*L.STAGED_ACCEPTED_COLUMNS, "ingested_at"],
-    )
+    return V.read_version(spark, table_root, EPOCH, ["loan_id"], "ingested_at", STAGED_COLUMNS)
 
 
 # --- state-month reject counts ----------------------------------------------------
@@ -79,7 +84,8 @@ def stream_state_monthly_rejects(
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.withColumn("_seq", F.lit(epoch_id).cast("bigint"))
-        _log_batch(rows, epoch_id, table_root, ["state", "event_timestamp"], "_seq")
+        _log_batch(rows, epoch_id, table_root, ["state", "event_timestamp"], "_seq",
+                   columns=[*L.STATE_MONTH_COLUMNS, "_seq"])
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -92,11 +98,9 @@ def stream_state_monthly_rejects(
 
 def read_state_monthly_rejects(spark: SparkSession, table_root: str) -> DataFrame:
     """Latest published count of every state and month."""
-    rows = spark.read.parquet(table_root)
-    latest = rows.groupBy("state", "event_timestamp").agg(
-        F.max_by("state_rejects_in_month", "_seq").alias("state_rejects_in_month")
+    return V.read_version(
+        spark, table_root, EPOCH, ["state", "event_timestamp"], "_seq", L.STATE_MONTH_COLUMNS
     )
-    return latest.select(*L.STATE_MONTH_COLUMNS)
 
 
 # --- loan snapshot -------------------------------------------------------------------
@@ -113,16 +117,17 @@ def stream_loan_snapshot(
     )
 
     def fold(batch: DataFrame, epoch_id: int) -> None:
-        _log_batch(batch, epoch_id, table_root, ["loan_id"], "event_timestamp", ["ingested_at"])
+        _log_batch(batch, epoch_id, table_root, ["loan_id"], "event_timestamp", ["ingested_at"],
+                   columns=L.LOAN_FEATURE_COLUMNS)
 
     return _start(in_range, checkpoint, fold, available_now)
 
 
 def read_loan_snapshot(spark: SparkSession, table_root: str) -> DataFrame:
     """Current snapshot: newest feature row per loan, latest load on ties."""
-    return V.read_batches(
-        spark, table_root, ["loan_id"], "event_timestamp", L.LOAN_FEATURE_COLUMNS,
-        tie_break=["ingested_at"],
+    return V.read_version(
+        spark, table_root, EPOCH, ["loan_id"], "event_timestamp", L.LOAN_FEATURE_COLUMNS,
+        ["ingested_at"],
     )
 
 

@@ -19,13 +19,22 @@ def test_batch_log_is_idempotent(spark, scratch):
             ("b", t(2011, 5, 1), 3.0, "b1"), ("a", t(2011, 6, 1), 9.0, "b2")]
     df = spark.createDataFrame(rows, "k string, load timestamp, v double, batch string")
     root = f"{scratch}/log"
-    assert V.append_batches(df.filter("batch = 'b1'"), root, "batch", ["k"], "load") == ["b1"]
-    first = _rows(V.read_batches(spark, root, ["k"], "load", ["k", "v"]))
+    V.append_batches(df.filter("batch = 'b1'"), root, "batch", ["k"], "load")
+    first = _rows(V.read_version(spark, root, "batch", ["k"], "load", ["k", "v"]))
     assert first == [("a", 1.0), ("b", 3.0)]
     V.append_batches(df, root, "batch", ["k"], "load")
     V.append_batches(df, root, "batch", ["k"], "load", skip_applied=False)
     assert V.applied_batches(spark, root, "batch") == ["b1", "b2"]
-    assert _rows(V.read_batches(spark, root, ["k"], "load", ["k", "v"])) == [("a", 2.0), ("b", 3.0)]
+    assert _rows(V.read_version(spark, root, "batch", ["k"], "load", ["k", "v"])) == [
+        ("a", 2.0), ("b", 3.0)]
+    assert _rows(V.read_version(spark, root, "batch", ["k"], "load", ["k", "v"], upto="b1")) == first
+    assert V.compact(spark, root, "batch", ["k"], "load", ["k", "v"]) == "b2"
+    assert V.compactions(spark, root) == ["b2"]
+    late = spark.createDataFrame([("b", t(2010, 1, 1), 0.0, "b3"), ("c", t(2013, 1, 1), 5.0, "b3")],
+                                 "k string, load timestamp, v double, batch string")
+    V.append_batches(late, root, "batch", ["k"], "load")
+    assert _rows(V.read_version(spark, root, "batch", ["k"], "load", ["k", "v"])) == [
+        ("a", 2.0), ("b", 3.0), ("c", 5.0)]
 
 
 def test_upsert_resumes_and_matches_latest_lines(spark, small_tables, scratch):
@@ -41,8 +50,9 @@ def test_upsert_resumes_and_matches_latest_lines(spark, small_tables, scratch):
 def test_incremental_snapshot_resume_and_equal_full(spark, small_tables, scratch):
     store = f"{scratch}/versions"
     first = _rows(loads.materialize_incremental_snapshot(spark, small_tables, store))
-    runs = V.completed_runs(spark, store)
+    runs = V.applied_batches(spark, store, "load_year")
     assert runs and V.high_water_mark(spark, store, runs[-1])
+    assert runs == sorted(runs)
     second = _rows(loads.materialize_incremental_snapshot(spark, small_tables, store))
     full = _rows(loans.loan_snapshot(loans.loan_feature_rows(spark, small_tables)))
     assert first == second == full
