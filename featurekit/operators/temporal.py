@@ -156,6 +156,7 @@ def lag_previous(
     value: str,
     out: str,
     bucket: Column,
+    exists_out: str | None = None,
 ) -> DataFrame:
     """The previous row's ``value`` within each key, ordered by
     ``order_names`` ascending with NULL last; NULL for the first row.  Rows equal in every order column and in ``value`` are
@@ -174,7 +175,9 @@ def lag_previous(
 
     The input, tagged with row ids, is checkpointed to the shared folder
     first: every branch reads the same ids (also after an executor is lost)
-    and the input plan runs once.
+    and the input plan runs once.  ``exists_out`` names an optional boolean
+    column telling whether a previous row exists (the previous value itself
+    may be NULL).
     """
     shared_dir(df.sparkSession)
     rows = (
@@ -197,7 +200,8 @@ def lag_previous(
     )
     w_b = Window.partitionBy(*keys).orderBy(F.col("_bk").asc_nulls_last())
     bucket_prev = last_per_bucket.select(
-        *keys, "_bk", F.lag("_last").over(w_b).alias("_prev_bucket")
+        *keys, "_bk", F.lag("_last").over(w_b).alias("_prev_bucket"),
+        F.lag(F.lit(True)).over(w_b).isNotNull().alias("_bucket_has_prev"),
     )
     bucket_prev = _prefixed(bucket_prev, [*keys, "_bk"])
     with_prev = ordered.join(
@@ -206,14 +210,22 @@ def lag_previous(
         *group_cols, "_bk", "_first",
         F.when(F.col("_is_first"), F.col("_prev_bucket"))
         .otherwise(F.col("_prev_in")).alias("_prev_first"),
+        F.when(F.col("_is_first"), F.col("_bucket_has_prev"))
+        .otherwise(F.lit(True)).alias("_first_has_prev"),
     )
 
     with_prev = _prefixed(with_prev, [*group_cols, "_bk"])
     joined = rows.join(with_prev, _null_safe_on(rows, with_prev, [*group_cols, "_bk"]), "left")
+    is_first = F.col("_rid") == F.col("_first")
+    extra = []
+    if exists_out:
+        extra.append(
+            F.when(is_first, F.col("_first_has_prev")).otherwise(F.lit(True)).alias(exists_out)
+        )
     return joined.select(
         *df.columns,
-        F.when(F.col("_rid") == F.col("_first"), F.col("_prev_first"))
-        .otherwise(F.col(value)).alias(out),
+        F.when(is_first, F.col("_prev_first")).otherwise(F.col(value)).alias(out),
+        *extra,
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurekit.functions import columns as C
@@ -145,3 +145,54 @@ def request_times_to_utc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, FEATURE_REQUESTS).select(
         "request_id", C.parse_iso_to_utc("sent_at").alias("sent_at_utc")
     )
+
+
+def loan_status_roll_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roll rates: how loans move between statuses from one load to the next.
+
+    Each loan's distinct loads (copies removed) are ordered by load time
+    (then status); every load after the first is a transition from the
+    previous load's status.  Per month of the later load and status pair:
+    the number of transitions and its share of all transitions out of that
+    status in that month.  NULL statuses are values of their own.
+    """
+    loads = L.staged_accepted_rows(spark, tables_dir, ("ingested_at",)).select(
+        "loan_id", "ingested_at", "loan_status"
+    ).distinct()
+    moved = lag_previous(
+        loads, ["loan_id"], ["ingested_at"], "loan_status", "from_status",
+        bucket=C.truncate_time("ingested_at", "month"), exists_out="_moved",
+    ).filter("_moved")
+    counts = moved.groupBy(
+        "from_status", F.col("loan_status").alias("to_status"),
+        C.truncate_time("ingested_at", "month").alias("load_month"),
+    ).agg(F.count(F.lit(1)).alias("loans"))
+    out_of = Window.partitionBy("from_status", "load_month")
+    return counts.withColumn(
+        "roll_rate", (F.col("loans") / F.sum("loans").over(out_of)).cast("double")
+    ).select("from_status", "to_status", "load_month", "loans", "roll_rate")
+
+
+TREND_MONTHS = 3
+
+
+def state_reject_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state and month with rejects: the month's rejects, the mean over
+    the three previous calendar months (months without rejects count as 0)
+    and their ratio (NULL when that mean is 0).  Months whose date did not
+    parse are left out.
+
+    The window runs over the state-month table (one row per state and month),
+    ordered by a month number, so no state's raw lines meet in one task.
+    """
+    months = L.state_monthly_rejects(L.staged_rejected_rows(spark, tables_dir)).filter(
+        F.col("event_timestamp").isNotNull()
+    )
+    index = F.year("event_timestamp") * 12 + F.month("event_timestamp")
+    w = Window.partitionBy("state").orderBy(index).rangeBetween(-TREND_MONTHS, -1)
+    prior = F.coalesce(F.sum("state_rejects_in_month").over(w), F.lit(0)) / F.lit(TREND_MONTHS)
+    return months.select(
+        "state", "event_timestamp", "state_rejects_in_month",
+        prior.cast("double").alias("prior_3m_avg_rejects"),
+        C.safe_divide("state_rejects_in_month", prior).alias("reject_trend_ratio"),
+    )

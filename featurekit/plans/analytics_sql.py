@@ -6,6 +6,7 @@ from featurekit.plans.loads_sql import LATEST_RAW_LINES_SQL
 from featurekit.plans.loans_sql import (
     STAGED_ACCEPTED_LOANS_SQL,
     STAGED_REJECTED_APPLICATIONS_SQL,
+    STATE_MONTHLY_REJECTS_SQL,
 )
 
 MONTHLY_LOANS_BY_PURPOSE_SQL = f"""
@@ -102,3 +103,42 @@ SELECT request_id,
   END AS sent_at_utc
 FROM feature_requests
 """
+
+LOAN_STATUS_ROLL_RATES_SQL = f"""
+WITH loads AS (
+  SELECT DISTINCT loan_id, ingested_at, loan_status
+  FROM ({STAGED_ACCEPTED_LOANS_SQL.replace("FROM accepted_raw", ", ingested_at FROM accepted_raw")})
+),
+moves AS (
+  SELECT loan_status AS to_status,
+         lag(loan_status) OVER w AS from_status,
+         row_number() OVER w AS n,
+         date_trunc('month', ingested_at) AS load_month
+  FROM loads
+  WINDOW w AS (PARTITION BY loan_id ORDER BY ingested_at ASC NULLS LAST, loan_status ASC NULLS FIRST)
+),
+counts AS (
+  SELECT from_status, to_status, load_month, count(*) AS loans
+  FROM moves WHERE n > 1 GROUP BY 1, 2, 3
+)
+SELECT from_status, to_status, load_month, loans,
+       loans / sum(loans) OVER (PARTITION BY from_status, load_month) AS roll_rate
+FROM counts
+"""
+
+STATE_REJECT_TREND_SQL = f"""
+WITH m AS (
+  SELECT state, event_timestamp, state_rejects_in_month,
+         year(event_timestamp) * 12 + month(event_timestamp) AS ix
+  FROM ({STATE_MONTHLY_REJECTS_SQL}) WHERE event_timestamp IS NOT NULL
+),
+p AS (
+  SELECT a.state, a.event_timestamp, a.state_rejects_in_month,
+         coalesce(sum(b.state_rejects_in_month), 0) / 3.0 AS prior
+  FROM m a LEFT JOIN m b ON a.state = b.state AND b.ix BETWEEN a.ix - 3 AND a.ix - 1
+  GROUP BY 1, 2, 3
+)
+SELECT state, event_timestamp, state_rejects_in_month, prior AS prior_3m_avg_rejects,
+       CASE WHEN prior <> 0 THEN state_rejects_in_month / prior END AS reject_trend_ratio
+FROM p
+"""

@@ -48,6 +48,8 @@ CASES = [
     (analytics.state_month_approval_rate, analytics_sql.STATE_MONTH_APPROVAL_RATE_SQL),
     (analytics.grade_month_chargeoff_rate, analytics_sql.GRADE_MONTH_CHARGEOFF_RATE_SQL),
     (analytics.request_times_to_utc, analytics_sql.REQUEST_TIMES_TO_UTC_SQL),
+    (analytics.loan_status_roll_rates, analytics_sql.LOAN_STATUS_ROLL_RATES_SQL),
+    (analytics.state_reject_trend, analytics_sql.STATE_REJECT_TREND_SQL),
     (contacts.rank_jobs_by_balance, contacts_sql.RANK_JOBS_BY_BALANCE_SQL),
     (contacts.marital_outcome_counts, contacts_sql.MARITAL_OUTCOME_COUNTS_SQL),
     (contacts.age_bin_histogram, contacts_sql.AGE_BIN_HISTOGRAM_SQL),
