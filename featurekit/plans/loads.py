@@ -235,35 +235,37 @@ def materialize_incremental_snapshot(
 ) -> DataFrame:
     """Fold feature rows into the loan snapshot one load year at a time.
 
-    Each run takes the rows loaded in its calendar year whose event time is
-    inside the materialized range, keeps the newest per loan, and commits
-    them as the run's batch in the snapshot's log under ``store`` with the
-    run's high-water mark (latest load time).  The snapshot after run ``k``
-    is the newest row per loan over runs up to ``k`` (newest event time,
-    then latest load), so rows that arrive behind the previous high-water
-    mark are still folded in and an older row never replaces a newer one.
-    Completed runs are skipped when the job is resumed, and every
-    ``COMPACT_EVERY`` runs the log is compacted into a new base version.
-    Returns the snapshot after the last run.
+    Run ``y`` takes the rows loaded in calendar year ``y`` whose event time
+    is inside the materialized range, keeps the newest per loan, and commits
+    them as batch ``y`` of the snapshot's log under ``store`` with the run's
+    high-water mark (latest load time).  The snapshot after run ``y`` is the
+    newest row per loan over runs up to ``y`` (newest event time, then
+    latest load), so rows that arrive behind the previous high-water mark
+    are still folded in and an older row never replaces a newer one; any
+    run's version can be read back with ``versioned.read_version``.
+
+    Runs already committed are skipped when the job is resumed; pending runs
+    are written by one job, each into its own partition, so the raw table is
+    parsed once however many runs are pending.  Every ``COMPACT_EVERY`` runs
+    the log is compacted into a new base version.  Returns the snapshot
+    after the last run.
     """
     rows = L.loan_feature_rows(spark, tables_dir).filter(
         F.col("event_timestamp").between(F.lit(L.SNAPSHOT_START), F.lit(L.SNAPSHOT_END))
     ).withColumn("load_year", F.format_string("%04d", F.year("ingested_at")))
     root = store or new_run_dir(spark, "loan_snapshot")
-    years = sorted(r[0] for r in rows.select("load_year").distinct().collect() if r[0])
-    done = set(V.applied_batches(spark, root, "load_year"))
-    for year in years:
-        if year in done:
-            continue
-        run = rows.filter(F.col("load_year") == year)
-        V.append_batches(run, root, "load_year", ["loan_id"], "event_timestamp",
-                         ["ingested_at"], skip_applied=False)
-        mark = run.agg(F.max("ingested_at")).first()[0]
-        V.set_high_water_mark(spark, root, year, mark.isoformat() if mark else "")
-        if V.batches_since_compaction(spark, root, "load_year") >= COMPACT_EVERY:
-            V.compact(spark, root, "load_year", ["loan_id"], "event_timestamp",
-                      SNAPSHOT_RUN_COLUMNS, ["ingested_at"])
-    if not years:
+    done = V.applied_batches(spark, root, "load_year")
+    pending = rows.filter(~F.col("load_year").isin(done)) if done else rows
+    V.append_batches(pending, root, "load_year", ["loan_id"], "event_timestamp", ["ingested_at"])
+    committed = spark.read.parquet(f"{root}/log").groupBy("load_year").agg(
+        F.max("ingested_at").alias("mark")
+    )
+    for run in committed.filter(~F.col("load_year").isin(done) if done else F.lit(True)).collect():
+        V.set_high_water_mark(spark, root, run.load_year, run.mark.isoformat() if run.mark else "")
+    if V.batches_since_compaction(spark, root, "load_year") >= COMPACT_EVERY:
+        V.compact(spark, root, "load_year", ["loan_id"], "event_timestamp",
+                  SNAPSHOT_RUN_COLUMNS, ["ingested_at"])
+    if not V.applied_batches(spark, root, "load_year"):
         return L.loan_snapshot(rows.drop("load_year"))
     return V.read_version(
         spark, root, "load_year", ["loan_id"], "event_timestamp", L.LOAN_FEATURE_COLUMNS,

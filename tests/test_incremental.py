@@ -56,3 +56,24 @@ def test_incremental_snapshot_resume_and_equal_full(spark, small_tables, scratch
     second = _rows(loads.materialize_incremental_snapshot(spark, small_tables, store))
     full = _rows(loans.loan_snapshot(loans.loan_feature_rows(spark, small_tables)))
     assert first == second == full
+
+
+def test_incremental_snapshot_resumes_after_partial_runs(spark, small_tables, scratch):
+    from pyspark.sql import functions as F
+
+    store = f"{scratch}/partial"
+    rows = loans.loan_feature_rows(spark, small_tables).filter(
+        F.col("event_timestamp").between(F.lit(loans.SNAPSHOT_START), F.lit(loans.SNAPSHOT_END))
+    ).withColumn("load_year", F.format_string("%04d", F.year("ingested_at")))
+    early = rows.filter(F.col("load_year") <= "2009")
+    V.append_batches(early, store, "load_year", ["loan_id"], "event_timestamp", ["ingested_at"])
+    before = V.applied_batches(spark, store, "load_year")
+    resumed = _rows(loads.materialize_incremental_snapshot(spark, small_tables, store))
+    after = V.applied_batches(spark, store, "load_year")
+    assert set(before) < set(after)
+    full = _rows(loans.loan_snapshot(loans.loan_feature_rows(spark, small_tables)))
+    assert resumed == full
+    as_of_2009 = _rows(V.read_version(spark, store, "load_year", ["loan_id"], "event_timestamp",
+                                      loans.LOAN_FEATURE_COLUMNS, ["ingested_at"], upto="2009"))
+    assert as_of_2009 == _rows(loans.loan_snapshot(
+        loans.loan_feature_rows(spark, small_tables).filter(F.year("ingested_at") <= 2009)))
