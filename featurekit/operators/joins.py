@@ -56,3 +56,23 @@ def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: Sequence[s
         c = left[k].eqNullSafe(right[k])
         cond = c if cond is None else cond & c
     return cond
+
+
+def expand_counts(df: DataFrame, count_col: str, chunk: int = 10_000) -> DataFrame:
+    """Repeat each row ``count_col`` times (the column is dropped; rows with
+    a count of 0 or NULL disappear).
+
+    Rows first split into chunks of at most ``chunk`` copies, the chunks are
+    spread over the cluster, and only then expanded, so a row standing for a
+    huge group never makes one task emit every copy.
+    """
+    n = F.col(count_col)
+    chunks = df.filter(n > 0).withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), F.ceil(n / F.lit(chunk)).cast("long") - 1))
+    ).withColumn(
+        "_size", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * F.lit(chunk))
+    )
+    spread = chunks.repartition(F.xxhash64(*[F.col(c) for c in df.columns], F.col("_chunk")))
+    return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_size")))).drop(
+        "_chunk", "_size", "_copy", count_col
+    )

@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featurekit.operators.joins import expand_counts
+
 
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
     """Rows where ``col`` is NULL."""
@@ -70,15 +72,27 @@ def check_no_leakage(
     features: DataFrame, events: DataFrame, key: str, feature_ts: str, event_ts: str,
 ) -> DataFrame:
     """Feature rows stamped after the event they describe: each feature row
-    meets every event with the same non-NULL key; NULL times never violate."""
-    f = features.filter(F.col(key).isNotNull() & F.col(feature_ts).isNotNull()).select(
-        F.col(key), F.col(feature_ts).alias("feature_ts")
+    meets every event with the same non-NULL key; NULL times never violate.
+    One row per violating (feature row, event) pair.
+
+    Both sides are first counted per (key, time), so the join meets one row
+    per distinct time of a key however many copies it has; the violating
+    pairs are then expanded back to their multiplicity in bounded chunks.
+    """
+    f = (
+        features.filter(F.col(key).isNotNull() & F.col(feature_ts).isNotNull())
+        .groupBy(F.col(key), F.col(feature_ts).alias("feature_ts"))
+        .agg(F.count(F.lit(1)).alias("_nf"))
+    )
+    e = (
+        events.filter(F.col(key).isNotNull() & F.col(event_ts).isNotNull())
+        .groupBy(F.col(key).alias("_ek"), F.col(event_ts).alias("event_ts"))
+        .agg(F.count(F.lit(1)).alias("_ne"))
     )
-    e = events.filter(F.col(key).isNotNull() & F.col(event_ts).isNotNull()).select(
-        F.col(key).alias("_ek"), F.col(event_ts).alias("event_ts")
+    pairs = f.join(e, (f[key] == e["_ek"]) & (f["feature_ts"] > e["event_ts"]), "inner").select(
+        key, "feature_ts", "event_ts", (F.col("_nf") * F.col("_ne")).alias("_n")
     )
-    joined = f.join(e, (f[key] == e["_ek"]) & (f["feature_ts"] > e["event_ts"]), "inner")
-    return joined.select(key, "feature_ts", "event_ts")
+    return expand_counts(pairs, "_n")
 
 
 def check_sparsity(df: DataFrame, cols: Sequence[str], max_share: float = 0.05) -> DataFrame:

@@ -74,3 +74,18 @@ def test_report_counts_and_status(spark):
 def test_loan_suite_has_34_rules():
     assert len(LOAN_RULES) == 34
     assert sum(r.severity == "warn" for r in LOAN_RULES) == 5
+
+
+def test_expand_counts_splits_large_groups(spark):
+    from featurekit.operators.joins import expand_counts
+
+    df = spark.createDataFrame([("a", 25), ("b", 1), ("c", 0)], "k string, n bigint")
+    got = expand_counts(df, "n", chunk=4).groupBy("k").count().collect()
+    assert sorted(tuple(r) for r in got) == [("a", 25), ("b", 1)]
+
+
+def test_leakage_counts_copies(spark):
+    feats = spark.createDataFrame([("a", T(2010, 2, 1))] * 3, "id string, ts timestamp")
+    events = spark.createDataFrame([("a", T(2010, 1, 1))] * 4 + [("a", T(2010, 2, 1))],
+                                   "id string, ts timestamp")
+    assert check_no_leakage(feats, events, "id", "ts", "ts").count() == 12
