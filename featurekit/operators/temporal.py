@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurekit.functions.columns import truncate_time
+from featurekit.operators.joins import expand_counts
 from featurekit.session import shared_dir
 
 
@@ -241,18 +242,23 @@ def prior_history_join(
     key from a strictly earlier bucket.
 
     A pair with no earlier fact (or a NULL key or bucket) gives one row with
-    ``has_history = 0`` and NULL history columns.  The pairs come from an
-    inner equi-join on the key with a range residual (AQE may split either
-    side of a skewed key); pairs without history are found from each key's
-    first bucket, so no outer join has to carry a hot key.
+    ``has_history = 0`` and NULL history columns.  Facts are first reduced to
+    distinct rows with a count, so copies meet the join once; the pairs come
+    from an inner equi-join on the key with a range residual (AQE may split
+    either side of a skewed key) and are expanded back to their
+    multiplicity in bounded chunks.  Pairs without history are found from
+    each key's first bucket, so no outer join has to carry a hot key.
     """
     pairs = facts.select(F.col(key), F.col(bucket).alias(bucket_out)).distinct()
-    hist = facts.filter(F.col(key).isNotNull() & F.col(bucket).isNotNull()).select(
-        F.col(key).alias("_hk"), F.col(bucket).alias(prior_bucket_out), *history_cols
+    hist = (
+        facts.filter(F.col(key).isNotNull() & F.col(bucket).isNotNull())
+        .groupBy(F.col(key).alias("_hk"), F.col(bucket).alias(prior_bucket_out), *history_cols)
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
-    with_history = pairs.join(
+    matched = pairs.join(
         hist, (pairs[key] == hist["_hk"]) & (hist[prior_bucket_out] < pairs[bucket_out]), "inner"
-    ).select(
+    ).select(key, bucket_out, prior_bucket_out, *history_cols, "_n")
+    with_history = expand_counts(matched, "_n").select(
         key, bucket_out, F.lit(1).alias("has_history"), prior_bucket_out, *history_cols
     )
     first = hist.groupBy("_hk").agg(F.min(prior_bucket_out).alias("_first"))
