@@ -128,6 +128,20 @@ def filter_year_range(df: DataFrame, col: str, start: int, end: int) -> DataFram
 # --- schema inference -------------------------------------------------------------------
 
 
+_INT, _DEC, _BOOL, _TEXT = 1, 2, 4, 8
+
+
+def _value_class(t: Column) -> Column:
+    """One bit per kind of present value: integer, other number, boolean
+    word or text (the checks stop at the first that matches)."""
+    return (
+        F.when(t.rlike(INTEGER_PATTERN), F.lit(_INT))
+        .when(t.rlike(DECIMAL_PATTERN), F.lit(_DEC))
+        .when(F.lower(t).isin("true", "false"), F.lit(_BOOL))
+        .otherwise(F.lit(_TEXT))
+    )
+
+
 def infer_schema(df: DataFrame, columns: Sequence[str], table_name: str) -> DataFrame:
     """Column-type manifest from every value: one row per column with
     ``table_name``, 1-based ``position``, ``column_name`` and ``sql_type``.
@@ -136,7 +150,8 @@ def infer_schema(df: DataFrame, columns: Sequence[str], table_name: str) -> Data
     First match wins: no present value gives DOUBLE PRECISION; every value
     present and an integer gives BIGINT; every present value a number gives
     DOUBLE PRECISION; every present value true/false (any case) gives
-    BOOLEAN; otherwise TEXT.  All columns are decided in one aggregate.
+    BOOLEAN; otherwise TEXT.  Each value is classified once and the classes
+    seen are OR-ed together, all columns in one aggregate.
     """
     aggs = []
     for i, c in enumerate(columns):
@@ -144,19 +159,17 @@ def infer_schema(df: DataFrame, columns: Sequence[str], table_name: str) -> Data
         present = t.isNotNull() & (t != F.lit(""))
         aggs += [
             F.count_if(present).alias(f"p{i}"),
-            F.count_if(present & ~t.rlike(INTEGER_PATTERN)).alias(f"ni{i}"),
-            F.count_if(present & ~t.rlike(DECIMAL_PATTERN)).alias(f"nd{i}"),
-            F.count_if(present & ~F.lower(t).isin("true", "false")).alias(f"nb{i}"),
+            F.bit_or(F.when(present, _value_class(t))).alias(f"k{i}"),
         ]
     counted = df.agg(F.count(F.lit(1)).alias("n"), *aggs)
 
     def sql_type(i: int) -> Column:
-        p, n = F.col(f"p{i}"), F.col("n")
+        p, n, k = F.col(f"p{i}"), F.col("n"), F.col(f"k{i}")
         return (
             F.when(p == 0, F.lit("DOUBLE PRECISION"))
-            .when((p == n) & (F.col(f"ni{i}") == 0), F.lit("BIGINT"))
-            .when(F.col(f"nd{i}") == 0, F.lit("DOUBLE PRECISION"))
-            .when(F.col(f"nb{i}") == 0, F.lit("BOOLEAN"))
+            .when((p == n) & (k == _INT), F.lit("BIGINT"))
+            .when(k.bitwiseAND(F.lit(_BOOL | _TEXT)) == 0, F.lit("DOUBLE PRECISION"))
+            .when(k == _BOOL, F.lit("BOOLEAN"))
             .otherwise(F.lit("TEXT"))
         )
 
