@@ -240,17 +240,21 @@ def read_header(spark: SparkSession, path: str) -> list[str] | None:
     return next(csv.reader(io.StringIO(line)), None)
 
 
-def scan_csv(spark: SparkSession, files: Sequence[str], names: Sequence[str]) -> DataFrame:
+def scan_csv(
+    spark: SparkSession, files: Sequence[str], names: Sequence[str], multiline: bool = True
+) -> DataFrame:
     """Read CSV files that share one header as text columns named ``names``.
 
-    Quoted commas, quotes and newlines survive; leading and trailing spaces
-    are kept; empty fields are NULL; corrupt files are skipped.
+    Quoted commas, quotes and (with ``multiline``) newlines survive; leading
+    and trailing spaces are kept; empty fields are NULL; corrupt files are
+    skipped.  Multi-line parsing reads each file in one task; exports known
+    to hold no quoted newlines can turn it off so large plain files split.
     """
     schema = StructType([StructField(n, StringType(), True) for n in names])
     return (
         spark.read.schema(schema)
         .option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", multiline)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
@@ -267,6 +271,7 @@ def load_raw(
     root: str,
     columns: Sequence[str],
     strip_replacement_chars: bool = True,
+    multiline: bool = True,
 ) -> DataFrame:
     """Union of every CSV export under ``root`` aligned to ``columns``.
 
@@ -285,7 +290,7 @@ def load_raw(
     parts = []
     for header, files in groups.items():
         raw_names = [f"_c{i}" for i in range(len(header))]
-        df = scan_csv(spark, files, raw_names)
+        df = scan_csv(spark, files, raw_names, multiline)
         df = df.toDF(*header)
         parts.append(conform_to_schema(normalize_columns(df), columns))
     if not parts:
