@@ -2,8 +2,11 @@
 
 The fitted state of every encoder is a small DataFrame (value -> code or
 share) that can be stored as a table, so training and scoring share one
-encoding.  Transforms are equi-joins against that state; the state is
-broadcast only after its row count has been checked.
+encoding.  Transforms are equi-joins against that state.  A state read
+from storage is broadcast after its row count has been checked
+(``stored=True``); a state still being computed is left to AQE, which
+broadcasts it only if the finished aggregate is small and otherwise keeps
+a shuffle join -- counting it first would run the aggregation twice.
 """
 
 from __future__ import annotations
@@ -48,12 +51,15 @@ def fit_label_encoder(df: DataFrame, col: str, code_col: str = "code") -> DataFr
     )
 
 
+def _state_side(state: DataFrame, stored: bool) -> DataFrame:
+    return checked_broadcast(state, STATE_BROADCAST_ROWS) if stored else state
+
+
 def apply_label_encoder(df: DataFrame, state: DataFrame, col: str, code_col: str = "code",
-                        out: str | None = None) -> DataFrame:
+                        out: str | None = None, stored: bool = False) -> DataFrame:
     """Add the fitted code of ``col``; unseen or NULL values give NULL."""
-    right = checked_broadcast(
-        state.select(F.col(col).alias("_v"), F.col(code_col).alias(out or code_col)),
-        STATE_BROADCAST_ROWS,
+    right = _state_side(
+        state.select(F.col(col).alias("_v"), F.col(code_col).alias(out or code_col)), stored
     )
     return df.join(right, df[col] == right["_v"], "left").drop("_v")
 
@@ -67,11 +73,11 @@ def fit_frequency_encoder(df: DataFrame, col: str, share_col: str = "share") ->
 
 
 def apply_frequency_encoder(df: DataFrame, state: DataFrame, col: str,
-                            share_col: str = "share", out: str | None = None) -> DataFrame:
+                            share_col: str = "share", out: str | None = None,
+                            stored: bool = False) -> DataFrame:
     """Add the fitted share of ``col``; unseen or NULL values give NULL."""
-    right = checked_broadcast(
-        state.select(F.col(col).alias("_v"), F.col(share_col).alias(out or share_col)),
-        STATE_BROADCAST_ROWS,
+    right = _state_side(
+        state.select(F.col(col).alias("_v"), F.col(share_col).alias(out or share_col)), stored
     )
     return df.join(right, df[col] == right["_v"], "left").drop("_v")
 
@@ -81,12 +87,13 @@ def group_mean(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
 
     The means are one aggregate (partial before the shuffle) joined back,
     rather than a window partitioned by a low-cardinality key, which would
-    put a whole category into one task.
+    put a whole category into one task.  AQE broadcasts the means when the
+    finished aggregate is small.
     """
     means = df.filter(F.col(key).isNotNull()).groupBy(key).agg(
         F.avg(value).alias(out)
     )
-    right = checked_broadcast(means.withColumnRenamed(key, "_gk"), STATE_BROADCAST_ROWS)
+    right = means.withColumnRenamed(key, "_gk")
     return df.join(right, df[key] == right["_gk"], "left").drop("_gk")
 
 

@@ -174,8 +174,9 @@ def apply_fitted_contact_encoders(spark: SparkSession, tables_dir: str) -> DataF
     freq_state = store_and_reload(
         spark, fit_frequency_encoder(train, "marital", "marital_freq"), "frequency_encoder_state"
     )
-    scored = apply_label_encoder(score, label_state, "job_edu_combo", "job_edu_encoded")
-    scored = apply_frequency_encoder(scored, freq_state, "marital", "marital_freq")
+    scored = apply_label_encoder(score, label_state, "job_edu_combo", "job_edu_encoded",
+                                 stored=True)
+    scored = apply_frequency_encoder(scored, freq_state, "marital", "marital_freq", stored=True)
     return scored.select("contact_id", "job_edu_encoded", "marital_freq")
 
 
