@@ -127,8 +127,10 @@ def append_batches(
     done = applied_batches(spark, root, batch_col) if skip_applied else []
     pending = df.filter(~F.col(batch_col).isin(done)) if done else df
     reduced = materialize_latest(pending, [batch_col, *keys], ts, tie_break=tie_break)
+    # Rebalance by batch so each batch lands in few files; AQE still splits
+    # a batch too large for one task.
     (
-        reduced.write.mode("overwrite")
+        reduced.hint("rebalance", batch_col).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(batch_col)
         .parquet(_log(root))
