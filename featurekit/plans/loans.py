@@ -35,7 +35,6 @@ from featurekit.operators.temporal import time_bucket_agg
 from featurekit.session import ensure_utc
 from featurekit.sources.feature_view import LOAN_SERVICE, LOAN_VIEW, STATE_VIEW, read_feature_view
 from featurekit.sources.tables import (
-    ACCEPTED_EXPORT_COLUMNS,
     ACCEPTED_RAW,
     FEATURE_REQUESTS,
     REJECTED_EXPORT_COLUMNS,

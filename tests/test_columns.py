@@ -149,3 +149,26 @@ def test_normalize_name_examples():
     assert normalize_name("a - b") == "a___b"
     assert normalize_name("   ") == "_empty_"
     assert normalize_name("Risk_Score") == "risk_score"
+
+
+def test_frame_level_steps_and_strict_mode(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from featurekit.functions import frames
+
+    # Made-up raw text, including one junk number.
+    df = spark.createDataFrame([(" 10.5", "12%", "Dec-2011", "5/6/2010"),
+                                ("", None, "", "junk"), ("$5", "1%", "jan-2012", "")],
+                               "n string, p string, m string, d string")
+    typed = frames.cast_mixed_dates(
+        frames.cast_month_year(frames.cast_percent(frames.cast_numeric(df, ["n"]), ["p"]), ["m"]),
+        "d",
+    ).collect()
+    assert [r.n for r in typed] == [10.5, None, None]
+    assert [r.p for r in typed] == [12.0, None, 1.0]
+    assert typed[0].d == dt.date(2010, 5, 6) and typed[0].event_timestamp == dt.datetime(2010, 5, 6)
+    with pytest.raises(PySparkException):
+        frames.cast_numeric(df, ["n"], strict=True).collect()
+    clean = df.filter("n <> '$5'")
+    assert [r.n for r in frames.cast_numeric(clean, ["n"], strict=True).collect()] == [10.5, None]
