@@ -51,3 +51,33 @@ def test_latest_per_key_limits_before_shuffle(spark, small_tables):
     plan = _plan(materialize_latest(raw, ["id"], "ingested_at"))
     assert "WindowGroupLimit" in plan
     assert plan.index("Exchange") < plan.rindex("WindowGroupLimit")
+
+
+def _snapshot(spark, tables):
+    return loans.loan_snapshot(loans.loan_feature_rows(spark, tables))
+
+
+def _rolling_12m(spark, tables):
+    return loans.customer_rolling_12m(loans.staged_accepted_rows(spark, tables))
+
+
+def _latest_lines(spark, tables):
+    return loads.latest_raw_lines(spark.read.parquet(f"{tables}/accepted_raw.parquet"))
+
+
+FACT_WINDOW_JOBS = [
+    loans.build_training_set_asof, _snapshot, _rolling_12m,
+    analytics.rolling_state_chargeoffs_365d, analytics.previous_loan_per_customer,
+    analytics.loan_status_roll_rates, _latest_lines,
+]
+
+
+@pytest.mark.parametrize("job", FACT_WINDOW_JOBS, ids=[j.__name__ for j in FACT_WINDOW_JOBS])
+def test_no_unpartitioned_window_over_facts(spark, small_tables, job):
+    import re
+
+    plan = _plan(job(spark, small_tables))
+    windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
+    assert windows
+    for line in windows:
+        assert not re.search(r"\], \[\], \[", line), line
