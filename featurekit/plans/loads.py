@@ -30,7 +30,12 @@ from featurekit.sources.tables import (
     REJECTED_RAW,
     read_table,
 )
-from featurekit.sources.writers import store_and_reload, write_csv, write_table
+from featurekit.sources.writers import (
+    read_table_version,
+    store_and_reload,
+    write_csv,
+    write_table,
+)
 
 FIRST_YEAR, LAST_YEAR = 2007, 2011
 DATE_COLUMN = {ACCEPTED_RAW: "issue_d", REJECTED_RAW: "application_date"}
@@ -260,8 +265,10 @@ def materialize_incremental_snapshot(
     committed = spark.read.parquet(f"{root}/log").groupBy("load_year").agg(
         F.max("ingested_at").alias("mark")
     )
-    for run in committed.filter(~F.col("load_year").isin(done) if done else F.lit(True)).collect():
-        V.set_high_water_mark(spark, root, run.load_year, run.mark.isoformat() if run.mark else "")
+    for run in committed.collect():
+        if V.high_water_mark(spark, root, run.load_year) is None:
+            V.set_high_water_mark(spark, root, run.load_year,
+                                  run.mark.isoformat() if run.mark else "")
     if V.batches_since_compaction(spark, root, "load_year") >= COMPACT_EVERY:
         V.compact(spark, root, "load_year", ["loan_id"], "event_timestamp",
                   SNAPSHOT_RUN_COLUMNS, ["ingested_at"])
@@ -327,10 +334,11 @@ def load_accepted_exports(
     spark: SparkSession, root: str, target: str | None = None, mode: str = "overwrite"
 ) -> DataFrame:
     """Ingest accepted-loan CSV exports under ``root`` and store the raw table
-    at ``target`` (a fresh folder by default; overwrite unless ``append``)."""
+    at ``target`` (a fresh folder by default).  ``overwrite`` writes a new
+    version of the table; ``append`` adds to the current one."""
     path = target or new_run_dir(spark, "accepted_raw_loaded")
     write_table(ingest_accepted(spark, root), path, mode)
-    return spark.read.parquet(path).select(*ACCEPTED_EXPORT_COLUMNS)
+    return read_table_version(spark, path, ACCEPTED_EXPORT_COLUMNS)
 
 
 def load_rejected_exports(
@@ -340,7 +348,7 @@ def load_rejected_exports(
     raw table at ``target`` (a fresh folder by default)."""
     path = target or new_run_dir(spark, "rejected_raw_loaded")
     write_table(ingest_rejected(spark, root), path, mode)
-    return spark.read.parquet(path).select(*REJECTED_EXPORT_COLUMNS)
+    return read_table_version(spark, path, REJECTED_EXPORT_COLUMNS)
 
 
 def align_accepted_exports(spark: SparkSession, root: str) -> DataFrame:

@@ -6,11 +6,13 @@ upserts, incremental snapshots, streaming micro-batches) therefore use a
 merge-on-read log with compaction under one root folder:
 
 * ``<root>/log/<batch column>=<id>/`` -- each batch writes only its own rows,
-  reduced to the newest row per key, with dynamic partition overwrite.
-  Applying a batch twice rewrites identical rows; a stopped job resumes
-  with the batches not yet in the log.
-* ``<root>/base/upto=<id>/`` -- a compaction: the newest row per key over
-  every batch up to ``id``, written as a new version (old versions stay).
+  reduced to the newest row per key.  A batch already in the log is
+  skipped, so applying it twice changes nothing; a stopped job resumes with
+  the batches not yet in the log.
+* ``<root>/base/upto=<id>/attempt=<n>/`` -- a compaction: the newest row per
+  key over every batch up to ``id``, written as a new version.  Nothing is
+  ever deleted: old versions and failed attempts stay until an operator's
+  retention policy removes them.
 * ``<root>/marks/<id>`` -- a note with the batch's high-water mark.
 
 The current table (or its version as of any batch id) is the newest row per
@@ -22,63 +24,19 @@ order as text (zero-padded numbers, ``YYYYMM``...).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekit.operators.store import materialize_latest
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p, p.getFileSystem(conf)
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    _, p, fs = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 text note (overwriting a previous one)."""
-    _, p, fs = _fs(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    jvm, p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
-    try:
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        reader.close()
+from featurekit.sources.fs import child_dirs, exists, read_text, write_text
 
 
 def child_values(spark: SparkSession, root: str, prefix: str) -> list[str]:
     """Values ``v`` of child folders named ``<prefix>=v`` under ``root``."""
-    _, p, fs = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    values = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix + "="):
-            values.append(name[len(prefix) + 1:])
-    return sorted(values)
+    return [n[len(prefix) + 1:] for n in child_dirs(spark, root) if n.startswith(prefix + "=")]
 
 
 def _log(root: str) -> str:
@@ -89,6 +47,14 @@ def _base(root: str, upto: str) -> str:
     return f"{root.rstrip('/')}/base/upto={upto}"
 
 
+def _base_attempt(spark: SparkSession, root: str, upto: str) -> str | None:
+    """The committed compaction folder for ``upto`` (each attempt writes its
+    own folder, so a failed attempt never has to be removed)."""
+    done = [a for a in child_dirs(spark, _base(root, upto))
+            if exists(spark, f"{_base(root, upto)}/{a}/_SUCCESS")]
+    return f"{_base(root, upto)}/{done[0]}" if done else None
+
+
 def applied_batches(spark: SparkSession, root: str, batch_col: str) -> list[str]:
     """Batch ids already committed to the log, in load order."""
     return child_values(spark, _log(root), batch_col)
@@ -98,7 +64,7 @@ def compactions(spark: SparkSession, root: str) -> list[str]:
     """Batch ids up to which a complete compaction exists."""
     return [
         u for u in child_values(spark, f"{root.rstrip('/')}/base", "upto")
-        if exists(spark, f"{_base(root, u)}/_SUCCESS")
+        if _base_attempt(spark, root, u) is not None
     ]
 
 
@@ -117,18 +83,18 @@ def append_batches(
     keys: Sequence[str],
     ts: str,
     tie_break: Sequence[str] = (),
-    skip_applied: bool = True,
 ) -> None:
-    """Write every batch of ``df`` (by ``batch_col``) to the log, each
-    reduced to its newest row per key.  Batches already in the log are
-    skipped unless ``skip_applied`` is off, in which case they are rewritten
-    with identical rows."""
+    """Write every batch of ``df`` (by ``batch_col``) that is not yet in the
+    log, each reduced to its newest row per key.  A batch already committed
+    is skipped, so re-applying it (or a replayed micro-batch) changes nothing
+    and no committed file is ever replaced."""
     spark = df.sparkSession
-    done = applied_batches(spark, root, batch_col) if skip_applied else []
+    done = applied_batches(spark, root, batch_col)
     pending = df.filter(~F.col(batch_col).isin(done)) if done else df
     reduced = materialize_latest(pending, [batch_col, *keys], ts, tie_break=tie_break)
     # Rebalance by batch so each batch lands in few files; AQE still splits
-    # a batch too large for one task.
+    # a batch too large for one task.  Dynamic partition overwrite only ever
+    # touches the partitions of the pending batches, none of which exist yet.
     (
         reduced.hint("rebalance", batch_col).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -156,7 +122,8 @@ def read_version(
     since = None
     if bases:
         since = bases[-1]
-        parts.append(spark.read.parquet(_base(root, since)).select(*columns, *_extra(columns, ts, tie_break)))
+        base = spark.read.parquet(_base_attempt(spark, root, since))
+        parts.append(base.select(*columns, *_extra(columns, ts, tie_break)))
     newer = [b for b in batches if since is None or b > since]
     if newer:
         log = spark.read.parquet(_log(root)).filter(F.col(batch_col).isin(newer))
@@ -192,7 +159,7 @@ def compact(
         return upto
     current = read_version(spark, root, batch_col, keys, ts,
                            [*columns, *_extra(columns, ts, tie_break)], tie_break, upto)
-    current.write.mode("overwrite").parquet(_base(root, upto))
+    current.write.mode("errorifexists").parquet(f"{_base(root, upto)}/attempt={uuid.uuid4().hex}")
     return upto
 
 

@@ -14,8 +14,8 @@ a table current in storage:
 
 Upserts write each micro-batch into its own partition of a merge-on-read
 log (``featurekit.sources.versioned``), keyed by the batch id Spark replays
-after a restart: a replayed batch overwrites identical rows, so lines are
-never lost or doubled, and delivery order does not matter because the
+after a restart: a replayed batch that was already committed is skipped
+(its rows are identical), so lines are never lost or doubled, and delivery order does not matter because the
 newest load always wins on read.  Every ``COMPACT_EVERY`` micro-batches
 the log is compacted into a new base version.
 """
@@ -38,7 +38,7 @@ STAGED_COLUMNS = [*L.STAGED_ACCEPTED_COLUMNS, "ingested_at"]
 def _log_batch(batch: DataFrame, epoch_id: int, root: str, keys, ts, tie_break=(),
                columns=()) -> None:
     rows = batch.withColumn(EPOCH, F.lit(f"{epoch_id:012d}"))
-    V.append_batches(rows, root, EPOCH, keys, ts, tie_break, skip_applied=False)
+    V.append_batches(rows, root, EPOCH, keys, ts, tie_break)
     if columns and V.batches_since_compaction(batch.sparkSession, root, EPOCH) >= COMPACT_EVERY:
         V.compact(batch.sparkSession, root, EPOCH, keys, ts, columns, tie_break)
 

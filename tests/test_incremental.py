@@ -23,7 +23,7 @@ def test_batch_log_is_idempotent(spark, scratch):
     first = _rows(V.read_version(spark, root, "batch", ["k"], "load", ["k", "v"]))
     assert first == [("a", 1.0), ("b", 3.0)]
     V.append_batches(df, root, "batch", ["k"], "load")
-    V.append_batches(df, root, "batch", ["k"], "load", skip_applied=False)
+    V.append_batches(df, root, "batch", ["k"], "load")
     assert V.applied_batches(spark, root, "batch") == ["b1", "b2"]
     assert _rows(V.read_version(spark, root, "batch", ["k"], "load", ["k", "v"])) == [
         ("a", 2.0), ("b", 3.0)]
@@ -77,3 +77,18 @@ def test_incremental_snapshot_resumes_after_partial_runs(spark, small_tables, sc
                                       loans.LOAN_FEATURE_COLUMNS, ["ingested_at"], upto="2009"))
     assert as_of_2009 == _rows(loans.loan_snapshot(
         loans.loan_feature_rows(spark, small_tables).filter(F.year("ingested_at") <= 2009)))
+
+
+def test_table_versions_replace_without_deleting(spark, scratch):
+    from featurekit.sources.writers import read_table_version, table_versions, write_table
+
+    path = f"{scratch}/table"
+    one = spark.createDataFrame([(1,)], "x int")
+    two = spark.createDataFrame([(2,)], "x int")
+    first = write_table(one, path)
+    write_table(two, path)
+    assert len(table_versions(spark, path)) == 2
+    assert _rows(read_table_version(spark, path)) == [(2,)]
+    write_table(one, path, mode="append")
+    assert _rows(read_table_version(spark, path)) == [(1,), (2,)]
+    assert _rows(spark.read.parquet(first)) == [(1,)]
