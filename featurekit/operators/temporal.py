@@ -82,6 +82,7 @@ def rolling_aggregate(
     lookback: dt.timedelta,
     partials: Mapping[str, Column],
     finals: Mapping[str, Column],
+    splits: int = 1,
 ) -> DataFrame:
     """Attach rolling aggregates over ``[t - lookback, t)`` to every row.
 
@@ -94,16 +95,26 @@ def rolling_aggregate(
     ``{"s": F.sum("x")}``; ``finals`` combine the frame's partials -- each a
     function of columns named after the partials, e.g.
     ``{"total": F.sum("s")}``, evaluated as window aggregates.
+
+    Window partitions are (key, bucket) with buckets ``lookback / splits``
+    wide; each (key, time) row is also copied into the next ``splits``
+    buckets, which together cover every frame that can contain it.  Raising
+    ``splits`` bounds a window partition to a smaller slice of one key's
+    distinct times, at the price of ``splits + 1`` copies of the (already
+    aggregated) rows.
     """
+    if splits < 1:
+        raise ValueError("splits must be at least 1")
     span = _lookback_micros(lookback)
     t = F.unix_micros(F.col(ts).cast("timestamp"))
     rows = df.withColumn("_t", t)
     grouped = rows.groupBy(*keys, "_t").agg(*[c.alias(n) for n, c in partials.items()])
 
     timed = grouped.filter(F.col("_t").isNotNull())
-    own = F.floor(F.col("_t") / F.lit(span))
+    width = -(-span // splits)
+    own = F.floor(F.col("_t") / F.lit(width))
     spread = timed.withColumn("_own", own).withColumn(
-        "_b", F.explode(F.array(own, own + F.lit(1)))
+        "_b", F.explode(F.sequence(own, own + F.lit(splits)))
     )
     w = Window.partitionBy(*keys, "_b").orderBy("_t").rangeBetween(-span, -1)
     framed = spread.select(
@@ -123,7 +134,7 @@ def rolling_aggregate(
 
 def rolling_sum(
     df: DataFrame, keys: Sequence[str], ts: str, value: str, lookback: dt.timedelta,
-    out: str,
+    out: str, splits: int = 1,
 ) -> DataFrame:
     """Sum of non-NULL ``value`` over ``[t - lookback, t)`` per key; NULL when
     the frame holds no value."""
@@ -131,12 +142,13 @@ def rolling_sum(
         df, keys, ts, lookback,
         partials={"_s": F.sum(value)},
         finals={out: F.sum("_s")},
+        splits=splits,
     )
 
 
 def rolling_count(
     df: DataFrame, keys: Sequence[str], ts: str, lookback: dt.timedelta, out: str,
-    value: str | None = None, where: Column | str | None = None,
+    value: str | None = None, where: Column | str | None = None, splits: int = 1,
 ) -> DataFrame:
     """Count of rows (or non-NULL ``value``) over ``[t - lookback, t)`` per
     key, optionally only rows meeting ``where``; 0 for an empty frame."""
@@ -147,6 +159,7 @@ def rolling_count(
         df, keys, ts, lookback,
         partials={"_c": F.count(counted)},
         finals={out: F.sum("_c")},
+        splits=splits,
     ).withColumn(out, F.coalesce(F.col(out), F.lit(0)).cast("bigint"))
 
 

@@ -57,11 +57,13 @@ def _brute_rolling(rows):
     return sorted(out, key=repr)
 
 
-def test_rolling_sum_and_count(spark):
+@pytest.mark.parametrize("splits", [1, 3, 7])
+def test_rolling_sum_and_count(spark, splits):
     rows = _fact_rows()
     df = spark.createDataFrame(rows, FACT_SCHEMA)
-    summed = rolling_sum(df, ["k"], "ts", "amount", LOOKBACK, "s")
-    both = rolling_count(summed, ["k"], "ts", LOOKBACK, "c", where=F.col("status") == "Charged Off")
+    summed = rolling_sum(df, ["k"], "ts", "amount", LOOKBACK, "s", splits=splits)
+    both = rolling_count(summed, ["k"], "ts", LOOKBACK, "c", where=F.col("status") == "Charged Off",
+                         splits=splits)
     got = sorted([tuple(r) for r in both.collect()], key=repr)
     assert got == _brute_rolling(rows)
 
