@@ -7,6 +7,8 @@ The check jobs return violating rows, so an empty result is a pass.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,12 +86,21 @@ LOAN_RULES = [
 ]
 
 
+def _together(*jobs):
+    """Run independent Spark jobs from concurrent driver threads (Spark
+    schedules them side by side) and return their results in order."""
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        return [f.result() for f in [pool.submit(job) for job in jobs]]
+
+
 def loan_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The five checked tables.  The staged tables are stored once (typed,
     columnar) and the feature tables derived from the stored copies, so the
     raw text is parsed once and each check reads only the columns it needs."""
-    staged = store_and_reload(spark, L.staged_accepted_rows(spark, tables_dir), "accepted_loans")
-    rejected = store_and_reload(spark, L.staged_rejected_rows(spark, tables_dir), "rejected_loans")
+    staged, rejected = _together(
+        lambda: store_and_reload(spark, L.staged_accepted_rows(spark, tables_dir), "accepted_loans"),
+        lambda: store_and_reload(spark, L.staged_rejected_rows(spark, tables_dir), "rejected_loans"),
+    )
     return {
         "accepted_loans": staged,
         "rejected_loans": rejected,
@@ -153,28 +164,33 @@ def refresh_and_lookup_all_loans(spark: SparkSession, tables_dir: str) -> DataFr
     quality suite for reporting only (failures do not stop the run), writes
     both snapshots, and answers (loan_id, state) for every distinct staged
     pair.  Each layer is written and read back, so later steps start from
-    stored tables rather than re-running the raw parsing.
+    stored tables rather than re-running the raw parsing; layers that do
+    not depend on each other are written concurrently.
     """
-    staged = store_and_reload(spark, L.staged_accepted_rows(spark, tables_dir, ("ingested_at",)),
-                              "accepted_loans")
-    rejected = store_and_reload(spark, L.staged_rejected_rows(spark, tables_dir), "rejected_loans")
-    features = store_and_reload(spark, L.loan_features(staged, ("ingested_at",)),
-                                "base_customer_features")
-    state_months = store_and_reload(spark, L.state_monthly_rejects(rejected),
-                                    "geo_aggregates_monthly")
-    rolling = store_and_reload(spark, L.customer_rolling_12m(staged), "customer_rolling_12m")
-    store_and_reload(spark, quality_report({
+    staged, rejected = _together(
+        lambda: store_and_reload(
+            spark, L.staged_accepted_rows(spark, tables_dir, ("ingested_at",)), "accepted_loans"),
+        lambda: store_and_reload(spark, L.staged_rejected_rows(spark, tables_dir), "rejected_loans"),
+    )
+    features, state_months, rolling = _together(
+        lambda: store_and_reload(spark, L.loan_features(staged, ("ingested_at",)),
+                                 "base_customer_features"),
+        lambda: store_and_reload(spark, L.state_monthly_rejects(rejected), "geo_aggregates_monthly"),
+        lambda: store_and_reload(spark, L.customer_rolling_12m(staged), "customer_rolling_12m"),
+    )
+    tables = {
         "accepted_loans": staged,
         "rejected_loans": rejected,
         "base_customer_features": features,
         "customer_rolling_12m": rolling,
         "geo_aggregates_monthly": state_months,
-    }, LOAN_RULES), "quality_report")
-    loans = store_and_reload(spark, L.loan_snapshot(features), "loan_snapshot")
-    states = store_and_reload(spark, L.state_snapshot(state_months), "state_snapshot")
-
+    }
+    _, loans, states = _together(
+        lambda: store_and_reload(spark, quality_report(tables, LOAN_RULES), "quality_report"),
+        lambda: store_and_reload(spark, L.loan_snapshot(features), "loan_snapshot"),
+        lambda: store_and_reload(spark, L.state_snapshot(state_months), "state_snapshot"),
+    )
     spine = staged.select("loan_id", F.col("addr_state").alias("state")).distinct()
     out = L.lookup_online(spine, loans, states, ["loan_amount", "fico_band"],
                           broadcast_rows=100_000)
     return out.select("loan_id", "state", "loan_amount", "fico_band", "state_rejects_in_month")
-
