@@ -181,8 +181,9 @@ ISO_DATETIME_PATTERN = (
 def parse_iso_to_utc(c: ColumnLike) -> Column:
     """ISO-8601 text to a UTC wall-clock ``timestamp_ntz``.
 
-    ``+HH:MM``/``-HH:MM`` offsets are shifted to UTC, ``Z`` means UTC and text
-    without an offset is read as UTC.  Other text gives NULL.
+    ``+HH:MM``/``-HH:MM`` offsets (up to 18:00) are shifted to UTC, ``Z``
+    means UTC and text without an offset is read as UTC.  Other text, and
+    dates or times that do not exist, give NULL.
     """
     c = _col(c)
 
@@ -191,13 +192,14 @@ def parse_iso_to_utc(c: ColumnLike) -> Column:
 
     zone = F.regexp_extract(c, ISO_DATETIME_PATTERN, 7)
     sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = F.when(
-        zone.rlike(r"^[+-]"),
-        sign * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int")),
-    ).otherwise(F.lit(0))
+    has_offset = zone.rlike(r"^[+-]")
+    zone_hours = F.substring(zone, 2, 2).cast("int")
+    zone_minutes = F.substring(zone, 5, 2).cast("int")
+    valid_zone = ~has_offset | ((zone_hours <= 18) & (zone_minutes <= 59))
+    offset_minutes = F.when(has_offset, sign * (zone_hours * 60 + zone_minutes)).otherwise(F.lit(0))
     wall = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
     return F.when(
-        c.rlike(ISO_DATETIME_PATTERN),
+        c.rlike(ISO_DATETIME_PATTERN) & valid_zone,
         F.timestamp_add("MINUTE", -offset_minutes, wall),
     )
 

@@ -104,11 +104,12 @@ def test_fixed_width_bin(spark):
 def test_parse_iso_to_utc(spark):
     values = ["2011-03-02T10:00:00-08:00", "2011-03-02T10:00:00Z", "2011-03-02 10:00:00",
               "2011-03-02T10:00:00+05:30", "2011-03-02T10:00:00", "2011-02-30T10:00:00Z",
-              "not a time", None, "2011-03-02T10:00:00.5Z"]
+              "not a time", None, "2011-03-02T10:00:00.5Z", "2011-03-02T10:00:00+19:00",
+              "2011-03-02T25:00:00Z"]
     got = _one_col(spark, values, C.parse_iso_to_utc)
     t = dt.datetime
     assert got == [t(2011, 3, 2, 18), t(2011, 3, 2, 10), t(2011, 3, 2, 10), t(2011, 3, 2, 4, 30),
-                   t(2011, 3, 2, 10), None, None, None, None]
+                   t(2011, 3, 2, 10), None, None, None, None, None, None]
 
 
 def test_literal_encodings(spark):
