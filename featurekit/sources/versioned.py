@@ -167,3 +167,18 @@ def batches_since_compaction(spark: SparkSession, root: str, batch_col: str) ->
     bases = compactions(spark, root)
     batches = applied_batches(spark, root, batch_col)
     return len([b for b in batches if not bases or b > bases[-1]])
+
+
+def write_batch_once(df: DataFrame, root: str, batch_col: str, batch_id: str) -> bool:
+    """Append ``df`` as batch ``batch_id`` of an append-only table at
+    ``root`` unless that batch is already committed; True if written.  A
+    replayed batch therefore never adds rows twice."""
+    spark = df.sparkSession
+    if batch_id in child_values(spark, root, batch_col):
+        return False
+    (
+        df.withColumn(batch_col, F.lit(batch_id))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(batch_col).parquet(root)
+    )
+    return True

@@ -10,7 +10,8 @@ a table current in storage:
   still counted; the state is one row per state and month);
 * ``stream_loan_snapshot`` folds loan feature rows into the online snapshot;
 * ``stream_feature_lookups`` answers feature requests from fixed snapshots
-  and appends the answers to a results table.
+  and appends the answers to a results table; each micro-batch's keys are
+  broadcast into a semi-join so the snapshot is never shuffled per batch.
 
 Upserts write each micro-batch into its own partition of a merge-on-read
 log (``featurekit.sources.versioned``), keyed by the batch id Spark replays
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from featurekit.operators.joins import checked_broadcast
 from featurekit.plans import loans as L
 from featurekit.sources import versioned as V
 
@@ -134,6 +136,27 @@ def read_loan_snapshot(spark: SparkSession, table_root: str) -> DataFrame:
 # --- feature lookups ------------------------------------------------------------------
 
 
+LOOKUP_KEYS_BROADCAST_ROWS = 1_000_000
+
+
+def answer_requests(
+    batch: DataFrame, loan_snapshot: DataFrame, state_snapshot: DataFrame
+) -> DataFrame:
+    """Answer one batch of requests from the snapshots.
+
+    The batch's distinct loan ids (bounded by the micro-batch size, and
+    checked) are broadcast into a semi-join, so the loan snapshot is only
+    scanned, never shuffled, and just the matching rows meet the batch.
+    """
+    keys = batch.select("loan_id").filter(F.col("loan_id").isNotNull()).distinct()
+    matched = loan_snapshot.join(
+        checked_broadcast(keys, LOOKUP_KEYS_BROADCAST_ROWS), "loan_id", "left_semi"
+    )
+    return L.lookup_online(
+        batch, matched, state_snapshot, ["loan_amount", "fico_band"]
+    ).select(*L.LOOKUP_COLUMNS)
+
+
 def stream_feature_lookups(
     requests: DataFrame,
     loan_snapshot: DataFrame,
@@ -143,16 +166,20 @@ def stream_feature_lookups(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Answer arriving requests from fixed snapshots and append the answers
-    to a Parquet results table.  The file sink's commit log makes every
-    request answered exactly once, also across restarts."""
-    answers = L.lookup_online(
-        requests, loan_snapshot, state_snapshot, ["loan_amount", "fico_band"]
-    ).select(*L.LOOKUP_COLUMNS)
-    writer = (
-        answers.writeStream.format("parquet")
-        .option("path", results_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    to a results table at ``results_path``.  Each micro-batch's answers are
+    written as its own partition, and a batch Spark replays after a restart
+    is skipped once committed, so every request is answered exactly once;
+    read the table with ``read_feature_lookups``."""
+
+    def answer(batch: DataFrame, epoch_id: int) -> None:
+        V.write_batch_once(
+            answer_requests(batch, loan_snapshot, state_snapshot),
+            results_path, EPOCH, f"{epoch_id:012d}",
+        )
+
+    return _start(requests, checkpoint, answer, available_now)
+
+
+def read_feature_lookups(spark: SparkSession, results_path: str) -> DataFrame:
+    """All answers written so far."""
+    return spark.read.parquet(results_path).select(*L.LOOKUP_COLUMNS)

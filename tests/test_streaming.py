@@ -45,3 +45,21 @@ def test_staged_upsert_and_snapshot_streams(spark, small_tables, scratch):
     expected = _rows(loans.loan_snapshot(loans.loan_features(
         loans.stage_accepted(raw, ("ingested_at",)), ("ingested_at",))))
     assert _rows(S.read_loan_snapshot(spark, f"{scratch}/snap")) == expected
+
+
+def test_feature_lookups_answer_each_request_once(spark, small_tables, scratch):
+    requests = spark.read.parquet(f"{small_tables}/feature_requests.parquet")
+    loans_snap = loans.loan_snapshot(loans.loan_feature_rows(spark, small_tables))
+    states_snap = loans.state_snapshot(loans.state_monthly_rejects(loans.staged_rejected_rows(
+        spark, small_tables)))
+    landing, results, ckpt = f"{scratch}/land", f"{scratch}/answers", f"{scratch}/ckpt"
+    requests.filter(F.year("requested_at") < 2012).write.parquet(landing, mode="append")
+    S.stream_feature_lookups(_stream(spark, landing, requests.schema), loans_snap, states_snap,
+                             results, ckpt).awaitTermination()
+    requests.filter(F.year("requested_at") >= 2012).write.parquet(landing, mode="append")
+    S.stream_feature_lookups(_stream(spark, landing, requests.schema), loans_snap, states_snap,
+                             results, ckpt).awaitTermination()
+    got = S.read_feature_lookups(spark, results)
+    assert got.count() == requests.count() == got.select("request_id").distinct().count()
+    expected = loans.lookup_online(requests, loans_snap, states_snap, ["loan_amount", "fico_band"])
+    assert _rows(got) == _rows(expected.select(*loans.LOOKUP_COLUMNS))
