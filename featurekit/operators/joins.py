@@ -49,15 +49,6 @@ def hot_keys(
     )
 
 
-def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Equality on all ``keys`` where NULL equals NULL."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def expand_counts(df: DataFrame, count_col: str, chunk: int = 10_000) -> DataFrame:
     """Repeat each row ``count_col`` times (the column is dropped; rows with
     a count of 0 or NULL disappear).

@@ -173,3 +173,14 @@ def test_frame_level_steps_and_strict_mode(spark):
         frames.cast_numeric(df, ["n"], strict=True).collect()
     clean = df.filter("n <> '$5'")
     assert [r.n for r in frames.cast_numeric(clean, ["n"], strict=True).collect()] == [10.5, None]
+
+
+def test_utc_conversions(spark):
+    from featurekit.functions import frames
+
+    df = spark.createDataFrame([(dt.datetime(2011, 3, 13, 10, 30),)], "t timestamp_ntz")
+    zoned = df.select(C.ntz_as_utc_instant("t").alias("z"))
+    assert zoned.schema["z"].dataType.simpleString() == "timestamp"
+    back = frames.to_utc(zoned, "z", "w").first()
+    assert back.w == dt.datetime(2011, 3, 13, 10, 30)
+    assert zoned.select(F.unix_micros("z")).first()[0] == 1300012200000000

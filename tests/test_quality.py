@@ -89,3 +89,10 @@ def test_leakage_counts_copies(spark):
     events = spark.createDataFrame([("a", T(2010, 1, 1))] * 4 + [("a", T(2010, 2, 1))],
                                    "id string, ts timestamp")
     assert check_no_leakage(feats, events, "id", "ts", "ts").count() == 12
+
+
+def test_check_not_null(spark):
+    from featurekit.operators.quality import check_not_null
+
+    df = spark.createDataFrame([("a",), (None,), ("",)], "k string")
+    assert [r.k for r in check_not_null(df, "k").collect()] == [None]
