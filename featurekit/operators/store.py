@@ -156,6 +156,9 @@ def point_in_time_join(
     """
     if len(spine_keys) != len(side.keys):
         raise ValueError("spine and feature keys differ in number")
+    clashes = sorted(set(side.features) & set(spine.columns))
+    if clashes:
+        raise ValueError(f"feature names already on the spine: {clashes}")
     keys = [f"_key{i}" for i in range(len(spine_keys))]
     ttl_us = None if side.ttl is None else int(side.ttl / dt.timedelta(microseconds=1))
     spine_cols = spine.columns

@@ -214,3 +214,10 @@ def test_retrieve_features_by_reference(spark):
                              prefixed=True)
     assert whole.columns == ["rid", "k", "s", "a__x", "a__y", "b__x"]
     assert whole.count() == 3
+
+
+def test_point_in_time_join_rejects_name_clash(spark):
+    spine = spark.createDataFrame([(1, "a", BASE)], "v bigint, k string, t timestamp")
+    feats = spark.createDataFrame([("a", BASE, 1.0)], "k string, ft timestamp, v double")
+    with pytest.raises(ValueError):
+        point_in_time_join(spine, ["k"], "t", AsOfSide(rows=feats, keys=["k"], ts="ft", features=["v"]))
