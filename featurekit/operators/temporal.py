@@ -181,9 +181,11 @@ def lag_previous(
     1. rows collapse into distinct (key, order, value) groups, remembering
        each group's first row id (copies merge map-side);
     2. the lag runs within (key, ``bucket``) partitions, where ``bucket`` is
-       a coarse, order-preserving function of the order columns such as the
-       month; the first group of a bucket takes the last value of the
-       previous non-empty bucket, found on a table of one row per bucket;
+       a coarse, order-preserving function of the order columns (such as
+       the month, or a struct of month and an id prefix; it must sort the way
+       the rows do, NULL buckets last); the first group of a bucket takes the
+       last value of the previous non-empty bucket, found on a table of one
+       row per bucket;
     3. the first row of a group gets that lag, its copies get the group's
        own value.
 

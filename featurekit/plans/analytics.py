@@ -27,6 +27,7 @@ from featurekit.session import ensure_utc
 from featurekit.sources.tables import ACCEPTED_RAW, FEATURE_REQUESTS, read_table
 
 STATE_LOOKBACK = dt.timedelta(days=365)
+LOAN_ID_BUCKET_PREFIX = 7
 CHARGED_OFF = "Charged Off"
 # Loan statuses that count as a charge-off in loss reporting.
 CHARGE_OFF_STATUSES = (
@@ -73,9 +74,17 @@ def previous_loan_per_customer(spark: SparkSession, tables_dir: str) -> DataFram
     lines = L.staged_accepted_rows(spark, tables_dir).select(
         "customer_id", "loan_id", "event_timestamp", "loan_amount"
     )
+    # Buckets follow the line order (NULL times last, then month, then a
+    # fixed-length loan id prefix), so one borrower's month is split into
+    # slices of at most about a thousand loan ids.
+    bucket = F.struct(
+        F.col("event_timestamp").isNull(),
+        C.truncate_time("event_timestamp", "month"),
+        F.substring("loan_id", 1, LOAN_ID_BUCKET_PREFIX),
+    )
     return lag_previous(
         lines, ["customer_id"], ["event_timestamp", "loan_id"], "loan_amount",
-        "prev_loan_amount", bucket=C.truncate_time("event_timestamp", "month"),
+        "prev_loan_amount", bucket=bucket,
     )
 
 

@@ -88,11 +88,13 @@ def _brute_lag(rows):
     return sorted(out, key=repr)
 
 
-def test_lag_previous(spark):
+@pytest.mark.parametrize("fine", [False, True])
+def test_lag_previous(spark, fine):
     rows = [(k, i, t, a) for k, i, t, a, _ in _fact_rows(seed=11)]
     df = spark.createDataFrame(rows, "k string, id string, ts timestamp, amount double")
-    got = lag_previous(df, ["k"], ["ts", "id"], "amount", "prev",
-                       bucket=F.date_trunc("month", "ts"))
+    month = F.date_trunc("month", "ts")
+    bucket = F.struct(F.col("ts").isNull(), month, F.substring("id", 1, 3)) if fine else month
+    got = lag_previous(df, ["k"], ["ts", "id"], "amount", "prev", bucket=bucket)
     assert sorted([tuple(r) for r in got.collect()], key=repr) == _brute_lag(rows)
 
 
