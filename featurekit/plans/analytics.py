@@ -74,12 +74,12 @@ def previous_loan_per_customer(spark: SparkSession, tables_dir: str) -> DataFram
     lines = L.staged_accepted_rows(spark, tables_dir).select(
         "customer_id", "loan_id", "event_timestamp", "loan_amount"
     )
-    # Buckets follow the line order (NULL times last, then month, then a
-    # fixed-length loan id prefix), so one borrower's month is split into
-    # slices of at most about a thousand loan ids.
+    # Buckets follow the line order (NULL times last, then time, then a
+    # fixed-length loan id prefix); issue times are month starts, so one
+    # borrower's month is split into slices of at most about a thousand ids.
     bucket = F.struct(
         F.col("event_timestamp").isNull(),
-        C.truncate_time("event_timestamp", "month"),
+        F.col("event_timestamp"),
         F.substring("loan_id", 1, LOAN_ID_BUCKET_PREFIX),
     )
     return lag_previous(
