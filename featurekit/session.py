@@ -31,11 +31,11 @@ def build_session(
     per-expression code than as one huge method the JIT refuses to compile.
     The UI is off: batch jobs need no web server.
 
-    Partition sizing: scans split input into ``partition_bytes`` pieces and
-    AQE aims shuffle partitions at the same size.  On a large cluster set
-    ``shuffle_partitions`` high (input bytes / ``partition_bytes``, e.g.
-    tens of thousands for tens of terabytes) and let AQE coalesce the small
-    ones, so no shuffle partition outgrows an executor's memory.
+    Partition sizing: scans split input into ``partition_bytes`` pieces.  On
+    a large cluster set ``shuffle_partitions`` high (input bytes /
+    ``partition_bytes``, e.g. tens of thousands for tens of terabytes) and
+    let AQE coalesce small shuffle partitions (towards its advisory size),
+    so no shuffle partition outgrows an executor's memory.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -44,7 +44,6 @@ def build_session(
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(partition_bytes))
         .config("spark.sql.files.maxPartitionBytes", str(partition_bytes))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
