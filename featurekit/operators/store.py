@@ -199,32 +199,30 @@ def point_in_time_join(
         own = F.floor(F.col("_t") / F.lit(ttl_us))
         feats = feats.withColumn("_b", F.explode(F.array(own, own + F.lit(1))))
 
-    # Salt spine groups that are too large for one task.
-    hot = hot_keys(probe, [*keys, "_b"], hot_key_rows)
-    hot = F.broadcast(hot)
-    probe = probe.join(hot, [*keys, "_b"], "left").withColumn(
-        "_salt",
-        F.when(
-            F.col("n_salts").isNull(), F.lit(0)
-        ).otherwise(F.pmod(F.xxhash64("_s"), F.col("n_salts"))).cast("int"),
-    ).drop("n_salts")
-    feats = feats.join(hot, [*keys, "_b"], "left").withColumn(
-        "_salt",
-        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("n_salts"), F.lit(1)) - F.lit(1))),
-    ).drop("n_salts")
-
+    # Salt spine groups that are too large for one task: one hot-key list,
+    # joined once to spine and feature rows together; a spine row takes one
+    # slice by hash, a feature row is copied into every slice of its group.
+    hot = F.broadcast(hot_keys(probe, [*keys, "_b"], hot_key_rows))
     n_tb = len(side.tie_break)
     union = probe.select(
-        *keys, "_b", "_salt", "_t", F.lit(1).alias("_kind"),
+        *keys, "_b", "_t", F.lit(1).alias("_kind"),
         *[F.lit(None).alias(f"_tb{i}") for i in range(n_tb)],
         F.lit(None).cast(feats.schema["_f"].dataType).alias("_f"), "_s",
     ).unionByName(
         feats.select(
-            *keys, "_b", "_salt", "_t", F.lit(0).alias("_kind"),
+            *keys, "_b", "_t", F.lit(0).alias("_kind"),
             *[f"_tb{i}" for i in range(n_tb)], "_f",
             F.lit(None).cast(probe.schema["_s"].dataType).alias("_s"),
         )
     )
+    slices = F.coalesce(F.col("n_salts"), F.lit(1))
+    union = union.join(hot, [*keys, "_b"], "left").withColumn(
+        "_salt",
+        F.explode(
+            F.when(F.col("_kind") == 1, F.array(F.pmod(F.xxhash64("_s"), slices).cast("int")))
+            .otherwise(F.sequence(F.lit(0), slices - F.lit(1)))
+        ),
+    ).drop("n_salts")
     w = (
         Window.partitionBy(*keys, "_b", "_salt")
         .orderBy("_t", "_kind", *[F.col(f"_tb{i}").asc_nulls_first() for i in range(n_tb)], "_f")
