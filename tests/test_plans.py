@@ -81,3 +81,18 @@ def test_no_unpartitioned_window_over_facts(spark, small_tables, job):
     assert windows
     for line in windows:
         assert not re.search(r"\], \[\], \[", line), line
+
+
+def test_as_of_join_counts_hot_keys_once(spark):
+    import datetime as dt
+
+    from featurekit.operators.store import AsOfSide, point_in_time_join
+
+    spine = spark.createDataFrame([(1, "a", dt.datetime(2010, 1, 2))], "rid int, k string, t timestamp")
+    feats = spark.createDataFrame([("a", dt.datetime(2010, 1, 1), 1.0)],
+                                  "k string, ft timestamp, v double")
+    joined = point_in_time_join(spine, ["k"], "t", AsOfSide(
+        rows=feats, keys=["k"], ts="ft", features=["v"], ttl=dt.timedelta(days=30)))
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("AS _rows") + plan.count("_rows#") >= 1
+    assert plan.count("BroadcastExchange") == 1
