@@ -96,3 +96,13 @@ def test_check_not_null(spark):
 
     df = spark.createDataFrame([("a",), (None,), ("",)], "k string")
     assert [r.k for r in check_not_null(df, "k").collect()] == [None]
+
+
+def test_hot_keys_and_slices(spark):
+    from featurekit.operators.joins import hot_keys, row_count_at_most
+
+    rows = [("hot",)] * 25 + [("warm",)] * 5 + [("cold",)] * 2 + [(None,)] * 6
+    df = spark.createDataFrame(rows, "k string")
+    got = {r.k: r.n_salts for r in hot_keys(df, ["k"], 5).collect()}
+    assert got == {"hot": 5, None: 2}
+    assert row_count_at_most(df, 38) and not row_count_at_most(df, 37)
