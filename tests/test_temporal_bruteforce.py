@@ -223,3 +223,17 @@ def test_point_in_time_join_rejects_name_clash(spark):
     feats = spark.createDataFrame([("a", BASE, 1.0)], "k string, ft timestamp, v double")
     with pytest.raises(ValueError):
         point_in_time_join(spine, ["k"], "t", AsOfSide(rows=feats, keys=["k"], ts="ft", features=["v"]))
+
+
+def test_retrieve_service_with_checked_broadcast(spark):
+    from featurekit.operators.store import retrieve_service
+    from featurekit.sources.feature_view import FeatureService, FeatureView
+
+    view = FeatureView("v", ("k",), "ts", (("x", "float"),))
+    snap = spark.createDataFrame([("a", BASE, 2.5), ("b", BASE, 3.5)], "k string, ts timestamp, x double")
+    spine = spark.createDataFrame([("a",), ("a",), ("z",), (None,)], "k string")
+    for limit in (1, 10):
+        got = retrieve_service(spine, FeatureService("s", (view,)), {"v": snap},
+                               broadcast_rows={"v": limit})
+        assert sorted((r.k, r.x) for r in got.collect() if r.k) == [("a", 2.5), ("a", 2.5), ("z", None)]
+        assert got.count() == 4
