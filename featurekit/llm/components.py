@@ -69,22 +69,40 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.select(F.col("child").alias("id"), F.col("parent").alias("component"))
 
 
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` (bucket, id) whose bucket has several ids, stored."""
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return store(members.join(shared.select("bucket"), "bucket"), "bucket-members")
+
+
+def _mixed_buckets(placed: DataFrame) -> DataFrame:
+    """Rows of the buckets (bucket, id, component) with several components."""
+    mixed = (
+        placed.groupBy("bucket")
+        .agg(F.min("component").alias("a"), F.max("component").alias("b"))
+        .filter("a <> b")
+    )
+    return placed.join(mixed.select("bucket"), "bucket")
+
+
 def link_buckets(
-    members: DataFrame, similar: Callable[[DataFrame], DataFrame]
+    members: DataFrame,
+    similar: Callable[[DataFrame], DataFrame],
+    refine: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Components of ids linked by ``similar`` pairs that share a bucket.
 
-    ``members`` holds (bucket, id), each pair once.  ``similar`` takes pairs
+    ``members`` holds the rows of ``shared_buckets``.  ``similar`` takes pairs
     (src, dst) and returns those that pass the operator's exact check.
 
     No bucket is expanded into all its pairs.  First every member is compared
     with its bucket's smallest and largest id.  A link can then only be
-    missing between two members in different components, so in each bucket
-    the members outside its most frequent component are compared with the
-    members of other components.  The result is the same as from all pairs.
+    missing between members of one bucket that are in different components.
+    ``refine`` may deal the ids of such buckets, rows of (id), out to finer
+    buckets (bucket, id) in which all similar pairs still meet.  In each bucket
+    the members outside its most frequent component are then compared with
+    those of other components.  No similar pair of a bucket is left out.
     """
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    members = store(members.join(shared.select("bucket"), "bucket"), "bucket-members")
     ends = members.groupBy("bucket").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
     to_ends = (
         members.join(ends, "bucket")
@@ -93,41 +111,37 @@ def link_buckets(
         .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         .distinct()
     )
-    first_links = store(similar(to_ends), "bucket-links")
-    found = connected_components(first_links)
+    links = store(similar(to_ends), "bucket-links")
+    found = connected_components(links)
 
-    placed = members.join(found, "id", "left").select(
-        "bucket", "id", F.coalesce("component", "id").alias("component")
-    )
-    mixed = (
-        placed.groupBy("bucket")
-        .agg(F.min("component").alias("a"), F.max("component").alias("b"))
-        .filter("a <> b")
-        .select("bucket")
-    )
-    placed = store(placed.join(mixed, "bucket"), "mixed-buckets")
+    def place(rows: DataFrame) -> DataFrame:
+        return rows.join(found, "id", "left").select(
+            "bucket", "id", F.coalesce("component", "id").alias("component")
+        )
+
+    open_buckets = store(_mixed_buckets(place(members)), "mixed-buckets")
+    if refine is not None:
+        finer = place(refine(open_buckets.select("id").distinct()))
+        open_buckets = store(_mixed_buckets(finer), "mixed-buckets")
     main = (
-        placed.groupBy("bucket", "component")
+        open_buckets.groupBy("bucket", "component")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("bucket")
         .agg(F.max_by("component", F.struct("n", "component")).alias("main"))
     )
-    outside = placed.join(main, "bucket").select(
-        "bucket",
-        F.col("id").alias("src"),
-        F.col("component").alias("src_component"),
-        "main",
-    ).filter("src_component <> main")
-    others = placed.select("bucket", F.col("id").alias("dst"), "component")
+    outside = (
+        open_buckets.join(main, "bucket")
+        .filter("component <> main")
+        .select("bucket", "main", F.col("id").alias("src"), F.col("component").alias("own"))
+    )
+    others = open_buckets.select("bucket", F.col("id").alias("dst"), "component")
     across = (
         outside.join(others, "bucket")
-        .filter("src_component <> component and (component = main or src < dst)")
+        .filter("own <> component and (component = main or src < dst)")
         .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         .distinct()
     )
-    second_links = store(similar(across), "bucket-links")
-    if second_links.isEmpty():
+    more = store(similar(across), "bucket-links")
+    if more.isEmpty():
         return found
-    return connected_components(
-        first_links.select("src", "dst").union(second_links.select("src", "dst"))
-    )
+    return connected_components(links.union(more))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekit.llm.components import link_buckets
+from featurekit.llm.components import link_buckets, shared_buckets
 from featurekit.llm.storage import corpus_table, store
 from featurekit.operators.joins import checked_broadcast
 
@@ -50,7 +50,7 @@ def document_lines(docs: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
     return (
         lines.select(
-            "doc_id", "line_no", F.lower(F.regexp_replace("raw", r"^\s+|\s+$", "")).alias("line")
+            "doc_id", "line_no", F.lower(F.btrim("raw", F.lit(" \t\r\x0b\f"))).alias("line")
         )
         .filter("line <> ''")
         .select(
@@ -59,22 +59,22 @@ def document_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def similar_lines(docs: DataFrame, lines: DataFrame, min_similarity: float):
-    """The exact check of candidate pairs: Jaccard similarity of the shingle
-    sets, read from the lines' own text."""
+def candidate_shingles(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Shingle sets (id, hashes) of ``lines`` (id, h1, h2), from the texts."""
+    return store(
+        document_lines(docs)
+        .join(checked_broadcast(lines), ["h1", "h2"])
+        .groupBy("id", "line")
+        .agg(F.count(F.lit(1)))
+        .select("id", shingle_hashes("line").alias("hashes")),
+        "candidate-shingles",
+    )
+
+
+def similar_sets(sets: DataFrame, min_similarity: float):
+    """The exact check of candidate pairs: Jaccard similarity of their sets."""
 
     def check(pairs: DataFrame) -> DataFrame:
-        pairs = store(pairs, "line-pairs")
-        wanted = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-        wanted = store(wanted.join(lines.select("id", "h1", "h2"), "id"), "candidate-lines")
-        sets = store(
-            document_lines(docs)
-            .join(checked_broadcast(wanted), ["h1", "h2"])
-            .groupBy("id", "line")
-            .agg(F.count(F.lit(1)))
-            .select("id", shingle_hashes("line").alias("hashes")),
-            "candidate-shingles",
-        )
         both = pairs.join(sets.toDF("src", "a"), "src").join(sets.toDF("dst", "b"), "dst")
         common = F.size(F.array_intersect("a", "b"))
         total = F.size("a") + F.size("b") - common
@@ -83,6 +83,33 @@ def similar_lines(docs: DataFrame, lines: DataFrame, min_similarity: float):
     return check
 
 
+def rarest_shingles(sets: DataFrame, min_similarity: float):
+    """Finer buckets for lines that share a common passage but are not alike.
+
+    Sets with a Jaccard similarity of s have one of their rarest
+    ``floor((1 - s) * size) + 1`` elements in common, in any fixed order of all
+    elements.  A line therefore only needs to meet the lines that share one of
+    its rarest shingles; passages that many lines share are never among them.
+    """
+
+    def refine(ids: DataFrame) -> DataFrame:
+        shingles = store(
+            sets.join(ids, "id").select(
+                "id", F.size("hashes").alias("size"), F.explode("hashes").alias("bucket")
+            ),
+            "line-shingles",
+        )
+        counts = shingles.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+        ranked = shingles.join(counts, "bucket").groupBy("id", "size").agg(
+            F.sort_array(F.collect_list(F.struct("n", "bucket"))).alias("by_rarity")
+        )
+        first = F.floor((1 - min_similarity) * F.col("size") + 1e-9).cast("int") + 1
+        rarest = F.filter(F.slice("by_rarity", F.lit(1), first), lambda x: x["n"] > 1)
+        return ranked.select("id", F.explode(rarest).alias("r")).select("r.bucket", "id")
+
+    return refine
+
+
 def repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Lines to remove: doc_id and their sorted line numbers (``drop``).
 
@@ -102,9 +129,12 @@ def repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> D
         .withColumn("id", F.monotonically_increasing_id()),
         "distinct-lines",
     )
-    members = lines.select("id", F.explode("keys").alias("bucket"))
-    groups = link_buckets(members, similar_lines(docs, lines, min_similarity))
     hashes = lines.select("id", "h1", "h2")
+    members = shared_buckets(lines.select("id", F.explode("keys").alias("bucket")))
+    sets = candidate_shingles(docs, members.select("id").distinct().join(hashes, "id"))
+    groups = link_buckets(
+        members, similar_sets(sets, min_similarity), rarest_shingles(sets, min_similarity)
+    )
     linked = store(
         groups.join(hashes, "id")
         .select("h1", "h2", "component")

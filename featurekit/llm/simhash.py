@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekit.llm.components import link_buckets
+from featurekit.llm.components import link_buckets, shared_buckets
 from featurekit.llm.storage import corpus_table, store
 
 SHINGLE_WORDS = 4
@@ -102,7 +102,7 @@ def simhash_groups(
     def close(pairs: DataFrame) -> DataFrame:
         return pairs.filter(F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits)
 
-    groups = link_buckets(members, close)
+    groups = link_buckets(shared_buckets(members), close)
     placed = nodes.join(
         groups.withColumnRenamed("id", "fingerprint"), "fingerprint", "left"
     ).select("fingerprint", "first_doc", F.coalesce("component", "fingerprint").alias("root"))
