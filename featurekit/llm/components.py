@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurekit.llm.storage import store
@@ -75,33 +75,20 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     return store(members.join(shared.select("bucket"), "bucket"), "bucket-members")
 
 
-def _mixed_buckets(placed: DataFrame) -> DataFrame:
-    """Rows of the buckets (bucket, id, component) with several components."""
-    mixed = (
-        placed.groupBy("bucket")
-        .agg(F.min("component").alias("a"), F.max("component").alias("b"))
-        .filter("a <> b")
-    )
-    return placed.join(mixed.select("bucket"), "bucket")
-
-
 def link_buckets(
-    members: DataFrame,
-    similar: Callable[[DataFrame], DataFrame],
-    refine: Callable[[DataFrame], DataFrame] | None = None,
+    members: DataFrame, values: DataFrame, similar: Callable[[Column, Column], Column]
 ) -> DataFrame:
-    """Components of ids linked by ``similar`` pairs that share a bucket.
-
-    ``members`` holds the rows of ``shared_buckets``.  ``similar`` takes pairs
-    (src, dst) and returns those that pass the operator's exact check.
-
-    No bucket is expanded into all its pairs.  First every member is compared
-    with its bucket's smallest and largest id.  A link can then only be
-    missing between members of one bucket that are in different components.
-    ``refine`` may deal the ids of such buckets, rows of (id), out to finer
-    buckets (bucket, id) in which all similar pairs still meet.  In each bucket
-    the members outside its most frequent component are then compared with
-    those of other components.  No similar pair of a bucket is left out.
+    """Components of ids that share a bucket and have similar values.
+
+    ``members`` holds the rows of ``shared_buckets``, ``values`` the (id,
+    value) of its ids, and ``similar`` is the exact check of two values.
+
+    A bucket isn't expanded into all its pairs.  First every member is compared
+    with its bucket's smallest and largest id.  A link can then only be missing
+    between members of one bucket that are in different components, so the
+    members outside its most frequent component are compared with those of
+    other components, and only true links leave that join.  No similar pair of
+    a bucket is left out.
     """
     ends = members.groupBy("bucket").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
     to_ends = (
@@ -111,37 +98,41 @@ def link_buckets(
         .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         .distinct()
     )
-    links = store(similar(to_ends), "bucket-links")
+    links = store(
+        to_ends.join(values.toDF("src", "a"), "src")
+        .join(values.toDF("dst", "b"), "dst")
+        .filter(similar(F.col("a"), F.col("b")))
+        .select("src", "dst"),
+        "bucket-links",
+    )
     found = connected_components(links)
 
-    def place(rows: DataFrame) -> DataFrame:
-        return rows.join(found, "id", "left").select(
-            "bucket", "id", F.coalesce("component", "id").alias("component")
-        )
-
-    open_buckets = store(_mixed_buckets(place(members)), "mixed-buckets")
-    if refine is not None:
-        finer = place(refine(open_buckets.select("id").distinct()))
-        open_buckets = store(_mixed_buckets(finer), "mixed-buckets")
-    main = (
-        open_buckets.groupBy("bucket", "component")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("bucket")
-        .agg(F.max_by("component", F.struct("n", "component")).alias("main"))
+    placed = members.join(found, "id", "left").select(
+        "bucket", "id", F.coalesce("component", "id").alias("component")
     )
-    outside = (
-        open_buckets.join(main, "bucket")
-        .filter("component <> main")
-        .select("bucket", "main", F.col("id").alias("src"), F.col("component").alias("own"))
+    counts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    mixed = (
+        counts.groupBy("bucket")
+        .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("n").alias("k"))
+        .filter("k > 1")
+        .select("bucket", "main")
     )
-    others = open_buckets.select("bucket", F.col("id").alias("dst"), "component")
-    across = (
-        outside.join(others, "bucket")
-        .filter("own <> component and (component = main or src < dst)")
-        .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        .distinct()
+    mixed_members = store(placed.join(mixed, "bucket").join(values, "id"), "mixed-buckets")
+    outside = mixed_members.filter("component <> main").select(
+        "bucket", F.col("id").alias("src"), F.col("component").alias("own"), F.col("value").alias("a")
+    )
+    others = mixed_members.select(
+        F.col("bucket").alias("other_bucket"), F.col("id").alias("dst"), "component", "main",
+        F.col("value").alias("b"),
+    )
+    across = outside.join(
+        others,
+        (F.col("bucket") == F.col("other_bucket"))
+        & (F.col("own") != F.col("component"))
+        & ((F.col("component") == F.col("main")) | (F.col("src") < F.col("dst")))
+        & similar(F.col("a"), F.col("b")),
     )
-    more = store(similar(across), "bucket-links")
+    more = store(across.select("src", "dst").distinct(), "bucket-links")
     if more.isEmpty():
         return found
     return connected_components(links.union(more))

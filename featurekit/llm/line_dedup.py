@@ -60,54 +60,24 @@ def document_lines(docs: DataFrame) -> DataFrame:
 
 
 def candidate_shingles(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Shingle sets (id, hashes) of ``lines`` (id, h1, h2), from the texts."""
+    """Shingle sets (id, value) of ``lines`` (id, h1, h2), from the texts."""
     return store(
         document_lines(docs)
         .join(checked_broadcast(lines), ["h1", "h2"])
         .groupBy("id", "line")
         .agg(F.count(F.lit(1)))
-        .select("id", shingle_hashes("line").alias("hashes")),
+        .select("id", shingle_hashes("line").alias("value")),
         "candidate-shingles",
     )
 
 
-def similar_sets(sets: DataFrame, min_similarity: float):
-    """The exact check of candidate pairs: Jaccard similarity of their sets."""
-
-    def check(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(sets.toDF("src", "a"), "src").join(sets.toDF("dst", "b"), "dst")
-        common = F.size(F.array_intersect("a", "b"))
-        total = F.size("a") + F.size("b") - common
-        return both.filter(common >= min_similarity * total).select("src", "dst")
-
-    return check
-
-
-def rarest_shingles(sets: DataFrame, min_similarity: float):
-    """Finer buckets for lines that share a common passage but are not alike.
-
-    Sets with a Jaccard similarity of s have one of their rarest
-    ``floor((1 - s) * size) + 1`` elements in common, in any fixed order of all
-    elements.  A line therefore only needs to meet the lines that share one of
-    its rarest shingles; passages that many lines share are never among them.
-    """
-
-    def refine(ids: DataFrame) -> DataFrame:
-        shingles = store(
-            sets.join(ids, "id").select(
-                "id", F.size("hashes").alias("size"), F.explode("hashes").alias("bucket")
-            ),
-            "line-shingles",
-        )
-        counts = shingles.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
-        ranked = shingles.join(counts, "bucket").groupBy("id", "size").agg(
-            F.sort_array(F.collect_list(F.struct("n", "bucket"))).alias("by_rarity")
-        )
-        first = F.floor((1 - min_similarity) * F.col("size") + 1e-9).cast("int") + 1
-        rarest = F.filter(F.slice("by_rarity", F.lit(1), first), lambda x: x["n"] > 1)
-        return ranked.select("id", F.explode(rarest).alias("r")).select("r.bucket", "id")
-
-    return refine
+def similar_sets(a: Column, b: Column, min_similarity: float) -> Column:
+    """Exact check that two sets have at least this Jaccard similarity."""
+    small, large = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
+    common = F.size(F.array_intersect(a, b))
+    return (small >= min_similarity * large) & (
+        common >= min_similarity * (small + large - common)
+    )
 
 
 def repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -132,9 +102,7 @@ def repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> D
     hashes = lines.select("id", "h1", "h2")
     members = shared_buckets(lines.select("id", F.explode("keys").alias("bucket")))
     sets = candidate_shingles(docs, members.select("id").distinct().join(hashes, "id"))
-    groups = link_buckets(
-        members, similar_sets(sets, min_similarity), rarest_shingles(sets, min_similarity)
-    )
+    groups = link_buckets(members, sets, lambda a, b: similar_sets(a, b, min_similarity))
     linked = store(
         groups.join(hashes, "id")
         .select("h1", "h2", "component")

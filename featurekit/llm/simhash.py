@@ -57,7 +57,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     )
 
 
-def block_masks(max_bits: int, shared_blocks: int = 2) -> list[int]:
+def block_masks(max_bits: int, shared_blocks: int = 3) -> list[int]:
     """Masks of the bits that candidates must share.
 
     With ``max_bits + shared_blocks`` blocks, fingerprints that differ in at
@@ -76,7 +76,7 @@ def simhash_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     max_bits: int = MAX_BITS,
-    shared_blocks: int = 2,
+    shared_blocks: int = 3,
 ) -> DataFrame:
     """Near-duplicate groups: (doc_id, fingerprint, component_id) per row.
 
@@ -99,10 +99,10 @@ def simhash_groups(
         F.explode(F.array(*keys)).alias("bucket"), F.col("fingerprint").alias("id")
     ).distinct()
 
-    def close(pairs: DataFrame) -> DataFrame:
-        return pairs.filter(F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits)
-
-    groups = link_buckets(shared_buckets(members), close)
+    values = nodes.select(F.col("fingerprint").alias("id"), F.col("fingerprint").alias("value"))
+    groups = link_buckets(
+        shared_buckets(members), values, lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= max_bits
+    )
     placed = nodes.join(
         groups.withColumnRenamed("id", "fingerprint"), "fingerprint", "left"
     ).select("fingerprint", "first_doc", F.coalesce("component", "fingerprint").alias("root"))
