@@ -18,7 +18,7 @@ BAND_HASHES = 4
 
 # A shingle starts at each word, and at each character of scripts that don't
 # put spaces between words (U+2E80 to U+FFEF).
-_SHINGLES = r"(?s)(?=(.{1,%d}))(?:[⺀-￯]|[^\s⺀-￯]+)\s*"
+_SHINGLES = r"(?s)(?=(.{1,%d}+))(?:[^\x00-\x20⺀-￯]++|.)[\x00-\x20]*+"
 
 
 def shingle_hashes(line: str | Column, shingle_chars: int = SHINGLE_CHARS) -> Column:
@@ -49,10 +49,8 @@ def document_lines(docs: DataFrame) -> DataFrame:
     case without outer spaces, and two hashes that identify it."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
     return (
-        lines.select(
-            "doc_id", "line_no", F.lower(F.btrim("raw", F.lit(" \t\r\x0b\f"))).alias("line")
-        )
-        .filter("line <> ''")
+        lines.filter(F.col("raw").rlike(r"\S"))
+        .select("doc_id", "line_no", F.lower(F.trim("raw")).alias("line"))
         .select(
             "*", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), F.col("line")).alias("h2")
         )
@@ -145,7 +143,7 @@ def dedupe_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> Dat
     """Keep one line of every group of near-equal lines in ``docs``.
 
     Returns all rows and columns of ``docs`` with the repeated lines taken out
-    of ``text``, plus ``n_lines`` and ``n_removed_lines``.  Blank lines are
+    of ``text``, plus ``n_removed_lines``.  Blank lines are
     layout: they stay and are never linked.  Null texts stay null.  Rows that
     share a doc_id count as one document given twice: both keep its first
     lines.  A document of repeated lines only is left with an empty text.
@@ -159,15 +157,13 @@ def dedupe_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> Dat
     joined = docs.alias("_docs").join(checked_broadcast(drops).alias("_repeated"), id_matches, "left")
     removed = F.coalesce(F.size("_repeated.drop"), F.lit(0))
     columns = [
-        (F.when(removed > 0, left).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"_docs.`{c}`"))
+        F.when(removed > 0, left).otherwise(F.col("text")).alias("text")
+        if c == "text"
+        else F.col(f"_docs.`{c}`")
         for c in docs.columns
-        if c not in ("n_lines", "n_removed_lines")
+        if c != "n_removed_lines"
     ]
-    return joined.select(
-        *columns,
-        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-        removed.alias("n_removed_lines"),
-    )
+    return joined.select(*columns, removed.alias("n_removed_lines"))
 
 
 def dedupe_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
