@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurekit.llm.storage import store
+from featurekit.operators.joins import checked_broadcast
 
 
 def _edge_checksum(edges: DataFrame) -> tuple:
@@ -71,8 +72,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def shared_buckets(members: DataFrame) -> DataFrame:
     """The rows of ``members`` (bucket, id) whose bucket has several ids, stored."""
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    return store(members.join(shared.select("bucket"), "bucket"), "bucket-members")
+    counts = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+    shared = store(counts.filter("n > 1").select("bucket"), "shared-buckets")
+    return store(members.join(checked_broadcast(shared), "bucket"), "bucket-members")
 
 
 def link_buckets(
