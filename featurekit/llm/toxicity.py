@@ -36,20 +36,23 @@ COMMON_INSULTS = [
     "whore", "worthless",
 ]
 # Lengths of the word stems that are learned from labels.
-STEM_CHARS = range(4, 8)
+STEM_CHARS = range(4, 10)
 #: Evidence that a learned stem needs, as log likelihood ratio.
 MIN_EVIDENCE = 14.0
-MIN_PRECISION = 0.9
+#: Share of toxic texts among those with a stem, at least; and from where on a
+#: stem is strong, so that one hit is enough.
+MIN_PRECISION, STRONG_PRECISION = 0.3, 0.9
 MAX_STEMS = 2000
-#: Learned stems are dealt to so many voters.
-STEM_VOTERS = 6
+#: Strong stems are dealt to so many voters.
+STEM_VOTERS = 4
 _WORD = re.compile(r"[^\W\d_]+")
 _INSULT = re.compile(r"\b(?:" + "|".join(COMMON_INSULTS) + r")(?:s|es|ed|ing|er|ers)?\b")
 _ADDRESSED = re.compile(r"\byou(?:'re| are)? (?:\w+ )?(?:" + "|".join(COMMON_INSULTS) + r")")
 
-VOTERS = ["any insult", "several insults", "addressed insult", "insult density"] + [
-    f"learned stems {i}" for i in range(STEM_VOTERS)
-]
+VOTERS = [
+    "any insult", "several insults", "addressed insult", "insult density", "weak stem",
+    "several weak stems", "weak stem density",
+] + [f"strong stems {i}" for i in range(STEM_VOTERS)]
 
 
 def _stems(word: str) -> set[str]:
@@ -57,9 +60,10 @@ def _stems(word: str) -> set[str]:
 
 
 def learn_stems(texts: DataFrame) -> dict[str, int]:
-    """Word stems that mark toxic texts, with their rank.
+    """Word stems that mark toxic texts, with the number of their voter; weak
+    ones have -1.
 
-    ``texts`` holds (text, toxic).  A stem needs high precision and enough
+    ``texts`` holds (text, toxic).  A stem needs enough evidence and enough
     different neighbours: words of one much copied text always stand beside
     the same words, so copies add no evidence.
     """
@@ -81,14 +85,19 @@ def learn_stems(texts: DataFrame) -> dict[str, int]:
     if not base or base >= MIN_PRECISION:
         return {}
     needed = MIN_EVIDENCE / np.log(1 / base)
+    precision = F.col("toxic") / (F.col("toxic") + F.col("clean"))
+    evidence = F.col("toxic") * F.log(precision / base) + F.col("clean") * F.log(
+        F.greatest(1 - precision, F.lit(1e-9)) / (1 - base)
+    )
     sums = (
         texts.select("text", "toxic")
         .mapInArrow(count, "stem string, toxic bigint, clean bigint")
         .groupBy("stem")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .filter(F.col("toxic") >= needed)
-        .filter(F.col("toxic") >= MIN_PRECISION * (F.col("toxic") + F.col("clean")))
-        .orderBy(F.desc("toxic"), "stem")
+        .filter(F.col("toxic") > 0)
+        .select("stem", precision.alias("precision"), evidence.alias("evidence"))
+        .filter((F.col("precision") >= MIN_PRECISION) & (F.col("evidence") >= MIN_EVIDENCE))
+        .orderBy(F.desc("evidence"), F.length("stem"), "stem")
         .limit(20 * MAX_STEMS)
         .collect()
     )
@@ -105,20 +114,23 @@ def learn_stems(texts: DataFrame) -> dict[str, int]:
                 [pa.array([p[i] for p in pairs], pa.string()) for i in (0, 1)], ["stem", "before"]
             )
 
-    found = (
+    varied = (
         texts.filter("toxic >= 0.5")
         .select("text")
         .mapInArrow(neighbours, "stem string, before string")
         .groupBy("stem")
         .agg(F.countDistinct("before").alias("n"))
         .filter(F.col("n") >= needed)
-        .orderBy(F.desc("n"), F.length("stem"), "stem")
-        .limit(MAX_STEMS)
         .collect()
     )
-    chosen = {r.stem for r in found}
-    shortest = [r.stem for r in found if not any(r.stem[:n] in chosen for n in range(1, len(r.stem)))]
-    return {stem: rank for rank, stem in enumerate(shortest)}
+    varied = {r.stem for r in varied}
+    chosen: dict[str, int] = {}
+    for r in sums:  # the strongest first; a stem adds nothing to a shorter one as strong
+        voter = len(chosen) % STEM_VOTERS if r.precision >= STRONG_PRECISION else -1
+        shorter = [chosen[r.stem[:n]] for n in STEM_CHARS if r.stem[:n] in chosen]
+        if r.stem in varied and max(shorter, default=-2) < min(voter, 0) and len(chosen) < MAX_STEMS:
+            chosen[r.stem] = voter
+    return chosen
 
 
 def cast_votes(text: str | None, stems: dict[str, int]) -> tuple[int, list[float]]:
@@ -126,17 +138,21 @@ def cast_votes(text: str | None, stems: dict[str, int]) -> tuple[int, list[float
     text = (text or "").lower()
     words = _WORD.findall(text)
     insults = _INSULT.findall(text)
-    learned = [stems[s] for w, n in Counter(words).items() for s in _stems(w) if s in stems for _ in range(n)]
-    hits = len(insults) + len(learned)
+    found = [stems[s] for w in words for s in _stems(w) if s in stems]
+    weak = sum(voter < 0 for voter in found)
+    hits, per_100 = len(insults) + len(found) - weak, 100 / max(1, len(words))
     votes = [
         bool(insults),
-        len(set(insults)) + len(set(learned)) >= 2,
+        len(set(insults)) >= 2 or hits >= 3,
         bool(insults) and bool(_ADDRESSED.search(text)),
-        hits >= 1 and 100 * hits >= len(words),
-        *[any(rank % STEM_VOTERS == i for rank in learned) for i in range(STEM_VOTERS)],
+        hits * per_100 >= 1,
+        weak >= 1,
+        weak >= 2,
+        weak * per_100 >= 1,
+        *[i in found for i in range(STEM_VOTERS)],
     ]
-    measured = [np.log1p(len(insults)), np.log1p(len(learned)), np.log1p(100 * hits / max(1, len(words)))]
-    return sum(v << i for i, v in enumerate(votes)), [*map(float, votes), *measured, 1.0]
+    counts = [len(insults), len(found) - weak, weak, hits * per_100, weak * per_100]
+    return sum(v << i for i, v in enumerate(votes)), [*map(float, votes), *np.log1p(counts), 1.0]
 
 
 @dataclass
@@ -195,20 +211,23 @@ class LabelModel:
 
 
 def fit_classifier(votes: DataFrame, posterior: np.ndarray, steps: int = 8) -> np.ndarray:
-    """Logistic regression on the label model's probabilities, by Newton steps
-    whose sums Spark adds up over all rows."""
+    """Logistic regression by Newton steps whose sums Spark adds up over all rows.
+
+    A document's target is its label, if it has one, or else the label
+    model's probability."""
     weights = None
     for _ in range(steps):
 
         def prepare(batch, weights=weights):
             x = matrix(batch.column("features"))
-            target = posterior[batch.column("votes").to_numpy()]
+            label = batch.column("toxic").to_numpy(zero_copy_only=False).astype(float)
+            target = np.where(np.isnan(label), posterior[batch.column("votes").to_numpy()], label)
             z = np.clip(x @ (np.zeros(x.shape[1]) if weights is None else weights), -12, 12)
             p = 1 / (1 + np.exp(-z))
             spread = p * (1 - p)
             return x, z + (target - p) / spread, spread
 
-        left, right = normal_equations(votes.select("votes", "features"), prepare)
+        left, right = normal_equations(votes.select("votes", "features", "toxic"), prepare)
         if not len(right):
             return np.zeros(len(cast_votes("", {})[1]))
         weights = np.linalg.solve(left + 0.1 * np.eye(len(right)), right)
@@ -235,12 +254,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def vote(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([cast_votes(x, stems) for x in texts], columns=["votes", "features"])
 
-    voted = store(
-        docs.select("doc_id", vote("text").alias("v")).select("doc_id", "v.*"), "toxicity-votes"
-    )
+    votes = docs.select("doc_id", vote("text").alias("v")).select("doc_id", "v.*")
+    voted = store(votes.join(known, "doc_id", "left"), "toxicity-votes")
     counts = np.zeros((1 << len(VOTERS), 3))
     label = F.coalesce(F.when(F.col("toxic") >= 0.5, 2).otherwise(F.when(F.col("toxic") < 0.5, 1)), F.lit(0))
-    for r in voted.join(known, "doc_id", "left").groupBy("votes", label.alias("label")).count().collect():
+    for r in voted.groupBy("votes", label.alias("label")).count().collect():
         counts[r.votes, r.label] = r["count"]
     weights = fit_classifier(voted, LabelModel.fit(counts).posterior)
 
