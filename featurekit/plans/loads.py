@@ -171,15 +171,18 @@ def upsert_staged_loans(spark: SparkSession, tables_dir: str, store: str | None
     table keyed by loan id; a newer load replaces an older version.
 
     The table is a merge-on-read log under ``store`` (a fresh folder by
-    default, see ``featurekit.sources.versioned``): batches already applied
-    are skipped, re-applying one rewrites identical rows, and the log is
-    compacted into a new base version every ``COMPACT_EVERY`` batches.
+    default, see ``featurekit.sources.versioned``).  The job may run again at
+    any time, also within a batch's month: lines applied before change nothing,
+    new ones are merged.  The log is compacted into a new base version every
+    ``COMPACT_EVERY`` batches.
     """
     ensure_utc(spark)
     root = store or new_run_dir(spark, "staged_loans")
     raw = read_table(spark, tables_dir, ACCEPTED_RAW).withColumn("load_batch", load_batch_id())
     staged = L.stage_accepted(raw, carry=("ingested_at", "load_batch"))
     V.append_batches(staged, root, "load_batch", ["loan_id"], "ingested_at")
+    if not V.applied_batches(spark, root, "load_batch"):
+        return staged.select(*UPSERT_COLUMNS)
     if V.batches_since_compaction(spark, root, "load_batch") >= COMPACT_EVERY:
         V.compact(spark, root, "load_batch", ["loan_id"], "ingested_at", UPSERT_COLUMNS)
     return V.read_version(spark, root, "load_batch", ["loan_id"], "ingested_at", UPSERT_COLUMNS)
@@ -249,9 +252,9 @@ def materialize_incremental_snapshot(
     are still folded in and an older row never replaces a newer one; any
     run's version can be read back with ``versioned.read_version``.
 
-    Runs already committed are skipped when the job is resumed; pending runs
-    are written by one job, each into its own partition, so the raw table is
-    parsed once however many runs are pending.  Every ``COMPACT_EVERY`` runs
+    The job may run again at any time, also within a load year: rows come
+    again without effect, new ones are folded in.  All runs are written by one
+    job, each into its own partition.  Every ``COMPACT_EVERY`` runs
     the log is compacted into a new base version.  Returns the snapshot
     after the last run.
     """
@@ -259,10 +262,10 @@ def materialize_incremental_snapshot(
         F.col("event_timestamp").between(F.lit(L.SNAPSHOT_START), F.lit(L.SNAPSHOT_END))
     ).withColumn("load_year", F.format_string("%04d", F.year("ingested_at")))
     root = store or new_run_dir(spark, "loan_snapshot")
-    done = V.applied_batches(spark, root, "load_year")
-    pending = rows.filter(~F.col("load_year").isin(done)) if done else rows
-    V.append_batches(pending, root, "load_year", ["loan_id"], "event_timestamp", ["ingested_at"])
-    committed = spark.read.parquet(f"{root}/log").groupBy("load_year").agg(
+    V.append_batches(rows, root, "load_year", ["loan_id"], "event_timestamp", ["ingested_at"])
+    if not V.applied_batches(spark, root, "load_year"):
+        return L.loan_snapshot(rows.drop("load_year"))
+    committed = rows.groupBy("load_year").agg(
         F.max("ingested_at").alias("mark")
     )
     for run in committed.collect():
@@ -272,8 +275,6 @@ def materialize_incremental_snapshot(
     if V.batches_since_compaction(spark, root, "load_year") >= COMPACT_EVERY:
         V.compact(spark, root, "load_year", ["loan_id"], "event_timestamp",
                   SNAPSHOT_RUN_COLUMNS, ["ingested_at"])
-    if not V.applied_batches(spark, root, "load_year"):
-        return L.loan_snapshot(rows.drop("load_year"))
     return V.read_version(
         spark, root, "load_year", ["loan_id"], "event_timestamp", L.LOAN_FEATURE_COLUMNS,
         ["ingested_at"],

@@ -5,21 +5,20 @@ while it is being read.  Tables that are kept current run by run (batch
 upserts, incremental snapshots, streaming micro-batches) therefore use a
 merge-on-read log with compaction under one root folder:
 
-* ``<root>/log/<batch column>=<id>/`` -- each batch writes only its own rows,
-  reduced to the newest row per key.  A batch already in the log is
-  skipped, so applying it twice changes nothing; a stopped job resumes with
-  the batches not yet in the log.
+* ``<root>/log/attempt=<n>/<batch column>=<id>/`` -- each append writes its own
+  rows, reduced to the newest row per key and batch, into a folder of its own.
+  No batch is ever skipped because of its id: it may hold new rows, and
+  appending the same rows again changes nothing, because the newest row wins.
 * ``<root>/base/upto=<id>/attempt=<n>/`` -- a compaction: the newest row per
-  key over every batch up to ``id``, written as a new version.  Nothing is
-  ever deleted: old versions and failed attempts stay until an operator's
-  retention policy removes them.
+  key over all appends so far, written as a new version, with a note of the
+  appends that it covers in ``<root>/covers/``.  Nothing is ever deleted: old
+  versions and failed attempts stay until a retention policy removes them.
 * ``<root>/marks/<id>`` -- a note with the batch's high-water mark.
 
 The current table (or its version as of any batch id) is the newest row per
-key over the latest base at or before that id plus the later batches, so
-no batch rewrites the whole table and reads stay proportional to the table
-plus the batches since the last compaction.  Batch ids must sort in load
-order as text (zero-padded numbers, ``YYYYMM``...).
+key over a compaction and the appends that it doesn't cover, so no append
+rewrites the whole table, and an append behind the last compaction counts too.
+Batch ids must sort in load order as text (zero-padded numbers, ``YYYYMM``...).
 """
 
 from __future__ import annotations
@@ -47,24 +46,44 @@ def _base(root: str, upto: str) -> str:
     return f"{root.rstrip('/')}/base/upto={upto}"
 
 
-def _base_attempt(spark: SparkSession, root: str, upto: str) -> str | None:
-    """The committed compaction folder for ``upto`` (each attempt writes its
-    own folder, so a failed attempt never has to be removed)."""
-    done = [a for a in child_dirs(spark, _base(root, upto))
-            if exists(spark, f"{_base(root, upto)}/{a}/_SUCCESS")]
-    return f"{_base(root, upto)}/{done[0]}" if done else None
+def _appends(spark: SparkSession, root: str, batch_col: str) -> dict[str, list[str]]:
+    """Batch ids of every committed append that has rows."""
+    found = {}
+    for attempt in child_dirs(spark, _log(root)):
+        if exists(spark, f"{_log(root)}/{attempt}/_SUCCESS"):
+            batches = child_values(spark, f"{_log(root)}/{attempt}", batch_col)
+            if batches:
+                found[attempt] = batches
+    return found
+
+
+def _compaction(
+    spark: SparkSession, root: str, upto: str | None = None
+) -> tuple[str, set[str]] | None:
+    """Folder of the complete compaction that covers most appends, at or
+    before ``upto``, and the appends that it covers."""
+    best = None
+    for u in child_values(spark, f"{root.rstrip('/')}/base", "upto"):
+        for attempt in child_dirs(spark, _base(root, u)) if upto is None or u <= upto else ():
+            if exists(spark, f"{_base(root, u)}/{attempt}/_SUCCESS"):
+                note = read_text(spark, f"{root.rstrip('/')}/covers/{attempt}") or ""
+                covered = set(note.split())
+                if best is None or len(covered) > len(best[1]):
+                    best = (f"{_base(root, u)}/{attempt}", covered)
+    return best
 
 
 def applied_batches(spark: SparkSession, root: str, batch_col: str) -> list[str]:
-    """Batch ids already committed to the log, in load order."""
-    return child_values(spark, _log(root), batch_col)
+    """Batch ids in the log, in load order."""
+    return sorted({b for batches in _appends(spark, root, batch_col).values() for b in batches})
 
 
 def compactions(spark: SparkSession, root: str) -> list[str]:
     """Batch ids up to which a complete compaction exists."""
     return [
-        u for u in child_values(spark, f"{root.rstrip('/')}/base", "upto")
-        if _base_attempt(spark, root, u) is not None
+        u
+        for u in child_values(spark, f"{root.rstrip('/')}/base", "upto")
+        if any(exists(spark, f"{_base(root, u)}/{a}/_SUCCESS") for a in child_dirs(spark, _base(root, u)))
     ]
 
 
@@ -84,22 +103,13 @@ def append_batches(
     ts: str,
     tie_break: Sequence[str] = (),
 ) -> None:
-    """Write every batch of ``df`` (by ``batch_col``) that is not yet in the
-    log, each reduced to its newest row per key.  A batch already committed
-    is skipped, so re-applying it (or a replayed micro-batch) changes nothing
-    and no committed file is ever replaced."""
-    spark = df.sparkSession
-    done = applied_batches(spark, root, batch_col)
-    pending = df.filter(~F.col(batch_col).isin(done)) if done else df
-    reduced = materialize_latest(pending, [batch_col, *keys], ts, tie_break=tie_break)
+    """Append the rows of ``df`` to the log, each batch (by ``batch_col``)
+    reduced to its newest row per key.  Rows appended before may come again."""
+    reduced = materialize_latest(df, [batch_col, *keys], ts, tie_break=tie_break)
     # Rebalance by batch so each batch lands in few files; AQE still splits
-    # a batch too large for one task.  Dynamic partition overwrite only ever
-    # touches the partitions of the pending batches, none of which exist yet.
-    (
-        reduced.hint("rebalance", batch_col).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(batch_col)
-        .parquet(_log(root))
+    # a batch too large for one task.
+    reduced.hint("rebalance", batch_col).write.partitionBy(batch_col).parquet(
+        f"{_log(root)}/attempt=a{uuid.uuid4().hex}"
     )
 
 
@@ -114,19 +124,22 @@ def read_version(
     upto: str | None = None,
 ) -> DataFrame:
     """The table as of batch ``upto`` (default: the latest): the newest row
-    per key over the latest compaction at or before it and the batches
-    after that compaction."""
-    batches = [b for b in applied_batches(spark, root, batch_col) if upto is None or b <= upto]
-    bases = [u for u in compactions(spark, root) if upto is None or u <= upto]
-    parts = []
-    since = None
-    if bases:
-        since = bases[-1]
-        base = spark.read.parquet(_base_attempt(spark, root, since))
-        parts.append(base.select(*columns, *_extra(columns, ts, tie_break)))
-    newer = [b for b in batches if since is None or b > since]
-    if newer:
-        log = spark.read.parquet(_log(root)).filter(F.col(batch_col).isin(newer))
+    per key over a compaction at or before it and the appends that this
+    doesn't cover."""
+    parts, covered = [], set()
+    base = _compaction(spark, root, upto)
+    if base is not None:
+        covered = base[1]
+        parts.append(spark.read.parquet(base[0]).select(*columns, *_extra(columns, ts, tie_break)))
+    folders = [
+        f"{_log(root)}/{attempt}/{batch_col}={b}"
+        for attempt, batches in _appends(spark, root, batch_col).items()
+        if attempt not in covered
+        for b in batches
+        if upto is None or b <= upto
+    ]
+    if folders:
+        log = spark.read.option("basePath", _log(root)).parquet(*folders)
         parts.append(log.select(*columns, *_extra(columns, ts, tie_break)))
     if not parts:
         raise ValueError(f"no batches under {root}")
@@ -149,24 +162,28 @@ def compact(
     columns: Sequence[str],
     tie_break: Sequence[str] = (),
 ) -> str | None:
-    """Write the current table as a new base version covering every batch
-    in the log; returns its batch id (``None`` for an empty log)."""
-    batches = applied_batches(spark, root, batch_col)
-    if not batches:
+    """Write the current table as a new base version covering every append
+    in the log; returns its last batch id (``None`` for an empty log)."""
+    appends = _appends(spark, root, batch_col)
+    if not appends:
         return None
-    upto = batches[-1]
-    if upto in compactions(spark, root):
+    upto = max(b for batches in appends.values() for b in batches)
+    done = _compaction(spark, root)
+    if done is not None and done[1] >= set(appends):
         return upto
     current = read_version(spark, root, batch_col, keys, ts,
-                           [*columns, *_extra(columns, ts, tie_break)], tie_break, upto)
-    current.write.mode("errorifexists").parquet(f"{_base(root, upto)}/attempt={uuid.uuid4().hex}")
+                           [*columns, *_extra(columns, ts, tie_break)], tie_break)
+    attempt = f"attempt=a{uuid.uuid4().hex}"
+    write_text(spark, f"{root.rstrip('/')}/covers/{attempt}", "\n".join(sorted(appends)))
+    current.write.mode("errorifexists").parquet(f"{_base(root, upto)}/{attempt}")
     return upto
 
 
 def batches_since_compaction(spark: SparkSession, root: str, batch_col: str) -> int:
-    bases = compactions(spark, root)
-    batches = applied_batches(spark, root, batch_col)
-    return len([b for b in batches if not bases or b > bases[-1]])
+    """Batches in appends that the last compaction doesn't cover."""
+    done = _compaction(spark, root)
+    covered = done[1] if done else set()
+    return sum(len(b) for a, b in _appends(spark, root, batch_col).items() if a not in covered)
 
 
 def write_batch_once(df: DataFrame, root: str, batch_col: str, batch_id: str) -> bool:

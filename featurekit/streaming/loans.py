@@ -14,15 +14,18 @@ a table current in storage:
   broadcast into a semi-join so the snapshot is never shuffled per batch.
 
 Upserts write each micro-batch into its own partition of a merge-on-read
-log (``featurekit.sources.versioned``), keyed by the batch id Spark replays
-after a restart: a replayed batch that was already committed is skipped
-(its rows are identical), so lines are never lost or doubled, and delivery order does not matter because the
-newest load always wins on read.  Every ``COMPACT_EVERY`` micro-batches
+log (``featurekit.sources.versioned``).  A batch that Spark replays after a
+restart is appended again, which changes nothing because the newest load wins
+on read; so lines are never lost or doubled, also when several streams with
+their own checkpoints feed one table.  Every ``COMPACT_EVERY`` micro-batches
 the log is compacted into a new base version.
 """
 
 from __future__ import annotations
 
+import hashlib
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -85,7 +88,8 @@ def stream_state_monthly_rejects(
     counts = L.state_monthly_rejects(L.stage_rejected(raw_lines))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.withColumn("_seq", F.lit(epoch_id).cast("bigint"))
+        # Epochs start anew with each checkpoint; publishing times keep rising.
+        rows = batch.withColumn("_seq", F.lit(time.time_ns() // 1000).cast("bigint"))
         _log_batch(rows, epoch_id, table_root, ["state", "event_timestamp"], "_seq",
                    columns=[*L.STATE_MONTH_COLUMNS, "_seq"])
 
@@ -169,12 +173,14 @@ def stream_feature_lookups(
     to a results table at ``results_path``.  Each micro-batch's answers are
     written as its own partition, and a batch Spark replays after a restart
     is skipped once committed, so every request is answered exactly once;
-    read the table with ``read_feature_lookups``."""
+    read the table with ``read_feature_lookups``.  Batches are named after
+    the checkpoint too, so several streams may share the results table."""
+    stream_id = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
 
     def answer(batch: DataFrame, epoch_id: int) -> None:
         V.write_batch_once(
             answer_requests(batch, loan_snapshot, state_snapshot),
-            results_path, EPOCH, f"{epoch_id:012d}",
+            results_path, EPOCH, f"s{stream_id}-{epoch_id:012d}",
         )
 
     return _start(requests, checkpoint, answer, available_now)

@@ -37,6 +37,40 @@ def test_batch_log_is_idempotent(spark, scratch):
         ("a", 2.0), ("b", 3.0), ("c", 5.0)]
 
 
+def test_append_behind_a_compaction_counts(spark, scratch):
+    t = dt.datetime
+    schema = "k string, load timestamp, v double, batch string"
+    root = f"{scratch}/behind"
+    V.append_batches(spark.createDataFrame([("a", t(2012, 1, 1), 2.0, "b2")], schema), root, "batch", ["k"], "load")
+    V.compact(spark, root, "batch", ["k"], "load", ["k", "v"])
+    V.append_batches(spark.createDataFrame([("b", t(2011, 1, 1), 1.0, "b1")], schema), root, "batch", ["k"], "load")
+    both = [("a", 2.0), ("b", 1.0)]
+    assert _rows(V.read_version(spark, root, "batch", ["k"], "load", ["k", "v"])) == both
+    V.compact(spark, root, "batch", ["k"], "load", ["k", "v"])
+    assert V.batches_since_compaction(spark, root, "batch") == 0
+    assert _rows(V.read_version(spark, root, "batch", ["k"], "load", ["k", "v"])) == both
+
+
+def _part_of_table(spark, tables, folder, condition):
+    raw = spark.read.parquet(f"{tables}/accepted_raw.parquet")
+    raw.filter(condition).write.parquet(f"{folder}/accepted_raw.parquet")
+    return folder
+
+
+def test_runs_cut_within_a_period_lose_no_rows(spark, small_tables, scratch):
+    early = _part_of_table(spark, small_tables, f"{scratch}/early", "ingested_at < '2010-06-15'")
+    for job in (loads.upsert_staged_loans, loads.materialize_incremental_snapshot):
+        store = f"{scratch}/{job.__name__}"
+        job(spark, early, store)
+        assert _rows(job(spark, small_tables, store)) == _rows(job(spark, small_tables))
+
+
+def test_empty_tables_give_no_rows(spark, small_tables, scratch):
+    none = _part_of_table(spark, small_tables, f"{scratch}/none", "false")
+    assert loads.upsert_staged_loans(spark, none).count() == 0
+    assert loads.materialize_incremental_snapshot(spark, none).count() == 0
+
+
 def test_upsert_resumes_and_matches_latest_lines(spark, small_tables, scratch):
     store = f"{scratch}/staged"
     once = _rows(loads.upsert_staged_loans(spark, small_tables, store))
