@@ -424,6 +424,22 @@ def lookup_online_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(*LOOKUP_COLUMNS)
 
 
+def lookup_with_expiry(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.datetime = dt.datetime(2012, 1, 1, tzinfo=dt.timezone.utc),
+    expiry_days: int = 365,
+) -> DataFrame:
+    """``lookup_online_features`` without values that have expired: a snapshot
+    row stamped more than ``expiry_days`` before ``as_of`` gives NULL for the
+    features of its view, and no older row takes its place."""
+    valid = F.col("event_timestamp") >= F.lit(as_of - dt.timedelta(days=expiry_days))
+    requests = _requests(spark, tables_dir)
+    loans, states = (snapshot.filter(valid) for snapshot in _snapshots(spark, tables_dir))
+    out = lookup_online(requests, loans, states, ["loan_amount", "fico_band"])
+    return out.select(*LOOKUP_COLUMNS)
+
+
 def retrieve_feature_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All nine features of the loan service (loan and state views) for
     every request."""

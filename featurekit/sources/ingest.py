@@ -240,14 +240,32 @@ def read_header(spark: SparkSession, path: str) -> list[str] | None:
     return next(csv.reader(io.StringIO(line)), None)
 
 
+def undamaged_files(spark: SparkSession, files: Sequence[str]) -> list[str]:
+    """The files that can be read to their end; others are logged.
+
+    Spark reads all files at once; only if that fails is the list halved until
+    the damaged files are found, so that none is loaded in part.
+    """
+    try:
+        reader = spark.read.option("ignoreCorruptFiles", False)
+        reader.text(list(files)).agg(F.max(F.length("value"))).collect()
+        return list(files)
+    except Exception as exc:
+        if len(files) == 1:
+            log.warning("skipping damaged file %s: %s", files[0], str(exc)[:200])
+            return []
+        half = len(files) // 2
+        return undamaged_files(spark, files[:half]) + undamaged_files(spark, files[half:])
+
+
 def scan_csv(
     spark: SparkSession, files: Sequence[str], names: Sequence[str], multiline: bool = True
 ) -> DataFrame:
     """Read CSV files that share one header as text columns named ``names``.
 
     Quoted commas, quotes and (with ``multiline``) newlines survive; leading
-    and trailing spaces are kept; empty fields are NULL; corrupt files are
-    skipped.  Multi-line parsing reads each file in one task; exports known
+    and trailing spaces are kept; empty fields are NULL.  A damaged file fails
+    the read (see ``undamaged_files``).  Multi-line parsing reads each file in one task; exports known
     to hold no quoted newlines can turn it off so large plain files split.
     """
     schema = StructType([StructField(n, StringType(), True) for n in names])
@@ -260,7 +278,6 @@ def scan_csv(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
-        .option("ignoreCorruptFiles", True)
         .option("encoding", "UTF-8")
         .csv(list(files))
     )
@@ -276,8 +293,8 @@ def load_raw(
     """Union of every CSV export under ``root`` aligned to ``columns``.
 
     Files are grouped by header; each group is read with its own names,
-    normalized, and conformed to ``columns``.  Unreadable or empty files are
-    logged and skipped.  Bytes that are not valid UTF-8 (read as U+FFFD) are
+    normalized, and conformed to ``columns``.  Unreadable, damaged and empty
+    files are logged and left out whole.  Bytes that are not valid UTF-8 (read as U+FFFD) are
     removed when ``strip_replacement_chars`` is set.
     """
     files = list_csv_files(spark, root)
@@ -289,6 +306,9 @@ def load_raw(
             groups.setdefault(tuple(header), []).append(f)
     parts = []
     for header, files in groups.items():
+        files = undamaged_files(spark, files)
+        if not files:
+            continue
         raw_names = [f"_c{i}" for i in range(len(header))]
         df = scan_csv(spark, files, raw_names, multiline)
         df = df.toDF(*header)
