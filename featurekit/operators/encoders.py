@@ -114,12 +114,17 @@ def one_hot_categories(df: DataFrame, col: str,
 
 def one_hot_wide(df: DataFrame, cols: Sequence[str], drop_source: bool = True) -> DataFrame:
     """One boolean ``<col>_<value>`` column per sorted category, none dropped;
-    a NULL value gives false everywhere."""
+    a NULL value gives false everywhere.  Column names ignore case in Spark, so
+    a category that differs from an earlier one only in case gets a number."""
     out = df
     for c in cols:
-        cats = one_hot_categories(df, c)
-        out = out.withColumns({f"{c}_{v}": F.coalesce(F.col(c) == F.lit(v), F.lit(False))
-                               for v in cats})
+        taken: dict[str, int] = {}
+        flags = {}
+        for v in one_hot_categories(df, c):
+            same = taken[v.lower()] = taken.get(v.lower(), 0) + 1
+            name = f"{c}_{v}" if same == 1 else f"{c}_{v}_{same}"
+            flags[name] = F.coalesce(F.col(c) == F.lit(v), F.lit(False))
+        out = out.withColumns(flags)
         if drop_source:
             out = out.drop(c)
     return out

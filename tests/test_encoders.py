@@ -55,3 +55,12 @@ def test_one_hot_forms(spark):
     wide = one_hot_wide(df, ["job", "contact"])
     assert "job" not in wide.columns and "job_cook" in wide.columns
     assert wide.filter("id = 2").first()["contact_telephone"] is True
+
+
+def test_wide_one_hot_keeps_categories_that_differ_in_case(spark):
+    from featurekit.operators.encoders import one_hot_wide
+
+    df = spark.createDataFrame([(1, "Admin"), (2, "admin"), (3, None)], "id int, job string")
+    rows = one_hot_wide(df, ["job"]).orderBy("id")
+    assert rows.columns == ["id", "job_Admin", "job_admin_2"]
+    assert [tuple(r) for r in rows.collect()] == [(1, True, False), (2, False, True), (3, False, False)]
