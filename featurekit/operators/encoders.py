@@ -16,11 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurekit.operators.joins import checked_broadcast, row_count_at_most
+from featurekit.operators.joins import checked_broadcast
 from featurekit.session import shared_dir
 
 STATE_BROADCAST_ROWS = 1_000_000
-ONE_HOT_MAX_CATEGORIES = 10_000
+#: One-hot categories that a row meets at once.
+CATEGORY_BLOCK = 1000
 
 
 def fit_label_encoder(df: DataFrame, col: str, code_col: str = "code") -> DataFrame:
@@ -99,17 +100,10 @@ def group_mean(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
     return df.join(right, df[key] == right["_gk"], "left").drop("_gk")
 
 
-def one_hot_categories(df: DataFrame, col: str,
-                       max_categories: int = ONE_HOT_MAX_CATEGORIES) -> list[str]:
-    """Sorted distinct non-NULL values of ``col``, checked against a bound
-    (one-hot columns beyond it would not be a usable encoding)."""
-    vocab = df.select(col).filter(F.col(col).isNotNull()).distinct()
-    if not row_count_at_most(vocab, max_categories):
-        raise ValueError(
-            f"{col!r} has more than {max_categories} categories; use a label or "
-            "frequency encoding instead of one-hot"
-        )
-    return sorted(r[0] for r in vocab.collect())
+def one_hot_categories(df: DataFrame, col: str) -> list[str]:
+    """Sorted distinct non-NULL values of ``col``.  They become column names,
+    so they are part of the plan and pass through the driver."""
+    return sorted(r[0] for r in df.select(col).filter(F.col(col).isNotNull()).distinct().collect())
 
 
 def one_hot_wide(df: DataFrame, cols: Sequence[str], drop_source: bool = True) -> DataFrame:
@@ -133,18 +127,30 @@ def one_hot_wide(df: DataFrame, cols: Sequence[str], drop_source: bool = True) -
 def one_hot_long(df: DataFrame, id_col: str, cols: Sequence[str]) -> DataFrame:
     """Long one-hot form: one row per (id, category) with a boolean flag.
 
-    Categories are every distinct non-NULL value of each column; the flags
-    are produced by a projection with ``explode`` over the literal category
-    list, so no join is needed.
+    Categories are every distinct non-NULL value of each column, however many.
+    They are kept as a table of blocks of about ``CATEGORY_BLOCK`` values; each
+    row meets every block once, in a join on the block number, and the block is
+    unfolded afterwards.
     """
-    entries = []
+    blocks = None
     for c in cols:
-        for v in one_hot_categories(df, c):
-            entries.append(F.struct(
-                F.lit(f"{c}_{v}").alias("feature_name"),
-                F.coalesce(F.col(c) == F.lit(v), F.lit(False)).alias("flag"),
-            ))
-    if not entries:
-        return df.select(id_col, F.lit(None).cast("string").alias("feature_name"),
-                         F.lit(None).cast("boolean").alias("flag")).filter(F.lit(False))
-    return df.select(id_col, F.inline(F.array(*entries)))
+        values = df.select(F.col(c).alias("_value")).filter(F.col(c).isNotNull()).distinct()
+        found = values.select(F.lit(c).alias("_source"), "_value")
+        blocks = found if blocks is None else blocks.union(found)
+    n_blocks = -(-blocks.count() // CATEGORY_BLOCK)
+    number = F.pmod(F.xxhash64("_source", "_value"), F.lit(max(1, n_blocks))).cast("int")
+    blocks = blocks.groupBy(number.alias("_block")).agg(
+        F.collect_list(F.struct("_source", "_value")).alias("_categories")
+    )
+    own = F.create_map(*[x for c in cols for x in (F.lit(c), F.col(c))])
+    rows = df.select(
+        id_col, own.alias("_own"), F.explode(F.sequence(F.lit(0), F.lit(max(1, n_blocks) - 1))).alias("_block")
+    )
+    joined = rows.join(checked_broadcast(blocks, CATEGORY_BLOCK), "_block").select(
+        id_col, "_own", F.explode("_categories").alias("_c")
+    )
+    return joined.select(
+        id_col,
+        F.concat_ws("_", "_c._source", "_c._value").alias("feature_name"),
+        F.coalesce(F.col("_own")[F.col("_c._source")] == F.col("_c._value"), F.lit(False)).alias("flag"),
+    )

@@ -169,7 +169,6 @@ def lag_previous(
     order_names: Sequence[str],
     value: str,
     out: str,
-    bucket: Column,
     exists_out: str | None = None,
 ) -> DataFrame:
     """The previous row's ``value`` within each key, ordered by
@@ -180,58 +179,54 @@ def lag_previous(
 
     1. rows collapse into distinct (key, order, value) groups, remembering
        each group's first row id (copies merge map-side);
-    2. the lag runs within (key, ``bucket``) partitions, where ``bucket`` is
-       a coarse, order-preserving function of the order columns (such as
-       the month, or a struct of month and an id prefix; it must sort the way
-       the rows do, NULL buckets last); the first group of a bucket takes the
-       last value of the previous non-empty bucket, found on a table of one
-       row per bucket;
+    2. the groups are range-partitioned in key and row order, and the lag
+       runs within (key, partition); the first group of a partition takes the
+       last value of the key's previous partition, found on a table of at
+       most one row per key and partition;
     3. the first row of a group gets that lag, its copies get the group's
        own value.
 
-    The input, tagged with row ids, is checkpointed to the shared folder
-    first: every branch reads the same ids (also after an executor is lost)
-    and the input plan runs once.  ``exists_out`` names an optional boolean
-    column telling whether a previous row exists (the previous value itself
-    may be NULL).
+    The tagged input and the partitioned groups are checkpointed to the shared
+    folder: every branch reads the same ids and partitions (also after an
+    executor is lost) and the input plan runs once.  ``exists_out`` names an
+    optional boolean column telling whether a previous row exists (the previous
+    value itself may be NULL).
     """
     shared_dir(df.sparkSession)
-    rows = (
-        df.withColumn("_rid", F.monotonically_increasing_id())
-        .withColumn("_bk", bucket)
-        .checkpoint(eager=True)
-    )
+    rows = df.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
     group_cols = [*keys, *order_names, value]
-    groups = rows.groupBy(*group_cols, "_bk").agg(F.min("_rid").alias("_first"))
-
     sort_key = [*[F.col(n).asc_nulls_last() for n in order_names], F.col(value).asc_nulls_first()]
-    w_in = Window.partitionBy(*keys, "_bk").orderBy(*sort_key)
+    groups = (
+        rows.groupBy(*group_cols).agg(F.min("_rid").alias("_first"))
+        .repartitionByRange(*keys, *sort_key)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    w_in = Window.partitionBy(*keys, "_part").orderBy(*sort_key)
     ordered = groups.withColumn("_prev_in", F.lag(value).over(w_in)).withColumn(
         "_is_first", F.row_number().over(w_in) == 1
     )
 
-    order_struct = F.struct(*[F.col(n) for n in order_names], F.col(value))
-    last_per_bucket = groups.groupBy(*keys, "_bk").agg(
-        F.max_by(F.col(value), order_struct).alias("_last")
+    nulls_last = [c for n in order_names for c in (F.col(n).isNull(), F.col(n))]
+    carry = groups.groupBy(*keys, "_part").agg(
+        F.max_by(F.struct(F.col(value)), F.struct(*nulls_last, F.col(value))).alias("_last")
     )
-    w_b = Window.partitionBy(*keys).orderBy(F.col("_bk").asc_nulls_last())
-    bucket_prev = last_per_bucket.select(
-        *keys, "_bk", F.lag("_last").over(w_b).alias("_prev_bucket"),
-        F.lag(F.lit(True)).over(w_b).isNotNull().alias("_bucket_has_prev"),
+    w_part = Window.partitionBy(*keys).orderBy("_part")
+    carried = _prefixed(
+        carry.select(*keys, "_part", F.lag("_last").over(w_part).alias("_before")),
+        [*keys, "_part"],
     )
-    bucket_prev = _prefixed(bucket_prev, [*keys, "_bk"])
     with_prev = ordered.join(
-        bucket_prev, _null_safe_on(ordered, bucket_prev, [*keys, "_bk"]), "left"
+        carried, _null_safe_on(ordered, carried, [*keys, "_part"]), "left"
     ).select(
-        *group_cols, "_bk", "_first",
-        F.when(F.col("_is_first"), F.col("_prev_bucket"))
+        *group_cols, "_first",
+        F.when(F.col("_is_first"), F.col("_before")[value])
         .otherwise(F.col("_prev_in")).alias("_prev_first"),
-        F.when(F.col("_is_first"), F.col("_bucket_has_prev"))
-        .otherwise(F.lit(True)).alias("_first_has_prev"),
+        (~F.col("_is_first") | F.col("_before").isNotNull()).alias("_first_has_prev"),
     )
 
-    with_prev = _prefixed(with_prev, [*group_cols, "_bk"])
-    joined = rows.join(with_prev, _null_safe_on(rows, with_prev, [*group_cols, "_bk"]), "left")
+    with_prev = _prefixed(with_prev, group_cols)
+    joined = rows.join(with_prev, _null_safe_on(rows, with_prev, group_cols), "left")
     is_first = F.col("_rid") == F.col("_first")
     extra = []
     if exists_out:

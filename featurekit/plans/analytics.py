@@ -27,7 +27,6 @@ from featurekit.session import ensure_utc
 from featurekit.sources.tables import ACCEPTED_RAW, FEATURE_REQUESTS, read_table
 
 STATE_LOOKBACK = dt.timedelta(days=365)
-LOAN_ID_BUCKET_PREFIX = 7
 CHARGED_OFF = "Charged Off"
 # Loan statuses that count as a charge-off in loss reporting.
 CHARGE_OFF_STATUSES = (
@@ -74,17 +73,9 @@ def previous_loan_per_customer(spark: SparkSession, tables_dir: str) -> DataFram
     lines = L.staged_accepted_rows(spark, tables_dir).select(
         "customer_id", "loan_id", "event_timestamp", "loan_amount"
     )
-    # Buckets follow the line order (NULL times last, then time, then a
-    # fixed-length loan id prefix); issue times are month starts, so one
-    # borrower's month is split into slices of at most about a thousand ids.
-    bucket = F.struct(
-        F.col("event_timestamp").isNull(),
-        F.col("event_timestamp"),
-        F.substring("loan_id", 1, LOAN_ID_BUCKET_PREFIX),
-    )
     return lag_previous(
         lines, ["customer_id"], ["event_timestamp", "loan_id"], "loan_amount",
-        "prev_loan_amount", bucket=bucket,
+        "prev_loan_amount",
     )
 
 
@@ -170,7 +161,7 @@ def loan_status_roll_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).distinct()
     moved = lag_previous(
         loads, ["loan_id"], ["ingested_at"], "loan_status", "from_status",
-        bucket=C.truncate_time("ingested_at", "month"), exists_out="_moved",
+        exists_out="_moved",
     ).filter("_moved")
     counts = moved.groupBy(
         "from_status", F.col("loan_status").alias("to_status"),

@@ -105,17 +105,24 @@ def load_audit(raw: DataFrame, table: str) -> DataFrame:
     """Per export file: lines, repeated headers, blank lines, extra exact
     copies and lines dated inside the kept year range.
 
-    Lines are first grouped by their full content (copies collapse in the
-    partial aggregate), then the groups are summed per file.
+    Lines are first grouped by a digest of their full content (copies collapse
+    in the partial aggregate), then the groups are summed per file; no line's
+    text is shuffled.
     """
     exports = EXPORT_COLUMNS[table]
     year = C.first_four_digit_year(DATE_COLUMN[table])
-    flagged = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n")).select(
-        "source_file", "_n",
+    # Each value with its length before it, so different lines never read alike.
+    values = [F.col(c).cast("string") for c in raw.columns]
+    line = F.concat_ws(
+        ",", *[F.coalesce(F.concat(F.length(v), F.lit(":"), v), F.lit("null")) for v in values]
+    )
+    flagged = raw.select(
+        "source_file",
+        F.sha2(line, 256).alias("_line"),
         I.is_header_line(EXPORT_HEADER_TEXT[table]).alias("_h"),
         I.is_blank_line(exports).alias("_b"),
         F.coalesce(year.between(FIRST_YEAR, LAST_YEAR), F.lit(False)).alias("_y"),
-    )
+    ).groupBy("source_file", "_line", "_h", "_b", "_y").agg(F.count(F.lit(1)).alias("_n"))
     n = F.col("_n")
     return flagged.groupBy("source_file").agg(
         F.sum(n).alias("lines"),
@@ -210,8 +217,8 @@ def quarantine_fields(raw: DataFrame) -> DataFrame:
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"), bad.alias("_bad"))
         for c, bad in bad_field_flags()
     ])
-    exploded = lines.select("id", "source_file", "ingested_at", F.inline(fields))
-    return exploded.filter("_bad").drop("_bad")
+    bad_fields = F.filter(fields, lambda f: f["_bad"])
+    return lines.select("id", "source_file", "ingested_at", F.inline(bad_fields)).drop("_bad")
 
 
 def clean_loan_lines(raw: DataFrame) -> DataFrame:

@@ -328,6 +328,12 @@ TRAINING_COLUMNS = [
 ]
 
 
+def months_later(months: int):
+    """For ``AsOfSide.available``: a row may be used so many calendar months
+    after its stamp."""
+    return lambda stamp: F.add_months(stamp, months).cast("timestamp")
+
+
 def training_set(
     spine: DataFrame,
     loan_rows: DataFrame,
@@ -354,10 +360,7 @@ def training_set(
         ),
         hot_key_rows=hot_key_rows,
     )
-    delay = None
-    if state_delay_months:
-        def delay(c: Column) -> Column:
-            return F.add_months(c, state_delay_months).cast("timestamp")
+    delay = months_later(state_delay_months) if state_delay_months else None
     states = point_in_time_join(
         spine.select(id_col, "state", "requested_at"), ["state"], "requested_at",
         AsOfSide(

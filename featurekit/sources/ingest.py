@@ -31,7 +31,12 @@ log = logging.getLogger(__name__)
 CSV_SUFFIXES = (".csv", ".csv.gz")
 # Header lines are read concurrently, one small read per file.
 HEADER_READERS = 16
-REPLACEMENT_CHAR = "\ufffd"
+# Well-formed UTF-8 sequences, each byte written as the character of its number.
+VALID_UTF8 = (
+    r"[\x00-\x7F]+|[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|\xED[\x80-\x9F][\x80-\xBF]"
+    r"|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}|\xF0[\x90-\xBF][\x80-\xBF]{2}"
+    r"|[\xF1-\xF3][\x80-\xBF]{3}|\xF4[\x80-\x8F][\x80-\xBF]{2}"
+)
 
 
 # --- column names ------------------------------------------------------------------
@@ -128,14 +133,16 @@ def filter_year_range(df: DataFrame, col: str, start: int, end: int) -> DataFram
 # --- schema inference -------------------------------------------------------------------
 
 
-_INT, _DEC, _BOOL, _TEXT = 1, 2, 4, 8
+_INT, _DEC, _BOOL, _TEXT, _BLANK = 1, 2, 4, 8, 16
 
 
-def _value_class(t: Column) -> Column:
-    """One bit per kind of present value: integer, other number, boolean
-    word or text (the checks stop at the first that matches)."""
+def _value_class(value: Column) -> Column:
+    """One bit per kind of value: blank, integer, other number, boolean word
+    or text (the checks stop at the first that matches)."""
+    t = F.trim(value)
     return (
-        F.when(t.rlike(INTEGER_PATTERN), F.lit(_INT))
+        F.when(t.isNull() | (t == F.lit("")), F.lit(_BLANK))
+        .when(t.rlike(INTEGER_PATTERN), F.lit(_INT))
         .when(t.rlike(DECIMAL_PATTERN), F.lit(_DEC))
         .when(F.lower(t).isin("true", "false"), F.lit(_BOOL))
         .otherwise(F.lit(_TEXT))
@@ -150,39 +157,28 @@ def infer_schema(df: DataFrame, columns: Sequence[str], table_name: str) -> Data
     First match wins: no present value gives DOUBLE PRECISION; every value
     present and an integer gives BIGINT; every present value a number gives
     DOUBLE PRECISION; every present value true/false (any case) gives
-    BOOLEAN; otherwise TEXT.  Each value is classified once and the classes
-    seen are OR-ed together, all columns in one aggregate.
+    BOOLEAN; otherwise TEXT.  Each value is classified once, and the classes
+    seen at each position are OR-ed together.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        t = F.trim(F.col(f"`{c}`"))
-        present = t.isNotNull() & (t != F.lit(""))
-        aggs += [
-            F.count_if(present).alias(f"p{i}"),
-            F.bit_or(F.when(present, _value_class(t))).alias(f"k{i}"),
-        ]
-    counted = df.agg(F.count(F.lit(1)).alias("n"), *aggs)
-
-    def sql_type(i: int) -> Column:
-        p, n, k = F.col(f"p{i}"), F.col("n"), F.col(f"k{i}")
-        return (
-            F.when(p == 0, F.lit("DOUBLE PRECISION"))
-            .when((p == n) & (k == _INT), F.lit("BIGINT"))
-            .when(k.bitwiseAND(F.lit(_BOOL | _TEXT)) == 0, F.lit("DOUBLE PRECISION"))
-            .when(k == _BOOL, F.lit("BOOLEAN"))
-            .otherwise(F.lit("TEXT"))
-        )
-
-    rows = F.array(*[
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(i + 1).alias("position"),
-            F.lit(c).alias("column_name"),
-            sql_type(i).alias("sql_type"),
-        )
-        for i, c in enumerate(columns)
-    ])
-    return counted.select(F.inline(rows))
+    classes = F.array(*[_value_class(F.col(f"`{c}`")) for c in columns])
+    seen = df.select(F.posexplode(classes).alias("i", "kind")).groupBy("i").agg(
+        F.bit_or("kind").alias("kinds")
+    )
+    names = df.sparkSession.createDataFrame(list(enumerate(columns)), "i int, column_name string")
+    kinds = F.coalesce("kinds", F.lit(_BLANK))
+    present = kinds.bitwiseAND(F.lit(~_BLANK))
+    sql_type = (
+        F.when(kinds == _INT, F.lit("BIGINT"))
+        .when(present.bitwiseAND(F.lit(_BOOL | _TEXT)) == 0, F.lit("DOUBLE PRECISION"))
+        .when(present == _BOOL, F.lit("BOOLEAN"))
+        .otherwise(F.lit("TEXT"))
+    )
+    return names.join(seen, "i", "left").select(
+        F.lit(table_name).alias("table_name"),
+        (F.col("i") + 1).alias("position"),
+        "column_name",
+        sql_type.alias("sql_type"),
+    )
 
 
 # --- files ---------------------------------------------------------------------------------
@@ -258,18 +254,28 @@ def undamaged_files(spark: SparkSession, files: Sequence[str]) -> list[str]:
         return undamaged_files(spark, files[:half]) + undamaged_files(spark, files[half:])
 
 
+def text_from_bytes(c: Column) -> Column:
+    """Text of a column whose characters each stand for one byte of UTF-8;
+    bytes that aren't valid are removed, all others kept."""
+    valid = F.regexp_replace(c, rf"(?s)({VALID_UTF8})|.", "$1")
+    text = F.decode(F.encode(valid, "ISO-8859-1"), "UTF-8")
+    return F.when(c.rlike(r"[\x80-\xFF]"), text).otherwise(c)
+
+
 def scan_csv(
     spark: SparkSession, files: Sequence[str], names: Sequence[str], multiline: bool = True
 ) -> DataFrame:
     """Read CSV files that share one header as text columns named ``names``.
 
     Quoted commas, quotes and (with ``multiline``) newlines survive; leading
-    and trailing spaces are kept; empty fields are NULL.  A damaged file fails
-    the read (see ``undamaged_files``).  Multi-line parsing reads each file in one task; exports known
+    and trailing spaces are kept; empty fields are NULL; bytes that aren't valid
+    UTF-8 are removed.  A damaged file fails the read (see ``undamaged_files``).  Multi-line parsing reads each file in one task; exports known
     to hold no quoted newlines can turn it off so large plain files split.
     """
     schema = StructType([StructField(n, StringType(), True) for n in names])
-    return (
+    # Read byte by byte: a UTF-8 reader would turn invalid bytes into U+FFFD,
+    # which can't be told from the same character in the file.
+    rows = (
         spark.read.schema(schema)
         .option("header", True)
         .option("multiLine", multiline)
@@ -278,24 +284,23 @@ def scan_csv(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
-        .option("encoding", "UTF-8")
+        .option("encoding", "ISO-8859-1")
         .csv(list(files))
     )
+    return rows.select(*[text_from_bytes(F.col(n)).alias(n) for n in names])
 
 
 def load_raw(
     spark: SparkSession,
     root: str,
     columns: Sequence[str],
-    strip_replacement_chars: bool = True,
     multiline: bool = True,
 ) -> DataFrame:
     """Union of every CSV export under ``root`` aligned to ``columns``.
 
     Files are grouped by header; each group is read with its own names,
     normalized, and conformed to ``columns``.  Unreadable, damaged and empty
-    files are logged and left out whole.  Bytes that are not valid UTF-8 (read as U+FFFD) are
-    removed when ``strip_replacement_chars`` is set.
+    files are logged and left out whole.
     """
     files = list_csv_files(spark, root)
     with ThreadPoolExecutor(max_workers=HEADER_READERS) as pool:
@@ -319,10 +324,6 @@ def load_raw(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    if strip_replacement_chars:
-        out = out.select(*[
-            F.regexp_replace(F.col(f"`{c}`"), REPLACEMENT_CHAR, "").alias(c) for c in columns
-        ])
     return out
 
 

@@ -15,6 +15,7 @@ ACCEPTED_RAW = "accepted_raw"
 REJECTED_RAW = "rejected_raw"
 BANK_CONTACTS = "bank_contacts"
 FEATURE_REQUESTS = "feature_requests"
+BORROWER_REQUESTS = "borrower_requests"
 
 LOAD_COLUMNS = ["source_file", "ingested_at"]
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from featurekit.operators.encoders import (
     apply_frequency_encoder,
     apply_label_encoder,
@@ -64,3 +66,15 @@ def test_wide_one_hot_keeps_categories_that_differ_in_case(spark):
     rows = one_hot_wide(df, ["job"]).orderBy("id")
     assert rows.columns == ["id", "job_Admin", "job_admin_2"]
     assert [tuple(r) for r in rows.collect()] == [(1, True, False), (2, False, True), (3, False, False)]
+
+
+def test_long_one_hot_takes_any_number_of_categories(spark):
+    df = spark.range(10_001).selectExpr("id", "concat('job', id) job")
+    flags = one_hot_long(df.filter("id < 3"), "id", ["job"])
+    assert sorted(r.feature_name for r in flags.filter("flag").collect()) == ["job_job0", "job_job1", "job_job2"]
+    both = df.unionAll(spark.createDataFrame([(-1, None)], "id long, job string"))
+    counts = (
+        one_hot_long(both, "id", ["job"]).filter("id in (-1, 7)")
+        .groupBy("id").agg(F.count_distinct("feature_name"), F.count_if("flag")).orderBy("id")
+    )
+    assert [tuple(r) for r in counts.collect()] == [(-1, 10_001, 0), (7, 10_001, 1)]

@@ -35,3 +35,11 @@ def test_a_cut_gzip_file_is_left_out_whole(spark, scratch):
         with open(f"{scratch}/{name}", "wb") as file:
             file.write(data)
     assert load_raw(spark, scratch, ["a", "b"]).count() == 20000
+
+
+def test_only_invalid_bytes_are_removed(spark, scratch):
+    # Made-up text: a genuine U+FFFD, four-byte and Latin-1 range characters, and stray bytes.
+    genuine = "kept \ufffd é 漢 😀 \u0085."
+    with open(f"{scratch}/bytes.csv", "wb") as file:
+        file.write(b'\xef\xbb\xbf"a","b"\n"' + genuine.encode() + b'","x\xff\xe9,\xc3y\n\xe6\xbcz"\n')
+    assert [tuple(r) for r in load_raw(spark, scratch, ["a", "b"]).collect()] == [(genuine, "x,y\nz")]

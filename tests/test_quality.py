@@ -99,10 +99,11 @@ def test_check_not_null(spark):
 
 
 def test_hot_keys_and_slices(spark):
-    from featurekit.operators.joins import hot_keys, row_count_at_most
+    from featurekit.operators.joins import fits_broadcast, hot_keys
 
     rows = [("hot",)] * 25 + [("warm",)] * 5 + [("cold",)] * 2 + [(None,)] * 6
     df = spark.createDataFrame(rows, "k string")
     got = {r.k: r.n_salts for r in hot_keys(df, ["k"], 5).collect()}
     assert got == {"hot": 5, None: 2}
-    assert row_count_at_most(df, 38) and not row_count_at_most(df, 37)
+    assert fits_broadcast(df, 38, 10_000) and not fits_broadcast(df, 37, 10_000)
+    assert not fits_broadcast(df.selectExpr("repeat('x', 1000) long_text"), 38, 10_000)

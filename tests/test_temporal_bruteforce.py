@@ -88,13 +88,11 @@ def _brute_lag(rows):
     return sorted(out, key=repr)
 
 
-@pytest.mark.parametrize("fine", [False, True])
-def test_lag_previous(spark, fine):
-    rows = [(k, i, t, a) for k, i, t, a, _ in _fact_rows(seed=11)]
+@pytest.mark.parametrize("one_group", [False, True])
+def test_lag_previous(spark, one_group):
+    rows = [(None if one_group else k, i, t, a) for k, i, t, a, _ in _fact_rows(seed=11)]
     df = spark.createDataFrame(rows, "k string, id string, ts timestamp, amount double")
-    month = F.date_trunc("month", "ts")
-    bucket = F.struct(F.col("ts").isNull(), F.col("ts"), F.substring("id", 1, 3)) if fine else month
-    got = lag_previous(df, ["k"], ["ts", "id"], "amount", "prev", bucket=bucket)
+    got = lag_previous(df, ["k"], ["ts", "id"], "amount", "prev")
     assert sorted([tuple(r) for r in got.collect()], key=repr) == _brute_lag(rows)
 
 
