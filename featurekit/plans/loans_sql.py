@@ -75,12 +75,12 @@ WHERE regexp_full_match(coalesce(trim(id), ''), '[0-9]+')
 """
 
 # Staged lines with their load time, as a reusable sub-query.
-_STAGED_WITH_LOAD = STAGED_ACCEPTED_LOANS_SQL.replace(
+STAGED_WITH_LOAD_SQL = STAGED_ACCEPTED_LOANS_SQL.replace(
     "FROM accepted_raw", ", ingested_at FROM accepted_raw"
 )
 
 LOAN_FEATURES_SQL = f"""
-WITH s AS ({_STAGED_WITH_LOAD}),
+WITH s AS ({STAGED_WITH_LOAD_SQL}),
 f AS (
   SELECT *, (fico_range_low + fico_range_high) / 2.0 AS fa FROM s
 )

@@ -40,7 +40,7 @@ class FeatureService:
 
 # The loan view: seven single-precision numbers and one label per loan.
 LOAN_VIEW = FeatureView(
-    name="loan_features",
+    name="base_customer_features",
     keys=("loan_id",),
     timestamp_field="event_timestamp",
     fields=(
@@ -58,7 +58,7 @@ LOAN_VIEW = FeatureView(
 
 # The state view: the month's reject count per applicant state.
 STATE_VIEW = FeatureView(
-    name="state_features",
+    name="geo_aggregates_monthly",
     keys=("state",),
     timestamp_field="event_timestamp",
     fields=(("state_rejects_in_month", "bigint"),),

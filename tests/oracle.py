@@ -13,7 +13,7 @@ import os
 
 import duckdb
 
-TABLES = ["accepted_raw", "rejected_raw", "bank_contacts", "feature_requests"]
+TABLES = ["accepted_raw", "rejected_raw", "bank_contacts", "feature_requests", "borrower_requests"]
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

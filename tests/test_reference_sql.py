@@ -16,6 +16,10 @@ from featurekit.plans import (
     loan_quality_sql,
     loans,
     loans_sql,
+    monitoring,
+    publishing,
+    training,
+    training_sql,
 )
 from oracle import assert_same
 
@@ -76,6 +80,12 @@ CASES = [
     (loads.quarantine_unparseable_loans, loads_sql.QUARANTINE_UNPARSEABLE_LOANS_SQL),
     (loads.materialize_incremental_snapshot, loans_sql.LOAN_SNAPSHOT_SQL),
     (loads.export_loan_features_csv, loans_sql.LOAN_FEATURES_SQL),
+    (training.borrower_training_set_asof, training_sql.BORROWER_TRAINING_SET_SQL),
+    (training.build_credit_risk_training_set, training_sql.CREDIT_RISK_TRAINING_SET_SQL),
+    (training.compare_online_and_training_values, training_sql.COMPARE_ONLINE_AND_TRAINING_SQL),
+    (monitoring.monitor_feature_drift, training_sql.FEATURE_DRIFT_SQL),
+    (publishing.publish_feature_tables, training_sql.PUBLISHED_TABLES_SQL),
+    (publishing.snapshot_loan_history, training_sql.LOAN_HISTORY_SQL),
 ]
 
 IDS = [job.__name__ for job, _ in CASES]
