@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,15 +18,18 @@ MIN_SIMILARITY = 0.8
 BANDS = 8
 BAND_HASHES = 4
 
-# A shingle starts at each word, and at each character of scripts that don't
-# put spaces between words (U+2E80 to U+FFEF).
-_SHINGLES = r"(?s)(?=(.{1,%d}+))(?:[^\x00-\x20⺀-￯]++|.)[\x00-\x20]*+"
+# A shingle starts at each character; a line too short for one is its own.
+_SHINGLES = r"(?s)(?=(.{%d}|^.+\z))."
 
 
-def shingle_hashes(line: str | Column, shingle_chars: int = SHINGLE_CHARS) -> Column:
+def shingle_hashes(
+    line: str | Column,
+    shingle_chars: int = SHINGLE_CHARS,
+    hash_function: Callable[[Column], Column] = F.xxhash64,
+) -> Column:
     """Sorted distinct hashes of a line's character shingles."""
     shingles = F.regexp_extract_all(line, F.lit(_SHINGLES % shingle_chars), F.lit(1))
-    return F.sort_array(F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s))))
+    return F.sort_array(F.array_distinct(F.transform(shingles, lambda s: hash_function(s))))
 
 
 def band_keys(hashes: str, bands: int = BANDS, band_hashes: int = BAND_HASHES) -> Column:
@@ -58,13 +63,16 @@ def document_lines(docs: DataFrame) -> DataFrame:
 
 
 def candidate_shingles(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Shingle sets (id, value) of ``lines`` (id, h1, h2), from the texts."""
+    """Shingle sets (id, value) of ``lines`` (id, h1, h2), from the texts.
+
+    There is a shingle per character, so the sets hold hashes of 32 bits: two
+    lines of 1000 characters share one by chance once in 4000 comparisons."""
     return store(
         document_lines(docs)
         .join(checked_broadcast(lines), ["h1", "h2"])
         .groupBy("id", "line")
         .agg(F.count(F.lit(1)))
-        .select("id", shingle_hashes("line").alias("value")),
+        .select("id", shingle_hashes("line", hash_function=F.hash).alias("value")),
         "candidate-shingles",
     )
 

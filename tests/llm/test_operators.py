@@ -151,6 +151,22 @@ def test_lines_keep_one_of_each_similar_group(spark, docs, no_docs):
     assert line_dedup.dedupe_lines(no_docs).count() == 0
 
 
+def test_lines_that_differ_late_in_a_long_word_stay(spark):
+    # Made-up links, a path and Thai text without spaces.
+    lines = [
+        "see https://github.com/a/b", "see https://github.com/c/d", "/usr/share/doc/one/readme",
+        "/usr/share/doc/two/changes", "ภาษาไทยเขียนติดกันหนึ่งสองสาม", "ภาษาไทยเขียนติดกันสี่ห้าหกเจ็ด",
+    ]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert rows_of(line_dedup.dedupe_lines(docs), "doc_id", "text") == Counter(enumerate(lines))
+
+
+def test_long_words_with_a_late_insertion_are_similar(spark):
+    link = "https://example.com/" + "".join(f"{i * 7919:x}" for i in range(60))
+    docs = spark.createDataFrame([(1, link), (2, link[:9] + "z" + link[9:])], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.dedupe_lines(docs).collect()} == {1: link, 2: ""}
+
+
 def test_band_keys_find_nearly_all_similar_lines(spark):
     rng = random.Random(1)
     pairs = []
