@@ -32,19 +32,25 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group.  A row that
-    repeats another exactly goes; rows without a doc_id stay."""
-    groups = simhash.simhash_groups(docs)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.select(docs.columns).union(docs.filter("doc_id is null"))
+    """Keep the first document of each near-duplicate group, those without a
+    doc_id last.  A row that repeats another exactly goes."""
+    # Ids may be missing or repeated; with the text's digest they name a row.
+    key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.sha2("text", 256).alias("digest"))
+    groups = simhash.simhash_groups(docs.select(key.alias("doc_id"), "text"))
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
+    kept = docs.withColumn("_key", key).join(first, "_key", "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that repeat benchmark passages."""
-    matches = decontamination.benchmark_matches(docs, corpus_table(spark, tables_dir, "benchmark"))
-    bad = matches.filter(decontamination.is_contaminated()).select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    # Only the text decides, so its digest stands for the row.
+    digest = F.sha2("text", 256)
+    matches = decontamination.benchmark_matches(
+        docs.select(digest.alias("doc_id"), "text"), corpus_table(spark, tables_dir, "benchmark")
+    )
+    bad = matches.filter(decontamination.is_contaminated()).select(F.col("doc_id").alias("_digest"))
+    return docs.withColumn("_digest", digest).join(bad.distinct(), "_digest", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -49,26 +49,38 @@ def band_keys(hashes: str, bands: int = BANDS, band_hashes: int = BAND_HASHES) -
     return F.array(*keys)
 
 
-def document_lines(docs: DataFrame) -> DataFrame:
-    """Lines that aren't blank: doc_id, line number from 0, the line in lower
-    case without outer spaces, and two hashes that identify it."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """All rows of ``docs``, stored as (row, doc): ids may be missing or
+    repeated, so each row gets a number of its own."""
+    return store(
+        docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")),
+        "numbered-rows",
+    )
+
+
+def document_lines(rows: DataFrame) -> DataFrame:
+    """Lines of ``numbered_rows`` that aren't blank: row, doc_id, line number
+    from 0, the line in lower case without outer spaces, and two hashes that
+    identify it."""
+    lines = rows.select(
+        "row", "doc.doc_id", F.posexplode(F.split("doc.text", "\n")).alias("line_no", "raw")
+    )
     return (
         lines.filter(F.col("raw").rlike(r"\S"))
-        .select("doc_id", "line_no", F.lower(F.trim("raw")).alias("line"))
+        .select("row", "doc_id", "line_no", F.lower(F.trim("raw")).alias("line"))
         .select(
             "*", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), F.col("line")).alias("h2")
         )
     )
 
 
-def candidate_shingles(docs: DataFrame, lines: DataFrame) -> DataFrame:
+def candidate_shingles(rows: DataFrame, lines: DataFrame) -> DataFrame:
     """Shingle sets (id, value) of ``lines`` (id, h1, h2), from the texts.
 
     There is a shingle per character, so the sets hold hashes of 32 bits: two
     lines of 1000 characters share one by chance once in 4000 comparisons."""
     return store(
-        document_lines(docs)
+        document_lines(rows)
         .join(checked_broadcast(lines), ["h1", "h2"])
         .groupBy("id", "line")
         .agg(F.count(F.lit(1)))
@@ -86,17 +98,18 @@ def similar_sets(a: Column, b: Column, min_similarity: float) -> Column:
     )
 
 
-def repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """Lines to remove: doc_id and their sorted line numbers (``drop``).
+def repeated_lines(rows: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """Lines of ``numbered_rows`` to remove: row and sorted line numbers (``drop``).
 
     Equal lines, and lines that chains of similar pairs connect, form a
-    component; its first line in order of (doc_id, line number) stays.
+    component; its first line in order of (doc_id, row, line number) stays.
+    Rows without a doc_id come first.
     """
     # One pass over the texts computes all hashes; later steps move hashes only.
     occurrences = store(
-        document_lines(docs)
-        .select("doc_id", "line_no", "h1", "h2", shingle_hashes("line").alias("hashes"))
-        .select("doc_id", "line_no", "h1", "h2", band_keys("hashes").alias("keys")),
+        document_lines(rows)
+        .select("row", "doc_id", "line_no", "h1", "h2", shingle_hashes("line").alias("hashes"))
+        .select("row", "doc_id", "line_no", "h1", "h2", band_keys("hashes").alias("keys")),
         "line-hashes",
     )
     lines = store(
@@ -107,7 +120,7 @@ def repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> D
     )
     hashes = lines.select("id", "h1", "h2")
     members = shared_buckets(lines.select("id", F.explode("keys").alias("bucket")))
-    sets = candidate_shingles(docs, members.select("id").distinct().join(hashes, "id"))
+    sets = candidate_shingles(rows, members.select("id").distinct().join(hashes, "id"))
     groups = link_buckets(members, sets, lambda a, b: similar_sets(a, b, min_similarity))
     linked = store(
         groups.join(hashes, "id")
@@ -116,18 +129,14 @@ def repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> D
         .drop("component"),
         "linked-lines",
     )
-    # Lines without a similar one are their own root.  Rows without a doc_id
-    # count as one document that comes first.
-    place = F.expr(
-        "coalesce(cast(doc_id as decimal(20,0)), -9223372036854775809) * 4294967296 + line_no"
-    )
+    # Lines without a similar one are their own root.
     placed = store(
-        occurrences.select("doc_id", "line_no", "h1", "h2", place.alias("place"))
+        occurrences.select("row", "doc_id", "line_no", "h1", "h2")
         .join(checked_broadcast(linked), ["h1", "h2"], "left")
         .select(
+            "row",
             "doc_id",
             "line_no",
-            "place",
             F.coalesce("root1", "h1").alias("root1"),
             F.coalesce("root2", "h2").alias("root2"),
         ),
@@ -135,15 +144,16 @@ def repeated_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> D
     )
     firsts = (
         placed.groupBy("root1", "root2")
-        .agg(F.min("place").alias("first"), F.max("place").alias("last"))
-        .filter("first <> last")
-        .drop("last")
+        .agg(F.min(F.struct("doc_id", "row", "line_no")).alias("first"), F.count("row").alias("n"))
+        .filter("n > 1")
+        .select("root1", "root2", "first.row", "first.line_no")
+        .toDF("root1", "root2", "first_row", "first_line")
     )
     return (
         placed.join(firsts, ["root1", "root2"])
-        .filter("place > first")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set("line_no")).alias("drop"))
+        .filter("row <> first_row or line_no <> first_line")
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_list("line_no")).alias("drop"))
     )
 
 
@@ -152,22 +162,20 @@ def dedupe_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> Dat
 
     Returns all rows and columns of ``docs`` with the repeated lines taken out
     of ``text``, plus ``n_removed_lines``.  Blank lines are
-    layout: they stay and are never linked.  Null texts stay null.  Rows that
-    share a doc_id count as one document given twice: both keep its first
-    lines.  A document of repeated lines only is left with an empty text.
+    layout: they stay and are never linked.  Null texts stay null.  Every row is
+    a document of its own, also if its doc_id is missing or repeated.  A
+    document of repeated lines only is left with an empty text.
     """
-    drops = store(repeated_lines(docs, min_similarity), "repeated-lines")
-    lines = F.split("text", "\n")
-    left = F.array_join(
-        F.filter(lines, lambda x, i: ~F.array_contains(F.col("_repeated.drop"), i)), "\n"
-    )
-    id_matches = F.col("_docs.doc_id").eqNullSafe(F.col("_repeated.doc_id"))
-    joined = docs.alias("_docs").join(checked_broadcast(drops).alias("_repeated"), id_matches, "left")
-    removed = F.coalesce(F.size("_repeated.drop"), F.lit(0))
+    rows = numbered_rows(docs)
+    drops = store(repeated_lines(rows, min_similarity), "repeated-lines")
+    lines = F.split("doc.text", "\n")
+    left = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("drop", i)), "\n")
+    joined = rows.join(checked_broadcast(drops), "row", "left")
+    removed = F.coalesce(F.size("drop"), F.lit(0))
     columns = [
-        F.when(removed > 0, left).otherwise(F.col("text")).alias("text")
+        F.when(removed > 0, left).otherwise(F.col("doc.text")).alias("text")
         if c == "text"
-        else F.col(f"_docs.`{c}`")
+        else F.col(f"doc.`{c}`")
         for c in docs.columns
         if c != "n_removed_lines"
     ]

@@ -11,6 +11,7 @@ import brute
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from featurekit.llm import chat, decontamination, license_scan, line_dedup, packing
 from featurekit.llm import quality_classifier, quality_rules, simhash, toxicity, url_filter
 from featurekit.llm.components import connected_components
@@ -161,6 +162,32 @@ def test_lines_that_differ_late_in_a_long_word_stay(spark):
     assert rows_of(line_dedup.dedupe_lines(docs), "doc_id", "text") == Counter(enumerate(lines))
 
 
+def test_rows_with_missing_or_repeated_ids_are_told_apart(spark, tmp_path):
+    rng = random.Random(21)
+    shared, passage, *own = (sentence(rng, 30) for _ in range(8))
+    rows = [
+        (1, f"{own[0]}\n{shared}"), (7, f"{own[1]}\n{shared}"), (7, f"{own[2]}\n{own[3]}"),
+        (None, f"{own[4]}\n{shared}"), (None, f"{shared}\n{own[5]}"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = Counter(x for r in line_dedup.dedupe_lines(docs).collect() for x in r.text.split("\n") if x)
+    assert left == Counter([shared, *own])
+
+    copies = [(None, own[0]), (None, own[0] + " "), (None, own[1]), (5, own[1]), (5, own[2]), (None, None)]
+    kept = corpus_pipeline.keep_one_of_near_copies(
+        spark, spark.createDataFrame(copies, "doc_id long, text string"), ""
+    )
+    found = Counter((r.doc_id, r.text and r.text.strip()) for r in kept.collect())
+    assert found == Counter([(None, own[0]), (5, own[1]), (5, own[2]), (None, None)])
+
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    mixed = [(None, passage), (None, own[0]), (3, passage), (3, own[1]), (4, None)]
+    clean = corpus_pipeline.drop_contaminated(
+        spark, spark.createDataFrame(mixed, "doc_id long, text string"), str(tmp_path)
+    )
+    assert rows_of(clean, "*") == Counter([(None, own[0]), (3, own[1]), (4, None)])
+
+
 def test_long_words_with_a_late_insertion_are_similar(spark):
     link = "https://example.com/" + "".join(f"{i * 7919:x}" for i in range(60))
     docs = spark.createDataFrame([(1, link), (2, link[:9] + "z" + link[9:])], "doc_id long, text string")
