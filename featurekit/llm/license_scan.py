@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekit.llm.license_texts import KNOWN_LICENSES
+from featurekit.llm.license_texts import KNOWN_LICENSES, full_texts
 from featurekit.llm.storage import corpus_table
 
 # Spellings that licence texts use for the same word, as pattern and common form.
@@ -25,10 +25,14 @@ EQUIVALENT_SPELLINGS = [
 
 def canonical_text(text: str | Column) -> Column:
     """A licence text without what copies of it may change: case, copyright
-    lines, equivalent spellings, punctuation and spacing.  Line ends stay."""
+    lines, list markers, equivalent spellings, punctuation and spacing.  Line
+    ends stay."""
     out = F.lower(text)
     out = F.regexp_replace(
-        out, r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)(?=[^\n]*(?:\d{4}|\(c\)|©))[^\n]*$", ""
+        out, r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)(?=[^\n]*(?:\d{4}|\(c\)|©|[\[{<](?:yyyy|year)))[^\n]*$", ""
+    )
+    out = F.regexp_replace(
+        out, r"(?m)^[^\p{L}\p{N}\n]*(?:\d+(?:\.\d+)*|[a-z]|[ivx]+)[.)](?=[ \t]+\S)", ""
     )
     for pattern, common in EQUIVALENT_SPELLINGS:
         out = F.regexp_replace(out, pattern, common)
@@ -80,5 +84,5 @@ def find_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
 
 def scan_document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Known licence texts and notices in all documents."""
-    licenses = spark.createDataFrame(KNOWN_LICENSES, "license_id string, text string")
+    licenses = spark.createDataFrame(KNOWN_LICENSES + full_texts(), "license_id string, text string")
     return find_licenses(corpus_table(spark, tables_dir, "documents"), licenses)

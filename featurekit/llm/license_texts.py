@@ -1,5 +1,8 @@
 """Texts of common licences and of the notices that stand for them."""
 
+import re
+from importlib.resources import files
+
 _MIT_GRANT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
@@ -60,6 +63,33 @@ IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISI
 OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 
+# Addresses that the Free Software Foundation had while its licences were copied.
+_ADDRESSES = [
+    "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+    "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+    "675 Mass Ave, Cambridge, MA 02139, USA",
+]
+_ADDRESS = re.compile(r"(?:51 Franklin|59 Temple|675 Mass)\b.{,80}?\bUSA\b", re.DOTALL)
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """Licence and text of the long licences in the folder ``licenses``.
+
+    Files are named by licence, with ``__`` before the name of a variant.
+    Copies often leave out the advice that follows the terms.
+    """
+    found = set()
+    for file in files("featurekit.llm").joinpath("licenses").iterdir():
+        license_id = file.name.removesuffix(".txt").split("__")[0]
+        text = file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        for part in (text, terms, terms + end):
+            found.update((license_id, _ADDRESS.sub(address, part)) for address in _ADDRESSES)
+    return sorted(found)
+
+
 # Licence and text; a licence may have several, with and without its title.
 KNOWN_LICENSES = [
     ("MIT", _MIT_GRANT),

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import brute
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from featurekit.llm import chat, decontamination, license_scan, line_dedup, packing
+from featurekit.llm import chat, decontamination, license_scan, license_texts, line_dedup, packing
 from featurekit.llm import quality_classifier, quality_rules, simhash, toxicity, url_filter
 from featurekit.llm.components import connected_components
 
@@ -218,6 +219,24 @@ def test_licenses_match_despite_spelling_and_copyright_lines(spark, docs):
     assert license_scan.find_licenses(docs, known).count() == 0
 
 
+def test_whole_licenses_match_with_filled_in_names_and_other_bullets(spark):
+    texts = dict(license_texts.full_texts())
+    bsd = next(text for name, text in license_texts.KNOWN_LICENSES if name == "BSD-3-Clause")
+    copies = [
+        ("Apache-2.0", texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Nobody")),
+        ("BSD-3-Clause", re.sub(r"(?m)^\d\.", "*", bsd)),
+        *((name, text) for name, text in texts.items() if name not in ("Apache-2.0", "BSD-3-Clause")),
+    ]
+    folder = os.path.join(os.path.dirname(license_texts.__file__), "licenses")
+    with open(f"{folder}/GPL-2.0.txt") as file:
+        old = file.read().replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place - Suite 330, Boston, MA  02111-1307")
+    copies.append(("GPL-2.0", old))
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(copies)], "doc_id long, text string")
+    known = spark.createDataFrame(license_texts.KNOWN_LICENSES + license_texts.full_texts(), "license_id string, text string")
+    found = license_scan.find_licenses(docs, known).filter("scope = 'document'")
+    assert rows_of(found, "doc_id", "license_id") == Counter((i, name) for i, (name, _) in enumerate(copies))
+
+
 def test_url_rules_and_terms(spark):
     expected = {
         "http://A.Example.NET/en/x?q": ("a.example.net", "/en/x", "example.net/en/", "allow"),
