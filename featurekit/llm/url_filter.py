@@ -37,7 +37,7 @@ STRICT_TERMS = [
 SOFT_TERMS = [
     "adult", "ads", "bet", "bets", "bonus", "cheap", "crack", "farm", "free", "gambling",
     "girls", "hot", "jackpot", "keygen", "loan", "nude", "payday", "pharma", "pills", "poker",
-    "serial", "sex", "tits", "torrent", "track", "tracker", "win", "x",
+    "serial", "sex", "tits", "torrent", "track", "tracker", "win",
 ]
 
 #: Distinct soft terms that reject a url together.
@@ -110,17 +110,19 @@ def judge_urls(
     """Judge the ``url`` of every row of ``pages`` (page_id, url).
 
     Returns page_id, host, path, rule, verdict (``allow`` or ``block``) and
-    the numbers of distinct strict and soft terms in host and path.  The
+    the numbers of distinct strict and soft terms in the whole url.  The
     longest fitting host rule decides; without one, a url is blocked for one
-    strict term or ``min_soft`` distinct soft ones.  A null url or one without
-    ``://`` has an empty host and path, no terms, and is allowed.  Every row
-    is judged alone, so repeated rows give equal results.
+    strict term or ``min_soft`` distinct soft ones.  A url without ``://`` has
+    an empty host and path, so only its terms count; a null url is allowed.
+    Every row is judged alone, so repeated rows give equal results.
     """
-    parts = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
+    parts = pages.select(
+        "page_id", "url", url_host("url").alias("host"), url_path("url").alias("path")
+    )
     judged = parts.select(
         "*",
         match_host_rule(F.col("host"), F.col("path"), rules).alias("found"),
-        count_terms(strict, soft)(F.concat("host", "path")).alias("terms"),
+        count_terms(strict, soft)("url").alias("terms"),
     )
     unwanted = (F.col("terms.strict") > 0) | (F.col("terms.soft") >= min_soft)
     return judged.select(

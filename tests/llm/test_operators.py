@@ -245,6 +245,10 @@ def test_url_rules_and_terms(spark):
         "http://x.org/free-bets": ("x.org", "/free-bets", None, "block"),
         "http://sussex.com/classics": ("sussex.com", "/classics", None, "allow"),
         "https://casino.example.com/#a": ("casino.example.com", "/", None, "block"),
+        "https://a.example.com/find?q=porn": ("a.example.com", "/find", None, "block"),
+        "https://a.example.com/#free-bets": ("a.example.com", "/", None, "block"),
+        "https://a.example.com/free?ref=x": ("a.example.com", "/free", None, "allow"),
+        "www.casino.com/slots": ("", "", None, "block"),
         "no scheme": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
