@@ -42,6 +42,9 @@ MIN_EVIDENCE = 14.0
 #: Share of toxic texts among those with a stem, at least; and from where on a
 #: stem is strong, so that one hit is enough.
 MIN_PRECISION, STRONG_PRECISION = 0.3, 0.9
+#: The same where many texts are toxic: how much of the way from the share
+#: among all texts to 1 a stem must cover.
+MIN_GAIN, STRONG_GAIN = 0.2, 0.8
 MAX_STEMS = 2000
 #: Strong stems are dealt to so many voters.
 STEM_VOTERS = 4
@@ -82,8 +85,10 @@ def learn_stems(texts: DataFrame) -> dict[str, int]:
             )
 
     base = texts.agg(F.avg("toxic")).first()[0]
-    if not base or base >= MIN_PRECISION:
+    if not base or base == 1:  # nothing to tell apart
         return {}
+    least = max(MIN_PRECISION, base + MIN_GAIN * (1 - base))
+    strong = max(STRONG_PRECISION, base + STRONG_GAIN * (1 - base))
     needed = MIN_EVIDENCE / np.log(1 / base)
     precision = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     evidence = F.col("toxic") * F.log(precision / base) + F.col("clean") * F.log(
@@ -96,7 +101,7 @@ def learn_stems(texts: DataFrame) -> dict[str, int]:
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .filter(F.col("toxic") > 0)
         .select("stem", precision.alias("precision"), evidence.alias("evidence"))
-        .filter((F.col("precision") >= MIN_PRECISION) & (F.col("evidence") >= MIN_EVIDENCE))
+        .filter((F.col("precision") >= least) & (F.col("evidence") >= MIN_EVIDENCE))
         .orderBy(F.desc("evidence"), F.length("stem"), "stem")
         .limit(20 * MAX_STEMS)
         .collect()
@@ -126,7 +131,7 @@ def learn_stems(texts: DataFrame) -> dict[str, int]:
     varied = {r.stem for r in varied}
     chosen: dict[str, int] = {}
     for r in sums:  # the strongest first; a stem adds nothing to a shorter one as strong
-        voter = len(chosen) % STEM_VOTERS if r.precision >= STRONG_PRECISION else -1
+        voter = len(chosen) % STEM_VOTERS if r.precision >= strong else -1
         shorter = [chosen[r.stem[:n]] for n in STEM_CHARS if r.stem[:n] in chosen]
         if r.stem in varied and max(shorter, default=-2) < min(voter, 0) and len(chosen) < MAX_STEMS:
             chosen[r.stem] = voter

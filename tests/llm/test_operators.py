@@ -273,6 +273,23 @@ def test_chat_events_fold_render_and_read_back(spark):
     assert chat.summarize_conversations(segments.limit(0)).count() == 0
 
 
+def test_word_stems_are_learned_when_half_the_texts_are_toxic(spark):
+    # Made-up words; two of them stand for insults that no general list has.
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(300)]
+    texts = []
+    for i in range(600):
+        said = rng.sample(words, 9)
+        if i % 2:
+            said[4] = rng.choice(["zzoquete", "qquisling"])
+        texts.append((i, " ".join(said), i % 2))
+    docs = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    assert set(toxicity.learn_stems(docs)) == {"zzoq", "qqui"}
+    scores = toxicity.score_toxicity(docs.drop("toxic"), docs.filter("doc_id < 400").drop("text"))
+    found = {r.doc_id: r.toxicity for r in scores.collect()}
+    assert min(found[i] for i in range(401, 600, 2)) > max(found[i] for i in range(400, 600, 2))
+
+
 @pytest.mark.parametrize("kind, folds, held_out", [("quality", 5, 0), ("toxic", 4, 2)])
 def test_classifiers_on_held_out_documents(spark, data_root, docs, no_docs, kind, folds, held_out):
     tables = os.path.join(data_root, "sf0.01")
