@@ -124,10 +124,11 @@ def build_index(docs: DataFrame, terms: dict[bytes, int], gap: int) -> DataFrame
 
 def occurrences(
     phrases: PhraseSet, term_counts: np.ndarray, positions: np.ndarray, slop: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """(window, start) of every place where each word of a window lies within
-    ``slop`` positions of its own place in the window."""
-    none = np.empty(0, np.int64), np.empty(0, np.int64)
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(window, start, found) of every place where each word of a window lies
+    within ``slop`` positions of its own place in the window.  ``found`` is the
+    position of its rarest word; a start may lie before the document's."""
+    none = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     if not len(phrases.windows) or not len(positions):
         return none
     counts, positions = term_counts.astype(np.int64), positions.astype(np.int64)
@@ -145,7 +146,8 @@ def occurrences(
     n = counts[lead]
     window = np.repeat(np.arange(len(alive)), n)
     nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    start = positions[np.repeat(firsts[lead], n) + nth] - rarest[window]
+    lead_at = positions[np.repeat(firsts[lead], n) + nth]
+    start = lead_at - rarest[window]
     for rank in range(1, windows.shape[1]):
         place = by_rarity[window, rank]
         term = windows[window, place]
@@ -154,8 +156,8 @@ def occurrences(
         keep = (term < 0) | (
             (found >= lowest) & (found <= term * span + start + place + slop)
         )
-        window, start = window[keep], start[keep]
-    return alive[window], start
+        window, start, lead_at = window[keep], start[keep], lead_at[keep]
+    return alive[window], start, lead_at
 
 
 def _runs(doc, item, start, end) -> list[np.ndarray]:
@@ -190,8 +192,8 @@ def search_index(index: DataFrame, phrases: PhraseSet, slop: int = SLOP) -> Data
                 )
                 exact_places = np.empty(0, np.int64)
                 for tolerance in sorted({0, slop}):
-                    window, at = occurrences(known, counts, positions, tolerance)
-                    doc = np.searchsorted(starts, np.maximum(at, 0), side="right") - 1
+                    window, at, lead_at = occurrences(known, counts, positions, tolerance)
+                    doc = np.searchsorted(starts, lead_at, side="right") - 1
                     item = known.owners[window]
                     at = np.maximum(at - starts[doc], 0)
                     places = doc * len(known.item_ids) + item

@@ -93,6 +93,16 @@ def test_proximity_match_tolerates_swapped_words(spark):
     assert by_id == {1: ([], ["9"]), 2: (["9"], []), 3: ([], [])}
 
 
+def test_proximity_match_at_the_start_belongs_to_its_own_document(spark):
+    words = [f"w{i}" for i in range(13)]
+    # w1 is the rarest word, and lies one place before its own in document 2.
+    texts = ["other text", " ".join(["w1", "w0", *words[2:]]), " ".join(["w0", *words[2:]])]
+    docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(9, " ".join(words))], "item_id long, text string")
+    found = decontamination.benchmark_matches(docs, items).collect()
+    assert {r.doc_id: r.near_item_ids for r in found} == {1: [], 2: ["9"], 3: []}
+
+
 def test_quality_counts_equal_plain_counts(docs, no_docs):
     columns = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
     judged = quality_rules.clean_lines(docs)
