@@ -20,11 +20,9 @@ TOP_PHRASES = 2000
 SCORE_SCALE = 1_000_000
 
 #: Words a task counts before it passes its stripes on; bounds its memory.
-BUFFER_WORDS = 1 << 21
-#: A word's stripe is cut into so many parts, merged by different tasks.
-STRIPE_PARTS = 32
-#: Rows per Arrow batch of stripes.
-BATCH_ROWS = 50_000
+BUFFER_WORDS = 1 << 20
+#: Groups of stripes per shuffle partition; each is merged in memory.
+GROUPS = 4
 
 # Ends of pieces become a byte that UTF-8 text never holds; A-Z become a-z.
 _PIECE_END = b"\xff"
@@ -49,53 +47,62 @@ class _Vocabulary(dict):
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
-def _stripes(lang: str, texts: list[np.ndarray], vocabulary: _Vocabulary, max_words: int) -> pa.Table:
-    """Counters of one language's texts: a row per first word and part."""
+def _stripes(
+    lang: str, texts: list[np.ndarray], vocabulary: _Vocabulary, max_words: int, parts: int
+) -> pa.RecordBatch:
+    """Counters of one language's texts, as text: a row per part, in it a line
+    per first word, in it ``what follows:count`` for each phrase, all after tabs."""
     words = pa.array([b"", *list(vocabulary)[1:]], pa.binary()).cast(pa.string())
     word_hashes = np.fromiter(map(zlib.crc32, vocabulary), np.int64, len(vocabulary))
     ids = np.concatenate([*texts, np.zeros(max_words, np.int64)])
     at = np.flatnonzero(ids)
+    codes, mixed = ids[at], np.zeros(1, np.int64)
     # The empty prefix: its total is the number of words.
-    heads, parts = [np.zeros(1, np.int64)], [np.zeros(1, np.int64)]
-    rests, counts = [pa.array([""])], [np.array([len(at)])]
-    codes = ids[at]
+    heads, hashes, entries = [np.zeros(1, np.int64)], [mixed], [pa.array([f":{len(at)}"])]
     for length in range(1, max_words + 1):
         phrases, codes, n = np.unique(codes, return_inverse=True, return_counts=True)
+        before, last = np.divmod(phrases, len(vocabulary))
         if length == 1:
-            head, rest, mixed = phrases, pa.array([""] * len(phrases), pa.string()), np.zeros(len(phrases), np.int64)
+            head, rest = last, pa.repeat("", len(last))
         else:
-            before, last = np.divmod(phrases, len(vocabulary))
-            head, mixed = head[before], (mixed[before] * 31 + word_hashes[last]) & 0xFFFFFFFF
+            head = head[before]
             rest = words.take(last) if length == 2 else pc.binary_join_element_wise(rest.take(before), words.take(last), " ")
+        mixed = (mixed[before] * 31 + word_hashes[last]) & 0xFFFFFFFF
         heads.append(head)
-        parts.append(mixed % STRIPE_PARTS)
-        rests.append(rest)
-        counts.append(n)
+        hashes.append(mixed)
+        entries.append(pc.binary_join_element_wise(rest, pa.array(n).cast(pa.string()), ":"))
         follows = ids[at + length] > 0
         at, codes = at[follows], codes[follows] * len(vocabulary) + ids[at[follows] + length]
-    keys = np.concatenate(heads) * STRIPE_PARTS + np.concatenate(parts)
+
+    part = np.concatenate(hashes) % parts
+    keys = part * len(vocabulary) + np.concatenate(heads)
     order = np.argsort(keys, kind="stable")
     keys, starts = np.unique(keys[order], return_index=True)
-    entries = pa.StructArray.from_arrays(
-        [pa.concat_arrays(rests).take(order), pa.array(np.concatenate(counts)[order])], ["rest", "n"]
+    lines = pc.binary_join_element_wise(
+        words.take(keys % len(vocabulary)),
+        _joined(pa.concat_arrays(entries).take(order), starts, "\t"),
+        "\t",
     )
-    return pa.table(
-        {
-            "lang": pa.repeat(pa.scalar(lang, pa.string()), len(keys)),
-            "head": words.take(keys // STRIPE_PARTS),
-            "part": pa.array(keys % STRIPE_PARTS, pa.int32()),
-            "stripe": pa.ListArray.from_arrays(pa.array([*starts, len(order)], pa.int32()), entries),
-        }
+    part, starts = np.unique(keys // len(vocabulary), return_index=True)
+    return pa.RecordBatch.from_arrays(
+        [pa.repeat(pa.scalar(lang, pa.string()), len(part)), pa.array(part, pa.int32()), _joined(lines, starts, "\n")],
+        ["lang", "part", "stripes"],
     )
 
 
-def _count_texts(batches, max_words: int, buffer_words: int):
+def _joined(texts: pa.Array, starts: np.ndarray, separator: str) -> pa.Array:
+    """Neighbouring texts as one, from each start to the next."""
+    ends = pa.array([*starts, len(texts)], pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(ends, texts), separator)
+
+
+def _count_texts(batches, max_words: int, parts: int, buffer_words: int):
     """Stripes of a partition's (lang, text) rows, in blocks of bounded size."""
     vocabulary, texts, size = _Vocabulary(), {}, 0
 
     def flush():
         for lang, numbered in texts.items():
-            yield from _stripes(lang, numbered, vocabulary, max_words).to_batches(BATCH_ROWS)
+            yield _stripes(lang, numbered, vocabulary, max_words, parts)
 
     for batch in batches:
         for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
@@ -108,6 +115,33 @@ def _count_texts(batches, max_words: int, buffer_words: int):
     yield from flush()
 
 
+def _merge_stripes(group: pa.Table, min_count: int) -> pa.Table:
+    """The sums of one group's stripes, as frequent phrases."""
+    lines = pc.list_flatten(pc.split_pattern(group["stripes"].combine_chunks(), "\n"))
+    stripes = pc.split_pattern(lines, "\t")
+    fields, starts = stripes.flatten(), np.asarray(stripes.offsets)[:-1]
+    is_entry = np.ones(len(fields), bool)
+    is_entry[starts] = False
+    entries = pc.split_pattern(fields.filter(pa.array(is_entry)), ":").flatten()
+    sums = (
+        pa.table(
+            {
+                "head": fields.take(pa.array(starts)).take(pc.list_parent_indices(stripes).filter(pa.array(is_entry))),
+                "rest": entries[::2],
+                "n": entries[1::2].cast(pa.int64()),
+            }
+        )
+        .group_by(["head", "rest"], use_threads=False)
+        .aggregate([("n", "sum")])
+    )
+    sums = sums.filter(pc.or_(pc.greater_equal(sums["n_sum"], min_count), pc.equal(sums["head"], "")))
+    phrase = pc.if_else(
+        pc.equal(sums["rest"], ""), sums["head"], pc.binary_join_element_wise(sums["head"], sums["rest"], " ")
+    )
+    lang = pa.repeat(group["lang"][0], len(sums))
+    return pa.table({"lang": lang, "phrase": phrase, "n": sums["n_sum"]})
+
+
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS) -> DataFrame:
     """Occurrences ``n`` of every phrase of up to ``max_words`` words that
     occurs ``min_count`` times or more in its language: (lang, phrase, n).
@@ -116,28 +150,21 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
     Each task keeps a stripe per first word: a counter of what follows it, for
     every length up to ``max_words``.  Stripes of one word are merged
     elementwise, and the merged structure holds the extensions of each prefix
-    as well as its total.  Long stripes are cut by a hash of what follows, so
-    a very frequent word is merged by many tasks, and its counters are summed
-    before they are shuffled.
+    as well as its total.  A hash of the whole phrase says which task merges an
+    entry, so the stripe of a very frequent word is merged by all of them.
     """
     texts = docs.select(
         F.coalesce(F.col("lang"), F.lit("und")).alias("lang"), F.coalesce(F.col("text"), F.lit("")).alias("text")
     )
+    parts = GROUPS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buffer_words = BUFFER_WORDS
     stripes = texts.mapInArrow(
-        lambda batches: _count_texts(batches, max_words, buffer_words),
-        "lang string, head string, part int, stripe array<struct<rest: string, n: bigint>>",
+        lambda batches: _count_texts(batches, max_words, parts, buffer_words),
+        "lang string, part int, stripes string",
     )
-    # Grouping by the same keys and the entry needs no further shuffle.
-    merged = (
-        stripes.repartition("lang", "head", "part")
-        .select("lang", "head", "part", F.inline("stripe"))
-        .groupBy("lang", "head", "part", "rest")
-        .agg(F.sum("n").alias("n"))
-        .filter((F.col("n") >= min_count) | (F.col("head") == ""))
+    return stripes.groupBy("lang", "part").applyInArrow(
+        lambda group: _merge_stripes(group, min_count), "lang string, phrase string, n bigint"
     )
-    phrase = F.when(F.col("rest") == "", F.col("head")).otherwise(F.concat_ws(" ", "head", "rest"))
-    return merged.select("lang", phrase.alias("phrase"), "n")
 
 
 def collocations(
@@ -205,7 +232,7 @@ def top_phrases(scored: DataFrame, top: int = TOP_PHRASES) -> DataFrame:
     score, then by count, then in byte order."""
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     # Each part of a language is cut to its own best first.
-    part = F.pmod(F.xxhash64("phrase"), F.lit(STRIPE_PARTS))
+    part = F.pmod(F.xxhash64("phrase"), F.lit(32))
     best = (
         scored.withColumn("part", part)
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order)))
