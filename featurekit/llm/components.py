@@ -119,13 +119,12 @@ def link_buckets(
         .filter("k > 1")
         .select("bucket", "main")
     )
-    mixed_members = store(placed.join(mixed, "bucket").join(values, "id"), "mixed-buckets")
-    outside = mixed_members.filter("component <> main").select(
-        "bucket", F.col("id").alias("src"), F.col("component").alias("own"), F.col("value").alias("a")
+    mixed_members = store(placed.join(mixed, "bucket"), "mixed-buckets")
+    outside = mixed_members.filter("component <> main").join(values.toDF("id", "a"), "id").select(
+        "bucket", F.col("id").alias("src"), F.col("component").alias("own"), "a"
     )
-    others = mixed_members.select(
-        F.col("bucket").alias("other_bucket"), F.col("id").alias("dst"), "component", "main",
-        F.col("value").alias("b"),
+    others = mixed_members.join(values.toDF("id", "b"), "id").select(
+        F.col("bucket").alias("other_bucket"), F.col("id").alias("dst"), "component", "main", "b"
     )
     across = outside.join(
         others,

@@ -18,18 +18,30 @@ MIN_SIMILARITY = 0.8
 BANDS = 8
 BAND_HASHES = 4
 
-# A shingle starts at each character; a line too short for one is its own.
-_SHINGLES = r"(?s)(?=(.{%d}|^.+\z))."
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), body)[0]
 
 
 def shingle_hashes(
-    line: str | Column,
+    line: str,
     shingle_chars: int = SHINGLE_CHARS,
     hash_function: Callable[[Column], Column] = F.xxhash64,
 ) -> Column:
-    """Sorted distinct hashes of a line's character shingles."""
-    shingles = F.regexp_extract_all(line, F.lit(_SHINGLES % shingle_chars), F.lit(1))
-    return F.sort_array(F.array_distinct(F.transform(shingles, lambda s: hash_function(s))))
+    """Sorted distinct hashes of a line's character shingles.
+
+    A shingle starts at each character; a line too short for one is its own.
+    With four bytes per character, a shingle is cut out without a search."""
+    last = 4 * F.greatest(F.length(line) - shingle_chars, F.lit(0)) + 1
+    width = F.lit(4 * shingle_chars)
+    hashes = let(
+        F.encode(line, "UTF-32"),
+        lambda wide: F.transform(
+            F.sequence(F.lit(1), last, F.lit(4)), lambda i: hash_function(F.substring(wide, i, width))
+        ),
+    )
+    return F.sort_array(F.array_distinct(hashes))
 
 
 def band_keys(hashes: str, bands: int = BANDS, band_hashes: int = BAND_HASHES) -> Column:
@@ -50,27 +62,28 @@ def band_keys(hashes: str, bands: int = BANDS, band_hashes: int = BAND_HASHES) -
 
 
 def numbered_rows(docs: DataFrame) -> DataFrame:
-    """All rows of ``docs``, stored as (row, doc): ids may be missing or
-    repeated, so each row gets a number of its own."""
-    return store(
-        docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")),
-        "numbered-rows",
+    """All rows of ``docs`` as (file, at, doc).  Ids may be missing or repeated,
+    so the file and the place in it tell rows apart.  Rows that don't come
+    straight from files are stored first."""
+    if docs._jdf.queryExecution().analyzed().nodeName() != "LogicalRelation":
+        docs = store(docs, "documents")
+    place = docs.metadataColumn("_metadata")
+    return docs.select(
+        F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("at"), F.struct("*").alias("doc")
     )
 
 
 def document_lines(rows: DataFrame) -> DataFrame:
-    """Lines of ``numbered_rows`` that aren't blank: row, doc_id, line number
-    from 0, the line in lower case without outer spaces, and two hashes that
-    identify it."""
+    """Lines of ``numbered_rows`` that aren't blank: file, at, doc_id, line
+    number from 0, the line in lower case without outer spaces, and two hashes
+    that identify it."""
     lines = rows.select(
-        "row", "doc.doc_id", F.posexplode(F.split("doc.text", "\n")).alias("line_no", "raw")
+        "file", "at", "doc.doc_id", F.posexplode(F.split("doc.text", "\n")).alias("line_no", "raw")
     )
     return (
         lines.filter(F.col("raw").rlike(r"\S"))
-        .select("row", "doc_id", "line_no", F.lower(F.trim("raw")).alias("line"))
-        .select(
-            "*", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), F.col("line")).alias("h2")
-        )
+        .select("file", "at", "doc_id", "line_no", F.lower(F.trim("raw")).alias("line"))
+        .select("*", F.xxhash64("line").alias("h1"), F.hash("line").alias("h2"))
     )
 
 
@@ -99,61 +112,60 @@ def similar_sets(a: Column, b: Column, min_similarity: float) -> Column:
 
 
 def repeated_lines(rows: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """Lines of ``numbered_rows`` to remove: row and sorted line numbers (``drop``).
+    """Lines of ``numbered_rows`` to remove: file, at and line numbers (``drop``).
 
     Equal lines, and lines that chains of similar pairs connect, form a
-    component; its first line in order of (doc_id, row, line number) stays.
-    Rows without a doc_id come first.
+    component; its first line in order of (doc_id, file, place, line number)
+    stays.  Rows without a doc_id come first.
     """
+    line = ["h1", "h2"]
     # One pass over the texts computes all hashes; later steps move hashes only.
     occurrences = store(
         document_lines(rows)
-        .select("row", "doc_id", "line_no", "h1", "h2", shingle_hashes("line").alias("hashes"))
-        .select("row", "doc_id", "line_no", "h1", "h2", band_keys("hashes").alias("keys")),
+        .select("file", "at", "doc_id", "line_no", *line, shingle_hashes("line").alias("hashes"))
+        .select("file", "at", "doc_id", "line_no", *line, band_keys("hashes").alias("keys")),
         "line-hashes",
     )
+    repeated = store(occurrences.groupBy(line).count().filter("count > 1").select(line), "equal-lines")
+    copies = checked_broadcast(repeated)
+    signed = occurrences.select(*line, "keys")
+    distinct = signed.join(copies, line, "left_anti").union(
+        signed.join(copies, line, "left_semi").dropDuplicates(line)
+    )
+    shared = shared_buckets(distinct.select(*line, F.explode("keys").alias("bucket")))
     lines = store(
-        occurrences.select("h1", "h2", "keys")
-        .distinct()
-        .withColumn("id", F.monotonically_increasing_id()),
-        "distinct-lines",
+        shared.select(line).distinct().withColumn("id", F.monotonically_increasing_id()), "candidate-lines"
     )
-    hashes = lines.select("id", "h1", "h2")
-    members = shared_buckets(lines.select("id", F.explode("keys").alias("bucket")))
-    sets = candidate_shingles(rows, members.select("id").distinct().join(hashes, "id"))
+    members = shared.join(lines, line).select("bucket", "id")
+    sets = candidate_shingles(rows, lines)
     groups = link_buckets(members, sets, lambda a, b: similar_sets(a, b, min_similarity))
-    linked = store(
-        groups.join(hashes, "id")
-        .select("h1", "h2", "component")
-        .join(hashes.toDF("component", "root1", "root2"), "component")
-        .drop("component"),
-        "linked-lines",
+    linked = (
+        groups.join(lines, "id")
+        .select(*line, "component")
+        .join(lines.toDF("root1", "root2", "component"), "component")
+        .drop("component")
     )
-    # Lines without a similar one are their own root.
-    placed = store(
-        occurrences.select("row", "doc_id", "line_no", "h1", "h2")
-        .join(checked_broadcast(linked), ["h1", "h2"], "left")
-        .select(
-            "row",
-            "doc_id",
-            "line_no",
-            F.coalesce("root1", "h1").alias("root1"),
-            F.coalesce("root2", "h2").alias("root2"),
+    # Roots, and equal lines without a similar one, belong to themselves.
+    alone = repeated.union(linked.select("root1", "root2")).distinct()
+    roots = store(
+        alone.join(linked, line, "full").select(
+            *line, F.coalesce("root1", "h1").alias("root1"), F.coalesce("root2", "h2").alias("root2")
         ),
-        "placed-lines",
+        "line-roots",
+    )
+    placed = store(
+        occurrences.drop("keys").join(checked_broadcast(roots), line).drop(*line), "repeated-lines"
     )
+    place = ["file", "at", "line_no"]
     firsts = (
         placed.groupBy("root1", "root2")
-        .agg(F.min(F.struct("doc_id", "row", "line_no")).alias("first"), F.count("row").alias("n"))
-        .filter("n > 1")
-        .select("root1", "root2", "first.row", "first.line_no")
-        .toDF("root1", "root2", "first_row", "first_line")
+        .agg(F.min(F.struct("doc_id", *place)).alias("first"))
+        .select(*[f"first.{c}" for c in place])
     )
     return (
-        placed.join(firsts, ["root1", "root2"])
-        .filter("row <> first_row or line_no <> first_line")
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_list("line_no")).alias("drop"))
+        placed.join(checked_broadcast(firsts), place, "left_anti")
+        .groupBy("file", "at")
+        .agg(F.collect_list("line_no").alias("drop"))
     )
 
 
@@ -161,25 +173,35 @@ def dedupe_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> Dat
     """Keep one line of every group of near-equal lines in ``docs``.
 
     Returns all rows and columns of ``docs`` with the repeated lines taken out
-    of ``text``, plus ``n_removed_lines``.  Blank lines are
-    layout: they stay and are never linked.  Null texts stay null.  Every row is
-    a document of its own, also if its doc_id is missing or repeated.  A
-    document of repeated lines only is left with an empty text.
+    of ``text``, plus ``n_removed_lines`` (``n_removed_lines_``, and so on, if
+    ``docs`` has a column of that name).  Blank lines are layout: they stay and
+    are never linked.  Null texts stay null.  Every row is a document of its
+    own, also if its doc_id is missing or repeated.  A document of repeated
+    lines only is left with an empty text.
     """
     rows = numbered_rows(docs)
-    drops = store(repeated_lines(rows, min_similarity), "repeated-lines")
-    lines = F.split("doc.text", "\n")
-    left = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("drop", i)), "\n")
-    joined = rows.join(checked_broadcast(drops), "row", "left")
+    drops = store(repeated_lines(rows, min_similarity), "lines-to-remove")
+    left = let(
+        F.split("doc.text", "\n"),
+        lambda lines: F.array_join(
+            F.transform(
+                F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "drop"), lambda i: lines[i]
+            ),
+            "\n",
+        ),
+    )
+    joined = rows.join(checked_broadcast(drops), ["file", "at"], "left")
     removed = F.coalesce(F.size("drop"), F.lit(0))
     columns = [
         F.when(removed > 0, left).otherwise(F.col("doc.text")).alias("text")
         if c == "text"
         else F.col(f"doc.`{c}`")
         for c in docs.columns
-        if c != "n_removed_lines"
     ]
-    return joined.select(*columns, removed.alias("n_removed_lines"))
+    count_name = "n_removed_lines"
+    while count_name in docs.columns:
+        count_name += "_"
+    return joined.select(*columns, removed.alias(count_name))
 
 
 def dedupe_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

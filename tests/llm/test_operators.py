@@ -316,3 +316,14 @@ def test_classifiers_on_held_out_documents(spark, data_root, docs, no_docs, kind
     else:
         assert toxicity.score_toxicity(docs, empty).count() == docs.count()
         assert toxicity.score_toxicity(no_docs, empty).count() == 0
+
+
+def test_line_removal_keeps_other_columns_and_long_texts(spark):
+    # Made-up text: one line said over and over, then one of its own.
+    docs = spark.createDataFrame(
+        [(1, "same words again\n" * 80_000 + "the only other line", 7, "x")],
+        "doc_id long, text string, n_removed_lines int, at string",
+    )
+    row = line_dedup.dedupe_lines(docs).first()
+    assert (row.n_removed_lines, row.at, row.n_removed_lines_) == (7, "x", 79_999)
+    assert row.text == "same words again\nthe only other line\n" or row.text == "same words again\nthe only other line"
