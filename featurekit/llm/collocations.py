@@ -21,8 +21,10 @@ SCORE_SCALE = 1_000_000
 
 #: Words a task counts before it passes its stripes on; bounds its memory.
 BUFFER_WORDS = 1 << 20
-#: Groups of stripes per shuffle partition; each is merged in memory.
+#: Groups of stripes: so many per shuffle partition at least, and one for so many
+#: bytes of text, as each group is merged in memory.
 GROUPS = 4
+GROUP_BYTES = 1 << 24
 
 # Ends of pieces become a byte that UTF-8 text never holds; A-Z become a-z.
 _PIECE_END = b"\xff"
@@ -156,7 +158,8 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int =
     texts = docs.select(
         F.coalesce(F.col("lang"), F.lit("und")).alias("lang"), F.coalesce(F.col("text"), F.lit("")).alias("text")
     )
-    parts = GROUPS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(GROUPS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // GROUP_BYTES)
     buffer_words = BUFFER_WORDS
     stripes = texts.mapInArrow(
         lambda batches: _count_texts(batches, max_words, parts, buffer_words),

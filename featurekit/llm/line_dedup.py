@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekit.llm.components import link_buckets, shared_buckets
-from featurekit.llm.storage import corpus_table, store
+from featurekit.llm.storage import corpus_table, store, unused_name
 from featurekit.operators.joins import checked_broadcast
 
 SHINGLE_CHARS = 12
@@ -198,10 +198,7 @@ def dedupe_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> Dat
         else F.col(f"doc.`{c}`")
         for c in docs.columns
     ]
-    count_name = "n_removed_lines"
-    while count_name in docs.columns:
-        count_name += "_"
-    return joined.select(*columns, removed.alias(count_name))
+    return joined.select(*columns, removed.alias(unused_name(docs, "n_removed_lines")))
 
 
 def dedupe_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from functools import cache
 
@@ -36,6 +37,8 @@ _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
+# The faster encoder's search runs out of stack in very long white space.
+_LONG_SPACE = re.compile(r"\s{1000}")
 
 
 @cache
@@ -44,9 +47,11 @@ def load_tokenizer(path: str):
     the ``tokenizers`` JSON format.
 
     Ids of these vocabularies are merge ranks, so the faster ``tiktoken``
-    encoder gives the same ids as ``tokenizers`` itself.
+    encoder gives the same ids as ``tokenizers`` itself, which encodes only
+    texts with very long runs of white space.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(path, encoding="utf-8") as file:
         stored = json.load(file)
@@ -62,7 +67,11 @@ def load_tokenizer(path: str):
         "byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special
     )
 
+    slower = cache(lambda: Tokenizer.from_file(path))
+
     def encode(text: str) -> list[int]:
+        if _LONG_SPACE.search(text):
+            return slower().encode(text, add_special_tokens=False).ids
         if any(mark in text for mark in special):
             return encoding.encode(text, allowed_special="all")
         return encoding.encode_ordinary(text)

@@ -26,11 +26,15 @@ MAX_HEADING_WORDS = 10
 # Marks between the links of a navigation bar or the cells of a table.
 SEPARATORS = "|»›•>"
 MIN_SEPARATORS = 3
-# Phrases of page furniture; a short line that has one is boilerplate.
+# Phrases of page furniture in English, German, French and Spanish; a short line
+# that has one is boilerplate.
 BOILERPLATE = [
     "accept cookies", "all rights reserved", "click here", "cookie policy", "enable javascript",
     "log in", "lorem ipsum", "privacy policy", "read more", "share this", "sign in", "sign up",
     "subscribe to", "terms of service", "terms of use",
+    "alle rechte vorbehalten", "cookies akzeptieren", "hier klicken",
+    "accepter les cookies", "cliquez ici", "tous droits réservés",
+    "aceptar cookies", "haga clic aquí", "todos los derechos reservados",
 ]
 MAX_BOILERPLATE_WORDS = 25
 
@@ -83,16 +87,15 @@ def repeated_words(words: str, n_words: str, size: int = WINDOW_WORDS) -> Column
 
 def failed_line(line: Column) -> Column:
     """Whether a line is navigation, boilerplate, symbols or unpunctuated."""
-    spaces = F.length(line) - F.length(F.regexp_replace(line, r"[\x20\x09-\x0D]+", ""))
-    long_for = lambda n: spaces >= n  # at least n + 1 words
-    unpunctuated = long_for(MAX_HEADING_WORDS) & (count_characters(line, SENTENCE_MARKS) == 0)
+    words = F.size(word_array(line))
+    unpunctuated = (count_characters(line, SENTENCE_MARKS) == 0) & (words > MAX_HEADING_WORDS)
     navigation = (count_characters(line, SEPARATORS) >= MIN_SEPARATORS) & (
-        6 * count_characters(line, SEPARATORS) >= spaces
+        6 * count_characters(line, SEPARATORS) >= words - 1
     )
     symbols = (count_characters(line, SYMBOLS) >= MIN_SEPARATORS) & (
-        3 * count_characters(line, SYMBOLS) >= spaces
+        3 * count_characters(line, SYMBOLS) >= words - 1
     )
-    furniture = ~long_for(MAX_BOILERPLATE_WORDS) & F.lower(line).rlike("|".join(BOILERPLATE))
+    furniture = (words <= MAX_BOILERPLATE_WORDS) & F.lower(line).rlike("|".join(BOILERPLATE))
     return unpunctuated | navigation | symbols | furniture
 
 

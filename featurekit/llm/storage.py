@@ -13,6 +13,14 @@ def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores after it as ``df`` has columns of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def store(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it
     back.  What follows starts from the stored rows: nothing is computed

@@ -327,3 +327,51 @@ def test_line_removal_keeps_other_columns_and_long_texts(spark):
     row = line_dedup.dedupe_lines(docs).first()
     assert (row.n_removed_lines, row.at, row.n_removed_lines_) == (7, "x", 79_999)
     assert row.text == "same words again\nthe only other line\n" or row.text == "same words again\nthe only other line"
+
+
+def test_indented_lines_and_headings_stay(spark):
+    text = "\n".join(["            return x", "\t   A Heading", "word " * 11, "Hier klicken", "It is so, he said."])
+    cleaned = quality_rules.clean_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert cleaned.clean_text.split("\n") == ["            return x", "\t   A Heading", "It is so, he said."]
+
+
+def test_very_long_white_space_is_tokenised(spark):
+    encode = packing.load_tokenizer(packing.tokenizer_file())
+    short, long = encode("a" + " " * 900 + "b\n"), encode("a" + " " * 1_000_000 + "b\n")
+    assert short[0] == long[0] and short[-2:] == long[-2:] and len(long) > len(short)
+
+
+@pytest.mark.parametrize("rows", [60, 0])
+def test_pipeline_stages_keep_all_columns(spark, tmp_path, rows):
+    # Made-up corpus: good prose, junk, near copies and one benchmark passage.
+    rng = random.Random(8)
+    passage = sentence(rng, 40)
+    texts = [sentence(rng, 120) + "\n" + sentence(rng, 90) if i % 3 else "$ # 0x " * 30 for i in range(rows)]
+    texts[5:8] = [texts[4], texts[4] + " again", passage][: len(texts)]
+    clashing = "_key string, _quality int, _digest string, score int, n_removed_lines int, file string, at int"
+    docs = spark.createDataFrame(
+        [(i, t, "en", "s", len(t), "k", 1, "d", 2, 3, "f", 4) for i, t in enumerate(texts)][:rows],
+        f"doc_id long, text string, lang string, source string, n_chars long, {clashing}",
+    )
+    labels = [(i, int(i % 3 > 0), 0) for i in range(rows)]
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    items = [(1, passage)] if rows else []
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    left = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    counts = []
+    for i, (_, stage) in enumerate(corpus_pipeline.STAGES):
+        left.write.parquet(f"{tmp_path}/{i}")
+        left = stage(spark, spark.read.parquet(f"{tmp_path}/{i}"), str(tmp_path))
+        if i < 4:
+            assert left.schema == docs.schema
+            clash = {tuple(r)[5:] for r in left.collect()}
+            assert clash <= {("k", 1, "d", 2, 3, "f", 4)}
+        counts.append(left.count())
+    if rows:
+        ids = {r.doc_id for r in left.collect()}
+        # 5 and 6 repeat lines of 4 only; one of the emptied documents stays.
+        assert {4, 5, 8} <= ids and not ids & {3, 6, 7, 9}
+    else:
+        assert counts == [0] * 5
