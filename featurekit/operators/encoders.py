@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurekit.operators.joins import checked_broadcast
@@ -154,3 +154,43 @@ def one_hot_long(df: DataFrame, id_col: str, cols: Sequence[str]) -> DataFrame:
         F.concat_ws("_", "_c._source", "_c._value").alias("feature_name"),
         F.coalesce(F.col("_own")[F.col("_c._source")] == F.col("_c._value"), F.lit(False)).alias("flag"),
     )
+
+
+# --- means without a row's own outcome -------------------------------------------------
+
+
+def fit_out_of_fold_means(df: DataFrame, cols: Sequence[str], outcome: Column, fold: Column) -> DataFrame:
+    """Mean ``outcome`` of each value of ``cols`` outside each fold:
+    column_name, value, fold, mean.
+
+    One pass counts per value and fold; a mean is added up from the other
+    folds' sums, so a fold's own outcomes never touch it.  NULL values and
+    outcomes are left out; without an outcome in other folds the mean is NULL.
+    """
+    values = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols]
+    folds = (
+        df.select(fold.alias("fold"), outcome.cast("double").alias("outcome"), F.inline(F.array(*values)))
+        .filter("value is not null")
+        .groupBy("column_name", "value", "fold")
+        .agg(F.coalesce(F.sum("outcome"), F.lit(0.0)).alias("total"), F.count("outcome").alias("n"))
+        .groupBy("column_name", "value")
+        .agg(F.sort_array(F.collect_list(F.struct("fold", "total", "n"))).alias("folds"))
+        .select("column_name", "value", "folds", F.explode("folds.fold").alias("fold"))
+    )
+    others = F.filter("folds", lambda f: f["fold"] != F.col("fold"))
+    add = lambda part: F.aggregate(others, F.lit(0.0), lambda total, f: total + f[part])
+    return folds.select(
+        "column_name", "value", "fold", F.try_divide(add("total"), add("n")).alias("mean")
+    )
+
+
+def attach_out_of_fold_means(df: DataFrame, fitted: DataFrame, cols: Sequence[str], fold: str) -> DataFrame:
+    """``df`` with ``<column>_outcome_mean`` for each of ``cols``, from stored
+    ``fit_out_of_fold_means``; rows of one fold with equal values get equal means."""
+    for c in cols:
+        means = fitted.filter(F.col("column_name") == c).select(
+            F.col("value").alias("_value"), F.col("fold").alias("_fold"), F.col("mean").alias(f"{c}_outcome_mean")
+        )
+        same = (F.col(c).cast("string") == F.col("_value")) & (F.col(fold) == F.col("_fold"))
+        df = df.join(checked_broadcast(means), same, "left").drop("_value", "_fold")
+    return df

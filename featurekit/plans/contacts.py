@@ -16,8 +16,10 @@ from featurekit.functions import encodings as E
 from featurekit.operators.encoders import (
     apply_frequency_encoder,
     apply_label_encoder,
+    attach_out_of_fold_means,
     fit_frequency_encoder,
     fit_label_encoder,
+    fit_out_of_fold_means,
     group_mean,
     one_hot_long,
     one_hot_wide,
@@ -221,3 +223,21 @@ def engineer_contact_features(spark: SparkSession, tables_dir: str) -> DataFrame
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .csv(target)
     )
+
+
+# Contact columns that are encoded by their share of successes, and the number of folds.
+OUTCOME_MEAN_COLUMNS = ["job", "marital", "education", "contact", "month", "poutcome"]
+FOLDS = 5
+
+
+def out_of_fold_group_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of successes among contacts with the same value, for six columns,
+    taken from the folds that a contact isn't in."""
+    rows = read_table(spark, tables_dir, BANK_CONTACTS).withColumn(
+        "fold", F.pmod("contact_id", F.lit(FOLDS)).cast("int")
+    )
+    outcome = F.when(F.col("y") == "yes", 1).when(F.col("y") == "no", 0)
+    fitted = fit_out_of_fold_means(rows, OUTCOME_MEAN_COLUMNS, outcome, F.col("fold"))
+    stored = store_and_reload(spark, fitted, "out_of_fold_means")
+    encoded = attach_out_of_fold_means(rows, stored, OUTCOME_MEAN_COLUMNS, "fold")
+    return encoded.select("contact_id", "fold", *[f"{c}_outcome_mean" for c in OUTCOME_MEAN_COLUMNS])

@@ -21,6 +21,7 @@ from featurekit.plans import loans as L
 from featurekit.session import ensure_utc, new_run_dir
 from featurekit.sources import ingest as I
 from featurekit.sources import versioned as V
+from featurekit.sources.fs import qualified
 from featurekit.sources.tables import (
     ACCEPTED_EXPORT_COLUMNS,
     ACCEPTED_RAW,
@@ -38,6 +39,8 @@ from featurekit.sources.writers import (
 )
 
 FIRST_YEAR, LAST_YEAR = 2007, 2011
+# What the names of a table's export files contain if no file has the table's name.
+EXPORT_KEYWORDS = {ACCEPTED_RAW: "accepted", REJECTED_RAW: "rejected"}
 DATE_COLUMN = {ACCEPTED_RAW: "issue_d", REJECTED_RAW: "application_date"}
 
 # Raw accepted columns that staging types, by kind.
@@ -317,20 +320,16 @@ def export_loan_features_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- file ingest ---------------------------------------------------------------------------
 
 
-def ingest_accepted(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted-loan exports under ``root`` as the raw text table: headers
-    normalized and aligned per file, junk lines dropped, issue years 2007 to
-    2011 kept; the 45 export columns in export order."""
-    raw = I.load_raw(spark, root, ACCEPTED_EXPORT_COLUMNS)
+def keep_accepted_lines(raw: DataFrame) -> DataFrame:
+    """Accepted-loan lines without junk lines, issue years 2007 to 2011 only."""
     kept = I.drop_junk_rows(raw, EXPORT_HEADER_TEXT[ACCEPTED_RAW], "issue_d")
     year = C.first_four_digit_year("issue_d")
     return kept.filter(F.coalesce(year.between(FIRST_YEAR, LAST_YEAR), F.lit(False)))
 
 
-def ingest_rejected(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected-application exports under ``root`` as the raw text table with
-    normalized column names; junk lines dropped, years 2007 to 2011 kept."""
-    raw = I.load_raw(spark, root, REJECTED_EXPORT_COLUMNS)
+def keep_rejected_lines(raw: DataFrame) -> DataFrame:
+    """Rejected-application lines without repeated headers and blank lines,
+    application years 2007 to 2011 only."""
     no_blank = raw.filter(
         ~I.is_header_line(EXPORT_HEADER_TEXT[REJECTED_RAW])
         & ~I.is_blank_line(REJECTED_EXPORT_COLUMNS)
@@ -338,6 +337,47 @@ def ingest_rejected(spark: SparkSession, root: str) -> DataFrame:
     return I.filter_year_range(no_blank, "application_date", FIRST_YEAR, LAST_YEAR)
 
 
+KEEP_LINES = {ACCEPTED_RAW: keep_accepted_lines, REJECTED_RAW: keep_rejected_lines}
+
+
+def load_mixed_exports(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Load a folder tree that holds exports of both kinds into the two raw
+    tables under ``store`` (a fresh folder by default), and report every file.
+
+    Files go to the tables by name (see ``files_by_table``).  Both tables are
+    written anew, with each line's file in ``source_file``.  Returns one row per
+    non-empty CSV file: its path under ``root``, the table that took it, and the lines it
+    added there, 0 for files that are damaged or hold no line to keep.
+    """
+    store = store or new_run_dir(spark, "raw_tables")
+    files = I.list_csv_files(spark, root)
+    loaded, table_of = None, {}
+    for table, taken in I.files_by_table(files, EXPORT_KEYWORDS).items():
+        table_of |= {row.path: table for row in taken}
+        write_table(KEEP_LINES[table](I.load_files(spark, taken, EXPORT_COLUMNS[table])), f"{store}/{table}")
+        lines = read_table_version(spark, f"{store}/{table}").groupBy(I.SOURCE_COLUMN).count()
+        loaded = lines if loaded is None else loaded.union(lines)
+    base = qualified(spark, root).rstrip("/") + "/"
+    listed = spark.createDataFrame(
+        [(row.file_path, row.path.removeprefix(base), table_of.get(row.path)) for row in files],
+        "file_path string, source_file string, table_name string",
+    )
+    return listed.join(loaded.toDF("file_path", "lines"), "file_path", "left").select(
+        "source_file", "table_name", F.coalesce("lines", F.lit(0)).alias("loaded_lines")
+    )
+
+
+def ingest_accepted(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted-loan exports under ``root`` as the raw text table: the 45 export
+    columns of the lines to keep."""
+    return keep_accepted_lines(I.load_raw(spark, root, ACCEPTED_EXPORT_COLUMNS))
+
+
+def ingest_rejected(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected-application exports under ``root`` as the raw text table."""
+    return keep_rejected_lines(I.load_raw(spark, root, REJECTED_EXPORT_COLUMNS))
+
+
 def load_accepted_exports(
     spark: SparkSession, root: str, target: str | None = None, mode: str = "overwrite"
 ) -> DataFrame:

@@ -24,8 +24,11 @@ ONLINE_BROADCAST_ROWS = 100_000
 
 
 def feature_store_root(spark: SparkSession) -> str:
-    """Where tables are published unless a job is told otherwise."""
-    return f"{shared_dir(spark)}/feature_store"
+    """Where tables are published unless a job is told otherwise: in the folder
+    that ``spark.checkpoint.dir`` names, so that later sessions find them.  Spark
+    gives each session a folder of its own in there, which wouldn't do."""
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return f"{(configured or shared_dir(spark)).rstrip('/')}/feature_store"
 
 
 def published_table(spark: SparkSession, layer: str, name: str, root: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurekit.operators.evidence import evidence_bins
 from featurekit.operators.store import AsOfSide, materialize_latest, point_in_time_join
 from featurekit.plans import loans as L
 from featurekit.session import ensure_utc
@@ -22,6 +23,11 @@ FINAL_STATUSES = {
     "Fully Paid": 0,
     "Does not meet the credit policy. Status:Fully Paid": 0,
 }
+# Number features of the credit-risk training set.
+NUMBER_FEATURES = [
+    *[c for c in L.LOAN_FEATURE_COLUMNS if c not in ("loan_id", "event_timestamp", "fico_band")],
+    *BORROWER_FEATURES, "state_rejects_in_month",
+]
 # Slices over which loans without a borrower are spread in borrower joins.
 NO_BORROWER_SLICES = 1000
 
@@ -87,6 +93,13 @@ def build_credit_risk_training_set(spark: SparkSession, tables_dir: str) -> Data
     return store_and_reload(spark, out, "credit_risk_training_set")
 
 
+def bin_by_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scorecard bins of every number feature, learned from the finished loans;
+    stored for encoding later loans (``encode_by_evidence``) and returned."""
+    loans = build_credit_risk_training_set(spark, tables_dir)
+    return store_and_reload(spark, evidence_bins(loans, NUMBER_FEATURES), "evidence_bins")
+
+
 def compare_online_and_training_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feature of the loan service, how many requests get the same value
     online and in the training set, another one, or one from one side only."""

@@ -13,6 +13,12 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(conf)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, as Spark's file index spells it."""
+    _, p, fs = _fs(spark, path)
+    return p.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     _, p, fs = _fs(spark, path)
     return bool(fs.exists(p))

@@ -3,9 +3,8 @@
 Export files share no guaranteed column order: headers are read per file,
 files are grouped by header, each group is read with its own column names
 and aligned to the target columns by normalized name, and the groups are
-unioned.  Spark's file index lists the files; only header lines are read on
-the driver (one short read per file, concurrently); the rows themselves are
-parsed by Spark's CSV reader in parallel.
+unioned.  Spark's file index lists the files, one Spark job reads them to their
+ends and returns their header lines, and Spark's CSV reader parses the rows.
 
 Helpers here also recognise junk lines (repeated headers, blank lines),
 derive normalized column names and infer a column-type manifest.
@@ -18,9 +17,8 @@ import io
 import logging
 import re
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -29,8 +27,8 @@ from featurekit.functions.columns import DECIMAL_PATTERN, INTEGER_PATTERN, first
 log = logging.getLogger(__name__)
 
 CSV_SUFFIXES = (".csv", ".csv.gz")
-# Header lines are read concurrently, one small read per file.
-HEADER_READERS = 16
+#: Column with the file that a loaded line came from, as Spark spells it.
+SOURCE_COLUMN = "source_file"
 # Well-formed UTF-8 sequences, each byte written as the character of its number.
 VALID_UTF8 = (
     r"[\x00-\x7F]+|[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|\xED[\x80-\x9F][\x80-\xBF]"
@@ -184,74 +182,86 @@ def infer_schema(df: DataFrame, columns: Sequence[str], table_name: str) -> Data
 # --- files ---------------------------------------------------------------------------------
 
 
-def _hadoop(spark: SparkSession):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return jvm, conf
-
-
-def list_csv_files(spark: SparkSession, root: str) -> list[str]:
+def list_csv_files(spark: SparkSession, root: str) -> list[Row]:
     """Every non-empty file under ``root`` whose name ends in ``.csv`` or
-    ``.csv.gz`` in any case, found recursively.
+    ``.csv.gz`` in any case, found recursively: its path, and ``file_path``, the
+    path as Spark spells it in a row's metadata.
 
-    Spark's own file index does the listing (in parallel for large trees);
-    only the path and length columns are selected, so no file is read.
+    Spark's own file index does the listing (in parallel for large trees); no
+    file is read.
     """
     listed = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
         .load(root)
-        .select("path", "length")
+        .select("path", "_metadata.file_path")
+        .orderBy("path")
         .collect()
     )
-    found = []
-    for row in listed:
-        name = row.path.rsplit("/", 1)[-1].lower()
-        if row.length > 0 and name.endswith(CSV_SUFFIXES) and not name.startswith(("_", ".")):
-            found.append(row.path)
-    return sorted(found)
-
-
-def read_header(spark: SparkSession, path: str) -> list[str] | None:
-    """The header fields of one CSV file (gzip is decompressed); ``None``
-    for an empty or unreadable file, which is logged."""
-    jvm, conf = _hadoop(spark)
-    try:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        stream = p.getFileSystem(conf).open(p)
-        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(p)
-        if codec is not None:
-            stream = codec.createInputStream(stream)
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        try:
-            line = reader.readLine()
-        finally:
-            reader.close()
-    except Exception as exc:
-        log.warning("skipping unreadable file %s: %s", path, exc)
-        return None
-    if line is None:
-        return None
-    line = line.lstrip("\ufeff")
-    return next(csv.reader(io.StringIO(line)), None)
+    names = [row.path.rsplit("/", 1)[-1].lower() for row in listed]
+    return [
+        row for row, name in zip(listed, names)
+        if name.endswith(CSV_SUFFIXES) and not name.startswith(("_", "."))
+    ]
 
 
-def undamaged_files(spark: SparkSession, files: Sequence[str]) -> list[str]:
-    """The files that can be read to their end; others are logged.
+def files_by_table(files: Sequence[Row], keywords: Mapping[str, str]) -> dict[str, list[Row]]:
+    """Share ``files`` out to the tables that ``keywords`` names.
 
-    Spark reads all files at once; only if that fails is the list halved until
-    the damaged files are found, so that none is loaded in part.
+    A table takes the files whose name contains its own, or if there are none,
+    those whose name contains its keyword.  Case and folder names don't count;
+    a file that fits several tables goes to the first.  Files that no table
+    takes are logged.
+    """
+    left, taken = list(files), {}
+    has = lambda row, word: word.lower() in row.path.rsplit("/", 1)[-1].lower()
+    for table, keyword in keywords.items():
+        named = any(has(row, table) for row in files)
+        taken[table] = [row for row in left if has(row, table if named else keyword)]
+        left = [row for row in left if row not in taken[table]]
+    for row in left:
+        log.warning("no table takes file %s", row.path)
+    return taken
+
+
+def read_headers(spark: SparkSession, files: Sequence[Row]) -> dict[str, list[str]]:
+    """Header fields of each file in ``files``, by path.  Damaged files are
+    logged and left out.
+
+    Executors read every file to its end, so damage shows before a line is
+    loaded; one line per file reaches the driver.  Only if the job fails is the
+    list halved until the damaged files are found.
     """
+    if not files:
+        return {}
+    # A large opening cost puts each piece of a file in a partition of its own;
+    # the header is the first line of the one that starts at byte 0.
+    cost = "spark.sql.files.openCostInBytes"
+    usual = spark.conf.get(cost)
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
     try:
-        reader = spark.read.option("ignoreCorruptFiles", False)
-        reader.text(list(files)).agg(F.max(F.length("value"))).collect()
-        return list(files)
+        spark.conf.set(cost, str(1 << 40))
+        lines = (
+            spark.read.option("ignoreCorruptFiles", False)
+            .text([row.path for row in files])
+            .select("value", "_metadata.file_path", "_metadata.file_block_start", first.alias("first"))
+            .filter("first and file_block_start = 0")
+            .collect()
+        )
     except Exception as exc:
         if len(files) == 1:
-            log.warning("skipping damaged file %s: %s", files[0], str(exc)[:200])
-            return []
+            log.warning("skipping damaged file %s: %s", files[0].path, str(exc)[:200])
+            return {}
         half = len(files) // 2
-        return undamaged_files(spark, files[:half]) + undamaged_files(spark, files[half:])
+        return read_headers(spark, files[:half]) | read_headers(spark, files[half:])
+    finally:
+        spark.conf.set(cost, usual)
+    paths = {row.file_path: row.path for row in files}
+    headers = {
+        paths[row.file_path]: next(csv.reader(io.StringIO(row.value.lstrip("\ufeff"))), None)
+        for row in lines
+    }
+    return {path: header for path, header in headers.items() if header}
 
 
 def text_from_bytes(c: Column) -> Column:
@@ -269,8 +279,10 @@ def scan_csv(
 
     Quoted commas, quotes and (with ``multiline``) newlines survive; leading
     and trailing spaces are kept; empty fields are NULL; bytes that aren't valid
-    UTF-8 are removed.  A damaged file fails the read (see ``undamaged_files``).  Multi-line parsing reads each file in one task; exports known
-    to hold no quoted newlines can turn it off so large plain files split.
+    UTF-8 are removed.  A last column, ``SOURCE_COLUMN``, names each line's file.
+    A damaged file fails the read (see ``read_headers``).  Multi-line parsing
+    reads each file in one task; exports known to hold no quoted newlines can
+    turn it off so large plain files split.
     """
     schema = StructType([StructField(n, StringType(), True) for n in names])
     # Read byte by byte: a UTF-8 reader would turn invalid bytes into U+FFFD,
@@ -287,7 +299,30 @@ def scan_csv(
         .option("encoding", "ISO-8859-1")
         .csv(list(files))
     )
-    return rows.select(*[text_from_bytes(F.col(n)).alias(n) for n in names])
+    return rows.select(
+        *[text_from_bytes(F.col(n)).alias(n) for n in names], F.col("_metadata.file_path").alias(SOURCE_COLUMN)
+    )
+
+
+def load_files(
+    spark: SparkSession, files: Sequence[Row], columns: Sequence[str], multiline: bool = True
+) -> DataFrame:
+    """Union of ``files`` (see ``list_csv_files``) aligned to ``columns``, with
+    each line's file in ``SOURCE_COLUMN``.
+
+    Files are grouped by header; each group is read with its own names,
+    normalized, and conformed to ``columns``.  Damaged and empty files are left
+    out whole.
+    """
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for path, header in read_headers(spark, files).items():
+        groups.setdefault(tuple(header), []).append(path)
+    wanted = [*columns, SOURCE_COLUMN]
+    loaded = spark.createDataFrame([], StructType([StructField(c, StringType()) for c in wanted]))
+    for header, paths in groups.items():
+        rows = scan_csv(spark, paths, [f"_c{i}" for i in range(len(header))], multiline)
+        loaded = loaded.union(conform_to_schema(normalize_columns(rows.toDF(*header, SOURCE_COLUMN)), wanted))
+    return loaded
 
 
 def load_raw(
@@ -296,35 +331,9 @@ def load_raw(
     columns: Sequence[str],
     multiline: bool = True,
 ) -> DataFrame:
-    """Union of every CSV export under ``root`` aligned to ``columns``.
-
-    Files are grouped by header; each group is read with its own names,
-    normalized, and conformed to ``columns``.  Unreadable, damaged and empty
-    files are logged and left out whole.
-    """
-    files = list_csv_files(spark, root)
-    with ThreadPoolExecutor(max_workers=HEADER_READERS) as pool:
-        headers = list(pool.map(lambda f: read_header(spark, f), files))
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for f, header in zip(files, headers):
-        if header:
-            groups.setdefault(tuple(header), []).append(f)
-    parts = []
-    for header, files in groups.items():
-        files = undamaged_files(spark, files)
-        if not files:
-            continue
-        raw_names = [f"_c{i}" for i in range(len(header))]
-        df = scan_csv(spark, files, raw_names, multiline)
-        df = df.toDF(*header)
-        parts.append(conform_to_schema(normalize_columns(df), columns))
-    if not parts:
-        schema = StructType([StructField(c, StringType(), True) for c in columns])
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Union of every CSV export under ``root`` aligned to ``columns``; see
+    ``load_files``."""
+    return load_files(spark, list_csv_files(spark, root), columns, multiline).select(*columns)
 
 
 def load_aligned_parquet(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import gzip
+import os
 
-from featurekit.plans import loans
-from featurekit.sources.ingest import load_raw
+from featurekit.plans import loads, loans
+from featurekit.sources.ingest import files_by_table, list_csv_files, load_raw
+from featurekit.sources.writers import read_table_version
 
 
 def test_lookup_drops_expired_features_only(spark, small_tables):
@@ -37,6 +39,45 @@ def test_a_cut_gzip_file_is_left_out_whole(spark, scratch):
     assert load_raw(spark, scratch, ["a", "b"]).count() == 20000
 
 
+def test_a_mixed_folder_goes_to_its_tables_by_name(spark, scratch):
+    # Made-up exports: one cut in half, one empty, one that fits no table, one in a misleading folder.
+    accepted = "Issue_D,id,extra\n" + "Dec-2010,7,x\n" * 3 + "issue_d,id,extra\nJan-2015,8,x\n"
+    rejected = "Application Date,State\n2010-02-03,CA\n\n2019-02-03,CA\n2007-01-01,NY\n"
+    files = {
+        "in/ACCEPTED_1.CSV": accepted.encode(),
+        "in/accepted 2+é.csv.gz": gzip.compress(accepted.encode()),
+        "in/accepted_cut.csv.gz": gzip.compress("".join(map(str, range(90000))).encode())[:9000],
+        "accepted/old_rejected.csv": rejected.encode(),
+        "rejected_none.csv": b"",
+        "accepted/updates_1.csv": accepted.encode(),
+        "accepted_notes.txt": b"not an export",
+    }
+    for name, data in files.items():
+        os.makedirs(os.path.dirname(f"{scratch}/exports/{name}"), exist_ok=True)
+        with open(f"{scratch}/exports/{name}", "wb") as file:
+            file.write(data)
+    report = loads.load_mixed_exports(spark, f"{scratch}/exports", f"{scratch}/tables")
+    assert {tuple(r) for r in report.collect()} == {
+        ("in/ACCEPTED_1.CSV", "accepted_raw", 3),
+        ("in/accepted 2+é.csv.gz", "accepted_raw", 3),
+        ("in/accepted_cut.csv.gz", "accepted_raw", 0),
+        ("accepted/old_rejected.csv", "rejected_raw", 2),
+        ("accepted/updates_1.csv", None, 0),
+    }
+    stored = read_table_version(spark, f"{scratch}/tables/accepted_raw")
+    assert stored.count() == 6 and {(r.id, r.issue_d) for r in stored.collect()} == {("7", "Dec-2010")}
+
+
+def test_a_table_prefers_files_with_its_whole_name(spark, scratch):
+    os.makedirs(f"{scratch}/x")
+    for name in ("accepted_raw_1.csv", "accepted_2.csv", "rejected_3.csv"):
+        with open(f"{scratch}/x/{name}", "w") as file:
+            file.write("id\n1\n")
+    taken = files_by_table(list_csv_files(spark, f"{scratch}/x"), loads.EXPORT_KEYWORDS)
+    names = {t: [r.path.rsplit("/", 1)[1] for r in rows] for t, rows in taken.items()}
+    assert names == {"accepted_raw": ["accepted_raw_1.csv"], "rejected_raw": ["rejected_3.csv"]}
+
+
 def test_only_invalid_bytes_are_removed(spark, scratch):
     # Made-up text: a genuine U+FFFD, four-byte and Latin-1 range characters, and stray bytes.
     genuine = "kept \ufffd é 漢 😀 \u0085."

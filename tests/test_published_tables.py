@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 import shutil
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
@@ -56,3 +58,24 @@ def test_campaign_model_ranks_unseen_contacts(spark, data_root):
     assert all(r.contact_id % 2 == 1 and 0 <= r.probability <= 1 for r in rows)
     yes, no = ([r.probability for r in rows if r.target == k] for k in (1, 0))
     assert sum((a > b) + 0.5 * (a == b) for a in yes for b in no) >= 0.85 * len(yes) * len(no)
+
+
+SESSION = """
+import sys
+from featurekit.plans.publishing import feature_store_root, published_table
+from featurekit.session import build_session
+from featurekit.sources.writers import write_table
+spark = build_session("local[1]", extra_conf={"spark.checkpoint.dir": sys.argv[1]})
+if sys.argv[2] == "write":
+    write_table(spark.range(7), f"{feature_store_root(spark)}/online/seven")
+print("rows:", published_table(spark, "online", "seven").count())
+"""
+
+
+def test_a_later_session_finds_published_tables(scratch):
+    for step in ("write", "read"):
+        run = subprocess.run(
+            [sys.executable, "-c", SESSION, scratch, step], capture_output=True, text=True,
+            cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
+        )
+        assert "rows: 7" in run.stdout, run.stderr[-2000:]
