@@ -347,7 +347,8 @@ def test_pipeline_stages_keep_all_columns(spark, tmp_path, rows):
     rng = random.Random(8)
     passage = sentence(rng, 40)
     texts = [sentence(rng, 120) + "\n" + sentence(rng, 90) if i % 3 else "$ # 0x " * 30 for i in range(rows)]
-    texts[5:8] = [texts[4], texts[4] + " again", passage][: len(texts)]
+    if texts:
+        texts[5:8] = [texts[4], texts[4] + " again", passage]
     clashing = "_key string, _quality int, _digest string, score int, n_removed_lines int, file string, at int"
     docs = spark.createDataFrame(
         [(i, t, "en", "s", len(t), "k", 1, "d", 2, 3, "f", 4) for i, t in enumerate(texts)][:rows],
