@@ -19,8 +19,8 @@ from featurekit.functions import columns as C
 from featurekit.operators.store import materialize_latest
 from featurekit.plans import loans as L
 from featurekit.session import ensure_utc, new_run_dir
+from featurekit.sources import appended as A
 from featurekit.sources import ingest as I
-from featurekit.sources import versioned as V
 from featurekit.sources.fs import qualified
 from featurekit.sources.tables import (
     ACCEPTED_EXPORT_COLUMNS,
@@ -32,6 +32,7 @@ from featurekit.sources.tables import (
     read_table,
 )
 from featurekit.sources.writers import (
+    current_version,
     read_table_version,
     store_and_reload,
     write_csv,
@@ -164,8 +165,8 @@ def dedupe_raw_accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 UPSERT_COLUMNS = [*L.STAGED_ACCEPTED_COLUMNS, "ingested_at"]
 FIRST_BATCH_END = dt.datetime(2012, 1, 1)
-# Batches (or runs) written to a log before it is compacted into a new base.
-COMPACT_EVERY = 8
+# What tells one raw line from another, whatever file it came in.
+LINE_KEY = ["loan_id", "ingested_at", "line_digest"]
 
 
 def load_batch_id() -> F.Column:
@@ -180,22 +181,20 @@ def upsert_staged_loans(spark: SparkSession, tables_dir: str, store: str | None
     """Merge the raw loads, batch by batch in load order, into a staged loan
     table keyed by loan id; a newer load replaces an older version.
 
-    The table is a merge-on-read log under ``store`` (a fresh folder by
-    default, see ``featurekit.sources.versioned``).  The job may run again at
-    any time, also within a batch's month: lines applied before change nothing,
-    new ones are merged.  The log is compacted into a new base version every
-    ``COMPACT_EVERY`` batches.
+    All lines ever applied are kept under ``store`` (a fresh folder by default,
+    see ``featurekit.sources.appended``), and a loan's latest counts.  The job
+    may run again at any time, also within a batch's month: lines applied before
+    are neither typed nor stored again, and late ones are merged.
     """
     ensure_utc(spark)
     root = store or new_run_dir(spark, "staged_loans")
-    raw = read_table(spark, tables_dir, ACCEPTED_RAW).withColumn("load_batch", load_batch_id())
-    staged = L.stage_accepted(raw, carry=("ingested_at", "load_batch"))
-    V.append_batches(staged, root, "load_batch", ["loan_id"], "ingested_at")
-    if not V.applied_batches(spark, root, "load_batch"):
-        return staged.select(*UPSERT_COLUMNS)
-    if V.batches_since_compaction(spark, root, "load_batch") >= COMPACT_EVERY:
-        V.compact(spark, root, "load_batch", ["loan_id"], "ingested_at", UPSERT_COLUMNS)
-    return V.read_version(spark, root, "load_batch", ["loan_id"], "ingested_at", UPSERT_COLUMNS)
+    raw = read_table(spark, tables_dir, ACCEPTED_RAW).withColumns(
+        {"load_batch": load_batch_id(), "line_digest": A.line_digest(ACCEPTED_EXPORT_COLUMNS)}
+    )
+    staged = L.stage_accepted(raw, carry=("ingested_at", "line_digest", "load_batch"))
+    A.append_new_rows(staged, root, LINE_KEY, "load_batch")
+    applied = A.read_appended(spark, root, staged.schema).select(*UPSERT_COLUMNS)
+    return materialize_latest(applied, ["loan_id"], "ingested_at").select(*UPSERT_COLUMNS)
 
 
 # --- quarantine -----------------------------------------------------------------------
@@ -245,50 +244,48 @@ def quarantine_unparseable_loans(spark: SparkSession, tables_dir: str) -> DataFr
 # --- incremental snapshot -------------------------------------------------------------
 
 
-SNAPSHOT_RUN_COLUMNS = [*L.LOAN_FEATURE_COLUMNS, "ingested_at"]
+def snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loan feature rows inside the materialized range, with their load year."""
+    raw = read_table(spark, tables_dir, ACCEPTED_RAW).withColumn(
+        "line_digest", A.line_digest(ACCEPTED_EXPORT_COLUMNS)
+    )
+    carried = ("ingested_at", "line_digest")
+    features = L.loan_features(L.stage_accepted(raw, carried), carried)
+    return features.filter(
+        F.col("event_timestamp").between(F.lit(L.SNAPSHOT_START), F.lit(L.SNAPSHOT_END))
+    ).withColumn("load_year", F.format_string("%04d", F.year("ingested_at")))
 
 
 def materialize_incremental_snapshot(
     spark: SparkSession, tables_dir: str, store: str | None = None
 ) -> DataFrame:
-    """Fold feature rows into the loan snapshot one load year at a time.
-
-    Run ``y`` takes the rows loaded in calendar year ``y`` whose event time
-    is inside the materialized range, keeps the newest per loan, and commits
-    them as batch ``y`` of the snapshot's log under ``store`` with the run's
-    high-water mark (latest load time).  The snapshot after run ``y`` is the
-    newest row per loan over runs up to ``y`` (newest event time, then
-    latest load), so rows that arrive behind the previous high-water mark
-    are still folded in and an older row never replaces a newer one; any
-    run's version can be read back with ``versioned.read_version``.
-
-    The job may run again at any time, also within a load year: rows come
-    again without effect, new ones are folded in.  All runs are written by one
-    job, each into its own partition.  Every ``COMPACT_EVERY`` runs
-    the log is compacted into a new base version.  Returns the snapshot
-    after the last run.
+    """Fold feature rows into the loan snapshot, a run per load year.
+
+    The rows that no run has applied yet join the latest snapshot under
+    ``store`` (a fresh folder by default); the newest row per loan (newest event
+    time, then latest load) makes a new version of it.  A row behind the
+    high-water mark is folded in too, and an older row never replaces a newer
+    one.  Without new rows nothing is written.  ``high_water_marks`` tells how
+    far each run got.
     """
-    rows = L.loan_feature_rows(spark, tables_dir).filter(
-        F.col("event_timestamp").between(F.lit(L.SNAPSHOT_START), F.lit(L.SNAPSHOT_END))
-    ).withColumn("load_year", F.format_string("%04d", F.year("ingested_at")))
+    ensure_utc(spark)
     root = store or new_run_dir(spark, "loan_snapshot")
-    V.append_batches(rows, root, "load_year", ["loan_id"], "event_timestamp", ["ingested_at"])
-    if not V.applied_batches(spark, root, "load_year"):
-        return L.loan_snapshot(rows.drop("load_year"))
-    committed = rows.groupBy("load_year").agg(
-        F.max("ingested_at").alias("mark")
-    )
-    for run in committed.collect():
-        if V.high_water_mark(spark, root, run.load_year) is None:
-            V.set_high_water_mark(spark, root, run.load_year,
-                                  run.mark.isoformat() if run.mark else "")
-    if V.batches_since_compaction(spark, root, "load_year") >= COMPACT_EVERY:
-        V.compact(spark, root, "load_year", ["loan_id"], "event_timestamp",
-                  SNAPSHOT_RUN_COLUMNS, ["ingested_at"])
-    return V.read_version(
-        spark, root, "load_year", ["loan_id"], "event_timestamp", L.LOAN_FEATURE_COLUMNS,
-        ["ingested_at"],
-    )
+    rows = snapshot_rows(spark, tables_dir)
+    kept = [*L.LOAN_FEATURE_COLUMNS, "ingested_at"]
+    if A.append_new_rows(rows, f"{root}/applied", LINE_KEY, "load_year") or not current_version(
+        spark, f"{root}/snapshot"
+    ):
+        applied = A.read_appended(spark, f"{root}/applied", rows.schema).select(*kept)
+        newest = materialize_latest(applied, ["loan_id"], "event_timestamp", tie_break=["ingested_at"])
+        write_table(newest.select(*kept), f"{root}/snapshot")
+    return read_table_version(spark, f"{root}/snapshot", L.LOAN_FEATURE_COLUMNS)
+
+
+def high_water_marks(spark: SparkSession, store: str) -> DataFrame:
+    """Latest load time that each run of the snapshot under ``store`` has
+    applied: load_year, high_water_mark."""
+    applied = spark.read.schema("ingested_at timestamp_ntz, load_year string").parquet(f"{store}/applied")
+    return applied.groupBy("load_year").agg(F.max("ingested_at").alias("high_water_mark"))
 
 
 # --- CSV round trip ----------------------------------------------------------------------

@@ -1,2 +1,2 @@
 """Reading, loading and storing tables: stored raw tables, CSV export ingest,
-sinks, versioned and merge-on-read tables, and typed feature views."""
+sinks, tables that grow by appends, and typed feature views."""

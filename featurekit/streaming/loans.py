@@ -13,43 +13,41 @@ a table current in storage:
   and appends the answers to a results table; each micro-batch's keys are
   broadcast into a semi-join so the snapshot is never shuffled per batch.
 
-Upserts write each micro-batch into its own partition of a merge-on-read
-log (``featurekit.sources.versioned``).  A batch that Spark replays after a
-restart is appended again, which changes nothing because the newest load wins
-on read; so lines are never lost or doubled, also when several streams with
-their own checkpoints feed one table.  Every ``COMPACT_EVERY`` micro-batches
-the log is compacted into a new base version.
+Each micro-batch is appended to a plain table (``featurekit.sources.appended``),
+of which readers take the newest row per key.  A batch that Spark replays after a
+restart is appended again, which changes nothing; so lines are never lost or
+doubled, also when several streams with their own checkpoints feed one table.  A
+stream without lines leaves an empty table.
 """
 
 from __future__ import annotations
 
 import hashlib
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from featurekit.operators.joins import checked_broadcast
+from featurekit.operators.store import materialize_latest
 from featurekit.plans import loans as L
-from featurekit.sources import versioned as V
+from featurekit.sources.appended import write_batch_once
+from featurekit.sources.fs import child_dirs
 
 EPOCH = "micro_batch"
-# Micro-batches written to a table's log before it is compacted.
-COMPACT_EVERY = 16
 STAGED_COLUMNS = [*L.STAGED_ACCEPTED_COLUMNS, "ingested_at"]
 
 
-def _log_batch(batch: DataFrame, epoch_id: int, root: str, keys, ts, tie_break=(),
-               columns=()) -> None:
-    rows = batch.withColumn(EPOCH, F.lit(f"{epoch_id:012d}"))
-    V.append_batches(rows, root, EPOCH, keys, ts, tie_break)
-    if columns and V.batches_since_compaction(batch.sparkSession, root, EPOCH) >= COMPACT_EVERY:
-        V.compact(batch.sparkSession, root, EPOCH, keys, ts, columns, tie_break)
+def _append_to(rows: DataFrame, table_root: str):
+    """A writer of micro-batches to the table, which exists from now on."""
+    rows.sparkSession.createDataFrame([], rows.schema).write.mode("append").parquet(table_root)
+    return lambda batch, epoch_id: batch.write.mode("append").parquet(table_root)
 
 
-def _start(stream: DataFrame, checkpoint: str, fn, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+def _start(
+    stream: DataFrame, checkpoint: str, fn, available_now: bool, mode: str = "append"
+) -> StreamingQuery:
+    writer = stream.writeStream.outputMode(mode).foreachBatch(fn).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -61,51 +59,65 @@ def stream_staged_loans(
     raw_lines: DataFrame, table_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Stage arriving accepted lines (junk dropped) and upsert them by loan
-    id into the log at ``table_root``; read it with ``read_staged_loans``."""
+    id into the table at ``table_root``; read it with ``read_staged_loans``."""
     staged = L.stage_accepted(raw_lines, carry=("ingested_at",))
-
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        _log_batch(batch, epoch_id, table_root, ["loan_id"], "ingested_at",
-                   columns=STAGED_COLUMNS)
-
-    return _start(staged, checkpoint, upsert, available_now)
+    return _start(staged, checkpoint, _append_to(staged, table_root), available_now)
 
 
 def read_staged_loans(spark: SparkSession, table_root: str) -> DataFrame:
     """Current staged row of every loan: its latest-ingested line."""
-    return V.read_version(spark, table_root, EPOCH, ["loan_id"], "ingested_at", STAGED_COLUMNS)
+    lines = spark.read.parquet(table_root).select(*STAGED_COLUMNS)
+    return materialize_latest(lines, ["loan_id"], "ingested_at").select(*STAGED_COLUMNS)
 
 
 # --- state-month reject counts ----------------------------------------------------
 
 
 def stream_state_monthly_rejects(
-    raw_lines: DataFrame, table_root: str, checkpoint: str, available_now: bool = True
+    raw_lines: DataFrame,
+    table_root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    name: str = "rejects",
 ) -> StreamingQuery:
     """Maintain reject counts per state and month from arriving rejected
     lines.  The running counts live in Spark's state store (checkpointed);
-    each micro-batch writes the groups it changed to the log."""
+    each micro-batch appends the groups it changed.
+
+    ``name`` tells apart the streams that share a table: their counts add up.
+    A stream that starts anew under its old name, with an empty checkpoint,
+    counts from 0 and replaces what it had counted before.
+    """
+    spark = raw_lines.sparkSession
     counts = L.state_monthly_rejects(L.stage_rejected(raw_lines))
+    placed = lambda rows, run, epoch_id: rows.withColumns(
+        {"stream": F.lit(name), "run": F.lit(run), "epoch": F.lit(epoch_id).cast("long")}
+    )
+    _append_to(placed(counts, 0, 0), table_root)
+    run = spark.read.parquet(table_root).filter(F.col("stream") == name).agg(F.max("run")).first()[0] or 0
+    # A checkpoint without a planned batch is new, and so is the run.
+    run += not child_dirs(spark, checkpoint)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        # Epochs start anew with each checkpoint; publishing times keep rising.
-        rows = batch.withColumn("_seq", F.lit(time.time_ns() // 1000).cast("bigint"))
-        _log_batch(rows, epoch_id, table_root, ["state", "event_timestamp"], "_seq",
-                   columns=[*L.STATE_MONTH_COLUMNS, "_seq"])
-
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+        placed(batch, run, epoch_id).write.mode("append").parquet(table_root)
+
+    return _start(counts, checkpoint, publish, available_now, "update")
 
 
 def read_state_monthly_rejects(spark: SparkSession, table_root: str) -> DataFrame:
-    """Latest published count of every state and month."""
-    return V.read_version(
-        spark, table_root, EPOCH, ["state", "event_timestamp"], "_seq", L.STATE_MONTH_COLUMNS
+    """Rejects of every state and month, added up over the streams: each one's
+    last published count in its last run."""
+    published = spark.read.parquet(table_root)
+    last_runs = published.groupBy("stream").agg(F.max("run").alias("run"))
+    count = L.STATE_MONTH_COLUMNS[-1]
+    groups = [c for c in L.STATE_MONTH_COLUMNS if c != count]
+    return (
+        published.join(F.broadcast(last_runs), ["stream", "run"])
+        .groupBy("stream", *groups)
+        .agg(F.max_by(count, "epoch").alias(count))
+        .groupBy(*groups)
+        .agg(F.sum(count).alias(count))
+        .select(*L.STATE_MONTH_COLUMNS)
     )
 
 
@@ -121,20 +133,15 @@ def stream_loan_snapshot(
     in_range = features.filter(
         F.col("event_timestamp").between(F.lit(L.SNAPSHOT_START), F.lit(L.SNAPSHOT_END))
     )
-
-    def fold(batch: DataFrame, epoch_id: int) -> None:
-        _log_batch(batch, epoch_id, table_root, ["loan_id"], "event_timestamp", ["ingested_at"],
-                   columns=L.LOAN_FEATURE_COLUMNS)
-
-    return _start(in_range, checkpoint, fold, available_now)
+    return _start(in_range, checkpoint, _append_to(in_range, table_root), available_now)
 
 
 def read_loan_snapshot(spark: SparkSession, table_root: str) -> DataFrame:
     """Current snapshot: newest feature row per loan, latest load on ties."""
-    return V.read_version(
-        spark, table_root, EPOCH, ["loan_id"], "event_timestamp", L.LOAN_FEATURE_COLUMNS,
-        ["ingested_at"],
+    newest = materialize_latest(
+        spark.read.parquet(table_root), ["loan_id"], "event_timestamp", tie_break=["ingested_at"]
     )
+    return newest.select(*L.LOAN_FEATURE_COLUMNS)
 
 
 # --- feature lookups ------------------------------------------------------------------
@@ -176,9 +183,13 @@ def stream_feature_lookups(
     read the table with ``read_feature_lookups``.  Batches are named after
     the checkpoint too, so several streams may share the results table."""
     stream_id = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+    no_requests = requests.sparkSession.createDataFrame([], requests.schema)
+    answer_schema = answer_requests(no_requests, loan_snapshot, state_snapshot).schema
+    no_answers = requests.sparkSession.createDataFrame([], answer_schema)
+    no_answers.write.mode("append").parquet(f"{results_path}/{EPOCH}=none")
 
     def answer(batch: DataFrame, epoch_id: int) -> None:
-        V.write_batch_once(
+        write_batch_once(
             answer_requests(batch, loan_snapshot, state_snapshot),
             results_path, EPOCH, f"s{stream_id}-{epoch_id:012d}",
         )

@@ -1,54 +1,26 @@
-"""Versioned snapshots and the batch log: idempotent, resumable, and equal
-to a full rebuild."""
+"""Tables that grow by appends: idempotent, resumable, and equal to a full rebuild."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from featurekit.plans import loads, loans
-from featurekit.sources import versioned as V
+from featurekit.sources import appended as A
+from featurekit.sources.writers import read_table_version, table_versions, write_table
 
 
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_batch_log_is_idempotent(spark, scratch):
-    t = dt.datetime
-    rows = [("a", t(2011, 1, 1), 1.0, "b1"), ("a", t(2012, 1, 1), 2.0, "b2"),
-            ("b", t(2011, 5, 1), 3.0, "b1"), ("a", t(2011, 6, 1), 9.0, "b2")]
-    df = spark.createDataFrame(rows, "k string, load timestamp, v double, batch string")
-    root = f"{scratch}/log"
-    V.append_batches(df.filter("batch = 'b1'"), root, "batch", ["k"], "load")
-    first = _rows(V.read_version(spark, root, "batch", ["k"], "load", ["k", "v"]))
-    assert first == [("a", 1.0), ("b", 3.0)]
-    V.append_batches(df, root, "batch", ["k"], "load")
-    V.append_batches(df, root, "batch", ["k"], "load")
-    assert V.applied_batches(spark, root, "batch") == ["b1", "b2"]
-    assert _rows(V.read_version(spark, root, "batch", ["k"], "load", ["k", "v"])) == [
-        ("a", 2.0), ("b", 3.0)]
-    assert _rows(V.read_version(spark, root, "batch", ["k"], "load", ["k", "v"], upto="b1")) == first
-    assert V.compact(spark, root, "batch", ["k"], "load", ["k", "v"]) == "b2"
-    assert V.compactions(spark, root) == ["b2"]
-    late = spark.createDataFrame([("b", t(2010, 1, 1), 0.0, "b3"), ("c", t(2013, 1, 1), 5.0, "b3")],
-                                 "k string, load timestamp, v double, batch string")
-    V.append_batches(late, root, "batch", ["k"], "load")
-    assert _rows(V.read_version(spark, root, "batch", ["k"], "load", ["k", "v"])) == [
-        ("a", 2.0), ("b", 3.0), ("c", 5.0)]
-
-
-def test_append_behind_a_compaction_counts(spark, scratch):
-    t = dt.datetime
-    schema = "k string, load timestamp, v double, batch string"
-    root = f"{scratch}/behind"
-    V.append_batches(spark.createDataFrame([("a", t(2012, 1, 1), 2.0, "b2")], schema), root, "batch", ["k"], "load")
-    V.compact(spark, root, "batch", ["k"], "load", ["k", "v"])
-    V.append_batches(spark.createDataFrame([("b", t(2011, 1, 1), 1.0, "b1")], schema), root, "batch", ["k"], "load")
-    both = [("a", 2.0), ("b", 1.0)]
-    assert _rows(V.read_version(spark, root, "batch", ["k"], "load", ["k", "v"])) == both
-    V.compact(spark, root, "batch", ["k"], "load", ["k", "v"])
-    assert V.batches_since_compaction(spark, root, "batch") == 0
-    assert _rows(V.read_version(spark, root, "batch", ["k"], "load", ["k", "v"])) == both
+def test_appends_add_new_rows_only(spark, scratch):
+    schema = "k string, load int, v double, batch string"
+    rows = [("a", 1, 1.0, "b1"), ("a", 2, 2.0, "b2"), ("b", 1, 3.0, "b1")]
+    root = f"{scratch}/table"
+    append = lambda rows: A.append_new_rows(spark.createDataFrame(rows, schema), root, ["k", "load"], "batch")
+    stored = lambda: _rows(A.read_appended(spark, root, spark.createDataFrame([], schema).schema))
+    assert stored() == [] and append(rows[:1]) and append(rows) and not append(rows)
+    assert stored() == sorted(rows)
+    # A late row of a batch that was applied long ago.
+    assert append([("c", 0, 4.0, "b1"), *rows]) and len(stored()) == 4
 
 
 def _part_of_table(spark, tables, folder, condition):
@@ -74,48 +46,31 @@ def test_empty_tables_give_no_rows(spark, small_tables, scratch):
 def test_upsert_resumes_and_matches_latest_lines(spark, small_tables, scratch):
     store = f"{scratch}/staged"
     once = _rows(loads.upsert_staged_loans(spark, small_tables, store))
-    again = _rows(loads.upsert_staged_loans(spark, small_tables, store))
-    assert once == again
+    lines = spark.read.parquet(store).count()
+    assert once == _rows(loads.upsert_staged_loans(spark, small_tables, store))
+    assert spark.read.parquet(store).count() == lines
     latest = loans.stage_accepted(loads.latest_raw_lines(
         spark.read.parquet(f"{small_tables}/accepted_raw.parquet")), ("ingested_at",))
     assert len(once) == latest.count()
 
 
-def test_incremental_snapshot_resume_and_equal_full(spark, small_tables, scratch):
+def test_snapshot_runs_write_new_rows_only_and_raise_their_mark(spark, small_tables, scratch):
     store = f"{scratch}/versions"
+    early = _part_of_table(spark, small_tables, f"{scratch}/early", "ingested_at < '2010-06-15'")
+    marks = lambda: {r.load_year: r.high_water_mark for r in loads.high_water_marks(spark, store).collect()}
+    loads.materialize_incremental_snapshot(spark, early, store)
+    before = marks()
     first = _rows(loads.materialize_incremental_snapshot(spark, small_tables, store))
-    runs = V.applied_batches(spark, store, "load_year")
-    assert runs and V.high_water_mark(spark, store, runs[-1])
-    assert runs == sorted(runs)
-    second = _rows(loads.materialize_incremental_snapshot(spark, small_tables, store))
-    full = _rows(loans.loan_snapshot(loans.loan_feature_rows(spark, small_tables)))
-    assert first == second == full
-
-
-def test_incremental_snapshot_resumes_after_partial_runs(spark, small_tables, scratch):
-    from pyspark.sql import functions as F
-
-    store = f"{scratch}/partial"
-    rows = loans.loan_feature_rows(spark, small_tables).filter(
-        F.col("event_timestamp").between(F.lit(loans.SNAPSHOT_START), F.lit(loans.SNAPSHOT_END))
-    ).withColumn("load_year", F.format_string("%04d", F.year("ingested_at")))
-    early = rows.filter(F.col("load_year") <= "2009")
-    V.append_batches(early, store, "load_year", ["loan_id"], "event_timestamp", ["ingested_at"])
-    before = V.applied_batches(spark, store, "load_year")
-    resumed = _rows(loads.materialize_incremental_snapshot(spark, small_tables, store))
-    after = V.applied_batches(spark, store, "load_year")
-    assert set(before) < set(after)
-    full = _rows(loans.loan_snapshot(loans.loan_feature_rows(spark, small_tables)))
-    assert resumed == full
-    as_of_2009 = _rows(V.read_version(spark, store, "load_year", ["loan_id"], "event_timestamp",
-                                      loans.LOAN_FEATURE_COLUMNS, ["ingested_at"], upto="2009"))
-    assert as_of_2009 == _rows(loans.loan_snapshot(
-        loans.loan_feature_rows(spark, small_tables).filter(F.year("ingested_at") <= 2009)))
+    after = marks()
+    assert after["2010"] > before["2010"] and max(after) > max(before)
+    versions, rows = table_versions(spark, f"{store}/snapshot"), spark.read.parquet(f"{store}/applied").count()
+    assert first == _rows(loads.materialize_incremental_snapshot(spark, small_tables, store))
+    assert table_versions(spark, f"{store}/snapshot") == versions and len(versions) == 2
+    assert spark.read.parquet(f"{store}/applied").count() == rows
+    assert first == _rows(loans.loan_snapshot(loans.loan_feature_rows(spark, small_tables)))
 
 
 def test_table_versions_replace_without_deleting(spark, scratch):
-    from featurekit.sources.writers import read_table_version, table_versions, write_table
-
     path = f"{scratch}/table"
     one = spark.createDataFrame([(1,)], "x int")
     two = spark.createDataFrame([(2,)], "x int")
