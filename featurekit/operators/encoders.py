@@ -2,11 +2,10 @@
 
 The fitted state of every encoder is a small DataFrame (value -> code or
 share) that can be stored as a table, so training and scoring share one
-encoding.  Transforms are equi-joins against that state.  A state read
-from storage is broadcast after its row count has been checked
-(``stored=True``); a state still being computed is left to AQE, which
-broadcasts it only if the finished aggregate is small and otherwise keeps
-a shuffle join -- counting it first would run the aggregation twice.
+encoding.  Transforms are equi-joins against that state, which is broadcast
+after its size has been checked, so that rows aren't shuffled on a column with
+few values.  A state that isn't stored yet (``stored=False``) is stored first:
+counting it would otherwise run the fit twice.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from featurekit.operators.joins import checked_broadcast
 from featurekit.session import shared_dir
+from featurekit.sources.writers import store_and_reload
 
 STATE_BROADCAST_ROWS = 1_000_000
 #: One-hot categories that a row meets at once.
@@ -55,7 +55,9 @@ def fit_label_encoder(df: DataFrame, col: str, code_col: str = "code") -> DataFr
 
 
 def _state_side(state: DataFrame, stored: bool) -> DataFrame:
-    return checked_broadcast(state, STATE_BROADCAST_ROWS) if stored else state
+    if not stored:
+        state = store_and_reload(state.sparkSession, state, "encoder_state")
+    return checked_broadcast(state, STATE_BROADCAST_ROWS)
 
 
 def apply_label_encoder(df: DataFrame, state: DataFrame, col: str, code_col: str = "code",
@@ -90,13 +92,12 @@ def group_mean(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
 
     The means are one aggregate (partial before the shuffle) joined back,
     rather than a window partitioned by a low-cardinality key, which would
-    put a whole category into one task.  AQE broadcasts the means when the
-    finished aggregate is small.
+    put a whole category into one task.
     """
     means = df.filter(F.col(key).isNotNull()).groupBy(key).agg(
         F.avg(value).alias(out)
     )
-    right = means.withColumnRenamed(key, "_gk")
+    right = _state_side(means.withColumnRenamed(key, "_gk"), stored=False)
     return df.join(right, df[key] == right["_gk"], "left").drop("_gk")
 
 

@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurekit.functions.columns import truncate_time
-from featurekit.operators.joins import expand_counts
+from featurekit.operators.joins import checked_broadcast, expand_counts
+from featurekit.sources.writers import store_and_reload
 from featurekit.session import shared_dir
 
 
@@ -83,6 +84,7 @@ def rolling_aggregate(
     partials: Mapping[str, Column],
     finals: Mapping[str, Column],
     splits: int = 1,
+    few_keys: bool = False,
 ) -> DataFrame:
     """Attach rolling aggregates over ``[t - lookback, t)`` to every row.
 
@@ -102,6 +104,10 @@ def rolling_aggregate(
     ``splits`` bounds a window partition to a smaller slice of one key's
     distinct times, at the price of ``splits + 1`` copies of the (already
     aggregated) rows.
+
+    With ``few_keys`` the result per (key, time) is stored and, if its checked
+    size allows, broadcast to the rows, which then needn't be shuffled on a few
+    keys.
     """
     if splits < 1:
         raise ValueError("splits must be at least 1")
@@ -128,13 +134,15 @@ def rolling_aggregate(
         *keys, "_t", *[expr.over(whole).alias(name) for name, expr in finals.items()]
     )
     per_time = _prefixed(framed.unionByName(null_framed), [*keys, "_t"])
+    if few_keys:
+        per_time = checked_broadcast(store_and_reload(df.sparkSession, per_time, "rolling_frames"))
     joined = rows.join(per_time, _null_safe_on(rows, per_time, [*keys, "_t"]), "left")
     return joined.select(*df.columns, *finals)
 
 
 def rolling_sum(
     df: DataFrame, keys: Sequence[str], ts: str, value: str, lookback: dt.timedelta,
-    out: str, splits: int = 1,
+    out: str, splits: int = 1, few_keys: bool = False,
 ) -> DataFrame:
     """Sum of non-NULL ``value`` over ``[t - lookback, t)`` per key; NULL when
     the frame holds no value."""
@@ -143,12 +151,14 @@ def rolling_sum(
         partials={"_s": F.sum(value)},
         finals={out: F.sum("_s")},
         splits=splits,
+        few_keys=few_keys,
     )
 
 
 def rolling_count(
     df: DataFrame, keys: Sequence[str], ts: str, lookback: dt.timedelta, out: str,
     value: str | None = None, where: Column | str | None = None, splits: int = 1,
+    few_keys: bool = False,
 ) -> DataFrame:
     """Count of rows (or non-NULL ``value``) over ``[t - lookback, t)`` per
     key, optionally only rows meeting ``where``; 0 for an empty frame."""
@@ -160,6 +170,7 @@ def rolling_count(
         partials={"_c": F.count(counted)},
         finals={out: F.sum("_c")},
         splits=splits,
+        few_keys=few_keys,
     ).withColumn(out, F.coalesce(F.col(out), F.lit(0)).cast("bigint"))
 
 

@@ -25,6 +25,7 @@ from featurekit.plans import loans as L
 from featurekit.plans.loads import latest_raw_lines
 from featurekit.session import ensure_utc
 from featurekit.sources.tables import ACCEPTED_RAW, FEATURE_REQUESTS, read_table
+from featurekit.sources.writers import store_and_reload
 
 STATE_LOOKBACK = dt.timedelta(days=365)
 CHARGED_OFF = "Charged Off"
@@ -45,25 +46,27 @@ def monthly_loans_by_purpose(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("purpose", "event_timestamp", "loan_count", "avg_loan_amount")
 
 
+def _state_lines(spark: SparkSession, tables_dir: str, column: str) -> DataFrame:
+    """State, id, time and one column of every loan line; stored, so that the
+    raw text is typed once."""
+    lines = L.staged_accepted_rows(spark, tables_dir).select("addr_state", "loan_id", "event_timestamp", column)
+    return store_and_reload(spark, lines, "state_lines")
+
+
 def rolling_state_loan_amount_365d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per loan line, the loan amount its state issued in the prior 365 days."""
-    lines = L.staged_accepted_rows(spark, tables_dir).select(
-        "addr_state", "loan_id", "event_timestamp", "loan_amount"
-    )
     return rolling_sum(
-        lines, ["addr_state"], "event_timestamp", "loan_amount", STATE_LOOKBACK,
-        "prior_365d_state_amount",
+        _state_lines(spark, tables_dir, "loan_amount"), ["addr_state"], "event_timestamp",
+        "loan_amount", STATE_LOOKBACK, "prior_365d_state_amount", few_keys=True,
     )
 
 
 def rolling_state_chargeoffs_365d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per loan line, charged-off loans its state issued in the prior 365 days."""
-    lines = L.staged_accepted_rows(spark, tables_dir).select(
-        "addr_state", "loan_id", "event_timestamp", "loan_status"
-    )
     return rolling_count(
-        lines, ["addr_state"], "event_timestamp", STATE_LOOKBACK, "prior_365d_chargeoffs",
-        where=F.col("loan_status") == F.lit(CHARGED_OFF),
+        _state_lines(spark, tables_dir, "loan_status"), ["addr_state"], "event_timestamp",
+        STATE_LOOKBACK, "prior_365d_chargeoffs", where=F.col("loan_status") == F.lit(CHARGED_OFF),
+        few_keys=True,
     )
 
 

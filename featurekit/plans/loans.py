@@ -313,9 +313,12 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _snapshots(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     loans = loan_snapshot(loan_feature_rows(spark, tables_dir))
     states = state_snapshot(state_monthly_rejects(staged_rejected_rows(spark, tables_dir)))
-    return loans, states
+    # Stored to be counted and broadcast: requests aren't shuffled by state.
+    return loans, store_and_reload(spark, states, "state_snapshot")
 
 
+#: Largest state snapshot that lookups broadcast.
+STATE_BROADCAST_ROWS = 100_000
 LOOKUP_COLUMNS = [
     "request_id", "loan_id", "state", "loan_amount", "fico_band", "state_rejects_in_month",
 ]
@@ -423,7 +426,10 @@ def materialize_state_snapshot(spark: SparkSession, tables_dir: str) -> DataFram
 def lookup_online_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loan amount, FICO band and state reject count for every request."""
     loans, states = _snapshots(spark, tables_dir)
-    out = lookup_online(_requests(spark, tables_dir), loans, states, ["loan_amount", "fico_band"])
+    out = lookup_online(
+        _requests(spark, tables_dir), loans, states, ["loan_amount", "fico_band"],
+        broadcast_rows=STATE_BROADCAST_ROWS,
+    )
     return out.select(*LOOKUP_COLUMNS)
 
 
@@ -439,7 +445,9 @@ def lookup_with_expiry(
     valid = F.col("event_timestamp") >= F.lit(as_of - dt.timedelta(days=expiry_days))
     requests = _requests(spark, tables_dir)
     loans, states = (snapshot.filter(valid) for snapshot in _snapshots(spark, tables_dir))
-    out = lookup_online(requests, loans, states, ["loan_amount", "fico_band"])
+    out = lookup_online(
+        requests, loans, states, ["loan_amount", "fico_band"], broadcast_rows=STATE_BROADCAST_ROWS
+    )
     return out.select(*LOOKUP_COLUMNS)
 
 
@@ -450,6 +458,7 @@ def retrieve_feature_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = retrieve_service(
         _requests(spark, tables_dir).select("request_id", "loan_id", "state"),
         LOAN_SERVICE, {LOAN_VIEW.name: loans, STATE_VIEW.name: states},
+        broadcast_rows={STATE_VIEW.name: STATE_BROADCAST_ROWS},
     )
     return out.select(*SERVICE_COLUMNS)
 

@@ -96,3 +96,25 @@ def test_as_of_join_counts_hot_keys_once(spark):
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert plan.count("AS _rows") + plan.count("_rows#") >= 1
     assert plan.count("BroadcastExchange") == 1
+
+
+@pytest.mark.parametrize(
+    "job, joins",
+    [
+        (contacts.label_encode_education_job, 0),
+        (contacts.frequency_encode_marital, 0),
+        (contacts.avg_duration_by_education, 0),
+        (analytics.rolling_state_loan_amount_365d, 0),
+        # Requests meet the loans by id; the states are broadcast.
+        (loans.lookup_online_features, 1),
+        (loans.retrieve_feature_service, 1),
+    ],
+)
+def test_small_sides_are_broadcast_after_a_check(spark, small_tables, job, joins):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = job(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("SortMergeJoin") == joins and "BroadcastHashJoin" in plan
