@@ -35,6 +35,27 @@ COMMON_INSULTS = [
     "psycho", "retard", "scum", "shit", "shut up", "slut", "stupid", "trash", "ugly", "vermin",
     "whore", "worthless",
 ]
+# The same for other languages, with frequent forms; words that are harmless in
+# a neighbouring language are left out.
+OTHER_INSULTS = {
+    "de": [
+        "abschaum", "arsch", "arschloch", "arschlöcher", "bastarde", "blödmann", "depp", "deppen",
+        "dreckskerl", "dummkopf", "dummköpfe", "fotze", "hurensohn", "hurensöhne", "idioten",
+        "missgeburt", "schlampe", "schlampen", "schwachkopf", "schwachsinnig", "schwuchtel",
+        "trottel", "vollidiot", "vollidioten", "volltrottel", "wichser", "widerlich", "wertlos",
+    ],
+    "es": [
+        "asqueroso", "asquerosa", "basura", "cabrón", "cabrones", "capullo", "escoria", "estúpida",
+        "estúpido", "estúpidos", "gilipollas", "hijueputa", "idiotas", "imbécil", "imbéciles",
+        "maricón", "mierda", "payaso", "pendeja", "pendejo", "pendejos", "puta", "putas", "zorra",
+    ],
+    "fr": [
+        "abruti", "abrutie", "abrutis", "connard", "connards", "connasse", "crétin", "crétins",
+        "débile", "débiles", "dégueulasse", "encule", "enculé", "enculés", "merde", "minable",
+        "ordure", "ordures", "pétasse", "pouffiasse", "putain", "salaud", "salauds", "salope",
+        "salopes",
+    ],
+}
 # Lengths of the word stems that are learned from labels.
 STEM_CHARS = range(4, 10)
 #: Evidence that a learned stem needs, as log likelihood ratio.
@@ -45,16 +66,20 @@ MIN_PRECISION, STRONG_PRECISION = 0.3, 0.9
 #: The same where many texts are toxic: how much of the way from the share
 #: among all texts to 1 a stem must cover.
 MIN_GAIN, STRONG_GAIN = 0.2, 0.8
-MAX_STEMS = 2000
 #: Strong stems are dealt to so many voters.
 STEM_VOTERS = 4
 _WORD = re.compile(r"[^\W\d_]+")
 _INSULT = re.compile(r"\b(?:" + "|".join(COMMON_INSULTS) + r")(?:s|es|ed|ing|er|ers)?\b")
 _ADDRESSED = re.compile(r"\byou(?:'re| are)? (?:\w+ )?(?:" + "|".join(COMMON_INSULTS) + r")")
+_OTHER_INSULTS = {word for words in OTHER_INSULTS.values() for word in words}
+# Letters of a word hidden behind signs, as in f**k.
+_MASKED = re.compile(r"\b[^\W\d_]{1,3}[*#$%]{2,}[^\W\d_]")
+# Several words in capitals that end in an exclamation mark.
+_SHOUTED = re.compile(r"(?:\b[A-ZÀ-Þ]{2,}\W+){2}[A-ZÀ-Þ]{2,}\s?!")
 
 VOTERS = [
     "any insult", "several insults", "addressed insult", "insult density", "weak stem",
-    "several weak stems", "weak stem density",
+    "several weak stems", "weak stem density", "other insult", "masked word", "shouting",
 ] + [f"strong stems {i}" for i in range(STEM_VOTERS)]
 
 
@@ -103,7 +128,6 @@ def learn_stems(texts: DataFrame) -> dict[str, int]:
         .select("stem", precision.alias("precision"), evidence.alias("evidence"))
         .filter((F.col("precision") >= least) & (F.col("evidence") >= MIN_EVIDENCE))
         .orderBy(F.desc("evidence"), F.length("stem"), "stem")
-        .limit(20 * MAX_STEMS)
         .collect()
     )
     likely = {r.stem for r in sums}
@@ -133,14 +157,15 @@ def learn_stems(texts: DataFrame) -> dict[str, int]:
     for r in sums:  # the strongest first; a stem adds nothing to a shorter one as strong
         voter = len(chosen) % STEM_VOTERS if r.precision >= strong else -1
         shorter = [chosen[r.stem[:n]] for n in STEM_CHARS if r.stem[:n] in chosen]
-        if r.stem in varied and max(shorter, default=-2) < min(voter, 0) and len(chosen) < MAX_STEMS:
+        if r.stem in varied and max(shorter, default=-2) < min(voter, 0):
             chosen[r.stem] = voter
     return chosen
 
 
 def cast_votes(text: str | None, stems: dict[str, int]) -> tuple[int, list[float]]:
     """Votes of all voters as bits, and the classifier's features."""
-    text = (text or "").lower()
+    written = text or ""
+    text = written.lower()
     words = _WORD.findall(text)
     insults = _INSULT.findall(text)
     found = [stems[s] for w in words for s in _stems(w) if s in stems]
@@ -154,6 +179,9 @@ def cast_votes(text: str | None, stems: dict[str, int]) -> tuple[int, list[float
         weak >= 1,
         weak >= 2,
         weak * per_100 >= 1,
+        not _OTHER_INSULTS.isdisjoint(words),
+        bool(_MASKED.search(text)),
+        bool(_SHOUTED.search(written)),
         *[i in found for i in range(STEM_VOTERS)],
     ]
     counts = [len(insults), len(found) - weak, weak, hits * per_100, weak * per_100]
@@ -218,21 +246,20 @@ class LabelModel:
 def fit_classifier(votes: DataFrame, posterior: np.ndarray, steps: int = 8) -> np.ndarray:
     """Logistic regression by Newton steps whose sums Spark adds up over all rows.
 
-    A document's target is its label, if it has one, or else the label
-    model's probability."""
+    The target of every document, labelled or not, is the label model's
+    probability."""
     weights = None
     for _ in range(steps):
 
         def prepare(batch, weights=weights):
             x = matrix(batch.column("features"))
-            label = batch.column("toxic").to_numpy(zero_copy_only=False).astype(float)
-            target = np.where(np.isnan(label), posterior[batch.column("votes").to_numpy()], label)
+            target = posterior[batch.column("votes").to_numpy()]
             z = np.clip(x @ (np.zeros(x.shape[1]) if weights is None else weights), -12, 12)
             p = 1 / (1 + np.exp(-z))
             spread = p * (1 - p)
             return x, z + (target - p) / spread, spread
 
-        left, right = normal_equations(votes.select("votes", "features", "toxic"), prepare)
+        left, right = normal_equations(votes.select("votes", "features"), prepare)
         if not len(right):
             return np.zeros(len(cast_votes("", {})[1]))
         weights = np.linalg.solve(left + 0.1 * np.eye(len(right)), right)
