@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import csv
+import re
+from importlib.resources import files
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import ahocorasick
 import pandas as pd
@@ -27,21 +31,25 @@ HOST_RULES = [
     HostRule("allow", "org", "/fr/"),
 ]
 
-# Terms that mark an unwanted page alone.
-STRICT_TERMS = [
-    "casino", "escort", "hentai", "milf", "porn", "porno", "pornhub", "sexcam", "slots",
-    "spam", "viagra", "warez", "webcamsex", "xxx",
-]
+#: Weight from which on a term is strict: it rejects a url alone.  Soft terms
+#: weigh less and reject it once the distinct ones found weigh as much together.
+STRICT_WEIGHT = 6
+_LETTER = re.compile(r"[^\W\d_]")
+# A percent sign that was escaped itself, once or more often.
+_ESCAPED_PERCENT = re.compile(r"%(?:25)+(?=[0-9A-Fa-f]{2})")
+
+
+def unwanted_terms() -> dict[str, int]:
+    """The terms of ``url_terms.csv`` with their weights: adult content,
+    gambling, doubtful medicine, loans, pirated software and advertising, in
+    English, German, Spanish and French.  Everyday words weigh least."""
+    with files(__package__).joinpath("url_terms.csv").open(encoding="utf-8", newline="") as table:
+        return {row["term"]: int(row["weight"]) for row in csv.DictReader(table)}
 
-# Terms that mark an unwanted page only where several of them meet.
-SOFT_TERMS = [
-    "adult", "ads", "bet", "bets", "bonus", "cheap", "crack", "farm", "free", "gambling",
-    "girls", "hot", "jackpot", "keygen", "loan", "nude", "payday", "pharma", "pills", "poker",
-    "serial", "sex", "tits", "torrent", "track", "tracker", "win",
-]
 
-#: Distinct soft terms that reject a url together.
-MIN_SOFT_TERMS = 2
+def readable_url(url: str | None) -> str:
+    """A url in lower case with its percent escapes decoded, also repeated ones."""
+    return unquote(_ESCAPED_PERCENT.sub("%", url or "")).lower()
 
 
 def url_host(url: str | Column) -> Column:
@@ -69,33 +77,32 @@ def match_host_rule(host: Column, path: Column, rules: list[HostRule]) -> Column
     return chosen
 
 
-def count_terms(strict: list[str], soft: list[str]):
-    """A UDF that counts the distinct strict and soft terms in a text.
+def count_terms(terms: dict[str, int]):
+    """A UDF that finds the distinct terms in a url: the numbers of strict and
+    of soft ones, and their weight.
 
     One Aho-Corasick pass finds all terms; a hit counts only where no letter
-    or digit touches it, so ``sussex`` holds no ``sex``.
+    touches it, so ``sussex`` holds no ``sex``, but ``casino777`` a ``casino``.
     """
     automaton = ahocorasick.Automaton()
-    for weight, terms in (("soft", soft), ("strict", strict)):
-        for term in terms:
-            automaton.add_word(term, (term, weight))
+    for term in terms:
+        automaton.add_word(term, term)
     if len(automaton):
         automaton.make_automaton()
 
-    @F.pandas_udf("strict int, soft int")
-    def count(texts: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("strict int, soft int, weight int")
+    def count(urls: pd.Series) -> pd.DataFrame:
         rows = []
-        for text in texts:
-            text = (text or "").lower()
+        for url in map(readable_url, urls):
             hits = set()
-            for end, (term, weight) in automaton.iter(text) if len(automaton) else ():
+            for end, term in automaton.iter(url) if len(automaton) else ():
                 start = end - len(term) + 1
-                before, after = text[max(start - 1, 0) : start], text[end + 1 : end + 2]
-                if not before.isalnum() and not after.isalnum():
-                    hits.add((term, weight))
-            n_strict = sum(weight == "strict" for _, weight in hits)
-            rows.append((n_strict, len(hits) - n_strict))
-        return pd.DataFrame(rows, columns=["strict", "soft"])
+                around = url[max(start - 1, 0) : start] + url[end + 1 : end + 2]
+                if not _LETTER.search(around):
+                    hits.add(term)
+            strict = sum(terms[term] >= STRICT_WEIGHT for term in hits)
+            rows.append((strict, len(hits) - strict, sum(terms[term] for term in hits)))
+        return pd.DataFrame(rows, columns=["strict", "soft", "weight"])
 
     return count
 
@@ -103,16 +110,15 @@ def count_terms(strict: list[str], soft: list[str]):
 def judge_urls(
     pages: DataFrame,
     rules: list[HostRule] = HOST_RULES,
-    strict: list[str] = STRICT_TERMS,
-    soft: list[str] = SOFT_TERMS,
-    min_soft: int = MIN_SOFT_TERMS,
+    terms: dict[str, int] | None = None,
 ) -> DataFrame:
     """Judge the ``url`` of every row of ``pages`` (page_id, url).
 
     Returns page_id, host, path, rule, verdict (``allow`` or ``block``) and
     the numbers of distinct strict and soft terms in the whole url.  The
     longest fitting host rule decides; without one, a url is blocked for one
-    strict term or ``min_soft`` distinct soft ones.  A url without ``://`` has
+    strict term or several distinct soft ones that weigh as much together.
+    ``terms`` are lower-case terms with weights, by default ``unwanted_terms``.  A url without ``://`` has
     an empty host and path, so only its terms count; a null url is allowed.
     Every row is judged alone, so repeated rows give equal results.
     """
@@ -122,9 +128,9 @@ def judge_urls(
     judged = parts.select(
         "*",
         match_host_rule(F.col("host"), F.col("path"), rules).alias("found"),
-        count_terms(strict, soft)("url").alias("terms"),
+        count_terms(unwanted_terms() if terms is None else terms)("url").alias("terms"),
     )
-    unwanted = (F.col("terms.strict") > 0) | (F.col("terms.soft") >= min_soft)
+    unwanted = F.col("terms.weight") >= STRICT_WEIGHT
     return judged.select(
         "page_id",
         "host",
