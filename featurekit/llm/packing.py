@@ -12,7 +12,7 @@ import json
 import os
 import re
 import zlib
-from functools import cache
+from functools import cache, partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -27,8 +27,6 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 #: Pieces that are packed together by one task.
 PARTITION_PIECES = 100_000
-#: Times that unfinished pieces are dealt out again at most.
-EXCHANGES = 4
 
 # How byte-level vocabularies spell bytes that don't print: the printable
 # bytes stand for themselves, the others for the characters from 256 on.
@@ -173,7 +171,6 @@ def pack_lengths(
     pieces: DataFrame,
     capacity: int = SEQUENCE_TOKENS,
     partition_pieces: int = PARTITION_PIECES,
-    exchanges: int = EXCHANGES,
 ) -> DataFrame:
     """Place pieces (id, length) in as few bins of ``capacity`` as it can.
 
@@ -182,10 +179,10 @@ def pack_lengths(
     partitions of about ``partition_pieces`` by a hash of their id.  After each round, full
     bins and the bins of partitions whose lower bound is reached stay; with
     several partitions left, bins with room are opened again and their pieces
-    exchanged between partitions, ``exchanges`` times at most.
+    exchanged between partitions, until an exchange saves no bin.
     """
 
-    def pack(turn: int, last: bool, group: pd.DataFrame) -> pd.DataFrame:
+    def pack(turn: int, group: pd.DataFrame) -> pd.DataFrame:
         lengths = group["length"].to_numpy(np.int64)
         bins, offsets = best_fit_decreasing(lengths, capacity)
         used = np.bincount(bins, weights=lengths)
@@ -200,31 +197,29 @@ def pack_lengths(
                 "length": lengths,
                 "sequence_id": (turn << 56) + (part << 32) + bins,
                 "offset": offsets,
-                "done": last | ~reopened[bins],
+                "done": ~reopened[bins],
             }
         )
 
-    def deal_with(turn: int, last: bool):
-        return lambda group: pack(turn, last, group)
-
     schema = "id bigint, length bigint, sequence_id bigint, offset bigint, done boolean"
-    left, finished = pieces.select("id", F.col("length").cast("long")), []
-    for turn in range(exchanges + 1):
-        n = left.count()
-        parts = max(1, -(-n // partition_pieces))
-        last = parts == 1 or turn == exchanges
+    places = ["id", "sequence_id", "offset"]
+    bins = F.count(F.when(F.col("offset") == 0, 1))  # each has one piece at its start
+    left, finished, n_open, turn = pieces.select("id", F.col("length").cast("long")), [], None, 0
+    while True:
+        parts = max(1, -(-left.count() // partition_pieces))
         dealt = left.withColumn("part", F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(parts)))
-        packed = store(
-            dealt.groupBy("part").applyInPandas(deal_with(turn, last), schema), "packed-pieces"
-        )
-        finished.append(packed.filter("done").select("id", "sequence_id", "offset"))
-        if last:
+        packed = store(dealt.groupBy("part").applyInPandas(partial(pack, turn), schema), "packed-pieces")
+        n_bins = packed.agg(bins).first()[0]
+        if n_open is not None and n_bins >= n_open:  # nothing saved: the places before stay
+            finished.append(left.select(places))
+            break
+        if parts == 1:
+            finished.append(packed.select(places))
             break
-        left = packed.filter("not done").select("id", "length")
-    placed = finished[0]
-    for more in finished[1:]:
-        placed = placed.union(more)
-    return placed
+        finished.append(packed.filter("done").select(places))
+        left = packed.filter("not done")
+        n_open, turn = left.agg(bins).first()[0], turn + 1
+    return reduce(DataFrame.union, finished)
 
 
 def pack_documents(
