@@ -259,6 +259,14 @@ def test_url_rules_and_terms(spark):
         "https://a.example.com/#free-bets": ("a.example.com", "/", None, "block"),
         "https://a.example.com/free?ref=x": ("a.example.com", "/free", None, "allow"),
         "www.casino.com/slots": ("", "", None, "block"),
+        "https://a.example.com/blog/anti-spam-tips": ("a.example.com", "/blog/anti-spam-tips", None, "allow"),
+        "https://a.example.com/appointment-slots": ("a.example.com", "/appointment-slots", None, "allow"),
+        "https://pornos.example.com": ("pornos.example.com", "", None, "block"),
+        "https://a.example.com/p%6Frn": ("a.example.com", "/p%6Frn", None, "block"),
+        "https://a.example.com/p%25256Frn": ("a.example.com", "/p%25256Frn", None, "block"),
+        "https://a.example.com/casino777": ("a.example.com", "/casino777", None, "block"),
+        "https://a.example.com/poker-poker": ("a.example.com", "/poker-poker", None, "allow"),
+        "https://a.example.com/100%": ("a.example.com", "/100%", None, "allow"),
         "no scheme": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
@@ -267,6 +275,19 @@ def test_url_rules_and_terms(spark):
     assert [(r.host, r.path, r.rule, r.verdict) for r in found] == list(expected.values())
 
 
+def test_term_counts_equal_a_search_term_by_term(spark):
+    rng = random.Random(11)
+    terms = {"ab": 6, "abc": 4, "bc": 2, "b-c": 4, "é": 2}
+    urls = ["".join(rng.choices("abcé-/1B", k=rng.randrange(25))) for _ in range(400)] + [None, ""]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    for r in url_filter.judge_urls(pages, [], terms).collect():
+        text = (urls[r.page_id] or "").lower()
+        hits = [t for t in terms if re.search(rf"(?<![^\W\d_]){re.escape(t)}(?![^\W\d_])", text)]
+        assert (r.n_strict_terms, r.n_soft_terms) == ("ab" in hits, len(hits) - ("ab" in hits))
+        assert r.verdict == ("block" if sum(terms[t] for t in hits) >= 6 else "allow")
+    assert url_filter.judge_urls(pages.limit(0)).count() == 0
+
+
 def test_chat_events_fold_render_and_read_back(spark):
     # A made-up log: streamed text, a discarded draft, an edit, and control strings.
     log = [
@@ -300,6 +321,23 @@ def test_word_stems_are_learned_when_half_the_texts_are_toxic(spark):
     assert min(found[i] for i in range(401, 600, 2)) > max(found[i] for i in range(400, 600, 2))
 
 
+def test_voters_find_insults_in_four_languages_and_no_harmless_text():
+    # Made-up texts; the insults are there to be found.
+    rude = ["what an idiot", "du bist ein arschloch", "eres un gilipollas", "quel connard", "f**k off", "GO AWAY NOW!"]
+    clean = ["a **quiet** day", "du bist ein freund", "eres un amigo", "quel beau jour!", "NASA and ESA agree!", "", None]
+    assert all(toxicity.cast_votes(text, {})[0] for text in rude)
+    assert not any(toxicity.cast_votes(text, {})[0] for text in clean)
+
+
+def test_one_wrong_label_does_not_change_what_a_text_is_taught_as(spark):
+    # Made-up insults; one rude text is labelled clean, and still counts as rude.
+    texts = [(i, f"note {i} " + ("you idiot, you moron" if i % 2 else "of the day")) for i in range(200)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 2 and i != 77)) for i in range(200)], "doc_id long, toxic int")
+    found = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert found[77] > 0.9 and found[78] < 0.1
+
+
 @pytest.mark.parametrize("kind, folds, held_out", [("quality", 5, 0), ("toxic", 4, 2)])
 def test_classifiers_on_held_out_documents(spark, data_root, docs, no_docs, kind, folds, held_out):
     tables = os.path.join(data_root, "sf0.01")
