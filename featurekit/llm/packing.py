@@ -12,7 +12,7 @@ import json
 import os
 import re
 import zlib
-from functools import cache, partial, reduce
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -201,6 +201,9 @@ def pack_lengths(
             }
         )
 
+    def deal_with(turn: int):
+        return lambda group: pack(turn, group)
+
     schema = "id bigint, length bigint, sequence_id bigint, offset bigint, done boolean"
     places = ["id", "sequence_id", "offset"]
     bins = F.count(F.when(F.col("offset") == 0, 1))  # each has one piece at its start
@@ -208,7 +211,7 @@ def pack_lengths(
     while True:
         parts = max(1, -(-left.count() // partition_pieces))
         dealt = left.withColumn("part", F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(parts)))
-        packed = store(dealt.groupBy("part").applyInPandas(partial(pack, turn), schema), "packed-pieces")
+        packed = store(dealt.groupBy("part").applyInPandas(deal_with(turn), schema), "packed-pieces")
         n_bins = packed.agg(bins).first()[0]
         if n_open is not None and n_bins >= n_open:  # nothing saved: the places before stay
             finished.append(left.select(places))
