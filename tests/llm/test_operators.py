@@ -221,6 +221,22 @@ def test_band_keys_find_nearly_all_similar_lines(spark):
     assert both.count() > 300 and met.count() >= 0.97 * both.count()
 
 
+def test_shared_shingles_are_counted_as_in_plain_sets(spark):
+    rng = random.Random(3)
+    # Made-up lines: empty, shorter than a shingle, with wide characters, and longer than a block of hashes.
+    lines = ["", "short", "short ", "ภาษาไทย 😀 " * 9, *(sentence(rng, n) for n in (3, 40, 40, 9000))]
+    lines += [x[: len(x) // 2] + "!" + x[len(x) // 2 :] for x in lines]
+    rows = [(i, j, a, b) for i, a in enumerate(lines) for j, b in enumerate(lines)]
+    pairs = spark.createDataFrame(rows, "i int, j int, a string, b string").select(
+        "i", "j", *[line_dedup.shingle_hashes(c).alias(c) for c in ("a", "b")]
+    )
+    found = pairs.select("i", "j", line_dedup.common_hashes(F.col("a"), F.col("b")).alias("n")).collect()
+    shingles = [{x[k : k + 12] for k in range(max(1, len(x) - 11))} for x in lines]
+    assert {(r.i, r.j): r.n for r in found} == {
+        (i, j): len(shingles[i] & shingles[j]) for i, j, _, _ in rows
+    }
+
+
 def test_licenses_match_despite_spelling_and_copyright_lines(spark, docs):
     known = spark.createDataFrame([("X", "You may use this LICENCE, freely."), ("E", " ")], "license_id string, text string")
     texts = [(1, "Copyright (c) 2020 Nobody\nyou may use\nthis license freely"), (2, "a\nYou may use the this license freely!\nb"), (3, None)]
