@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from featurekit.llm.storage import store
 from featurekit.operators.joins import checked_broadcast
 
+#: Buckets with more members are divided further before their members are compared.
+CROWDED = 16
+
 
 def _edge_checksum(edges: DataFrame) -> tuple:
     return tuple(
@@ -77,8 +80,51 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     return store(members.join(checked_broadcast(shared), "bucket"), "bucket-members")
 
 
+def similar_pairs(pairs: DataFrame, values: DataFrame, similar: Callable[[Column, Column], Column]) -> DataFrame:
+    """The distinct ``pairs`` (src, dst) with similar values, smaller id first."""
+    return (
+        pairs.filter(F.col("src") != F.col("dst"))
+        .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+        .distinct()
+        .join(values.toDF("src", "a"), "src")
+        .join(values.toDF("dst", "b"), "dst")
+        .filter(similar(F.col("a"), F.col("b")))
+        .select("src", "dst")
+    )
+
+
+def pairs_with_ends(members: DataFrame) -> DataFrame:
+    """Each member of a bucket with the bucket's smallest and largest id."""
+    ends = members.groupBy("bucket").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
+    return members.join(ends, "bucket").select(
+        F.col("id").alias("src"), F.explode(F.array("lo", "hi")).alias("dst")
+    )
+
+
+def mixed_buckets(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Members of buckets with several components, stored, with their component,
+    the bucket's most frequent one (``main``) and its number of members."""
+    placed = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    counts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    mixed = (
+        counts.groupBy("bucket")
+        .agg(
+            F.max_by("component", F.struct("n", "component")).alias("main"),
+            F.count("n").alias("k"),
+            F.sum("n").alias("members"),
+        )
+        .filter("k > 1")
+        .drop("k")
+    )
+    return store(placed.join(mixed, "bucket"), "mixed-buckets")
+
+
 def link_buckets(
-    members: DataFrame, values: DataFrame, similar: Callable[[Column, Column], Column]
+    members: DataFrame,
+    values: DataFrame,
+    similar: Callable[[Column, Column], Column],
+    finer: Callable[[DataFrame], DataFrame] | None = None,
+    may_link: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
     """Components of ids that share a bucket and have similar values.
 
@@ -91,39 +137,39 @@ def link_buckets(
     members outside its most frequent component are compared with those of
     other components, and only true links leave that join.  No similar pair of
     a bucket is left out.
+
+    ``finer`` deals the values of crowded buckets to smaller ones: rows (bucket,
+    id, place).  Similar values must share a bucket in which ``may_link`` holds
+    for their places; other pairs are skipped.  Without it, the comparisons in a
+    crowded bucket grow with the square of its members.
     """
-    ends = members.groupBy("bucket").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
-    to_ends = (
-        members.join(ends, "bucket")
-        .select(F.col("id").alias("src"), F.explode(F.array("lo", "hi")).alias("dst"))
-        .filter(F.col("src") != F.col("dst"))
-        .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        .distinct()
-    )
-    links = store(
-        to_ends.join(values.toDF("src", "a"), "src")
-        .join(values.toDF("dst", "b"), "dst")
-        .filter(similar(F.col("a"), F.col("b")))
-        .select("src", "dst"),
-        "bucket-links",
-    )
+    links = store(similar_pairs(pairs_with_ends(members), values, similar), "bucket-links")
     found = connected_components(links)
-
-    placed = members.join(found, "id", "left").select(
-        "bucket", "id", F.coalesce("component", "id").alias("component")
-    )
-    counts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    mixed = (
-        counts.groupBy("bucket")
-        .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("n").alias("k"))
-        .filter("k > 1")
-        .select("bucket", "main")
-    )
-    mixed_members = store(placed.join(mixed, "bucket"), "mixed-buckets")
-    outside = mixed_members.filter("component <> main").join(values.toDF("id", "a"), "id").select(
+    mixed = mixed_buckets(members, found)
+    if finer is not None:
+        crowded = mixed.filter(F.col("members") > CROWDED).select("id").distinct()
+        small = shared_buckets(finer(values.join(crowded, "id", "left_semi")))
+        apart = mixed_buckets(small, found).select("bucket", "id", "place")
+        more = store(similar_pairs(pairs_with_ends(apart), values, similar), "bucket-links")
+        links = links.union(more)
+        found = connected_components(links)
+        rest = mixed_buckets(apart, found)
+        one, other = (
+            rest.select("bucket", "main", *[F.col(c).alias(n) for c, n in zip(("id", "component", "place"), names)])
+            for names in (("src", "own", "here"), ("dst", "component", "there"))
+        )
+        pairs = (
+            one.filter("own <> main")
+            .join(other.drop("main"), "bucket")
+            .filter("own <> component and (component = main or src < dst)")
+            .filter(may_link(F.col("here"), F.col("there")))
+        )
+        links = links.union(store(similar_pairs(pairs, values, similar), "bucket-links"))
+        mixed = mixed.filter(F.col("members") <= CROWDED)
+    outside = mixed.filter("component <> main").join(values.toDF("id", "a"), "id").select(
         "bucket", F.col("id").alias("src"), F.col("component").alias("own"), "a"
     )
-    others = mixed_members.join(values.toDF("id", "b"), "id").select(
+    others = mixed.join(values.toDF("id", "b"), "id").select(
         F.col("bucket").alias("other_bucket"), F.col("id").alias("dst"), "component", "main", "b"
     )
     across = outside.join(
@@ -134,6 +180,4 @@ def link_buckets(
         & similar(F.col("a"), F.col("b")),
     )
     more = store(across.select("src", "dst").distinct(), "bucket-links")
-    if more.isEmpty():
-        return found
     return connected_components(links.union(more))

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +17,6 @@ MIN_SIMILARITY = 0.8
 #: share a key with a probability of about 98 %, closer ones nearly always.
 BANDS = 8
 BAND_HASHES = 4
-#: Odd number of 64 random bits that hashes are multiplied by.
-HASH_BASE = 0x9E6C63D0876A9A4F
-#: Characters hashed at once: few enough for a processor's cache.
-BLOCK_CHARS = 1 << 15
-#: Hash sets handled at once.
-BLOCK_SETS = 256
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -32,49 +24,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def window_hashes(codes: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every ``width`` numbers in a row: a polynomial modulo 2**64,
-    put together from the hashes of windows half as wide."""
-    if width == 1:
-        return codes
-    half = width // 2
-    part = window_hashes(codes, half)
-    both = part[:-half] * np.uint64(pow(HASH_BASE, half, 1 << 64)) + part[half:]
-    return both if width % 2 == 0 else both[:-1] * np.uint64(HASH_BASE) + codes[width - 1 :]
-
-
-def in_blocks(lines: list[str]) -> Iterator[list[str]]:
-    """``lines`` in order, in lists of about ``BLOCK_CHARS`` characters."""
-    block, chars = [], 0
-    for line in lines:
-        block.append(line)
-        chars += len(line)
-        if chars >= BLOCK_CHARS:
-            yield block
-            block, chars = [], 0
-    if block:
-        yield block
-
-
-def hash_lines(lines: list[str], shingle_chars: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct hashes of each line's shingles, one line after the
-    other, and their number per line."""
-    lines = [x if len(x) >= shingle_chars else x.ljust(shingle_chars, "\0") for x in lines]
-    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-    codes = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4").astype(np.uint64)
-    hashes = window_hashes(codes, shingle_chars)
-    hashes ^= hashes >> np.uint64(32)
-    hashes *= np.uint64(HASH_BASE)
-    hashes >>= np.uint64(32)
-    numbers = np.arange(len(lines) + 1, dtype=np.uint64) << np.uint64(32)
-    hashes |= np.repeat(numbers[:-1], lengths)[: len(hashes)]
-    # Windows that reach into the next line repeat the last shingle of their own.
-    last = (np.cumsum(lengths) - shingle_chars)[:-1, None]
-    hashes[last + np.arange(1, shingle_chars)] = hashes[last]
-    hashes.sort()
-    hashes = hashes[np.append(True, hashes[1:] != hashes[:-1])]
-    counts = np.diff(np.searchsorted(hashes, numbers))
-    return (hashes.astype(np.uint32) ^ np.uint32(1 << 31)).view(np.int32), counts
+def short_hash(value: str | Column) -> Column:
+    """The upper half of a 64-bit hash."""
+    return F.shiftright(F.xxhash64(value), 32).cast("int")
 
 
 def shingle_hashes(line: str | Column, shingle_chars: int = SHINGLE_CHARS) -> Column:
@@ -83,21 +35,29 @@ def shingle_hashes(line: str | Column, shingle_chars: int = SHINGLE_CHARS) -> Co
     A shingle starts at each character; a line too short for one is its own.
     Hashes have 32 bits: two lines of 1000 characters share one by chance once
     in 4000 comparisons."""
+    # With four bytes per character, a shingle is cut out without a search.
+    last = 4 * F.greatest(F.length(line) - shingle_chars, F.lit(0)) + 1
+    width = F.lit(4 * shingle_chars)
+    hashes = let(
+        F.encode(line, "UTF-32"),
+        lambda wide: F.transform(
+            F.sequence(F.lit(1), last, F.lit(4)), lambda i: short_hash(F.substring(wide, i, width))
+        ),
+    )
+    return F.sort_array(F.array_distinct(hashes))
 
-    @F.arrow_udf("array<int>")
-    def run(lines: pa.Array) -> pa.Array:
-        done = [hash_lines(block, shingle_chars) for block in in_blocks(lines.to_pylist())]
-        hashes, counts = zip(*done) if done else ([np.empty(0, np.int32)], [np.empty(0, np.int64)])
-        offsets = np.append(0, np.cumsum(np.concatenate(counts))).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(hashes)))
-
-    return run(F.make_valid_utf8(line))
 
+def sampled_hashes(line: str | Column, shingle_chars: int = SHINGLE_CHARS) -> Column:
+    """Hashes of a lower-case line's shingles at its start and after each character
+    other than b to z: about a quarter of an English text's shingles.
 
-def marked_hashes(sets: pa.Array) -> np.ndarray:
-    """All hashes of ``sets`` in order, each with its set's number in the upper 32 bits."""
-    values = sets.flatten().to_numpy(zero_copy_only=False).astype(np.int64) + (1 << 31)
-    return np.repeat(np.arange(len(sets), dtype=np.int64) << 32, sets.value_lengths()) | values
+    The choice depends on the text alone, so similar lines have similar samples.
+    These are enough to find candidates, which are then compared by all shingles."""
+    shingles = F.regexp_extract_all(
+        F.concat(F.lit(" "), line), F.lit(f"(?s)[^b-z](?=(.{{{shingle_chars}}}))"), F.lit(1)
+    )
+    hashes = F.sort_array(F.array_distinct(F.transform(shingles, short_hash)))
+    return F.when(F.length(line) < shingle_chars, F.array(short_hash(line))).otherwise(hashes)
 
 
 def band_keys(hashes: str | Column, bands: int = BANDS, band_hashes: int = BAND_HASHES) -> Column:
@@ -107,42 +67,25 @@ def band_keys(hashes: str | Column, bands: int = BANDS, band_hashes: int = BAND_
     key is made of the first ``band_hashes`` hashes at or after its starting
     point: the minima of the set in an order of the shingles that starts there.
     """
-    starts = np.arange(bands, dtype=np.int64) * ((1 << 32) // bands)
+    starts = [-(1 << 31) + i * ((1 << 32) // bands) for i in range(bands)]
 
-    def keys_of(sets: pa.Array) -> np.ndarray:
-        marked = marked_hashes(sets)
-        sizes = sets.value_lengths().to_numpy().astype(np.int64)[:, None]
-        first = np.cumsum(sizes)[:, None] - sizes
-        at = np.searchsorted(marked, (np.arange(len(sets))[:, None] << 32) + starts) - first
-        keys = np.arange(1, bands + 1, dtype=np.uint64)
-        for i in range(band_hashes):
-            value = marked[first + (at + i) % sizes] & 0xFFFFFFFF
-            keys = (keys ^ value.astype(np.uint64)) * np.uint64(HASH_BASE)
-            keys = keys ^ (keys >> np.uint64(29))
-        return keys.astype(np.int64).ravel()
+    def keys(ring: Column, marked: Column) -> Column:
+        before = [F.array_position(marked, s).cast("int") - i for i, s in enumerate(starts)]
+        return F.array(
+            *[F.xxhash64(F.lit(i), F.slice(ring, n, F.lit(band_hashes))) for i, n in enumerate(before)]
+        )
 
-    @F.arrow_udf("array<long>")
-    def run(sets: pa.Array) -> pa.Array:
-        keys = [keys_of(sets[i : i + BLOCK_SETS]) for i in range(0, len(sets), BLOCK_SETS)]
-        offsets = np.arange(len(sets) + 1, dtype=np.int32) * bands
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys or [np.empty(0, np.int64)])))
+    def both(hashes: Column) -> Column:
+        marked = F.sort_array(F.concat(hashes, F.array(*[F.lit(s) for s in starts])))
+        ring = F.concat(hashes, F.slice(hashes, 1, band_hashes))
+        return let(F.struct(ring.alias("ring"), marked.alias("marked")), lambda x: keys(x["ring"], x["marked"]))
 
-    return run(hashes)
+    return let(F.col(hashes) if isinstance(hashes, str) else hashes, both)
 
 
 def common_hashes(a: Column, b: Column) -> Column:
     """How many values two arrays of distinct hashes share."""
-
-    def count(a: pa.Array, b: pa.Array) -> np.ndarray:
-        both = np.sort(np.concatenate([marked_hashes(a), marked_hashes(b)]))
-        return np.bincount(both[1:][both[1:] == both[:-1]] >> 32, minlength=len(a))
-
-    @F.arrow_udf("long")
-    def run(a: pa.Array, b: pa.Array) -> pa.Array:
-        counts = [count(a[i : i + BLOCK_SETS], b[i : i + BLOCK_SETS]) for i in range(0, len(a), BLOCK_SETS)]
-        return pa.array(np.concatenate(counts or [np.empty(0, np.int64)]), pa.int64())
-
-    return run(a, b)
+    return F.size(F.array_intersect(a, b))
 
 
 def numbered_rows(docs: DataFrame) -> DataFrame:
@@ -192,6 +135,36 @@ def similar_sets(a: Column, b: Column, min_similarity: float) -> Column:
     )
 
 
+def rarest_hashes(sets: DataFrame, min_similarity: float) -> DataFrame:
+    """Rows (bucket, id, place): a bucket for each of a set's rarest hashes.
+
+    Similar sets share all but a few hashes.  So if each set lists one more
+    than may be missing, rarest first, two similar ones have one in common.
+    ``place`` holds the set's size and how many hashes are left from this one on."""
+    hashes = sets.select("id", F.size("value").alias("size"), F.explode("value").alias("hash"))
+    counts = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
+    ranked = hashes.join(counts, "hash").groupBy("id", "size").agg(
+        F.sort_array(F.collect_list(F.struct("n", "hash"))).alias("ranked")
+    )
+    listed = F.floor((1 - min_similarity) * F.col("size") + 1e-6).cast("int") + 1
+    return (
+        ranked.select("id", "size", F.posexplode(F.slice("ranked", F.lit(1), listed)).alias("at", "rare"))
+        .filter("rare.n > 1")
+        .select(
+            F.col("rare.hash").cast("long").alias("bucket"),
+            "id",
+            F.struct("size", (F.col("size") - F.col("at")).alias("left")).alias("place"),
+        )
+    )
+
+
+def may_be_similar(a: Column, b: Column, min_similarity: float) -> Column:
+    """Whether two sets can be similar if the first hash that they share is at
+    these places: no more hashes than are left there can be common."""
+    needed = min_similarity / (1 + min_similarity) * (a["size"] + b["size"])
+    return F.least(a["left"], b["left"]) >= needed - 1e-6
+
+
 def repeated_lines(rows: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Lines of ``numbered_rows`` to remove: file, at and line numbers (``drop``).
 
@@ -203,7 +176,7 @@ def repeated_lines(rows: DataFrame, min_similarity: float = MIN_SIMILARITY) -> D
     # One pass over the texts computes all hashes; later steps move hashes only.
     occurrences = store(
         document_lines(rows)
-        .select("file", "at", "doc_id", "line_no", *line, band_keys(shingle_hashes("line")).alias("keys")),
+        .select("file", "at", "doc_id", "line_no", *line, band_keys(sampled_hashes("line")).alias("keys")),
         "line-hashes",
     )
     repeated = store(occurrences.groupBy(line).count().filter("count > 1").select(line), "equal-lines")
@@ -218,7 +191,13 @@ def repeated_lines(rows: DataFrame, min_similarity: float = MIN_SIMILARITY) -> D
     )
     members = shared.join(lines, line).select("bucket", "id")
     sets = candidate_shingles(rows, lines)
-    groups = link_buckets(members, sets, lambda a, b: similar_sets(a, b, min_similarity))
+    groups = link_buckets(
+        members,
+        sets,
+        lambda a, b: similar_sets(a, b, min_similarity),
+        lambda crowded: rarest_hashes(crowded, min_similarity),
+        lambda a, b: may_be_similar(a, b, min_similarity),
+    )
     linked = (
         groups.join(lines, "id")
         .select(*line, "component")

@@ -221,6 +221,36 @@ def test_band_keys_find_nearly_all_similar_lines(spark):
     assert both.count() > 300 and met.count() >= 0.97 * both.count()
 
 
+def test_crowded_lines_meet_only_if_they_may_be_similar(spark):
+    rng = random.Random(6)
+    passage = sentence(rng, 60).split()
+    # One passage with a few or many words of each line's own at its end.
+    lines = [" ".join(passage[: 60 - n] + sentence(rng, n).split()) for n in [3] * 10 + [25] * 60]
+    sets = spark.createDataFrame(list(enumerate(lines)), "id long, line string").select(
+        "id", line_dedup.shingle_hashes("line").alias("value")
+    )
+    placed = line_dedup.rarest_hashes(sets, 0.8)
+    one, other = placed.toDF("bucket", "i", "a"), placed.toDF("bucket", "j", "b")
+    met = one.join(other, "bucket").filter("i < j").filter(
+        line_dedup.may_be_similar(F.col("a"), F.col("b"), 0.8)
+    )
+    shingles = [{x[k : k + 12] for k in range(len(x) - 11)} for x in lines]
+    similar = {
+        (i, j) for j, b in enumerate(shingles) for i, a in enumerate(shingles[:j]) if len(a & b) >= 0.8 * len(a | b)
+    }
+    found = {(r.i, r.j) for r in met.select("i", "j").distinct().collect()}
+    assert len(similar) >= 40 and similar <= found and len(found) < len(similar) + 100
+
+
+def test_sampled_shingles_find_nearly_all_similar_lines(spark):
+    rng = random.Random(2)
+    pairs = [(x, x.replace(x.split()[9], "edited", 1)) for x in (sentence(rng, 50) for _ in range(300))]
+    keys = lambda c: line_dedup.band_keys(line_dedup.sampled_hashes(c))
+    met = spark.createDataFrame(pairs, "a string, b string").filter(F.arrays_overlap(keys("a"), keys("b")))
+    assert met.count() >= 0.97 * len(pairs)
+    assert "Python" not in met._jdf.queryExecution().toString()
+
+
 def test_shared_shingles_are_counted_as_in_plain_sets(spark):
     rng = random.Random(3)
     # Made-up lines: empty, shorter than a shingle, with wide characters, and longer than a block of hashes.
