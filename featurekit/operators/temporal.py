@@ -22,8 +22,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurekit.functions.columns import truncate_time
-from featurekit.operators.joins import checked_broadcast, expand_counts
-from featurekit.sources.writers import store_and_reload
+from featurekit.operators.joins import (
+    DEFAULT_BROADCAST_BYTES,
+    DEFAULT_BROADCAST_ROWS,
+    expand_counts,
+    fits_broadcast,
+)
 from featurekit.session import shared_dir
 
 
@@ -105,9 +109,8 @@ def rolling_aggregate(
     distinct times, at the price of ``splits + 1`` copies of the (already
     aggregated) rows.
 
-    With ``few_keys`` the result per (key, time) is stored and, if its checked
-    size allows, broadcast to the rows, which then needn't be shuffled on a few
-    keys.
+    With ``few_keys`` the result per (key, time) is broadcast to the rows, if its
+    checked size allows; they then needn't be shuffled on a few keys.
     """
     if splits < 1:
         raise ValueError("splits must be at least 1")
@@ -134,8 +137,9 @@ def rolling_aggregate(
         *keys, "_t", *[expr.over(whole).alias(name) for name, expr in finals.items()]
     )
     per_time = _prefixed(framed.unionByName(null_framed), [*keys, "_t"])
-    if few_keys:
-        per_time = checked_broadcast(store_and_reload(df.sparkSession, per_time, "rolling_frames"))
+    # The frames have one row per group, so the groups' size tells theirs.
+    if few_keys and fits_broadcast(grouped, DEFAULT_BROADCAST_ROWS, DEFAULT_BROADCAST_BYTES):
+        per_time = F.broadcast(per_time)
     joined = rows.join(per_time, _null_safe_on(rows, per_time, [*keys, "_t"]), "left")
     return joined.select(*df.columns, *finals)
 
