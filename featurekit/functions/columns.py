@@ -46,6 +46,15 @@ def apply_to(
     return df.withColumns({c: fn(F.col(c)) for c in cols})
 
 
+def called(fn: Callable[[Column], Column]) -> Callable[[ColumnLike], Column]:
+    """``fn`` evaluated by a call instead of by code generated in place.
+
+    The JVM runs methods above 8000 bytes without compiling them; this keeps
+    projections that type many columns below that size.
+    """
+    return lambda c: F.transform(F.array(_col(c)), fn)[0]
+
+
 # --- blanks, numbers and text -------------------------------------------------
 
 

@@ -134,6 +134,13 @@ def is_valid_loan_line(id_col: Column | None = None) -> Column:
     return F.coalesce(F.trim(c).rlike(r"^[0-9]+\z"), F.lit(False))
 
 
+def _typed(src: str, kind: str) -> Column:
+    """A raw column at its staged type.  Features need only the issue month;
+    the other months are parsed by calls, as the full projection is wide."""
+    parse = _STAGING_KIND[kind]
+    return (C.called(parse) if kind == "month" and src != "issue_d" else parse)(F.col(src))
+
+
 def stage_accepted(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Type and rename raw accepted lines into the 41 staged columns.
 
@@ -143,7 +150,7 @@ def stage_accepted(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     (such as ``ingested_at``) after the staged ones.
     """
     return raw.filter(is_valid_loan_line()).select(
-        *[_STAGING_KIND[kind](F.col(src)).alias(dst) for src, dst, kind in ACCEPTED_STAGING_SPEC],
+        *[_typed(src, kind).alias(dst) for src, dst, kind in ACCEPTED_STAGING_SPEC],
         *carry,
     )
 

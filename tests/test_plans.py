@@ -23,6 +23,20 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+JIT_LIMIT_BYTES = 8000
+
+
+def _method_sizes(df) -> list[int]:
+    """Largest generated method of each stage in bytes, -1 where it doesn't compile."""
+    stages = df._jdf.queryExecution().debug().codegenToSeq()
+    return [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+
+
+def test_staging_is_small_enough_for_the_jvm_to_compile(spark, small_tables):
+    staged = loans.staged_accepted_rows(spark, small_tables, ("ingested_at",))
+    assert all(0 <= size <= JIT_LIMIT_BYTES for size in _method_sizes(staged))
+
+
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
 def test_no_python_or_cartesian(spark, small_tables, job):
     plan = _plan(job(spark, small_tables))
