@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from featurekit.functions.columns import DECIMAL_PATTERN, INTEGER_PATTERN, first_year
+from featurekit.functions.columns import DECIMAL_PATTERN, INTEGER_PATTERN, called, first_year
 
 log = logging.getLogger(__name__)
 
@@ -267,9 +267,13 @@ def read_headers(spark: SparkSession, files: Sequence[Row]) -> dict[str, list[st
 def text_from_bytes(c: Column) -> Column:
     """Text of a column whose characters each stand for one byte of UTF-8;
     bytes that aren't valid are removed, all others kept."""
-    valid = F.regexp_replace(c, rf"(?s)({VALID_UTF8})|.", "$1")
-    text = F.decode(F.encode(valid, "ISO-8859-1"), "UTF-8")
-    return F.when(c.rlike(r"[\x80-\xFF]"), text).otherwise(c)
+
+    def decoded(c: Column) -> Column:
+        valid = F.regexp_replace(c, rf"(?s)({VALID_UTF8})|.", "$1")
+        return F.decode(F.encode(valid, "ISO-8859-1"), "UTF-8")
+
+    # Only characters above 0x7F take more than one byte, and few values have any.
+    return F.when(F.octet_length(c) != F.char_length(c), called(decoded)(c)).otherwise(c)
 
 
 def scan_csv(

@@ -8,6 +8,7 @@ import pytest
 
 from featurekit.operators.store import materialize_latest
 from featurekit.plans import analytics, contacts, loads, loan_quality, loans, monitoring
+from featurekit.sources.tables import ACCEPTED_EXPORT_COLUMNS
 
 JOBS = [
     loans.lookup_online_features, loans.build_training_set_asof,
@@ -37,6 +38,13 @@ def test_staging_is_small_enough_for_the_jvm_to_compile(spark, small_tables):
     assert all(0 <= size <= JIT_LIMIT_BYTES for size in _method_sizes(staged))
 
 
+def test_reading_exports_is_small_enough_to_compile(spark, scratch):
+    # A made-up export with one line.
+    with open(f"{scratch}/a.csv", "w") as f:
+        f.write(",".join(ACCEPTED_EXPORT_COLUMNS) + "\n1" + "," * (len(ACCEPTED_EXPORT_COLUMNS) - 1) + "\n")
+    assert -1 not in _method_sizes(loads.ingest_accepted(spark, scratch))
+
+
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
 def test_no_python_or_cartesian(spark, small_tables, job):
     plan = _plan(job(spark, small_tables))
