@@ -78,7 +78,7 @@ def parse_decimal(c: ColumnLike) -> Column:
 
 def strip_percent(c: ColumnLike) -> Column:
     """Remove every ``%`` sign."""
-    return F.regexp_replace(_col(c), "%", "")
+    return F.replace(_col(c), F.lit("%"), F.lit(""))
 
 
 def parse_percent(c: ColumnLike) -> Column:
@@ -120,8 +120,9 @@ def utc_midnight(d: ColumnLike) -> Column:
 def parse_month_year(c: ColumnLike) -> Column:
     """``Dec-2011`` (any case) to midnight UTC on the first of that month."""
     c = _col(c)
-    mon = month_number(F.regexp_extract(c, MONTH_YEAR_PATTERN, 1))
-    year = F.regexp_extract(c, MONTH_YEAR_PATTERN, 2).cast("int")
+    # The pattern fixes the places of month and year.
+    mon = month_number(F.substring(c, 1, 3))
+    year = F.substring(c, 5, 4).try_cast("int")
     return F.when(
         c.rlike(MONTH_YEAR_PATTERN) & (year >= 1) & mon.isNotNull(),
         utc_midnight(F.make_date(year, mon, F.lit(1))),

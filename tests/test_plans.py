@@ -5,6 +5,7 @@ shuffle."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from featurekit.operators.store import materialize_latest
 from featurekit.plans import analytics, contacts, loads, loan_quality, loans, monitoring
@@ -38,6 +39,12 @@ def test_staging_is_small_enough_for_the_jvm_to_compile(spark, small_tables):
     assert all(0 <= size <= JIT_LIMIT_BYTES for size in _method_sizes(staged))
 
 
+def test_features_of_a_period_are_small_enough_to_compile(spark, small_tables):
+    in_range = F.col("event_timestamp").between(F.lit(loans.SNAPSHOT_START), F.lit(loans.SNAPSHOT_END))
+    features = loans.loan_feature_rows(spark, small_tables).filter(in_range)
+    assert all(0 <= size <= JIT_LIMIT_BYTES for size in _method_sizes(features))
+
+
 def test_reading_exports_is_small_enough_to_compile(spark, scratch):
     # A made-up export with one line.
     with open(f"{scratch}/a.csv", "w") as f:
