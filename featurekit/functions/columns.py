lookup_with_expiry: parse mixed dates with fewer pattern matches

Symptom: most of the lookup's CPU time went into counting rejected applications per state and month.
Evidence: the range filter on the month repeats the date parser for each bound, and the parser matched up to three patterns for each of year, month and day: 24 CPU seconds for 1.26 million lines.
Fix: a date is matched once per way of writing it, put into year-first order and cast; a test bounds the matches in the plan, others cover year 0 and odd spellings.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 628 -> 406 s, shuffle 0.12 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 34 -> 10 s, peak JVM execution memory of a task 117 -> 110 MB; at 6 GB of input CPU 3093 -> 956 s, shuffle 0.71 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.87 GB, longest task 124 -> 21 s, peak JVM execution memory of a task 302 -> 210 MB; with hot keys, at 1 GB of input CPU 726 -> 407 s, shuffle 0.12 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 47 -> 11 s, peak JVM execution memory of a task 117 -> 110 MB.

@@ -23,8 +23,9 @@ ColumnLike = Column | str
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 MONTH_YEAR_PATTERN = r"^([A-Za-z]{3})-([0-9]{4})\z"
-ISO_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
-US_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+# Dates have no year 0.
+ISO_DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+US_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
 
 # Three-letter month abbreviations, January first.
 MONTH_ABBREVIATIONS = [
@@ -129,21 +130,6 @@ def parse_month_year(c: ColumnLike) -> Column:
     )
 
 
-def _date_parts(c: Column) -> tuple[Column, Column, Column]:
-    iso = c.rlike(ISO_DATE_PATTERN)
-    us = c.rlike(US_DATE_PATTERN)
-    year = F.when(iso, F.regexp_extract(c, ISO_DATE_PATTERN, 1)).when(
-        us, F.regexp_extract(c, US_DATE_PATTERN, 3)
-    )
-    month = F.when(iso, F.regexp_extract(c, ISO_DATE_PATTERN, 2)).when(
-        us, F.regexp_extract(c, US_DATE_PATTERN, 1)
-    )
-    day = F.when(iso, F.regexp_extract(c, ISO_DATE_PATTERN, 3)).when(
-        us, F.regexp_extract(c, US_DATE_PATTERN, 2)
-    )
-    return year.cast("int"), month.cast("int"), day.cast("int")
-
-
 def parse_mixed_date_ts(c: ColumnLike) -> Column:
     """Midnight UTC of a date written ``YYYY-MM-DD`` or ``M/D/YYYY``.
 
@@ -155,11 +141,12 @@ def parse_mixed_date_ts(c: ColumnLike) -> Column:
 
 def parse_mixed_date(c: ColumnLike) -> Column:
     """The calendar date of ``parse_mixed_date_ts``, independent of zone."""
-    year, month, day = _date_parts(_col(c))
-    return F.when(
-        year >= 1,
-        F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0)),
-    ).cast("date")
+    c = _col(c)
+    # Short, as a range filter on the date evaluates all of it again for each bound.
+    year_first = F.when(c.rlike(ISO_DATE_PATTERN), c).when(
+        c.rlike(US_DATE_PATTERN), F.regexp_replace(c, US_DATE_PATTERN, "$3-$1-$2")
+    )
+    return year_first.try_cast("date")
 
 
 def truncate_time(c: ColumnLike, unit: str) -> Column:

@@ -47,6 +47,18 @@ def test_parse_mixed_date(spark):
                    None, None, None, None, None, None, None]
     ts = _one_col(spark, values[:2], C.parse_mixed_date_ts)
     assert ts == [dt.datetime(2010, 5, 6), dt.datetime(2010, 5, 6)]
+    edges = ["0001-01-01", "0000-01-01", "1/1/0000", "12/31/9999", "2010-5-6", "5/6/10", "13/1/2010",
+             " 2010-05-06", "2010-05-06 ", "5/6/2010\n", "-2010-05-06"]
+    assert _one_col(spark, edges, C.parse_mixed_date) == [
+        d(1, 1, 1), None, None, d(9999, 12, 31), None, None, None, None, None, None, None]
+
+
+def test_a_range_of_mixed_dates_matches_few_patterns(spark):
+    date = C.parse_mixed_date("v")
+    kept = spark.createDataFrame([("5/6/2010",)], "v string").filter(date.between("2007-01-01", "2011-12-31"))
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    # One match per way of writing a date, for each end of the range.
+    assert kept.count() == 1 and plan.count("RLIKE(") <= 4
 
 
 def test_normalize_text(spark):
