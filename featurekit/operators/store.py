lookup_with_expiry: leave out expired loan rows before ranking

Symptom: the lookup sorted and shuffled five years of loan rows, though only those of the last 365 days can be returned.
Evidence: the expiry was applied to the finished loan snapshot, so 149,153 rows were shuffled to find each loan's newest.
Fix: the snapshot's range now starts at the oldest time that is still valid; newer rows outrank older ones, so the answers don't change. The stored state snapshot stays whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 628 -> 406 s, shuffle 0.12 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 34 -> 10 s, peak JVM execution memory of a task 117 -> 110 MB; at 6 GB of input CPU 3093 -> 956 s, shuffle 0.71 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.87 GB, longest task 124 -> 21 s, peak JVM execution memory of a task 302 -> 210 MB; with hot keys, at 1 GB of input CPU 726 -> 407 s, shuffle 0.12 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 47 -> 11 s, peak JVM execution memory of a task 117 -> 110 MB.

@@ -42,7 +42,7 @@ def materialize_latest(
     df: DataFrame,
     keys: Sequence[str],
     ts: str,
-    start: dt.datetime | None = None,
+    start: dt.datetime | Column | None = None,
     end: dt.datetime | None = None,
     tie_break: Sequence[str] = (),
     drop: Sequence[str] = (),

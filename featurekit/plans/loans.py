@@ -274,12 +274,14 @@ def customer_rolling_12m(staged: DataFrame, lookback: dt.timedelta = FEATURE_TTL
 # --- snapshots and retrieval -----------------------------------------------------
 
 
-def loan_snapshot(features_with_load: DataFrame) -> DataFrame:
-    """Newest loan feature row per loan inside the materialized range; equal
-    times go to the latest load."""
+def loan_snapshot(
+    features_with_load: DataFrame, start: dt.datetime | Column = SNAPSHOT_START
+) -> DataFrame:
+    """Newest loan feature row per loan inside the materialized range, or its
+    part from ``start`` on; equal times go to the latest load."""
     latest = materialize_latest(
         features_with_load, ["loan_id"], "event_timestamp",
-        SNAPSHOT_START, SNAPSHOT_END, tie_break=["ingested_at"],
+        start, SNAPSHOT_END, tie_break=["ingested_at"],
     )
     return latest.select(*LOAN_FEATURE_COLUMNS)
 
@@ -317,11 +319,19 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, FEATURE_REQUESTS)
 
 
-def _snapshots(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    loans = loan_snapshot(loan_feature_rows(spark, tables_dir))
+def _snapshots(
+    spark: SparkSession, tables_dir: str, oldest: dt.datetime | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Loan and state snapshots, without rows stamped before ``oldest`` if given."""
+    start = F.lit(SNAPSHOT_START)
+    if oldest is not None:
+        # Newer rows outrank older ones: no loan's choice depends on rows that are too old.
+        start = F.greatest(start, F.lit(oldest))
+    loans = loan_snapshot(loan_feature_rows(spark, tables_dir), start)
     states = state_snapshot(state_monthly_rejects(staged_rejected_rows(spark, tables_dir)))
     # Stored to be counted and broadcast: requests aren't shuffled by state.
-    return loans, store_and_reload(spark, states, "state_snapshot")
+    states = store_and_reload(spark, states, "state_snapshot")
+    return loans, states if oldest is None else states.filter(F.col("event_timestamp") >= F.lit(oldest))
 
 
 #: Largest state snapshot that lookups broadcast.
@@ -449,9 +459,8 @@ def lookup_with_expiry(
     """``lookup_online_features`` without values that have expired: a snapshot
     row stamped more than ``expiry_days`` before ``as_of`` gives NULL for the
     features of its view, and no older row takes its place."""
-    valid = F.col("event_timestamp") >= F.lit(as_of - dt.timedelta(days=expiry_days))
     requests = _requests(spark, tables_dir)
-    loans, states = (snapshot.filter(valid) for snapshot in _snapshots(spark, tables_dir))
+    loans, states = _snapshots(spark, tables_dir, as_of - dt.timedelta(days=expiry_days))
     out = lookup_online(
         requests, loans, states, ["loan_amount", "fico_band"], broadcast_rows=STATE_BROADCAST_ROWS
     )

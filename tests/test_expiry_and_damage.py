@@ -29,6 +29,14 @@ def test_lookup_drops_expired_features_only(spark, small_tables):
     assert found[0] > found[1] > found[2] > 0
 
 
+def test_expired_loan_rows_are_left_out_before_ranking(spark, small_tables):
+    as_of = dt.datetime(2011, 7, 5, tzinfo=dt.timezone.utc)
+    looked_up = loans.lookup_with_expiry(spark, small_tables, as_of)
+    plan = looked_up._jdf.queryExecution().optimizedPlan().toString()
+    below_ranking = plan.split("Window [", 1)[1].split("Relation [", 1)[0]
+    assert ">= 2010-07-05 00:00:00" in below_ranking
+
+
 def test_a_cut_gzip_file_is_left_out_whole(spark, scratch):
     # Made-up lines; the second file is cut in half on purpose.
     lines = "a,b\n" + "".join(f"{i},{i * 7919 % 10007}\n" for i in range(20000))
