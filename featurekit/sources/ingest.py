@@ -4,7 +4,8 @@ Export files share no guaranteed column order: headers are read per file,
 files are grouped by header, each group is read with its own column names
 and aligned to the target columns by normalized name, and the groups are
 unioned.  Spark's file index lists the files, one Spark job reads them to their
-ends and returns their header lines, and Spark's CSV reader parses the rows.
+ends and returns their header lines and whether they are valid UTF-8, and
+Spark's CSV reader parses the rows.
 
 Helpers here also recognise junk lines (repeated headers, blank lines),
 derive normalized column names and infer a column-type manifest.
@@ -224,9 +225,9 @@ def files_by_table(files: Sequence[Row], keywords: Mapping[str, str]) -> dict[st
     return taken
 
 
-def read_headers(spark: SparkSession, files: Sequence[Row]) -> dict[str, list[str]]:
-    """Header fields of each file in ``files``, by path.  Damaged files are
-    logged and left out.
+def read_headers(spark: SparkSession, files: Sequence[Row]) -> dict[str, tuple[list[str], bool]]:
+    """Header fields of each file in ``files``, by path, and whether the whole
+    file is valid UTF-8.  Damaged files are logged and left out.
 
     Executors read every file to its end, so damage shows before a line is
     loaded; one line per file reaches the driver.  Only if the job fails is the
@@ -245,7 +246,11 @@ def read_headers(spark: SparkSession, files: Sequence[Row]) -> dict[str, list[st
             spark.read.option("ignoreCorruptFiles", False)
             .text([row.path for row in files])
             .select("value", "_metadata.file_path", "_metadata.file_block_start", first.alias("first"))
-            .filter("first and file_block_start = 0")
+            .groupBy("file_path")
+            .agg(
+                F.collect_list(F.when(F.expr("first and file_block_start = 0"), F.col("value"))).alias("header"),
+                F.bool_and(F.is_valid_utf8("value")).alias("valid"),
+            )
             .collect()
         )
     except Exception as exc:
@@ -258,10 +263,14 @@ def read_headers(spark: SparkSession, files: Sequence[Row]) -> dict[str, list[st
         spark.conf.set(cost, usual)
     paths = {row.file_path: row.path for row in files}
     headers = {
-        paths[row.file_path]: next(csv.reader(io.StringIO(row.value.lstrip("\ufeff"))), None)
-        for row in lines
+        paths[row.file_path]: (next(csv.reader(io.StringIO(row.header[0].lstrip("\ufeff"))), None), row.valid)
+        for row in lines if row.header
     }
-    return {path: header for path, header in headers.items() if header}
+    # Some sessions put several files in a partition anyway, which shows one header
+    # only; the other files are read again.
+    unseen = {row.file_path for row in lines if not row.header}
+    others = read_headers(spark, [row for row in files if row.file_path in unseen])
+    return {path: found for path, found in headers.items() if found[0]} | others
 
 
 def text_from_bytes(c: Column) -> Column:
@@ -277,7 +286,11 @@ def text_from_bytes(c: Column) -> Column:
 
 
 def scan_csv(
-    spark: SparkSession, files: Sequence[str], names: Sequence[str], multiline: bool = True
+    spark: SparkSession,
+    files: Sequence[str],
+    names: Sequence[str],
+    multiline: bool = True,
+    valid_utf8: bool = False,
 ) -> DataFrame:
     """Read CSV files that share one header as text columns named ``names``.
 
@@ -286,11 +299,13 @@ def scan_csv(
     UTF-8 are removed.  A last column, ``SOURCE_COLUMN``, names each line's file.
     A damaged file fails the read (see ``read_headers``).  Multi-line parsing
     reads each file in one task; exports known to hold no quoted newlines can
-    turn it off so large plain files split.
+    turn it off so large plain files split.  Files known to be ``valid_utf8``
+    hold nothing to remove and are read at less cost.
     """
     schema = StructType([StructField(n, StringType(), True) for n in names])
-    # Read byte by byte: a UTF-8 reader would turn invalid bytes into U+FFFD,
-    # which can't be told from the same character in the file.
+    # Others are read byte by byte: a UTF-8 reader would turn invalid bytes into
+    # U+FFFD, which can't be told from the same character in the file.
+    text = F.col if valid_utf8 else lambda n: text_from_bytes(F.col(n)).alias(n)
     rows = (
         spark.read.schema(schema)
         .option("header", True)
@@ -300,12 +315,10 @@ def scan_csv(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
-        .option("encoding", "ISO-8859-1")
+        .option("encoding", "UTF-8" if valid_utf8 else "ISO-8859-1")
         .csv(list(files))
     )
-    return rows.select(
-        *[text_from_bytes(F.col(n)).alias(n) for n in names], F.col("_metadata.file_path").alias(SOURCE_COLUMN)
-    )
+    return rows.select(*[text(n) for n in names], F.col("_metadata.file_path").alias(SOURCE_COLUMN))
 
 
 def load_files(
@@ -314,17 +327,17 @@ def load_files(
     """Union of ``files`` (see ``list_csv_files``) aligned to ``columns``, with
     each line's file in ``SOURCE_COLUMN``.
 
-    Files are grouped by header; each group is read with its own names,
-    normalized, and conformed to ``columns``.  Damaged and empty files are left
+    Files are grouped by header and valid encoding; each group is read with its
+    own names, normalized, and conformed to ``columns``.  Damaged and empty files are left
     out whole.
     """
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for path, header in read_headers(spark, files).items():
-        groups.setdefault(tuple(header), []).append(path)
+    groups: dict[tuple[tuple[str, ...], bool], list[str]] = {}
+    for path, (header, valid) in read_headers(spark, files).items():
+        groups.setdefault((tuple(header), valid), []).append(path)
     wanted = [*columns, SOURCE_COLUMN]
     loaded = spark.createDataFrame([], StructType([StructField(c, StringType()) for c in wanted]))
-    for header, paths in groups.items():
-        rows = scan_csv(spark, paths, [f"_c{i}" for i in range(len(header))], multiline)
+    for (header, valid), paths in groups.items():
+        rows = scan_csv(spark, paths, [f"_c{i}" for i in range(len(header))], multiline, valid)
         loaded = loaded.union(conform_to_schema(normalize_columns(rows.toDF(*header, SOURCE_COLUMN)), wanted))
     return loaded
 

@@ -92,3 +92,30 @@ def test_only_invalid_bytes_are_removed(spark, scratch):
     with open(f"{scratch}/bytes.csv", "wb") as file:
         file.write(b'\xef\xbb\xbf"a","b"\n"' + genuine.encode() + b'","x\xff\xe9,\xc3y\n\xe6\xbcz"\n')
     assert [tuple(r) for r in load_raw(spark, scratch, ["a", "b"]).collect()] == [(genuine, "x,y\nz")]
+
+
+def test_valid_exports_are_read_without_repairing_text(spark, scratch):
+    # Made-up text; the first file starts with a byte order mark, the second holds a stray byte.
+    genuine = "kept \ufffd é 漢 😀 \u0085."
+    with open(f"{scratch}/valid.csv", "wb") as file:
+        file.write(b'\xef\xbb\xbf"a","b"\n' + f'"{genuine}"," x\ny"\n,\n'.encode())
+    expected = [(genuine, " x\ny"), (None, None)]
+    valid = load_raw(spark, scratch, ["a", "b"])
+    assert [tuple(r) for r in valid.collect()] == expected
+    assert "regexp_replace" not in valid._jdf.queryExecution().optimizedPlan().toString()
+    with open(f"{scratch}/stray.csv", "wb") as file:
+        file.write(b"a,b\n1,fine\n2,\xe9t\xc3\xa9\n")
+    both = {tuple(r) for r in load_raw(spark, scratch, ["a", "b"]).collect()}
+    assert both == {*expected, ("1", "fine"), ("2", "té")}
+
+
+def test_files_that_share_a_partition_are_all_loaded(spark, scratch):
+    for i in range(5):
+        with open(f"{scratch}/{i}.csv", "w") as file:
+            file.write(f"a,b\n{i},x\n" if i % 2 else f"b,a\nx,{i}\n")
+    spark.conf.set("spark.sql.files.maxPartitionNum", "2")
+    try:
+        found = load_raw(spark, scratch, ["a", "b"]).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionNum")
+    assert {tuple(r) for r in found} == {(str(i), "x") for i in range(5)}
