@@ -196,9 +196,10 @@ def list_csv_files(spark: SparkSession, root: str) -> list[Row]:
         .option("recursiveFileLookup", True)
         .load(root)
         .select("path", "_metadata.file_path")
-        .orderBy("path")
         .collect()
     )
+    # Sorted here: a sort in Spark would list the files twice, to find its ranges first.
+    listed.sort(key=lambda row: row.path)
     names = [row.path.rsplit("/", 1)[-1].lower() for row in listed]
     return [
         row for row, name in zip(listed, names)

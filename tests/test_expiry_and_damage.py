@@ -119,3 +119,16 @@ def test_files_that_share_a_partition_are_all_loaded(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionNum")
     assert {tuple(r) for r in found} == {(str(i), "x") for i in range(5)}
+
+
+def test_listing_files_takes_one_job(spark, scratch):
+    for name in ("b.csv", "a.CSV", "c.txt"):
+        with open(f"{scratch}/{name}", "w") as file:
+            file.write("a\n1\n")
+    spark.sparkContext.setJobGroup("listing", "list files")
+    try:
+        names = [row.path.rsplit("/", 1)[1] for row in list_csv_files(spark, scratch)]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert names == ["a.CSV", "b.csv"]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("listing")) == 1
